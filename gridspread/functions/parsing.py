@@ -3,22 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
+_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _DECIMAL = r"\A *-?\d+(?:\.\d+)? *\z"
 _MISSING_PRICES = ("", "NaN")
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant written as ``YYYY-MM-DDThh:mm:ss`` followed by ``Z`` or an offset such as ``+02:00``.
-
-    The offset is applied arithmetically, which is much faster than resolving it to a time zone.
-    """
-    clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    clock_seconds = (clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
-    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (21, 24))
-    sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    offset_seconds = F.when(text.endswith("Z"), 0).otherwise(sign * (hours * 3600 + minutes * 60))
-    return F.when(text.rlike(_INSTANT), F.timestamp_seconds(clock_seconds - offset_seconds))
+    """The instant written as ``YYYY-MM-DDThh:mm:ss`` followed by ``Z`` or an offset such as ``+02:00``."""
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
 def parse_decimal(text: Column) -> Column:

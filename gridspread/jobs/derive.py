@@ -13,7 +13,7 @@ from gridspread.jobs.ingest import ingest_recent
 from gridspread.market import Market
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
-from gridspread.operators.zone_stats import zone_stats
+from gridspread.operators.zone_stats import history_for, zone_stats
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize, scratch_scope
 from gridspread.sources.store import SIGNALS, Store
@@ -47,8 +47,13 @@ class Derivation:
 
     def store_zone_stats(self, span: Span = ALL_TIME, full_history: bool = False) -> str:
         """Like ``store_signals``. With ``full_history``, days, weeks and frames also see prices outside the span."""
-        prices = self.market.monitored(self.store.prices.read(ALL_TIME if full_history else span))
-        return self.store.zone_stats.insert_absent(zone_stats(prices, self.stats_settings, span), span)
+        with scratch_scope(self.store.spark):
+            if full_history:
+                history = history_for(self.store.prices.read(), self.market, span, self.stats_settings)
+                prices = materialize(history, "history")
+            else:
+                prices = self.market.monitored(self.store.prices.read(span))
+            return self.store.zone_stats.insert_absent(zone_stats(prices, self.stats_settings, span), span)
 
     def refresh_signals(self, as_of: datetime, lookback: timedelta = REFRESH_LOOKBACK) -> str:
         return self.store_signals(Span.looking_back(as_of, lookback))

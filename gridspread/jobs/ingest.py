@@ -25,7 +25,7 @@ from gridspread.operators.feed import (
 from gridspread.sources import schemas
 from gridspread.sources.landing import UNREADABLE, read_landed
 from gridspread.sources.schemas import BIGINT, PRICE, STRING
-from gridspread.sources.scratch import materialize
+from gridspread.sources.scratch import materialize, scratch_scope
 from gridspread.sources.store import Store
 from gridspread.sources.tables import InsertOnlyTable, TableSpec
 
@@ -120,30 +120,36 @@ def strict_load(
     return batches.join(counts, "zone", "left").fillna(0, ["n_inserted", "n_stored"])
 
 
-def validate_and_quarantine(store: Store, feed: DataFrame, market: Market) -> DataFrame:
-    """Validate the feed, set its faulty records aside in the store, and return all validated records."""
-    records = validate(feed, market)
+def sift_feed(store: Store, feed: DataFrame, market: Market) -> DataFrame:
+    """Validate the feed once, set its faulty records aside in the store, and return the valid ones."""
+    faulty = F.col("status") != VALID
+    raw_if_faulty = {name: F.when(faulty, F.col(name)) for name in ("delivery_start", "price")}
+    records = materialize(validate(feed, market).withColumns(raw_if_faulty), "validated")
     store.quarantine.insert_absent(rejected(records.select(*store.quarantine.spec.schema.names)))
-    return records
+    return accepted(records)
 
 
 def normalize_feed(store: Store, feed: DataFrame, market: Market) -> DataFrame:
     """File each record once, typed in ``feed_records`` or raw in the quarantine, and return both with a status."""
     typed = InsertOnlyTable(store.spark, store.location, FEED_RECORDS)
-    typed.insert_absent(distinct_records(accepted(validate_and_quarantine(store, feed, market)), *PRICE_KEY, PRICE))
-    columns = ["arrival_seq", *PRICE_KEY, PRICE, "status"]
-    return typed.read().withColumn("status", F.lit(VALID)).select(*columns).union(store.quarantine.read().select(*columns))
+    with scratch_scope(store.spark):
+        typed.insert_absent(distinct_records(sift_feed(store, feed, market), *PRICE_KEY, PRICE))
+    valid = typed.read().select("arrival_seq", *PRICE_KEY, PRICE, F.lit(VALID).alias("status"))
+    return valid.union(store.quarantine.read().select(*valid.columns))
 
 
 def load_landed_files(store: Store, folder: str, market: Market) -> DataFrame:
-    """Load a landing folder, and return the stored prices of its keys with the record that came first for each."""
+    """Load a landing folder, and return the stored prices of its keys with the record that came first for each.
+
+    Faulty records go to the quarantine, and lines that are no records at all to ``unreadable_lines``.
+    """
     landed = materialize(read_landed(store.spark, folder), "landed")
     readable = F.col(UNREADABLE).isNull() & F.col("arrival_seq").isNotNull()
     text = F.coalesce(UNREADABLE, F.to_json(F.struct(*schemas.PRICE_FEED.names)))
     unreadable = landed.where(~readable).select("source_format", text.alias("text")).distinct()
     InsertOnlyTable(store.spark, store.location, UNREADABLE_LINES).insert_absent(unreadable)
 
-    records = accepted(validate_and_quarantine(store, landed.where(readable), market))
+    records = sift_feed(store, landed.where(readable), market)
     first = materialize(first_arrivals(records, "source_format"), "first-arrivals")
     store.prices.insert_absent(first)
     return store.prices.read().join(first.drop(PRICE), PRICE_KEY)

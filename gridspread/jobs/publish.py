@@ -30,5 +30,6 @@ def export_zone_series(prices: DataFrame, market: Market, folder: str) -> None:
 
 def read_zone_series(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
     """Read an export back: all of it, or only one zone's folder."""
-    series = spark.read.schema(_SERIES).parquet(folder).select(*_SERIES.names)
+    # Spark reads the folder of an empty zone code as null.
+    series = spark.read.schema(_SERIES).parquet(folder).select(*_SERIES.names).fillna({"zone": ""})
     return series if zone is None else series.where(F.col("zone") == zone)

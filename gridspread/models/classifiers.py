@@ -23,7 +23,7 @@ def score_negative_prices(prices: DataFrame, generation: DataFrame) -> DataFrame
     key, recent = ["zone", "hour_start"], same_hour(14, 1)
     hours = (
         hourly_prices(prices)
-        .join(hourly_generation(generation), key)
+        .join(hourly_generation(generation), ["hour_start", "zone"])
         .withColumn("is_negative", F.col("min_price") < 0)
         .withColumns(
             {

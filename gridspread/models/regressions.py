@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from gridspread.functions.numeric import value_range
 from gridspread.functions.times import HOUR, hour_start
-from gridspread.operators.causes import with_wind_solar_shares
+from gridspread.market import Market
+from gridspread.operators.fundamentals import hourly_generation
+from gridspread.operators.joins import join_sides
 from gridspread.operators.series import with_value_earlier
+from gridspread.operators.spreads import pair_spreads
 
 MIN_CASES = 30
 
@@ -42,11 +45,14 @@ def mean_reversion(spreads: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
     )
 
 
-def driver_regression(spreads: DataFrame, generation: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
+def driver_regression(prices: DataFrame, generation: DataFrame, market: Market, min_cases: int = MIN_CASES) -> DataFrame:
     """Regress each pair's spread on both zones' wind and solar shares; null where the fit is not unique."""
     a, b, y = "wind_solar_share_a", "wind_solar_share_b", "spread_value"
+    shares = join_sides(hourly_generation(generation), market.pairs, ["hour_start"], ["wind_solar_share"])
     moments = (
-        with_wind_solar_shares(spreads.withColumn("hour_start", hour_start()), generation, "inner")
+        pair_spreads(prices, market)
+        .select(hour_start().alias("hour_start"), "pair_order", y)
+        .join(shares, ["hour_start", "pair_order"])
         .groupBy("spread_pair")
         .agg(
             F.count("*").alias("n_cases"),

@@ -38,7 +38,7 @@ def daily_shapes(prices: DataFrame) -> DataFrame:
 def cluster_daily_shapes(prices: DataFrame, n_clusters: int = 6, seed: int = 1) -> DataFrame:
     """Assign each daily shape to one of at most ``n_clusters`` by k-means, with its distance to the cluster's mean."""
     shapes = materialize(daily_shapes(prices), "shapes").withColumn("features", array_to_vector("shape"))
-    if n_clusters == 1 or shapes.isEmpty():
+    if n_clusters == 1 or shapes.select("shape").distinct().limit(2).count() < 2:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=n_clusters, seed=seed, maxIter=40, tol=0.005, predictionCol="cluster_id")

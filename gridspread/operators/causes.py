@@ -39,19 +39,14 @@ def _oriented(spreads: DataFrame) -> DataFrame:
     )
 
 
-def with_wind_solar_shares(spreads: DataFrame, generation: DataFrame, how: str) -> DataFrame:
-    """Join ``wind_solar_share_a`` and ``wind_solar_share_b`` onto rows with ``hour_start`` and both zones."""
-    shares = hourly_generation(generation)
-    for suffix in "ab":
-        one_side = side(shares, suffix, ["hour_start"], ["wind_solar_share"])
-        spreads = spreads.join(one_side, [f"zone_{suffix}", "hour_start"], how)
-    return spreads
-
-
 def spread_drivers(spreads: DataFrame, flows: DataFrame, capacity: DataFrame, generation: DataFrame) -> DataFrame:
     """Each spread with the load of the link towards the dearer zone and both zones' wind and solar share."""
     rows = _oriented(spreads).join(hourly_utilisation(flows, capacity), ["hour_start", *LINK], "left")
-    return with_wind_solar_shares(rows, generation, "left").select(
+    shares = hourly_generation(generation)
+    for suffix in "ab":
+        one_side = side(shares, suffix, ["hour_start"], ["wind_solar_share"])
+        rows = rows.join(one_side, ["hour_start", f"zone_{suffix}"], "left")
+    return rows.select(
         "timestamp", "spread_pair", "spread_value", "utilisation", "wind_solar_share_a", "wind_solar_share_b"
     )
 
@@ -86,7 +81,7 @@ def attribute_causes(
     limits = capacity_in_force(capacity).where(F.col("hour_start") == hour_start("hour_start"))
     links = (
         limits.withColumn("usual_capacity_mw", _usual("capacity_mw", LINK, rules))
-        .join(FLOWS.hourly(flows), [*LINK, "hour_start"], "left")
+        .join(FLOWS.hourly(flows), ["hour_start", *LINK], "left")
         .withColumn("utilisation", fraction_of("flow_mw", "capacity_mw"))
     )
     senders = hourly_generation(generation).select(
@@ -115,7 +110,7 @@ def attribute_causes(
     )
     return (
         _oriented(pair_spreads(prices, market).where(size > rules.wide_spread))
-        .join(links, [*LINK, "hour_start"], "left")
+        .join(links, ["hour_start", *LINK], "left")
         .join(senders, ["hour_start", "from_zone"], "left")
         .join(receivers, ["hour_start", "to_zone"], "left")
         .withColumns({name: flag(condition) for name, condition in conditions.items()})

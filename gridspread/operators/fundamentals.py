@@ -41,7 +41,7 @@ class Measurement:
         return (
             self.current(reports)
             .where(F.col(self.value).isNotNull())
-            .groupBy(*self.series, hour_start().alias("hour_start"))
+            .groupBy(hour_start().alias("hour_start"), *self.series)
             .agg(F.count("*").alias("n_values"), F.avg(self.value).alias(self.value))
         )
 
@@ -102,7 +102,7 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
     return (
         GENERATION.current(generation)
         .where(F.col("generation_mw") > 0)
-        .groupBy("zone", hour_start().alias("hour_start"))
+        .groupBy(hour_start().alias("hour_start"), "zone")
         .agg(
             total.alias("total_mw"),
             (output_of("wind") / total).alias("wind_share"),
@@ -161,7 +161,7 @@ def negative_price_oversupply(prices: DataFrame, generation: DataFrame) -> DataF
     negative, share = F.col("min_price") < 0, F.col("wind_solar_share")
     return (
         hourly_prices(prices)
-        .join(hourly_generation(generation), ["zone", "hour_start"], "left")
+        .join(hourly_generation(generation), ["hour_start", "zone"], "left")
         .groupBy("zone", month_start("hour_start").alias("month_start"))
         .agg(
             F.count("*").alias("n_hours"),
@@ -176,7 +176,7 @@ def negative_price_oversupply(prices: DataFrame, generation: DataFrame) -> DataF
 
 def net_positions(flows: DataFrame, generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Each connected zone's hourly exports, imports and net generation, beside its mean price."""
-    key, is_export = ["zone", "hour_start"], F.col("end") == 0
+    key, is_export = ["hour_start", "zone"], F.col("end") == 0
     exchanged = (
         FLOWS.hourly(flows)
         .select("hour_start", "flow_mw", F.posexplode(F.array(*LINK)).alias("end", "zone"))
@@ -188,7 +188,11 @@ def net_positions(flows: DataFrame, generation: DataFrame, prices: DataFrame) ->
         .withColumn("net_export_mw", F.col("export_mw") - F.col("import_mw"))
     )
     generated = GENERATION.hourly(generation).groupBy(*key).agg(F.sum("generation_mw").alias("generation_mw"))
-    return exchanged.join(generated, key, "left").join(hourly_prices(prices).select(*key, "mean_price"), key, "left")
+    return (
+        exchanged.join(generated, key, "left")
+        .join(hourly_prices(prices), key, "left")
+        .select("zone", "hour_start", "export_mw", "import_mw", "net_export_mw", "generation_mw", "mean_price")
+    )
 
 
 def intraday_vs_day_ahead(intraday: DataFrame, day_ahead: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def hourly_prices(prices: DataFrame) -> DataFrame:
     """Mean, lowest and highest price per zone and UTC hour, which evens out mixed resolutions."""
     return (
         priced(prices)
-        .groupBy("zone", hour_start().alias("hour_start"))
+        .groupBy(hour_start().alias("hour_start"), "zone")
         .agg(F.avg(PRICE).alias("mean_price"), F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price"))
     )
 

@@ -1,26 +1,44 @@
 """Statistics over the last ``n`` rows of a window, the current row included.
 
-Spark re-aggregates a sliding frame from scratch for every row. These functions get the same
-figures from a few ``lag`` passes over one sort order, so a long frame costs little more than a
-short one. A null takes a place in its frame and adds no value.
+Spark re-aggregates a sliding frame from scratch for every row. Here a frame is instead merged from
+two frames of half its length, which takes one ``lag`` pass per halving over a single sort order.
+Nothing is ever subtracted, so an outlier leaves no trace once it is out of the frame. A null takes
+a place in its frame and adds no value.
 """
 
 import functools
-import operator
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.functions.numeric import or_zero
 
 
 def min_values(frame_rows: int) -> int:
-    """How many values a frame needs before its mean and deviation are reported."""
+    """How many values a signal's frame needs before its mean and deviation are reported."""
     return max(4, frame_rows // 4)
 
 
+class _Totals(NamedTuple):
+    """Count and sum of some values."""
+
+    n: Column
+    total: Column
+
+    @classmethod
+    def of(cls, value: Column) -> "_Totals":
+        return cls(value.isNotNull().cast("double"), or_zero(value))
+
+    @property
+    def mean(self) -> Column:
+        return F.try_divide(self.total, self.n)
+
+    def merge(self, other: "_Totals") -> "_Totals":
+        return _Totals(self.n + other.n, self.total + other.total)
+
+
 class _Moments(NamedTuple):
     """Count, mean and summed squared deviations of some values; all zero if there are none."""
 
@@ -28,80 +46,76 @@ class _Moments(NamedTuple):
     mean: Column
     squares: Column
 
+    @classmethod
+    def of(cls, value: Column) -> "_Moments":
+        return cls(*_Totals.of(value), F.lit(0.0))
+
     def merge(self, other: "_Moments") -> "_Moments":
         """The pairwise update of Chan, Golub and LeVeque. Equal values keep a deviation of exactly 0."""
         n, step = self.n + other.n, other.mean - self.mean
         move = step * (other.n / F.greatest(n, F.lit(1.0)))
         return _Moments(n, self.mean + move, self.squares + other.squares + move * self.n * step)
 
-    def lag(self, rows: int, window: WindowSpec) -> "_Moments":
-        return _Moments(*(F.lag(part, rows, 0.0).over(window) for part in self))
 
+class MeanFrame:
+    """The rolling mean of the column ``value``, valid on a DataFrame that went through ``with_frames``."""
 
-class Frame:
-    """Rolling figures of the column ``value``, valid on a DataFrame that went through ``with_frames``."""
+    summary = _Totals
 
-    def __init__(self, value: str, rows: int) -> None:
+    def __init__(self, value: str, rows: int, required_values: int | None = None) -> None:
         self.value = value
         self.rows = rows
-        self.columns = [f"_{value}_{rows}_{part}" for part in _Moments._fields]
+        self.required_values = min_values(rows) if required_values is None else required_values
+        self.columns = [f"{self.summary.__name__}_{value}_{rows}_{part}".lower() for part in self.summary._fields]
 
-    @property
-    def moments(self) -> _Moments:
-        return _Moments(*map(F.col, self.columns))
+    @functools.cached_property
+    def state(self) -> _Totals | _Moments:
+        return self.summary(*map(F.col, self.columns))
 
     @property
     def mean(self) -> Column:
-        n, mean, _ = self.moments
-        return F.when(n >= min_values(self.rows), mean)
+        return F.when(self.state.n >= self.required_values, self.state.mean)
+
+
+class Frame(MeanFrame):
+    """A ``MeanFrame`` that also gives the sample deviation and the z-score."""
+
+    summary = _Moments
 
     @property
     def std(self) -> Column:
-        """The sample deviation."""
-        n, _, squares = self.moments
-        return F.when(n >= min_values(self.rows), F.sqrt(F.try_divide(squares, n - 1)))
+        n, _, squares = self.state
+        return F.when(n >= self.required_values, F.sqrt(F.try_divide(squares, n - 1)))
 
     @property
     def z(self) -> Column:
         """How many deviations the current value lies from the mean; null in a constant frame."""
-        return F.nanvl(F.try_divide(F.col(self.value) - self.moments.mean, self.std), F.lit(None))
+        return F.nanvl(F.try_divide(F.col(self.value) - self.state.mean, self.std), F.lit(None))
 
 
-def with_frames(rows: DataFrame, window: WindowSpec, frames: Iterable[Frame]) -> DataFrame:
-    """Add the working columns of each frame, by merging two frames of half its length."""
-    built = set()
+def with_frames(rows: DataFrame, window: WindowSpec, frames: Iterable[MeanFrame]) -> DataFrame:
+    """Add the working columns of the frames. Frames share their passes and any common halves."""
+    passes: dict[int, dict[str, Column]] = {}
 
-    def build(rows: DataFrame, frame: Frame) -> DataFrame:
-        if (frame.value, frame.rows) in built:
-            return rows
-        built.add((frame.value, frame.rows))
+    def earlier(state: _Totals | _Moments, by: int) -> _Totals | _Moments:
+        return state._make(F.lag(part, by, 0.0).over(window) for part in state)
+
+    def plan(frame: MeanFrame) -> MeanFrame:
+        columns = passes.setdefault(frame.rows.bit_length(), {})
+        if frame.columns[0] in columns:
+            return frame
         if frame.rows == 1:
-            moments = _Moments(F.col(frame.value).isNotNull().cast("double"), or_zero(frame.value), F.lit(0.0))
+            state = frame.summary.of(F.col(frame.value))
         else:
-            half = Frame(frame.value, frame.rows // 2)
-            rows = build(rows, half)
-            moments = half.moments.merge(half.moments.lag(half.rows, window))
+            single, half = (plan(type(frame)(frame.value, length)) for length in (1, frame.rows // 2))
+            state = half.state.merge(earlier(half.state, half.rows))
             if frame.rows % 2:
-                moments = moments.merge(Frame(frame.value, 1).moments.lag(frame.rows - 1, window))
-        return rows.withColumns(dict(zip(frame.columns, moments)))
-
-    return functools.reduce(build, frames, rows)
-
-
-def trailing_mean(value: Column, window: WindowSpec, rows: int, required_values: int) -> Column:
-    """The mean over a long frame, as a difference of running totals.
-
-    Each value is split into parts on fixed binary grids, whose running totals have no rounding
-    error. Values that cancel therefore give exactly 0, and an outlier leaves no trace once it is
-    out of the frame.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_frame = window.rowsBetween(Window.unboundedPreceding, -rows)
-
-    def in_frame(aggregate: Column) -> Column:
-        return aggregate.over(so_far) - or_zero(aggregate.over(before_frame))
-
-    coarse, fine = (F.rint(value * (1 / grid)) * grid for grid in (2.0**16, 2.0**-20))
-    total = functools.reduce(operator.add, (in_frame(F.sum(part)) for part in (coarse, fine - coarse, value - fine)))
-    n = in_frame(F.count(value))
-    return F.when(n >= required_values, F.try_divide(total, n))
+                state = state.merge(earlier(single.state, frame.rows - 1))
+        columns.update(zip(frame.columns, state))
+        return frame
+
+    for frame in frames:
+        plan(frame)
+    for depth in sorted(passes):
+        rows = rows.withColumns(passes[depth])
+    return rows

@@ -2,18 +2,32 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.config import SignalSettings
+from gridspread.functions.times import month_start
 from gridspread.market import Market
 from gridspread.operators.joins import broadcast_if_small
 from gridspread.operators.prices import clean
-from gridspread.operators.series import look_back
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
 
 
+def _numbered(timestamps: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``slot`` counting from 0 in time order, and how many there are.
+
+    Each month is numbered on its own and offset by the sizes of the months before it.
+    """
+    month = F.unix_date(month_start())
+    in_month = F.row_number().over(Window.partitionBy(month).orderBy("timestamp")) - 1
+    stored = materialize(timestamps.withColumn("slot", in_month.cast("long")), "spine")
+    months, sizes = np.array(sorted(stored.groupBy(month).count().collect()), dtype=np.int64).reshape(-1, 2).T
+    offsets = F.map_from_arrays(F.lit(months), F.lit(sizes.cumsum() - sizes))
+    return stored.withColumn("slot", F.col("slot") + offsets[month.cast("long")]), int(sizes.sum())
+
+
 class Spine:
     """Every timestamp at which a monitored zone has a row, numbered in time order as ``slot``.
 
@@ -39,8 +53,7 @@ class Spine:
         per_timestamp = self.prices.groupBy("timestamp").agg(
             F.count(PRICE).alias("n_zones"), F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")
         )
-        self.timestamps = materialize(look_back(per_timestamp, []).withColumnRenamed("rows_before", "slot"), "spine")
-        self.length = self.timestamps.count()
+        self.timestamps, self.length = _numbered(per_timestamp)
         self._n_blocks = max(1, math.ceil(self.length / settings.block_rows))
         self._block_rows = max(1, math.ceil(self.length / self._n_blocks))
 

@@ -9,13 +9,25 @@ from pyspark.sql import functions as F
 
 from gridspread.config import ZoneStatsSettings
 from gridspread.functions.numeric import or_zero
-from gridspread.functions.times import ALL_TIME, Span, hour_of_day, last_sunday, utc_day, wall_clock, week_end
+from gridspread.functions.times import (
+    ALL_TIME,
+    WEEK,
+    Span,
+    hour_of_day,
+    last_sunday,
+    micros,
+    utc_day,
+    wall_clock,
+    week_end,
+)
 from gridspread.market import Market
 from gridspread.operators.prices import clean, hourly_prices, priced
-from gridspread.operators.rolling import trailing_mean
+from gridspread.operators.rolling import MeanFrame, with_frames
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
 
+# Covers the three weeks that calendar figures look back, and the longest default frame of an hourly zone.
+_USUAL_REACH = 5 * WEEK
 _AVERAGED = {"daily_avg_min_7d": "daily_min", "daily_avg_max_7d": "daily_max", "daily_avg_range_7d": "daily_range"}
 
 
@@ -168,20 +180,18 @@ def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> Dat
 
 def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
     price, window = F.col(PRICE), Window.partitionBy("zone", "block").orderBy("timestamp")
-    peak_mean, offpeak_mean = (
-        trailing_mean(side, window, settings.ratio_rows, settings.ratio_min_values)
-        for side in _prices_by_period(settings)
-    )
-    framed = blocks.withColumns(
+    peak, offpeak = (MeanFrame(side, settings.ratio_rows, settings.ratio_min_values) for side in ("peak", "offpeak"))
+    sides = dict(zip((peak.value, offpeak.value), _prices_by_period(settings)))
+    framed = with_frames(blocks.withColumns(sides), window, [peak, offpeak]).withColumns(
         {
             "price_momentum_4h": price - F.lag(price, settings.momentum_rows).over(window),
-            "peak_offpeak_ratio": F.try_divide(peak_mean, offpeak_mean),
+            "peak_offpeak_ratio": F.try_divide(peak.mean, offpeak.mean),
             "recent": F.collect_list(price).over(window.rowsBetween(1 - settings.percentile_rows, 0)),
             "n_recent_rows": F.least(F.row_number().over(window), F.lit(settings.percentile_rows)),
         }
     )
     # Ties are not lower, and rows without a price still count in the denominator.
-    n_lower = F.size(F.filter("recent", lambda other: other < price))
+    n_lower = or_zero(F.array_position(F.sort_array("recent"), price) - 1)
     rank = F.when(F.size("recent") >= settings.percentile_min_values, n_lower / F.col("n_recent_rows") * 100)
     return framed.withColumn("price_percentile_rank", rank)
 
@@ -206,6 +216,25 @@ def zone_stats(
     )
 
 
+def history_for(prices: DataFrame, market: Market, span: Span, settings: ZoneStatsSettings) -> DataFrame:
+    """Enough of the monitored prices for ``zone_stats`` to give the span its full-history values.
+
+    That is the last few weeks, plus the older rows of only those zones that have too few there.
+    """
+    prices = market.monitored(prices)
+    if span.start is None:
+        return prices
+    horizon = span.start - micros(_USUAL_REACH)
+    recent = prices.where(Span(horizon).holds())
+    thin_zones = (
+        recent.groupBy("zone")
+        .agg(F.count_if(Span(end=span.start).holds()).alias("n_before"), F.bool_or(span.holds()).alias("is_due"))
+        .where(F.col("is_due") & (F.col("n_before") < settings.history_rows))
+    )
+    older = prices.where(Span(end=horizon).holds()).join(market.per_zone(thin_zones), "zone", "left_semi")
+    return recent.unionByName(older)
+
+
 def price_rollup(prices: DataFrame, market: Market) -> DataFrame:
     """Daily, monthly and yearly base prices per zone, per country and overall; every zone-hour weighs the same."""
     days = (

@@ -35,7 +35,7 @@ def spread_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair, how much each side's wind and solar share moves the spread."""
     data = MarketData(spark, data_dir)
-    return regressions.driver_regression(pair_spreads(data.prices, data.market), data.generation)
+    return regressions.driver_regression(data.prices, data.generation, data.market)
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 6) -> DataFrame:

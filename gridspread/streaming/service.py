@@ -10,9 +10,9 @@ from gridspread.config import REFRESH_LOOKBACK
 from gridspread.functions.numeric import or_zero
 from gridspread.functions.times import ALL_TIME, Span, micros
 from gridspread.jobs.derive import Derivation
-from gridspread.jobs.ingest import store_prices, validate_and_quarantine
+from gridspread.jobs.ingest import sift_feed, store_prices
 from gridspread.market import Market
-from gridspread.operators.feed import PRICE_KEY, accepted
+from gridspread.operators.feed import PRICE_KEY
 from gridspread.operators.joins import side
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.store import Store
@@ -32,8 +32,8 @@ class FeedIngest(StreamJob):
 
     def ingest(self, delivery: DataFrame) -> Span | None:
         """Store a delivery and return the span of its valid records, if it has any."""
-        records = validate_and_quarantine(self.store, delivery, self.market)
-        span = Span.covering(accepted(records))
+        records = sift_feed(self.store, delivery, self.market)
+        span = Span.covering(records)
         if span is not None:
             store_prices(self.store, records, span)
         return span

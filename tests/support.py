@@ -1,12 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +48,13 @@ def table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_dataset(folder: Path, **rows: list[tuple]) -> str:
+    """A dataset folder with the given rows, in which every other table is empty."""
+    for name, schema in DATASETS.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def price_rows(**series: list) -> list[tuple]:
     """Quarter-hourly prices per zone, where ``...`` stands for a missing row."""
     return [(at(step), zone, price) for zone, prices in series.items() for step, price in enumerate(prices) if price is not ...]
@@ -55,20 +64,29 @@ def price_table(spark: SparkSession, **series: list) -> DataFrame:
     return table(spark, price_rows(**series), schemas.PRICES)
 
 
+def noon_prices(spark: SparkSession, days: Iterable[int]) -> DataFrame:
+    """One French price at noon on each given day of January 2024, equal to the day's number."""
+    return table(spark, [(MONDAY.replace(day=day, hour=12), "FR", float(day)) for day in days], schemas.PRICES)
+
+
 def feed_row(seq: int, zone: str | None, start: datetime | str | None, price: object, request: int | None = 1, received: datetime | None = None) -> tuple:
     text = start.isoformat() if isinstance(start, datetime) else start
     return seq, request, received, zone, text, None if price is None else str(price)
 
 
-def records(rows: DataFrame, *columns: str) -> list[tuple]:
+def feed_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return table(spark, rows, schemas.PRICE_FEED)
+
+
+def records(rows: DataFrame, *names: str) -> list[tuple]:
     """The rows as tuples, sorted by their leading columns, with time zones on their timestamps."""
-    rows = rows.select(*columns or rows.columns)
-    found = [tuple(row.values()) for row in rows.toArrow().to_pylist()]
+    found = [tuple(row.values()) for row in rows.select(*names or "*").toArrow().to_pylist()]
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
-def values(rows: DataFrame, name: str, by: str = "timestamp") -> list:
-    return [value for _, value in records(rows, by, name)]
+def columns(rows: DataFrame) -> dict[str, list]:
+    """The values of each column, in the order of ``records``."""
+    return dict(zip(rows.columns, map(list, zip(*records(rows))), strict=True))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
