@@ -2,7 +2,6 @@
 
 import argparse
 import dataclasses
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -21,8 +20,8 @@ from gridspread.jobs.setup import describe_store, set_up_store
 from gridspread.market import Market
 from gridspread.operators.fundamentals import CAPACITY, FLOWS, GENERATION
 from gridspread.operators.prices import latest, two_zone_spread
-from gridspread.plans import grid, models, signals, spreads, streams, zones
-from gridspread.plans import ingest as loads
+from gridspread.operators.signals import alert_message
+from gridspread.plans.catalog import QUERIES
 from gridspread.session import build_session
 from gridspread.sources import schemas
 from gridspread.sources.datasets import MarketData
@@ -31,13 +30,6 @@ from gridspread.sources.store import Store
 from gridspread.streaming.inbox import Inbox
 from gridspread.streaming.service import LiveService
 
-QUERIES = {
-    name: query
-    for module in (loads, signals, zones, spreads, grid, models, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 class Commands:
     """One method per command. What a method returns is shown, or written to ``--output``."""
@@ -64,7 +56,7 @@ class Commands:
     def _derivation(self) -> Derivation:
         chosen = {field.name: getattr(self.args, field.name) for field in dataclasses.fields(config.SignalSettings)}
         calendar = config.ZoneStatsSettings(self.args.time_zone, self.args.week_alignment)
-        return Derivation(self._store, self._market, config.SignalSettings(**chosen), calendar)
+        return Derivation(self._store, self._market, config.SignalSettings(**chosen), calendar, self.args.full_history)
 
     def setup(self) -> DataFrame:
         """Create the store's tables if they are missing, and load the price history in --data if given."""
@@ -123,6 +115,10 @@ class Commands:
         """Show the latest stored prices of two zones and their spread."""
         return latest(two_zone_spread(self._store.prices.read(), *self.args.pair), self.args.rows)
 
+    def alert(self) -> DataFrame:
+        """Show the latest significant stored signal."""
+        return alert_message(self._store.signals.read(), self.args.z_threshold)
+
     def export(self) -> None:
         """Write each zone's stored prices to its own subfolder of a new folder."""
         export_zone_series(self._store.prices.read(), self._market, self.args.folder)
@@ -175,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         deriving.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
     deriving.add_argument("--time-zone", default="UTC", help="calendar of the zone statistics")
     deriving.add_argument("--week-alignment", choices=("last_sunday", "containing"), default="last_sunday")
+    deriving.add_argument("--full-history", action="store_true", help="give refreshed rows their batch values")
     refreshing.add_argument("--refresh-hours", type=_hours, default=config.REFRESH_LOOKBACK)
 
     parser = argparse.ArgumentParser(prog="gridspread", description="Electricity-market analytics on Spark.")
@@ -198,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     serve = add(Commands.serve, folder, deriving, optional_data, refreshing)
     serve.add_argument("--drain", action="store_true", help="stop once the folder is drained")
     add(Commands.spread, store, output).add_argument("pair", type=_pair, metavar="A:B")
+    alert = add(Commands.alert, store, output)
+    alert.add_argument("--z-threshold", type=float, default=config.SignalSettings.z_threshold)
     add(Commands.export, folder, store, optional_data, market)
     add(Commands.sql, store, output).add_argument("statement")
     add(Commands.query, data, output).add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")

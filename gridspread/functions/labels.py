@@ -9,7 +9,7 @@ def pair_name() -> Column:
 
 
 def opportunity_name() -> Column:
-    return F.concat(F.lit("spread_"), pair_name())
+    return F.concat(F.lit("spread_"), "spread_pair")
 
 
 def trade_direction(spread: str = "spread_value") -> Column:

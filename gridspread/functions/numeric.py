@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -39,3 +39,9 @@ def share_where(condition: Column) -> Column:
 def value_range(value: ColumnOrName) -> Column:
     """Aggregate: the highest value minus the lowest."""
     return F.max(value) - F.min(value)
+
+
+def median_over(value: ColumnOrName, frame: WindowSpec) -> Column:
+    """The upper median over a short sliding frame, which Spark's own ``median`` does not accept."""
+    held = F.sort_array(F.collect_list(value).over(frame))
+    return F.get(held, F.floor(F.size(held) / 2).cast("int"))

@@ -1,5 +1,8 @@
 """Calendar arithmetic in UTC. Nothing here depends on the session's time zone."""
 
+import heapq
+import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -14,6 +17,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+_MAX_GAPS = 8
+
 
 def micros(length: timedelta) -> int:
     return length // MICROSECOND
@@ -80,14 +85,14 @@ def wall_clock(time: ColumnOrName, time_zone: str) -> Column:
 
 @dataclass(frozen=True)
 class Span:
-    """A stretch of time in epoch microseconds that excludes its end. ``None`` leaves a side open."""
+    """A stretch of time in epoch microseconds that excludes its end. ``None`` leaves a side open.
+
+    ``gaps`` are the starts and ends of runs of whole UTC days that are left out.
+    """
 
     start: int | None = None
     end: int | None = None
-
-    @classmethod
-    def since(cls, start: datetime) -> "Span":
-        return cls(epoch_micros(start))
+    gaps: tuple[tuple[int, int], ...] = ()
 
     @classmethod
     def between(cls, start: datetime, end: datetime) -> "Span":
@@ -100,32 +105,47 @@ class Span:
 
     @classmethod
     def covering(cls, rows: DataFrame, time: str = "timestamp") -> "Span | None":
-        """The shortest span that holds every row, or ``None`` if there are no rows. Runs a job."""
-        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        return None if first is None else cls(first, last + 1)
+        """A tight span that holds every row, or ``None`` if there are no rows. Runs a job.
+
+        The longest runs of empty days are left out, so that one very late row does not make a
+        reader scan all the years in between.
+        """
+        per_day = rows.groupBy(period_number(time, DAY)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
+        days = [cls(first, last + 1) for _, first, last in sorted(per_day.collect())]
+        if not days:
+            return None
+        whole_days = [day.widened_to(DAY) for day in days]
+        gaps = [(one.end, other.start) for one, other in itertools.pairwise(whole_days) if one.end < other.start]
+        return cls(days[0].start, days[-1].end, tuple(heapq.nlargest(_MAX_GAPS, gaps, lambda gap: gap[1] - gap[0])))
 
     def through(self, last: datetime) -> "Span":
         """The same start, ending just after ``last``."""
-        return Span(self.start, epoch_micros(last) + 1)
+        return Span(self.start, epoch_micros(last) + 1, self.gaps)
 
     def widened_to(self, period: timedelta) -> "Span":
-        """The span extended on both sides to whole periods, such as UTC days."""
+        """The span extended on both sides to whole periods of a length that divides a day."""
         step = micros(period)
         return Span(
             None if self.start is None else self.start - self.start % step,
             None if self.end is None else self.end + -self.end % step,
+            self.gaps,
         )
 
     def holds(self, time: ColumnOrName = "timestamp") -> Column:
         return self.touches(time, column)
 
-    def touches(self, label: ColumnOrName, label_of) -> Column:
+    def touches(self, label: ColumnOrName, label_of: Callable[[Column], Column]) -> Column:
         """Whether ``label`` can belong to an instant of the span, given a non-decreasing ``label_of``."""
-        condition = F.lit(True)
-        if self.start is not None:
-            condition &= column(label) >= label_of(F.timestamp_micros(F.lit(self.start)))
-        if self.end is not None:
-            condition &= column(label) <= label_of(F.timestamp_micros(F.lit(self.end - 1)))
+
+        def from_start(start: int | None) -> Column:
+            return F.lit(True) if start is None else column(label) >= label_of(F.timestamp_micros(F.lit(start)))
+
+        def up_to_end(end: int | None) -> Column:
+            return F.lit(True) if end is None else column(label) <= label_of(F.timestamp_micros(F.lit(end - 1)))
+
+        condition = from_start(self.start) & up_to_end(self.end)
+        for gap_start, gap_end in self.gaps:
+            condition &= up_to_end(gap_start) | from_start(gap_end)
         return condition
 
 

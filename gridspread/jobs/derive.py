@@ -12,7 +12,7 @@ from gridspread.functions.times import ALL_TIME, Span
 from gridspread.jobs.ingest import ingest_recent
 from gridspread.market import Market
 from gridspread.operators.signals import signals
-from gridspread.operators.spine import Spine
+from gridspread.operators.spine import Spine, span_with_history
 from gridspread.operators.zone_stats import history_for, zone_stats
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize, scratch_scope
@@ -30,25 +30,31 @@ class Derivation:
 
     Apart from ``repair_signals``, every method only inserts keys that are missing. A row therefore
     keeps the values that were known when it was first written.
+
+    A refresh sees only the prices of its own span, which is cheap but cuts frames, days and weeks
+    short. With ``full_history`` it also reads the earlier prices that the batch values depend on.
     """
 
     store: Store
     market: Market
     signal_settings: SignalSettings = SignalSettings()
     stats_settings: ZoneStatsSettings = ZoneStatsSettings()
+    full_history: bool = False
 
     def _signals(self, span: Span) -> DataFrame:
+        if self.full_history:
+            span = span_with_history(self.store.prices.read(), self.market, span, self.signal_settings)
         return signals(Spine(self.store.prices.read(span), self.market, self.signal_settings))
 
     def store_signals(self, span: Span = ALL_TIME) -> str:
-        """Compute signals from the span's prices alone, store the new keys and return the load's id."""
+        """Compute the span's signals, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
             return self.store.signals.insert_absent(self._signals(span), span)
 
-    def store_zone_stats(self, span: Span = ALL_TIME, full_history: bool = False) -> str:
-        """Like ``store_signals``. With ``full_history``, days, weeks and frames also see prices outside the span."""
+    def store_zone_stats(self, span: Span = ALL_TIME) -> str:
+        """Compute the span's zone statistics, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            if full_history:
+            if self.full_history:
                 history = history_for(self.store.prices.read(), self.market, span, self.stats_settings)
                 prices = materialize(history, "history")
             else:
@@ -58,8 +64,8 @@ class Derivation:
     def refresh_signals(self, as_of: datetime, lookback: timedelta = REFRESH_LOOKBACK) -> str:
         return self.store_signals(Span.looking_back(as_of, lookback))
 
-    def refresh_zone_stats(self, as_of: datetime, lookback: timedelta = REFRESH_LOOKBACK, full_history: bool = False) -> str:
-        return self.store_zone_stats(Span.looking_back(as_of, lookback), full_history)
+    def refresh_zone_stats(self, as_of: datetime, lookback: timedelta = REFRESH_LOOKBACK) -> str:
+        return self.store_zone_stats(Span.looking_back(as_of, lookback))
 
     def refresh(self, span: Span) -> dict[str, str]:
         """Refresh signals, then zone statistics, and return the load ids by table.

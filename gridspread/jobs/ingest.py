@@ -32,7 +32,9 @@ from gridspread.sources.tables import InsertOnlyTable, TableSpec
 FEED_RECORDS = TableSpec(
     "feed_records", schemas.extended(schemas.PRICES, arrival_seq=BIGINT), ("arrival_seq",), time="timestamp"
 )
-UNREADABLE_LINES = TableSpec("unreadable_lines", schemas.schema(source_format=STRING, text=STRING), ("source_format", "text"))
+UNREADABLE_LINES = TableSpec(
+    "unreadable_lines", schemas.schema(source_format=STRING, text=STRING), ("source_format", "text")
+)
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,11 @@ class Ingestion:
             self.stored()
             .withColumns(parts)
             .groupBy(*key)
-            .agg(F.count_if("inserted").alias("n_inserted"), F.count("*").alias("n_stored"), F.avg(PRICE).alias("mean_price"))
+            .agg(
+                F.count_if("inserted").alias("n_inserted"),
+                F.count("*").alias("n_stored"),
+                F.avg(PRICE).alias("mean_price"),
+            )
         )
         return offered.join(stored, key, "left").fillna(0, ["n_inserted", "n_stored"])
 

@@ -7,9 +7,10 @@ from gridspread.config import SignalSettings
 from gridspread.functions.numeric import flag
 from gridspread.functions.times import MINUTE, period_number, utc_day
 from gridspread.market import Market
-from gridspread.models.training import Cases, same_hour, time_of_day_features
+from gridspread.models.training import Cases, time_of_day_features
 from gridspread.operators.fundamentals import hourly_generation
 from gridspread.operators.prices import hourly_prices
+from gridspread.operators.series import same_hour
 from gridspread.operators.signals import screen_blocks
 from gridspread.operators.spine import Spine
 
@@ -18,9 +19,10 @@ def score_negative_prices(prices: DataFrame, generation: DataFrame) -> DataFrame
     """How likely each held-out hour of a zone is to have a negative price.
 
     The model sees the hour's generation mix, how that compares with the same hour of the past two
-    weeks, the prices of those earlier hours, and the calendar.
+    weeks, the prices of those earlier hours, and the calendar. Yesterday is left out, because the
+    later quarters of its hour are not yet a full day old.
     """
-    key, recent = ["zone", "hour_start"], same_hour(14, 1)
+    key, recent = ["zone", "hour_start"], same_hour(["zone"], 14, 2)
     hours = (
         hourly_prices(prices)
         .join(hourly_generation(generation), ["hour_start", "zone"])
@@ -46,7 +48,9 @@ def score_negative_prices(prices: DataFrame, generation: DataFrame) -> DataFrame
     return Cases.split(hours, "hour_start", [*key, "is_negative"], features).predict_probability("is_negative")
 
 
-def score_signal_persistence(prices: DataFrame, market: Market, settings: SignalSettings = SignalSettings()) -> DataFrame:
+def score_signal_persistence(
+    prices: DataFrame, market: Market, settings: SignalSettings = SignalSettings()
+) -> DataFrame:
     """How likely each held-out arbitrage candidate is to still be one at the market's next timestamp.
 
     The model sees the candidate's margins over both thresholds, how it came about, and whether the
@@ -78,5 +82,6 @@ def score_signal_persistence(prices: DataFrame, market: Market, settings: Signal
         "last_quarter": F.pmod(period_number("timestamp", MINUTE), F.lit(60)) >= 45,
         **time_of_day_features("timestamp"),
     }
-    cases = candidates.join(market.pairs, "pair_order")
-    return Cases.split(cases, "timestamp", ["timestamp", "spread_pair", "persists"], features).predict_probability("persists")
+    kept = ["timestamp", "spread_pair", "persists"]
+    cases = Cases.split(candidates.join(market.pairs, "pair_order"), "timestamp", kept, features)
+    return cases.predict_probability("persists")

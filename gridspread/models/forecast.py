@@ -1,12 +1,15 @@
 """A day-ahead forecast of hourly prices."""
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.functions.numeric import finite
+from gridspread.functions.numeric import finite, median_over
 from gridspread.functions.times import utc_day
-from gridspread.models.training import Cases, same_hour
+from gridspread.models.training import Cases
 from gridspread.operators.prices import hourly_prices
+from gridspread.operators.series import same_hour
 
 
 def forecast_prices(prices: DataFrame) -> DataFrame:
@@ -16,22 +19,18 @@ def forecast_prices(prices: DataFrame) -> DataFrame:
     towards the hour's level on earlier days, and how the weekday moves it.
     """
     price, baseline = F.col("actual_price"), F.col("baseline_price")
-
-    def median(days: int) -> Column:
-        earlier = F.sort_array(F.collect_list(price).over(same_hour(days, 1)))
-        return F.get(earlier, F.floor(F.size(earlier) / 2).cast("int"))
-
+    days_back = functools.partial(same_hour, ["zone"])
     levels = {
-        "two_days_ago": F.max(price).over(same_hour(2, 2)),
-        "a_week_ago": F.max(price).over(same_hour(7, 7)),
-        "week_median": median(7),
-        "week_mean": F.avg(price).over(same_hour(7, 1)),
-        "month_mean": F.avg(price).over(same_hour(28, 1)),
+        "two_days_ago": F.max(price).over(days_back(2, 2)),
+        "a_week_ago": F.max(price).over(days_back(7, 7)),
+        "week_median": median_over(price, days_back(7)),
+        "week_mean": F.avg(price).over(days_back(7)),
+        "month_mean": F.avg(price).over(days_back(28)),
     }
     hours = (
         hourly_prices(prices)
         .withColumnRenamed("mean_price", "actual_price")
-        .withColumns({"baseline_price": F.max(price).over(same_hour(1, 1)), **levels})
+        .withColumns({"baseline_price": F.max(price).over(days_back(1)), **levels})
         .where(baseline.isNotNull())
         .withColumn("correction", price - baseline)
     )
@@ -42,4 +41,6 @@ def forecast_prices(prices: DataFrame) -> DataFrame:
     }
     result = ["zone", "hour_start", "actual_price", "baseline_price"]
     predicted = Cases.split(hours, "hour_start", [*result, "correction"], features).predict_value("correction")
-    return predicted.select(*result, F.coalesce(finite(baseline + F.col("prediction")), baseline).alias("forecast_price"))
+    return predicted.select(
+        *result, F.coalesce(finite(baseline + F.col("prediction")), baseline).alias("forecast_price")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspread.config import WIDE_SPREAD
+from gridspread.functions.numeric import median_over
 from gridspread.functions.times import utc_day
 
 REGIMES = ("coupled", "congested", "stressed")
@@ -56,9 +57,11 @@ def spread_regimes(spreads: DataFrame, rules: RegimeRules = RegimeRules()) -> Da
 
     level = F.col("size") / F.col("n")
     stress_level = F.greatest(F.median(level).over(pair) * rules.stress_multiple, F.lit(rules.wide_spread))
-    around = F.sort_array(F.collect_list("grade").over(in_order.rowsBetween(1 - rules.min_days, rules.min_days - 1)))
-    graded = days.withColumn("grade", F.when(level <= rules.coupled_spread, 0).when(level > stress_level, 2).otherwise(1))
-    smoothed = graded.withColumn("smooth", F.get(around, F.floor(F.size(around) / 2).cast("int")))
+    around = in_order.rowsBetween(1 - rules.min_days, rules.min_days - 1)
+    graded = days.withColumn(
+        "grade", F.when(level <= rules.coupled_spread, 0).when(level > stress_level, 2).otherwise(1)
+    )
+    smoothed = graded.withColumn("smooth", median_over("grade", around))
 
     lasts = F.count("*").over(Window.partitionBy("spread_pair", "run")) >= rules.min_days
     settled = F.coalesce(

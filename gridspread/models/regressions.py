@@ -24,7 +24,9 @@ def mean_reversion(spreads: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
     A slope between 0 and 1 means that the spread returns to ``long_run_spread``, covering half the
     distance in ``half_life_hours``.
     """
-    cases = with_value_earlier(spreads.select("spread_pair", "timestamp", "spread_value"), ["spread_pair"], "spread_value", HOUR, "earlier")
+    cases = with_value_earlier(
+        spreads.select("spread_pair", "timestamp", "spread_value"), ["spread_pair"], "spread_value", HOUR, "earlier"
+    )
     varies, slope = value_range("earlier") >= _MIN_VARIATION, F.col("slope")
     reverts = (slope > 0) & (slope < 1)
     return (
@@ -45,7 +47,9 @@ def mean_reversion(spreads: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
     )
 
 
-def driver_regression(prices: DataFrame, generation: DataFrame, market: Market, min_cases: int = MIN_CASES) -> DataFrame:
+def driver_regression(
+    prices: DataFrame, generation: DataFrame, market: Market, min_cases: int = MIN_CASES
+) -> DataFrame:
     """Regress each pair's spread on both zones' wind and solar shares; null where the fit is not unique."""
     a, b, y = "wind_solar_share_a", "wind_solar_share_b", "spread_value"
     shares = join_sides(hourly_generation(generation), market.pairs, ["hour_start"], ["wind_solar_share"])

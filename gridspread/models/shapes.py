@@ -17,6 +17,7 @@ _MIN_RANGE = 0.001
 
 def daily_shapes(prices: DataFrame) -> DataFrame:
     """Each complete, non-flat UTC day of a zone as 24 hourly prices scaled from 0 to 1."""
+    shape = F.transform("hours.mean_price", lambda price: (price - F.col("lowest")) / F.col("hourly_range"))
     return (
         hourly_prices(prices)
         .groupBy("zone", utc_day("hour_start").alias("day"))
@@ -26,12 +27,7 @@ def daily_shapes(prices: DataFrame) -> DataFrame:
             value_range("mean_price").alias("hourly_range"),
         )
         .where((F.size("hours") == 24) & (F.col("hourly_range") > _MIN_RANGE))
-        .select(
-            "zone",
-            "day",
-            "hourly_range",
-            F.transform("hours.mean_price", lambda price: (price - F.col("lowest")) / F.col("hourly_range")).alias("shape"),
-        )
+        .select("zone", "day", "hourly_range", shape.alias("shape"))
     )
 
 

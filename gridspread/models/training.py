@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.functions.numeric import finite, or_zero
@@ -19,12 +19,6 @@ _PENALTY = 1e-3
 _MAX_ITERATIONS = 25
 
 
-def same_hour(first_days_back: int, last_days_back: int) -> WindowSpec:
-    """A zone's rows at the same hour of earlier days. Each such series has just one row per day."""
-    days = Window.partitionBy("zone", hour_of_day("hour_start")).orderBy(period_number("hour_start", DAY))
-    return days.rangeBetween(-first_days_back, -last_days_back)
-
-
 def time_of_day_features(time: str) -> dict[str, Column]:
     """The hour as daily and half-daily waves, so that 23:00 lies next to midnight."""
     angle = hour_of_day(time) * (2 * math.pi / 24)
@@ -68,4 +62,5 @@ class Cases:
             return self.held_out.withColumn("probability", F.lit((n_true + 1) / (n_cases + 2))).drop("features")
         learner = LogisticRegression(regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=1e-4)
         scored = learner.fit(self.training.withColumn("label", F.col(label).cast("double"))).transform(self.held_out)
-        return scored.select(*self.held_out.columns, vector_to_array("probability")[1].alias("probability")).drop("features")
+        probability = vector_to_array("probability")[1].alias("probability")
+        return scored.select(*self.held_out.columns, probability).drop("features")

@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.config import FULL_UTILISATION, WIDE_SPREAD
-from gridspread.functions.numeric import flag, fraction_of
-from gridspread.functions.times import DAY, hour_of_day, hour_start, period_number
+from gridspread.functions.numeric import flag, fraction_of, median_over
+from gridspread.functions.times import hour_start
 from gridspread.market import Market
 from gridspread.operators.fundamentals import FLOWS, LINK, capacity_in_force, hourly_generation, hourly_utilisation
 from gridspread.operators.joins import side
 from gridspread.operators.prices import hourly_prices
+from gridspread.operators.series import same_hour
 from gridspread.operators.spreads import pair_spreads
 
 
@@ -51,10 +52,28 @@ def spread_drivers(spreads: DataFrame, flows: DataFrame, capacity: DataFrame, ge
     )
 
 
-def _usual(value: str, series: tuple[str, ...], rules: CauseRules) -> Column:
-    same_hour = Window.partitionBy(*series, hour_of_day("hour_start")).orderBy(period_number("hour_start", DAY))
-    earlier = F.sort_array(F.collect_list(value).over(same_hour.rangeBetween(-rules.usual_days, -1)))
-    return F.get(earlier, F.floor(F.size(earlier) / 2).cast("int"))
+def _link_evidence(flows: DataFrame, capacity: DataFrame, days: int) -> DataFrame:
+    """Per link and hour: its capacity, its usual capacity, and the ``utilisation`` by the hour's highest flow."""
+    key = ["hour_start", *LINK]
+    hours = FLOWS.current(flows).withColumn("hour_start", hour_start()).groupBy(*key)
+    return (
+        capacity_in_force(capacity)
+        .withColumn("usual_capacity_mw", median_over("capacity_mw", same_hour(LINK, days)))
+        .join(hours.agg(F.max("flow_mw").alias("peak")), key, "left")
+        .withColumn("utilisation", fraction_of("peak", "capacity_mw"))
+    )
+
+
+def _conditions(rules: CauseRules) -> dict[str, Column]:
+    limit, dear, usual = F.col("capacity_mw"), F.col("dear_price"), F.col("usual_dear_price")
+    extra_share = F.col("wind_solar_share") - F.col("usual_wind_solar_share")
+    negative_on_surplus = (extra_share > 0) & (F.least("price_a", "price_b") < 0)
+    return {
+        "link_reduced": (limit <= 0) | (limit < F.col("usual_capacity_mw") * rules.reduced_capacity),
+        "scarcity": (dear > F.abs(usual) * rules.scarcity_price_multiple) & (dear - usual >= F.abs("spread_value") / 2),
+        "oversupply": (extra_share >= rules.oversupply_share_above_usual) | negative_on_surplus,
+        "link_full": F.col("utilisation") >= rules.full_utilisation,
+    }
 
 
 def attribute_causes(
@@ -74,43 +93,29 @@ def attribute_causes(
     - ``scarcity``: the dearer zone's price is far above its usual level, by at least half the spread;
     - ``oversupply``: the cheaper zone has much more wind and solar than usual, or somewhat more and
       a negative price;
-    - ``link_full``: the link is loaded close to its capacity.
+    - ``link_full``: the link is loaded close to its capacity at some point of the hour.
 
     Otherwise the cause is ``no_link_data`` if the link's load is unknown, else ``unexplained``.
     """
-    limits = capacity_in_force(capacity).where(F.col("hour_start") == hour_start("hour_start"))
-    links = (
-        limits.withColumn("usual_capacity_mw", _usual("capacity_mw", LINK, rules))
-        .join(FLOWS.hourly(flows), ["hour_start", *LINK], "left")
-        .withColumn("utilisation", fraction_of("flow_mw", "capacity_mw"))
-    )
+    usual_hours = same_hour(["zone"], rules.usual_days)
     senders = hourly_generation(generation).select(
         F.col("zone").alias("from_zone"),
         "hour_start",
         "wind_solar_share",
-        _usual("wind_solar_share", ("zone",), rules).alias("usual_wind_solar_share"),
+        median_over("wind_solar_share", usual_hours).alias("usual_wind_solar_share"),
     )
     receivers = hourly_prices(prices).select(
-        F.col("zone").alias("to_zone"), "hour_start", _usual("mean_price", ("zone",), rules).alias("usual_price")
+        F.col("zone").alias("to_zone"), "hour_start", median_over("mean_price", usual_hours).alias("usual_dear_price")
     )
-
-    limit, size = F.col("capacity_mw"), F.abs("spread_value")
-    dear, usual = F.greatest("price_a", "price_b"), F.col("usual_price")
-    extra_share = F.col("wind_solar_share") - F.col("usual_wind_solar_share")
-    negative_on_surplus = (extra_share > 0) & (F.least("price_a", "price_b") < 0)
-    conditions = {
-        "link_reduced": (limit <= 0) | (limit < F.col("usual_capacity_mw") * rules.reduced_capacity),
-        "scarcity": (dear > F.abs(usual) * rules.scarcity_price_multiple) & (dear - usual >= size / 2),
-        "oversupply": (extra_share >= rules.oversupply_share_above_usual) | negative_on_surplus,
-        "link_full": F.col("utilisation") >= rules.full_utilisation,
-    }
+    conditions = _conditions(rules)
     cause = F.coalesce(
         *(F.when(F.col(name), name) for name in conditions),
         F.when(F.col("utilisation").isNull(), "no_link_data").otherwise("unexplained"),
     )
     return (
-        _oriented(pair_spreads(prices, market).where(size > rules.wide_spread))
-        .join(links, ["hour_start", *LINK], "left")
+        _oriented(pair_spreads(prices, market).where(F.abs("spread_value") > rules.wide_spread))
+        .withColumn("dear_price", F.greatest("price_a", "price_b"))
+        .join(_link_evidence(flows, capacity, rules.usual_days), ["hour_start", *LINK], "left")
         .join(senders, ["hour_start", "from_zone"], "left")
         .join(receivers, ["hour_start", "to_zone"], "left")
         .withColumns({name: flag(condition) for name, condition in conditions.items()})
@@ -127,7 +132,7 @@ def attribute_causes(
             "usual_capacity_mw",
             "wind_solar_share",
             "usual_wind_solar_share",
-            dear.alias("dear_price"),
-            usual.alias("usual_dear_price"),
+            "dear_price",
+            "usual_dear_price",
         )
     )

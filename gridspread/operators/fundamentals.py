@@ -53,7 +53,8 @@ GENERATION = Measurement("zone_generation", schemas.ZONE_GENERATION, ("zone", "p
 
 def capacity_in_force(capacity: DataFrame) -> DataFrame:
     """``(from_zone, to_zone, hour_start, capacity_mw)``. Only a report stamped at an hour's start applies to it."""
-    return CAPACITY.current(capacity).select(*LINK, F.col("timestamp").alias("hour_start"), "capacity_mw")
+    on_the_hour = capacity.where(F.col("timestamp") == hour_start())
+    return CAPACITY.current(on_the_hour).select(*LINK, F.col("timestamp").alias("hour_start"), "capacity_mw")
 
 
 def _rated(flows: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
 def _with_price_gap(links: DataFrame, prices: DataFrame, time: str, price: str) -> DataFrame:
     """Keep the link rows with a price at both ends, and add ``gap``: the receiver's minus the sender's."""
     for end in LINK:
-        links = links.join(prices.select(time, F.col("zone").alias(end), F.col(price).alias(f"{end}_price")), [time, end])
+        links = links.join(
+            prices.select(time, F.col("zone").alias(end), F.col(price).alias(f"{end}_price")), [time, end]
+        )
     return links.withColumn("gap", F.col("to_zone_price") - F.col("from_zone_price"))
 
 

@@ -27,7 +27,9 @@ def zone_pair_scan(prices: DataFrame, market: Market, min_days: int = 7, tile_zo
     product, zones are dealt into tiles of about ``tile_zones``, and a task compares two tiles.
     """
     daily = priced(market.monitored(prices)).groupBy("zone", period_number("timestamp", DAY).alias("day"))
-    entries = daily.agg(F.avg(PRICE).alias("price")).groupBy("zone").agg(F.collect_list(F.struct("day", "price")).alias("all"))
+    entries = daily.agg(F.avg(PRICE).alias("price")).groupBy("zone").agg(
+        F.collect_list(F.struct("day", "price")).alias("all")
+    )
     series = entries.where(F.size("all") >= min_days).select("zone", "all.day", "all.price")
     series = materialize(series, "daily-prices")
     n_tiles = max(1, math.ceil(series.count() / tile_zones))

@@ -16,6 +16,8 @@ from gridspread.market import Market
 from gridspread.operators.feed import PRICE_KEY, valid_records
 from gridspread.operators.joins import join_sides
 from gridspread.operators.rolling import min_values
+from gridspread.operators.signals import screen_pairs
+from gridspread.operators.spine import Spine
 from gridspread.operators.spreads import pair_spreads
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
@@ -29,11 +31,12 @@ def _tick_at_or_after(time: Column) -> Column:
     return period_number(shifted(time, -timedelta(microseconds=1)), TICK_INTERVAL) + 1
 
 
-def _arrivals(feed: DataFrame, market: Market) -> DataFrame:
-    """Per timestamp and zone: the price received first, when that was, and the tick that stored it."""
+def landed_prices(feed: DataFrame, market: Market) -> DataFrame:
+    """Per timestamp and zone, the price received first and the tick at which it ``landed``. Runs a job."""
     received = valid_records(feed.where(F.col("received_at").isNotNull()), market)
     first = received.groupBy(*PRICE_KEY).agg(F.min(F.struct("received_at", "arrival_seq", PRICE)).alias("first"))
-    return first.select(*PRICE_KEY, "first.*").withColumn("landed", _tick_at_or_after(F.col("received_at")))
+    landed = _tick_at_or_after(F.col("first.received_at")).alias("landed")
+    return materialize(first.select(*PRICE_KEY, f"first.{PRICE}", landed), "landed-prices")
 
 
 def late_zone_audit(feed: DataFrame, market: Market, lookback: timedelta = REFRESH_LOOKBACK) -> DataFrame:
@@ -115,21 +118,22 @@ def _frame_signal(back: int, settings: SignalSettings) -> Column:
 
 
 def replay_live_signals(
-    feed: DataFrame,
+    landed: DataFrame,
     market: Market,
     settings: SignalSettings = SignalSettings(),
     lookback: timedelta = REFRESH_LOOKBACK,
 ) -> DataFrame:
-    """Each pair's signals as the service first wrote them, from only the prices that it had by then."""
-    arrivals = _arrivals(feed, market).withColumn("expires", period_number(shifted("timestamp", lookback), TICK_INTERVAL))
-    in_time = arrivals.where(F.col("landed") <= F.col("expires")).select(*PRICE_KEY, PRICE, "landed", "expires")
-    visible = materialize(in_time, "arrivals")
+    """Each pair's signals as the service first wrote them, from only the ``landed_prices`` that it had by then."""
+    expires = period_number(shifted("timestamp", lookback), TICK_INTERVAL)
+    visible = landed.where(F.col("landed") <= expires)
     # Nothing is written after the last landing, however far ahead a timestamp lies.
     last_tick = visible.agg(F.max("landed")).first()[0]
-    visible = visible.withColumn("expires", F.least("expires", F.lit(last_tick)))
+    visible = visible.withColumn("expires", F.least(expires, F.lit(last_tick)))
 
     on_spine = _visibility(visible, "timestamp")
-    writes = _first_writes(visible, on_spine, market).join(_frame_bounds(visible, on_spine, settings), ["tick", "timestamp"])
+    writes = _first_writes(visible, on_spine, market).join(
+        _frame_bounds(visible, on_spine, settings), ["tick", "timestamp"]
+    )
 
     seen = pair_spreads(visible, market, ["landed"]).select(
         F.col("pair_order").alias("seen_pair"),
@@ -161,3 +165,24 @@ def replay_live_signals(
             F.array_min("frames.arb_candidate").alias("persistent"),
         )
     )
+
+
+def signal_drift(landed: DataFrame, market: Market, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Per pair and UTC day, how the service's candidates differ from those found with all prices in hand.
+
+    Only rows that the service wrote are judged. ``n_missed`` are candidates only with hindsight, and
+    ``n_false`` were raised live but do not hold once the late prices are in.
+    """
+    key, live, confirmed = ["timestamp", "spread_pair"], F.col("arb_candidate"), flag(F.col("confirmed"))
+    hindsight = screen_pairs(Spine(landed, market, settings)).where(live).select(*key, live.alias("confirmed"))
+    return (
+        replay_live_signals(landed, market, settings)
+        .join(hindsight, key, "left")
+        .groupBy("spread_pair", utc_day().alias("day"))
+        .agg(
+            F.count("*").alias("n_written"),
+            F.count_if(live & confirmed).alias("n_confirmed"),
+            F.count_if(~live & confirmed).alias("n_missed"),
+            F.count_if(live & ~confirmed).alias("n_false"),
+        )
+    )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridspread.functions.labels import opportunity_name, trade_direction
 from gridspread.functions.numeric import flag, value_range
+from gridspread.functions.times import MINUTE, hour_of_day, period_number, utc_day
 from gridspread.market import Market
 from gridspread.operators.joins import join_sides
+from gridspread.operators.prices import latest
 from gridspread.operators.rolling import Frame, with_frames
 from gridspread.operators.spine import Spine
 from gridspread.sources import schemas
@@ -166,3 +168,14 @@ def signals(spine: Spine) -> DataFrame:
         .withColumns({"trade_direction": trade_direction(), "best_opportunity_z": F.col("best.z_score")})
         .select(*schemas.SIGNALS.names)
     )
+
+
+def alert_message(signals_table: DataFrame, z_threshold: float) -> DataFrame:
+    """The latest significant best opportunity in a signals table, as one line of text; no row if there is none."""
+    is_best = F.col("best_opportunity_pair") == opportunity_name()
+    alert = latest(signals_table.where(is_best & (F.abs("z_score") > z_threshold)), 1)
+    minute = F.pmod(period_number("timestamp", MINUTE), F.lit(60))
+    time = F.format_string("%s %02d:%02d UTC", utc_day().cast("string"), hour_of_day(), minute)
+    return alert.select(
+        F.format_string("%s %s z=%.2f: %s", time, "best_opportunity_pair", "z_score", "trade_direction").alias("alert")
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.config import SignalSettings
-from gridspread.functions.times import month_start
+from gridspread.functions.times import Span, month_start
 from gridspread.market import Market
 from gridspread.operators.joins import broadcast_if_small
-from gridspread.operators.prices import clean
+from gridspread.operators.prices import clean, latest
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
 
@@ -28,6 +28,15 @@ def _numbered(timestamps: DataFrame) -> tuple[DataFrame, int]:
     return stored.withColumn("slot", F.col("slot") + offsets[month.cast("long")]), int(sizes.sum())
 
 
+def span_with_history(prices: DataFrame, market: Market, span: Span, settings: SignalSettings) -> Span:
+    """The span, extended back over as many of the market's timestamps as its first signals depend on."""
+    if span.start is None:
+        return span
+    earlier = market.monitored(prices).where(Span(end=span.start).holds()).select("timestamp").distinct()
+    needed = Span.covering(latest(earlier, settings.history_rows))
+    return span if needed is None else Span(needed.start, span.end)
+
+
 class Spine:
     """Every timestamp at which a monitored zone has a row, numbered in time order as ``slot``.
 

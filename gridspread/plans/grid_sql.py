@@ -21,7 +21,8 @@ FROM (
 ) LEFT JOIN {_LIMITS} USING (from_zone, to_zone, hour_start)"""
 
 INTERCONNECTOR_UTILISATION = f"""
-SELECT timestamp, from_zone, to_zone, flow_mw, capacity_mw, if(capacity_mw > 0, flow_mw / capacity_mw, NULL) AS utilisation
+SELECT timestamp, from_zone, to_zone, flow_mw, capacity_mw,
+    if(capacity_mw > 0, flow_mw / capacity_mw, NULL) AS utilisation
 FROM {FLOWS} LEFT JOIN {_LIMITS} USING (from_zone, to_zone, hour_start)"""
 
 GENERATION_MIX = f"""
@@ -32,7 +33,8 @@ FROM {GENERATION}"""
 
 INTRADAY_VS_DAY_AHEAD = f"""
 WITH intraday AS (
-    SELECT timestamp, zone, first(if(isfinite(price_eur_mwh), price_eur_mwh, NULL) ORDER BY arrival_seq) AS intraday_price
+    SELECT timestamp, zone,
+        first(if(isfinite(price_eur_mwh), price_eur_mwh, NULL) ORDER BY arrival_seq) AS intraday_price
     FROM intraday_prices GROUP BY ALL
 )
 SELECT intraday.*, price AS day_ahead_price, intraday_price - price AS difference

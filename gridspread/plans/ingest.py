@@ -8,7 +8,7 @@ from gridspread.config import HISTORY_START, POLL_LOOKBACK
 from gridspread.jobs import ingest
 from gridspread.jobs.backfill import backfill
 from gridspread.jobs.setup import describe_store, set_up_store
-from gridspread.operators import feed_quality
+from gridspread.operators import coverage, feed_quality
 from gridspread.plans.defaults import AS_OF, TRIAL_END, TRIAL_START, empty_store, store_on_history
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location
@@ -95,3 +95,19 @@ def approx_feed_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many distinct prices the overlapping feed carries, per zone, month and overall."""
     data = MarketData(spark, data_dir)
     return feed_quality.feed_redundancy(data.feed, data.market)
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery ranges to ask for again, because every request for them failed."""
+    return coverage.refetch_plan(MarketData(spark, data_dir).requests)
+
+
+def zone_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How old each monitored zone's latest price is, and whether polling can still catch up."""
+    data = MarketData(spark, data_dir)
+    return coverage.zone_freshness(data.prices, data.market, as_of)
+
+
+def resolution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each zone's prices were hourly, half-hourly or quarter-hourly."""
+    return coverage.resolution_history(MarketData(spark, data_dir).prices)

@@ -1,6 +1,6 @@
 """The results of the loads and feed audits in plain SQL."""
 
-from gridspread.plans.common_sql import AS_OF, FEED_RECORDS, FIRST_RECORDS, PRICED, PRICES, VALID_RECORDS, merged_prices
+from gridspread.plans.common_sql import AS_OF, FEED_RECORDS, FIRST_RECORDS, PRICED, VALID_RECORDS, merged_prices
 
 POLLED = f"timestamp BETWEEN {AS_OF} - INTERVAL 2 HOUR AND {AS_OF}"
 
@@ -92,6 +92,42 @@ SELECT zone, timestamp::DATE AS day, count(*) AS n_prices,
     max(lag) AS max_lag_s, count(*) FILTER (lag > 7200) AS n_over_2h, count(*) FILTER (lag > 172800) AS n_over_48h
 FROM ranked GROUP BY ALL"""
 
+REFETCH_PLAN = """
+WITH pieces AS (
+    SELECT zone, edge AS piece_start, lead(edge) OVER (PARTITION BY zone ORDER BY edge) AS piece_end
+    FROM (SELECT DISTINCT zone, unnest([range_start, range_end]) AS edge FROM feed_requests)
+), judged AS (
+    SELECT pieces.*, coalesce(bool_and(error_text IS NOT NULL), false) AS lost
+    FROM pieces LEFT JOIN feed_requests asked
+        ON asked.zone = pieces.zone AND range_start <= piece_start AND range_end >= piece_end
+    GROUP BY ALL
+)
+SELECT zone, min(piece_start) AS range_start, max(piece_end) AS range_end
+FROM (SELECT *, count(*) FILTER (NOT lost) OVER (PARTITION BY zone ORDER BY piece_start) AS run FROM judged)
+WHERE lost GROUP BY zone, run"""
+
+ZONE_FRESHNESS = f"""
+WITH newest AS (FROM {PRICED} WHERE timestamp <= {AS_OF} QUALIFY timestamp = max(timestamp) OVER (PARTITION BY zone))
+SELECT zone, timestamp AS last_timestamp, price AS last_price, date_sub('minute', timestamp, {AS_OF}) AS age_minutes,
+    CASE WHEN timestamp IS NULL THEN 'silent' WHEN age_minutes > 120 THEN 'stale' ELSE 'current' END AS status
+FROM zones LEFT JOIN newest USING (zone)"""
+
+RESOLUTION_HISTORY = """
+WITH steps AS (
+    SELECT zone, timestamp::DATE AS day,
+        date_sub('minute', lag(timestamp) OVER (PARTITION BY zone, day ORDER BY timestamp), timestamp) AS step_minutes
+    FROM prices
+), days AS (
+    SELECT zone, day, step_minutes FROM steps WHERE step_minutes IS NOT NULL GROUP BY zone, day, step_minutes
+    QUALIFY row_number() OVER (PARTITION BY zone, day ORDER BY count(*) DESC, step_minutes) = 1
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY zone ORDER BY day)
+        - row_number() OVER (PARTITION BY zone, step_minutes ORDER BY day) AS stretch
+    FROM days
+)
+SELECT zone, step_minutes, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days
+FROM numbered GROUP BY zone, step_minutes, stretch"""
+
 EXACT_FEED_REDUNDANCY = f"""
 SELECT coalesce(zone, '*') AS zone, coalesce(month, '*') AS month,
     count(*) AS n_records, count(DISTINCT (timestamp, code)) AS n_keys

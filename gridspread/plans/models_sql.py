@@ -52,7 +52,9 @@ HELD_OUT_PRICE_HOURS = _held_out(
 )
 
 HELD_OUT_GENERATION_HOURS = _held_out(
-    f"SELECT zone, hour_start, low < 0 AS is_negative FROM {HOURLY_PRICES} JOIN {WIND_SOLAR_SHARES} USING (zone, hour_start)",
+    f"""
+    SELECT zone, hour_start, low < 0 AS is_negative
+    FROM {HOURLY_PRICES} JOIN {WIND_SOLAR_SHARES} USING (zone, hour_start)""",
     "hour_start",
 )
 

@@ -48,7 +48,9 @@ def refresh_signals(
     return derivation.store.signals.read()
 
 
-def scheduled_tick(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, location: str | None = None) -> DataFrame:
+def scheduled_tick(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, location: str | None = None
+) -> DataFrame:
     """One scheduled run: poll prices, refresh signals and zone statistics, and report what each table gained."""
     data = MarketData(spark, data_dir)
     return Derivation(store_on_history(data, location), data.market).tick(data.feed, as_of)
@@ -117,7 +119,8 @@ def latest_alert(spark: SparkSession, data_dir: str, settings: SignalSettings =
 
 def market_area_signals(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:
     """Divergence, negative prices and the best opportunity for each market area on its own."""
-    return signals.market_area_signals(_spine(spark, data_dir, settings)).drop("best_opportunity_spread", "trade_direction")
+    areas = signals.market_area_signals(_spine(spark, data_dir, settings))
+    return areas.drop("best_opportunity_spread", "trade_direction")
 
 
 def daily_summary(
@@ -133,7 +136,9 @@ def recurring_spreads(spark: SparkSession, data_dir: str, settings: SignalSettin
     return signal_reports.recurring_spreads(_spine(spark, data_dir, settings))
 
 
-def pair_leaderboard(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS, places: int = 10) -> DataFrame:
+def pair_leaderboard(
+    spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS, places: int = 10
+) -> DataFrame:
     """The pairs with the most persistent arbitrage signals in each month."""
     return signal_reports.pair_leaderboard(_spine(spark, data_dir, settings), places)
 
@@ -166,7 +171,13 @@ def signal_parameter_sweep(
 def live_signals_replay(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:
     """The signals as the live service first wrote them, rebuilt from the feed's arrival times."""
     data = MarketData(spark, data_dir)
-    return replay.replay_live_signals(data.feed, data.market, settings)
+    return replay.replay_live_signals(replay.landed_prices(data.feed, data.market), data.market, settings)
+
+
+def signal_drift(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:
+    """Per pair and day, the candidates that the live service missed or raised falsely because prices were late."""
+    data = MarketData(spark, data_dir)
+    return replay.signal_drift(replay.landed_prices(data.feed, data.market), data.market, settings)
 
 
 def late_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def best(screened: str) -> str:
 def signals_table(prices: str) -> str:
     return f"""
         WITH source AS {prices}, screened AS {screen("source")},
-        spikes AS (SELECT timestamp, bool_or(price > 1.5 * roll_mean) AS spike FROM {zone_frames("source")} GROUP BY ALL)
+        spikes AS (
+            SELECT timestamp, bool_or(price > 1.5 * roll_mean) AS spike FROM {zone_frames("source")} GROUP BY ALL)
         SELECT timestamp, spread_pair, spread_value, screened.roll_mean, screened.roll_std, screened.z_score,
             arb_candidate, persistent, {TRADE_DIRECTION} AS trade_direction,
             divergence, market.z_score AS divergence_z, coalesce(lowest < 0, false) AS negative_price_flag,
@@ -164,7 +165,8 @@ WITH months AS (
     FROM {screen()} WHERE arb_candidate GROUP BY ALL
 )
 SELECT month_start,
-    row_number() OVER (PARTITION BY month_start ORDER BY n_persistent DESC, n_candidates DESC, pair_order)::INT AS place,
+    row_number() OVER (PARTITION BY month_start ORDER BY n_persistent DESC, n_candidates DESC, pair_order)::INT
+        AS place,
     spread_pair, n_persistent, n_candidates, mean_abs_spread
 FROM months QUALIFY place <= 10"""
 
@@ -204,11 +206,13 @@ FROM tested GROUP BY ALL"""
 
 _LANDED = "to_timestamp(ceil(epoch(received_at) / 900) * 900)"
 
-LIVE_SIGNALS_REPLAY = f"""
-WITH arrivals AS (
+_ARRIVALS = f"""(
     SELECT timestamp, zone, price, {_LANDED} AS landed FROM {VALID_RECORDS} WHERE received_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY timestamp, zone ORDER BY received_at, arrival_seq) = 1
-), seen AS (
+    QUALIFY row_number() OVER (PARTITION BY timestamp, zone ORDER BY received_at, arrival_seq) = 1)"""
+
+LIVE_SIGNALS_REPLAY = f"""
+WITH arrivals AS {_ARRIVALS},
+seen AS (
     SELECT tick, timestamp, zone, price FROM (SELECT DISTINCT landed AS tick FROM arrivals)
     JOIN arrivals ON landed <= tick AND timestamp + INTERVAL 48 HOUR >= tick
 ), grid AS (
@@ -222,9 +226,17 @@ WITH arrivals AS (
     FROM paired WINDOW frame AS (PARTITION BY tick, spread_pair ORDER BY timestamp ROWS 23 PRECEDING)
 )
 SELECT timestamp, spread_pair, tick AS written_at, spread_value, z_score, arb_candidate,
-    arb_candidate AND lag(arb_candidate, 1, false) OVER (PARTITION BY tick, spread_pair ORDER BY timestamp) AS persistent
+    arb_candidate AND lag(arb_candidate, 1, false) OVER (PARTITION BY tick, spread_pair ORDER BY timestamp)
+        AS persistent
 FROM scored QUALIFY tick = min(tick) OVER (PARTITION BY timestamp, spread_pair)"""
 
+SIGNAL_DRIFT = f"""
+SELECT spread_pair, timestamp::DATE AS day, count(*) AS n_written,
+    count(*) FILTER (live.arb_candidate AND hindsight.arb_candidate) AS n_confirmed,
+    count(*) FILTER (live.arb_candidate < hindsight.arb_candidate) AS n_missed,
+    count(*) FILTER (live.arb_candidate > hindsight.arb_candidate) AS n_false
+FROM ({LIVE_SIGNALS_REPLAY}) live JOIN {screen(_ARRIVALS)} hindsight USING (timestamp, spread_pair) GROUP BY ALL"""
+
 LATE_ZONE_AUDIT = f"""
 WITH landings AS (
     SELECT timestamp, zone, min({_LANDED}) AS landed

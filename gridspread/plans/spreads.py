@@ -16,7 +16,9 @@ def adhoc_spread(spark: SparkSession, data_dir: str, zone_a: str = "DE_LU", zone
     return two_zone_spread(MarketData(spark, data_dir).prices, zone_a, zone_b)
 
 
-def latest_spreads(spark: SparkSession, data_dir: str, zone_a: str = "DE_LU", zone_b: str = "FR", n: int = 20) -> DataFrame:
+def latest_spreads(
+    spark: SparkSession, data_dir: str, zone_a: str = "DE_LU", zone_b: str = "FR", n: int = 20
+) -> DataFrame:
     """The latest prices of two zones and their spread, oldest first."""
     return latest(adhoc_spread(spark, data_dir, zone_a, zone_b), n)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.jobs.derive import Derivation
 from gridspread.sources.datasets import MarketData
-from gridspread.sources.scratch import new_location
+from gridspread.sources.scratch import new_location, scratch_scope
 from gridspread.sources.store import Store
 from gridspread.streaming.alerts import ArbitrageCandidates, ThresholdAlerts
 from gridspread.streaming.boards import DailyPrices, LinkUtilisation, SpreadBoard
@@ -71,9 +71,10 @@ def stream_utilisation(spark: SparkSession, data_dir: str, deliveries: int = REP
     """Hourly interconnector utilisation from two streams, under late reports and revisions."""
     data = MarketData(spark, data_dir)
     job, archives = LinkUtilisation(spark, new_location(spark, "utilisation")), (data.flows, data.capacity)
-    flows, capacity = (Inbox(spark, new_location(spark, "inbox"), archive.schema) for archive in archives)
-    for some_flows, some_capacity in zip(*(cut_deliveries(archive, "arrival_seq", deliveries) for archive in archives)):
-        flows.deliver(some_flows)
-        capacity.deliver(some_capacity)
-        job.drain(job.combine(flows.stream, capacity.stream))
+    with scratch_scope(spark):
+        flows, capacity = (Inbox(spark, new_location(spark, "inbox"), rows.schema) for rows in archives)
+        for new_flows, new_capacity in zip(*(cut_deliveries(rows, "arrival_seq", deliveries) for rows in archives)):
+            flows.deliver(new_flows)
+            capacity.deliver(new_capacity)
+            job.drain(job.combine(flows.stream, capacity.stream))
     return job.result()

@@ -32,7 +32,8 @@ WITH history AS {spreads()},
 newest AS (FROM history QUALIFY timestamp = max(timestamp) OVER (PARTITION BY pair_order))
 SELECT spread_pair, newest.timestamp, newest.price_a, newest.price_b, newest.spread_value, count(*) AS n_spreads_24h,
     min(history.spread_value) AS low_24h, max(history.spread_value) AS high_24h
-FROM newest JOIN history USING (spread_pair) WHERE history.timestamp > newest.timestamp - INTERVAL 24 HOUR GROUP BY ALL"""
+FROM newest JOIN history USING (spread_pair)
+WHERE history.timestamp > newest.timestamp - INTERVAL 24 HOUR GROUP BY ALL"""
 
 STREAM_FEED_HEALTH = """
 WITH failures AS (

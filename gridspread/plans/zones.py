@@ -51,7 +51,7 @@ def zone_stats_catch_up(
     """Refresh the latest zone statistics with enough history that they equal the batch job's."""
     data = MarketData(spark, data_dir)
     store = store_on_history(data, location)
-    Derivation(store, data.market).refresh_zone_stats(as_of, lookback, full_history=True)
+    Derivation(store, data.market, full_history=True).refresh_zone_stats(as_of, lookback)
     return store.zone_stats.read()
 
 

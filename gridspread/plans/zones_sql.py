@@ -8,7 +8,8 @@ IS_PEAK = "hour(timestamp) BETWEEN 8 AND 19"
 def daily_series(prices: str) -> str:
     return f"""(
         WITH calendar AS (
-            SELECT zone, unnest(generate_series(min(timestamp::DATE), max(timestamp::DATE), INTERVAL 1 DAY))::DATE AS day
+            SELECT zone,
+                unnest(generate_series(min(timestamp::DATE), max(timestamp::DATE), INTERVAL 1 DAY))::DATE AS day
             FROM {prices} GROUP BY zone
         ), days AS (
             SELECT zone, day, count(price) AS n_prices, min(price) AS daily_min, max(price) AS daily_max,
@@ -50,7 +51,8 @@ def zone_stats_table(prices: str) -> str:
                 AS price_percentile_rank,
             peak_offpeak_ratio
         FROM framed JOIN {daily_series("monitored")} days ON days.zone = framed.zone AND day = timestamp::DATE
-        LEFT JOIN {weekly_series("monitored")} weeks ON weeks.zone = framed.zone AND week_end = day - dayofweek(day)::INT"""
+        LEFT JOIN {weekly_series("monitored")} weeks
+            ON weeks.zone = framed.zone AND week_end = day - dayofweek(day)::INT"""
 
 
 ZONE_STATS_BATCH = zone_stats_table(PRICES)
@@ -64,7 +66,8 @@ DAILY_ZONE_STATS = f"FROM {daily_series(PRICES)}"
 WEEKLY_ZONE_STATS = f"FROM {weekly_series(PRICES)}"
 
 PEAK_OFFPEAK_SPREAD = f"""
-SELECT zone, timestamp::DATE AS day, count(*) FILTER ({IS_PEAK}) AS n_peak, count(*) FILTER (NOT {IS_PEAK}) AS n_offpeak,
+SELECT zone, timestamp::DATE AS day,
+    count(*) FILTER ({IS_PEAK}) AS n_peak, count(*) FILTER (NOT {IS_PEAK}) AS n_offpeak,
     avg(price) FILTER ({IS_PEAK}) AS peak_mean, avg(price) FILTER (NOT {IS_PEAK}) AS offpeak_mean,
     peak_mean - offpeak_mean AS peak_offpeak_spread
 FROM {PRICED} GROUP BY zone, day"""

@@ -8,6 +8,7 @@ import functools
 import operator
 import secrets
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from gridspread.functions.times import ALL_TIME, Span, month_start, utc_day
 from gridspread.sources import files
 from gridspread.sources.schemas import DATE, STRING, extended
 
+_DAY = "utc_day"
 _MONTH = "utc_month"
 _LOAD = "load_id"
 
@@ -38,7 +40,7 @@ class TableSpec:
         return [name for name in self.schema.names if name not in self.key]
 
 
-class Table:
+class Table(ABC):
     """A table in the folder ``<location>/<name>``, which is created if it is missing."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
@@ -48,8 +50,9 @@ class Table:
         self._exposed = False
         files.make_folder(spark, self.path)
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        raise NotImplementedError
+        """The table's current rows."""
 
     def expose(self) -> None:
         """Make the table queryable by name in this session's SQL, now and after later writes."""
@@ -92,13 +95,15 @@ class _AppendedTable(Table):
         return span.touches(self.spec.time, utc_day) if self._is_daily() else span.holds(self.spec.time)
 
     def _append(self, rows: DataFrame) -> str:
-        rows, load, layout = self._conformed(rows), uuid.uuid4().hex, []
-        if self.spec.time is not None:
-            layout = [_MONTH]
-            month = F.trunc(self.spec.time, "month") if self._is_daily() else month_start(self.spec.time)
-            rows = rows.withColumn(_MONTH, month)
-        # Rebalancing merges small months and splits large ones, so files come out evenly sized.
-        writer = rows.hint("rebalance", *layout).withColumn(_LOAD, F.lit(load)).write.partitionBy(*layout)
+        rows, load = self._conformed(rows), uuid.uuid4().hex
+        if self.spec.time is None:
+            rows, layout = rows.hint("rebalance"), []
+        else:
+            # Rebalancing merges small days and splits large ones, which gives evenly sized files.
+            day = F.col(self.spec.time) if self._is_daily() else utc_day(self.spec.time)
+            by_day = rows.withColumn(_DAY, day).hint("rebalance", _DAY)
+            rows, layout = by_day.withColumn(_MONTH, F.trunc(_DAY, "month")).drop(_DAY), [_MONTH]
+        writer = rows.withColumn(_LOAD, F.lit(load)).write.partitionBy(*layout)
         # Under the default attempt id, the commit would also publish the task files of a killed run.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, mode="append")
         self._refresh_view()

@@ -25,7 +25,9 @@ CANDIDATES = TableSpec(
     time="timestamp",
 )
 FRAME_PRICES = TableSpec("frame_prices", PRICES, ("timestamp", "zone"))
-ALERTS = TableSpec("spread_alerts", extended(_SPREAD, trade_direction=STRING, trigger_seq=BIGINT), _KEY, time="timestamp")
+ALERTS = TableSpec(
+    "spread_alerts", extended(_SPREAD, trade_direction=STRING, trigger_seq=BIGINT), _KEY, time="timestamp"
+)
 
 
 class ArbitrageCandidates(StreamJob):

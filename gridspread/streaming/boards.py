@@ -48,7 +48,9 @@ UTILISATION = TableSpec(
 )
 
 _QUOTE = schema(spread_pair=STRING, timestamp=TIMESTAMP, price_a=DOUBLE, price_b=DOUBLE, spread_value=DOUBLE)
-BOARD = TableSpec("spread_board", extended(_QUOTE, n_spreads_24h=BIGINT, low_24h=DOUBLE, high_24h=DOUBLE), ("spread_pair",))
+BOARD = TableSpec(
+    "spread_board", extended(_QUOTE, n_spreads_24h=BIGINT, low_24h=DOUBLE, high_24h=DOUBLE), ("spread_pair",)
+)
 BOARD_SPREADS = TableSpec("board_spreads", _QUOTE, ("spread_pair", "timestamp"))
 BOARD_PRICES = TableSpec("board_prices", PRICES, ("timestamp", "zone"), time="timestamp")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridspread.sources import files
-from gridspread.sources.scratch import new_location
+from gridspread.sources.scratch import new_location, scratch_scope
 from gridspread.streaming.job import StreamJob
 
 REPLAY_DELIVERIES = 3
@@ -20,7 +20,8 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder, mode="append")
+        """Add the rows as evenly sized files, which the stream can read in parallel."""
+        rows.hint("rebalance").write.parquet(self.folder, mode="append")
 
 
 def cut_deliveries(rows: DataFrame, order_by: str, n_deliveries: int = REPLAY_DELIVERIES) -> list[DataFrame]:
@@ -37,8 +38,9 @@ def cut_deliveries(rows: DataFrame, order_by: str, n_deliveries: int = REPLAY_DE
 
 def replay(job: StreamJob, archive: DataFrame, order_by: str, n_deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     """Run a streaming job over an archived table, resuming it for each delivery, and return its result."""
-    inbox = Inbox(job.spark, new_location(job.spark, "inbox"), archive.schema)
-    for delivery in cut_deliveries(archive, order_by, n_deliveries):
-        inbox.deliver(delivery)
-        job.drain(inbox.stream)
+    with scratch_scope(job.spark):
+        inbox = Inbox(job.spark, new_location(job.spark, "inbox"), archive.schema)
+        for delivery in cut_deliveries(archive, order_by, n_deliveries):
+            inbox.deliver(delivery)
+            job.drain(inbox.stream)
     return job.result()

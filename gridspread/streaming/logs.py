@@ -44,7 +44,9 @@ class _RunLog(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, runs: TableSpec) -> None:
         super().__init__(spark, location)
-        self.log = RevisedTable(spark, location, TableSpec(runs.name, extended(runs.schema, revision=BIGINT), runs.key, runs.time))
+        self.log = RevisedTable(
+            spark, location, TableSpec(runs.name, extended(runs.schema, revision=BIGINT), runs.key, runs.time)
+        )
         self._unfinished = SnapshotTable(spark, location, TableSpec(f"unfinished_{runs.name}", runs.schema, ("zone",)))
 
     def _record(self, runs: DataFrame, unfinished: DataFrame, number: int) -> None:

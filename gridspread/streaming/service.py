@@ -88,6 +88,8 @@ class LiveService(FeedIngest):
         rows = self.store.signals.read(span).join(self.market.pairs, "spread_pair")
         for suffix in "ab":
             rows = rows.join(side(live_zones, suffix, [], []), f"zone_{suffix}", "left_semi")
-            rows = rows.join(side(facts, suffix, ["timestamp"], ["price", "stats"]), ["timestamp", f"zone_{suffix}"], "left")
+            rows = rows.join(
+                side(facts, suffix, ["timestamp"], ["price", "stats"]), ["timestamp", f"zone_{suffix}"], "left"
+            )
         n_zone_stats = (or_zero("stats_a") + or_zero("stats_b")).alias("n_zone_stats")
         return rows.select("timestamp", "spread_pair", "price_a", "price_b", n_zone_stats, "spread_value", "z_score")

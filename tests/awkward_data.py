@@ -41,7 +41,9 @@ BORDERS = [("DE_LU", "FR"), ("FR", "NL"), ("NL", "DE_LU"), ("NO_2", "DE_LU"), ("
 
 BAD_ZONES = [None, "", "fr", " FR"]
 BAD_TIMES = [None, "", "2026-04-13", "2026-04-13T11:00:00", "2026-02-30T01:00:00Z", "2026-04-12T24:00:00Z"]
-ODD_PRICES = [None, "", " NaN ", " 7.50 ", "nan", "1e3", "+4", "5.", ".5", "3,5", "−2", "Infinity", "9" * 400, "4\n", '"a",\n\\b']
+ODD_PRICES = [
+    None, "", " NaN ", " 7.50 ", "nan", "1e3", "+4", "5.", ".5", "3,5", "−2", "Infinity", "9" * 400, "4\n", '"a",\n\\b'
+]
 
 
 def _timestamps() -> list[datetime]:
@@ -82,7 +84,8 @@ def _feed(rng: random.Random, prices: list[tuple]) -> tuple[list[tuple], list[tu
             received = timestamp + timedelta(minutes=delay)
             kind = "trial" if timestamp.day == 1 else "backfill" if delay > 120 else "poll"
             request = requests.setdefault((zone, kind, received), len(requests))
-            spelling = timestamp.astimezone(timezone(rng.choice([0, 2, -3.5]) * HOUR)).isoformat().replace("+00:00", "Z")
+            offset = timezone(rng.choice([0, 2, -3.5]) * HOUR)
+            spelling = timestamp.astimezone(offset).isoformat().replace("+00:00", "Z")
             fields = [request, received, zone, spelling, str(price if rng.random() < 0.9 else 1.25)]
             for place, faults in enumerate([[None, -1], [None], BAD_ZONES, BAD_TIMES, ODD_PRICES]):
                 if rng.random() < 0.04:

@@ -57,7 +57,8 @@ def write_dataset(folder: Path, **rows: list[tuple]) -> str:
 
 def price_rows(**series: list) -> list[tuple]:
     """Quarter-hourly prices per zone, where ``...`` stands for a missing row."""
-    return [(at(step), zone, price) for zone, prices in series.items() for step, price in enumerate(prices) if price is not ...]
+    cells = ((at(step), zone, price) for zone, prices in series.items() for step, price in enumerate(prices))
+    return [cell for cell in cells if cell[-1] is not ...]
 
 
 def price_table(spark: SparkSession, **series: list) -> DataFrame:
@@ -69,7 +70,14 @@ def noon_prices(spark: SparkSession, days: Iterable[int]) -> DataFrame:
     return table(spark, [(MONDAY.replace(day=day, hour=12), "FR", float(day)) for day in days], schemas.PRICES)
 
 
-def feed_row(seq: int, zone: str | None, start: datetime | str | None, price: object, request: int | None = 1, received: datetime | None = None) -> tuple:
+def feed_row(
+    seq: int,
+    zone: str | None,
+    start: datetime | str | None,
+    price: object,
+    request: int | None = 1,
+    received: datetime | None = None,
+) -> tuple:
     text = start.isoformat() if isinstance(start, datetime) else start
     return seq, request, received, zone, text, None if price is None else str(price)
 
@@ -99,7 +107,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _comparable(rows: DataFrame | pa.Table) -> tuple[list, pd.DataFrame]:
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in rows.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in rows.schema
+    ]
     exact = [(name, "ascending") for name, kind in fields if not pa.types.is_floating(kind)]
     rows = rows.cast(pa.schema(fields)).sort_by(exact)
     frame = rows.to_pandas()

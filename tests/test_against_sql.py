@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from gridspread.cli import QUERIES
 from gridspread.plans import grid_sql, ingest_sql, models_sql, signals_sql, spreads_sql, streams_sql, zones_sql
+from gridspread.plans.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -32,7 +32,7 @@ def results(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(results, request, name, dataset):
     expected = run_sql(STATEMENTS[name], request.getfixturevalue(dataset))

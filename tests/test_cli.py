@@ -33,8 +33,11 @@ def test_files_to_signals_for_chosen_zones(spark, run, tmp_path):
     run("signals", *chosen, "--frame-rows", 8)
     run("zone-stats", *chosen)
     run("export", tmp_path / "series", *chosen)
+    assert "spread_" not in run("alert")
     assert "50.5" in run("spread", "SE_3:FI")
-    assert "Buy FI, Sell SE_3|70.5" in run("sql", "SELECT trade_direction, daily_max FROM signals JOIN zone_stats USING (timestamp)")
+    assert "Buy FI, Sell SE_3|70.5" in run(
+        "sql", "SELECT trade_direction, daily_max FROM signals JOIN zone_stats USING (timestamp)"
+    )
     assert (tmp_path / "series" / "zone=FI").is_dir()
 
 
@@ -47,9 +50,11 @@ def test_loads_report_what_they_did(spark, run, small_dir, tmp_path):
 
 
 def test_serve_drains_a_folder(spark, run, tmp_path):
-    feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)]).write.parquet(str(tmp_path / "inbox"))
+    feed = feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)])
+    feed.write.parquet(str(tmp_path / "inbox"))
     run("serve", tmp_path / "inbox", "--drain")
-    assert records(Store(spark, str(tmp_path / "store")).signals.read(), "spread_pair", "spread_value") == [("DE_LU_FR", 20)]
+    stored = Store(spark, str(tmp_path / "store")).signals.read()
+    assert records(stored, "spread_pair", "spread_value") == [("DE_LU_FR", 20)]
 
 
 def test_a_ready_made_query(spark, small_dir, tmp_path):

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from gridspread.jobs.derive import Derivation
+from gridspread.operators.prices import latest
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from tests.support import assert_same_rows, at, columns, feed_row, feed_table, noon_prices, price_table, records
@@ -16,14 +17,22 @@ def derivation(store, market):
 
 
 @pytest.mark.parametrize("full_history, expected", [(False, (14, 13.5, None)), (True, (12, 11, 7))])
-def test_a_refresh_sees_only_its_look_back_unless_asked(spark, store, derivation, full_history, expected):
+def test_a_refresh_sees_only_its_look_back_unless_asked(spark, store, market, full_history, expected):
     store.prices.insert_absent(noon_prices(spark, range(1, 16)))
-    derivation.refresh_zone_stats(datetime(2024, 1, 15, 12, tzinfo=UTC), full_history=full_history)
+    Derivation(store, market, full_history=full_history).refresh_zone_stats(datetime(2024, 1, 15, 12, tzinfo=UTC))
     rows = records(store.zone_stats.read(), "timestamp", "daily_avg_min_7d", "weekly_mean", "wow_change")
     assert len(rows) == 3
     assert rows[-1][1:] == expected
 
 
+def test_with_full_history_refreshed_signals_equal_the_batch(spark, store, market):
+    quiet = [...] * 5000
+    german = [float(step * step % 97) for step in range(40)]
+    store.prices.insert_absent(price_table(spark, DE_LU=[*german, *quiet, 900.0], FR=[*[1.0] * 40, *quiet, 1.0]))
+    Derivation(store, market, full_history=True).refresh_signals(at(5040))
+    assert_same_rows(store.signals.read(), latest(signals(Spine(store.prices.read(), market)), 1))
+
+
 def test_a_late_price_changes_no_signal_until_a_repair(spark, store, market, derivation):
     store.prices.insert_absent(price_table(spark, DE_LU=[50.0] * 5 + [80.0, 350.0], FR=[50.0] * 6))
     derivation.refresh_signals(at(6))

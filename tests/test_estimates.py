@@ -33,7 +33,8 @@ def test_spread_quantiles(spark, data_dir):
 def test_price_duration_curves(spark, data_dir):
     prices = run_sql(f"FROM {common_sql.PRICED}", data_dir).to_pandas()
     exact = {("all", "all"): prices.price} | {("zone", zone): held for zone, held in prices.groupby("zone").price}
-    curves = zones.approx_price_duration_curve(spark, data_dir).toPandas().sort_values("percentile").groupby(["scope", "scope_name"])
+    levels = zones.approx_price_duration_curve(spark, data_dir).toPandas()
+    curves = levels.sort_values("percentile").groupby(["scope", "scope_name"])
 
     assert set(curves.groups) == set(exact)
     for scope, curve in curves:

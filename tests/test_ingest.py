@@ -24,10 +24,16 @@ def test_only_exact_times_are_accepted(spark, market):
         "2024-10-27T02:00:00+01:00": datetime(2024, 10, 27, 1, tzinfo=UTC),
         "2024-02-29T23:30:00-00:30": datetime(2024, 3, 1, tzinfo=UTC),
         "1969-12-31T23:59:59Z": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
-        **dict.fromkeys([None, "", "2024-01-01", "2024-01-01T00:00:00", "2024-01-01 00:00:00Z", "2023-02-29T00:00:00Z"]),
-        **dict.fromkeys(["2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01T00:00:00.5Z", "2024-01-01T00:00:00z"]),
+        **dict.fromkeys(
+            [None, "", "2024-01-01", "2024-01-01T00:00:00", "2024-01-01 00:00:00Z", "2023-02-29T00:00:00Z"]
+        ),
+        **dict.fromkeys(
+            ["2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01T00:00:00.5Z", "2024-01-01T00:00:00z"]
+        ),
         **dict.fromkeys(["2024-01-01T00:00:00+25:00", "2024-01-01T00:00:00+01:60", "2024-01-01T00:00:00+0100"]),
-        **dict.fromkeys([" 2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", "２024-01-01T00:00:00Z"]),
+        **dict.fromkeys(
+            [" 2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", "２024-01-01T00:00:00Z"]
+        ),
     }
     feed = feed_table(spark, [feed_row(seq, "FR", text, 1) for seq, text in enumerate(times)])
     assert dict(records(validate(feed, market), "delivery_start", "timestamp")) == times
@@ -38,7 +44,9 @@ def test_a_missing_price_is_valid_and_a_malformed_one_is_not(spark, market):
         " -3.50 ": (-3.5, "valid"),
         "007": (7, "valid"),
         **dict.fromkeys([None, "", "  ", " NaN"], (None, "valid")),
-        **dict.fromkeys(["nan", "-", "1e3", "+1", "1.", ".5", "1,5", "−1", "1d", "\t1", "1\n", "٣", "9" * 400], (None, "bad_price")),
+        **dict.fromkeys(
+            ["nan", "-", "1e3", "+1", "1.", ".5", "1,5", "−1", "1d", "\t1", "1\n", "٣", "9" * 400], (None, "bad_price")
+        ),
     }
     feed = feed_table(spark, [feed_row(seq, "FR", at(0), text) for seq, text in enumerate(expected)])
     assert {row[0]: row[1:] for row in records(validate(feed, market), "price", PRICE, "status")} == expected
@@ -47,11 +55,14 @@ def test_a_missing_price_is_valid_and_a_malformed_one_is_not(spark, market):
 def test_the_first_write_wins_and_a_rerun_adds_nothing(spark, store, market):
     store.prices.insert_absent(price_table(spark, FR=[10.0, None]))
     offered = [("FR", 0, 99), ("FR", 1, 20), ("FR", 2, 30), ("FR", 2, 31), ("FR", 9, 1), ("NL", 2, "n/a")]
-    feed = feed_table(spark, [feed_row(seq, zone, at(step), price) for seq, (zone, step, price) in enumerate(offered)] * 2)
+    feed = feed_table(
+        spark, [feed_row(seq, zone, at(step), price) for seq, (zone, step, price) in enumerate(offered)] * 2
+    )
 
     for n_inserted in (1, 0):
         report = ingest.ingest_recent(store, feed, market, as_of=at(8)).report()
-        assert records(report, "zone", "n_offered", "n_rejected", "n_inserted") == [("FR", 4, 0, n_inserted), ("NL", 0, 1, 0)]
+        counts = records(report, "zone", "n_offered", "n_rejected", "n_inserted")
+        assert counts == [("FR", 4, 0, n_inserted), ("NL", 0, 1, 0)]
         assert records(store.prices.read()) == [(at(0), "FR", 10), (at(1), "FR", None), (at(2), "FR", 30)]
 
 
@@ -97,7 +108,9 @@ def test_a_stopped_backfill_is_completed_by_a_restart(spark, store, market, monk
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_landed_files_keep_every_field(spark, awkward_dir, tmp_path, file_format):
     texts = ["a\r\nb", "a\rb", "\\N", "\\", '""', "#", " é ", "arrival_seq"]
-    extra = feed_table(spark, [feed_row(-seq, text, text, text, received=at(0.000001)) for seq, text in enumerate(texts, 1)])
+    extra = feed_table(
+        spark, [feed_row(-seq, text, text, text, received=at(0.000001)) for seq, text in enumerate(texts, 1)]
+    )
     feed = MarketData(spark, awkward_dir).feed.union(extra)
     write_landed(feed, str(tmp_path), file_format)
     assert_same_rows(read_landed(spark, str(tmp_path)).select(*feed.columns), feed)

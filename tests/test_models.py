@@ -1,5 +1,7 @@
 """The models: accuracy on held-out days, freedom from look-ahead, and recovery of planted patterns."""
 
+from datetime import UTC, datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +34,10 @@ def test_the_forecast_beats_repeating_yesterday(spark, medium_dir):
     result = models.price_forecast(spark, medium_dir).toArrow()
     assert_same_rows(result.drop_columns("forecast_price"), run_sql(models_sql.HELD_OUT_PRICE_HOURS, medium_dir))
     rows = result.to_pandas()
-    errors = {name: np.sqrt(np.mean((rows[name] - rows.actual_price).to_numpy() ** 2)) for name in ("forecast_price", "baseline_price")}
-    assert errors["forecast_price"] <= 0.95 * errors["baseline_price"]
+    error, baseline_error = (
+        np.linalg.norm(rows[name] - rows.actual_price) for name in ("forecast_price", "baseline_price")
+    )
+    assert error <= 0.95 * baseline_error
 
 
 @pytest.mark.parametrize(
@@ -54,15 +58,22 @@ def test_classifiers_rank_held_out_cases_well(spark, medium_dir, awkward_dir, qu
 
 
 @pytest.mark.parametrize(
-    "predict, output",
-    [(lambda prices, _: forecast_prices(prices), "forecast_price"), (score_negative_prices, "probability")],
+    "predict, output, first_unknown",
+    [
+        (lambda prices, _: forecast_prices(prices), "forecast_price", timedelta(hours=1)),
+        (score_negative_prices, "probability", timedelta(minutes=15)),
+    ],
     ids=["forecast", "negative prices"],
 )
-def test_predictions_use_no_price_from_their_last_day(spark, small_dir, predict, output):
-    data = MarketData(spark, small_dir)
-    last_day = F.col("timestamp") >= F.lit("2026-04-13T00:00:00Z").cast("timestamp")
-    tampered = data.prices.withColumn(PRICE, F.when(last_day, F.col(PRICE) - 500).otherwise(F.col(PRICE)))
-    assert_same_rows(*(predict(prices, data.generation).select("zone", "hour_start", output) for prices in (tampered, data.prices)))
+def test_predictions_use_only_prices_that_are_a_day_old(spark, medium_dir, predict, output, first_unknown):
+    data, hour = MarketData(spark, medium_dir), datetime(2026, 4, 12, 10, tzinfo=UTC)
+    unknown = F.col("timestamp") >= hour - timedelta(days=1) + first_unknown
+    tampered = data.prices.withColumn(PRICE, F.when(unknown, F.col(PRICE) - 500).otherwise(F.col(PRICE)))
+
+    def predictions(prices):
+        return predict(prices, data.generation).where(F.col("hour_start") <= hour).select("zone", "hour_start", output)
+
+    assert_same_rows(predictions(tampered), predictions(data.prices))
 
 
 def test_without_earlier_cases_the_forecast_repeats_yesterday(spark):
@@ -71,7 +82,9 @@ def test_without_earlier_cases_the_forecast_repeats_yesterday(spark):
 
 
 def test_clusters_are_tight_and_settled(spark, medium_dir):
-    hours = run_sql(f"SELECT *, hour_start::DATE AS day, hour(hour_start) AS h FROM {common_sql.HOURLY_PRICES}", medium_dir)
+    hours = run_sql(
+        f"SELECT *, hour_start::DATE AS day, hour(hour_start) AS h FROM {common_sql.HOURLY_PRICES}", medium_dir
+    )
     days = hours.to_pandas().pivot(index=["zone", "day"], columns="h", values="price").dropna()
     days = days[np.ptp(days, axis=1) > 0.001]
     shapes = days.sub(days.min(axis=1), axis=0).div(np.ptp(days, axis=1), axis=0)
@@ -93,15 +106,23 @@ def test_fewer_shapes_than_clusters(spark):
 
 
 def test_mean_reversion_recovers_a_planted_decay(spark, market):
-    prices = price_table(spark, DE_LU=hourly(10 + 1000 * 0.5 ** (np.arange(40) / 4)), FR=hourly([0] * 40), NL=hourly([3] * 40))
-    fits = {row[0]: row[1:] for row in records(mean_reversion(pair_spreads(prices, market)), "spread_pair", "long_run_spread", "half_life_hours")}
+    prices = price_table(
+        spark, DE_LU=hourly(10 + 1000 * 0.5 ** (np.arange(40) / 4)), FR=hourly([0] * 40), NL=hourly([3] * 40)
+    )
+    found = records(mean_reversion(pair_spreads(prices, market)), "spread_pair", "long_run_spread", "half_life_hours")
+    fits = {row[0]: row[1:] for row in found}
     assert fits == {"DE_LU_FR": approx((10, 4)), "DE_LU_NL": approx((7, 4)), "FR_NL": (None, None)}
 
 
 def test_share_regression_recovers_planted_effects_unless_shares_move_together(spark, market):
     german, french = np.random.default_rng(1).uniform(0.1, 0.9, (2, 40))
     shares = {"DE_LU": german, "FR": french, "NL": german / 2}
-    plants = [(at(4 * hour), zone, kind, float(mw)) for zone, own in shares.items() for hour, share in enumerate(own) for kind, mw in (("wind", share), ("gas", 1 - share))]
+    plants = [
+        (at(4 * hour), zone, kind, float(mw))
+        for zone, own in shares.items()
+        for hour, share in enumerate(own)
+        for kind, mw in (("wind", share), ("gas", 1 - share))
+    ]
     generation = table(spark, [(seq, *row) for seq, row in enumerate(plants)], GENERATION.schema)
     prices = price_table(spark, DE_LU=hourly(5 - 60 * german + 20 * french), FR=hourly([0] * 40), NL=hourly([0] * 40))
     assert {row[0]: row[2:] for row in records(driver_regression(prices, generation, market))} == {
@@ -113,9 +134,15 @@ def test_share_regression_recovers_planted_effects_unless_shares_move_together(s
 
 def test_regimes_follow_lasting_changes_and_ignore_blips(spark, market):
     levels = [0] * 5 + [90] + [0] * 4 + [-15] * 6 + [1, 1] + [15] * 4 + [80, 120] * 3
-    rows = [(at(96 * day), zone, price) for day, level in enumerate(levels) for zone, price in (("DE_LU", float(level)), ("FR", 0.0))]
+    rows = [
+        (at(96 * day), zone, price)
+        for day, level in enumerate(levels)
+        for zone, price in (("DE_LU", float(level)), ("FR", 0.0))
+    ]
     found = spread_regimes(pair_spreads(table(spark, rows, PRICES), market))
-    assert records(found, "regime_no", "regime", "n_days") == [(1, "coupled", 10), (2, "congested", 12), (3, "stressed", 6)]
+    assert records(found, "regime_no", "regime", "n_days") == [
+        (1, "coupled", 10), (2, "congested", 12), (3, "stressed", 6)
+    ]
     assert columns(found)["suggested_threshold"][-1] == approx(140)
 
 
@@ -125,7 +152,9 @@ def test_regimes_cover_every_spread_once(spark, awkward_dir):
     matched = spreads.merge(regimes, on="spread_pair").query("start_timestamp <= timestamp <= end_timestamp")
     assert len(matched) == len(spreads) == regimes.n_spreads.sum()
     for _, regime in matched.groupby(["spread_pair", "regime_no"]):
-        assert (len(regime), regime.spread_value.abs().mean()) == approx((regime.n_spreads.iloc[0], regime.mean_abs_spread.iloc[0]))
+        assert (len(regime), regime.spread_value.abs().mean()) == approx(
+            (regime.n_spreads.iloc[0], regime.mean_abs_spread.iloc[0])
+        )
 
 
 def test_each_planted_cause_is_named(spark, market):
@@ -144,12 +173,15 @@ def test_each_planted_cause_is_named(spark, market):
     plants = [(2 * n, time, "DE_LU", "wind", day["wind"]) for n, time, day in days]
     plants += [(2 * n + 1, time, "DE_LU", "gas", 100 - day["wind"]) for n, time, day in days]
 
-    reports = table(spark, flows, FLOWS.schema), table(spark, capacity, CAPACITY.schema), table(spark, plants, GENERATION.schema)
+    datasets = (flows, FLOWS), (capacity, CAPACITY), (plants, GENERATION)
+    reports = [table(spark, rows, dataset.schema) for rows, dataset in datasets]
     assert columns(attribute_causes(table(spark, prices, PRICES), market, *reports))["cause"] == list(events)
 
 
 def test_every_wide_spread_gets_one_cause(spark, awkward_dir):
     found = grid.spread_cause_attribution(spark, awkward_dir).toArrow()
     spread_columns = ["timestamp", "spread_pair", "spread_value"]
-    assert_same_rows(found.select(spread_columns), run_sql(spreads_sql.THRESHOLD_ALERTS, awkward_dir).select(spread_columns))
+    assert_same_rows(
+        found.select(spread_columns), run_sql(spreads_sql.THRESHOLD_ALERTS, awkward_dir).select(spread_columns)
+    )
     assert found["cause"].null_count == 0

@@ -38,7 +38,9 @@ def test_component_roots(edges):
 
 
 @repeatable
-@given(edges=graphs, costs=st.lists(st.sampled_from([-1.0, 0.0, -0.0, 2.0, np.inf]), min_size=N_NODES, max_size=N_NODES))
+@given(
+    edges=graphs, costs=st.lists(st.sampled_from([-1.0, 0.0, -0.0, 2.0, np.inf]), min_size=N_NODES, max_size=N_NODES)
+)
 def test_cheapest_origins(edges, costs):
     hops, nodes = distances(edges), range(N_NODES)
     expected = [min((costs[o], hops[o, n], o) for o in nodes if np.isfinite(hops[o, n]))[1:] for n in nodes]
@@ -55,15 +57,19 @@ def test_paths_may_be_of_any_length():
 
 def test_a_cycle_far_stronger_than_its_generation_is_solved_exactly():
     flow = 1e6
-    shares = mixed_shares(np.array([1.0, 0.0, 1.0]), np.array([1.0, 1.0, 4.0]), *ends([(0, 1), (1, 0)]), np.full(2, flow))
+    shares = mixed_shares(
+        np.array([1.0, 0.0, 1.0]), np.array([1.0, 1.0, 4.0]), *ends([(0, 1), (1, 0)]), np.full(2, flow)
+    )
     assert shares == approx([(flow + 1) / (2 * flow + 1), flow / (2 * flow + 1), 0.25], rel=1e-9)
 
 
 @pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"])
 def test_traced_shares_solve_each_hours_equations(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    plants = f"SELECT hour_start, zone, production_type, avg(generation_mw) AS mw FROM {common_sql.GENERATION} GROUP BY ALL"
-    generation = run_sql(f"FROM ({plants}) WHERE mw > 0", data_dir).to_pandas()
+    plants = f"""
+        SELECT hour_start, zone, production_type, avg(generation_mw) AS mw
+        FROM {common_sql.GENERATION} GROUP BY ALL HAVING mw > 0"""
+    generation = run_sql(plants, data_dir).to_pandas()
     flows = run_sql(f"FROM ({grid_sql.HOURLY_UTILISATION}) WHERE mean_flow_mw > 0", data_dir).to_pandas()
 
     expected = {}
@@ -73,7 +79,9 @@ def test_traced_shares_solve_each_hours_equations(spark, request, dataset):
         inflows = flows[flows.hour_start == hour].pivot(index="to_zone", columns="from_zone", values="mean_flow_mw")
         inflows = inflows.reindex(index=total.index, columns=total.index).fillna(0).to_numpy()
         traced = np.linalg.solve(np.diag(total + inflows.sum(axis=1)) - inflows, green)
-        expected |= {(zone, hour): approx(shares, abs=1e-12) for zone, *shares in zip(total.index, green / total, traced)}
+        expected |= {
+            (zone, hour): approx(shares, abs=1e-12) for zone, *shares in zip(total.index, green / total, traced)
+        }
 
     assert expected
     assert {(zone, hour): shares for zone, hour, *shares in records(grid.flow_traced_mix(spark, data_dir))} == expected
@@ -82,12 +90,16 @@ def test_traced_shares_solve_each_hours_equations(spark, request, dataset):
 def test_a_graph_may_span_several_arrow_batches(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    assert_same_rows(grid.cheapest_reachable_zone(session, awkward_dir), run_sql(grid_sql.CHEAPEST_REACHABLE_ZONE, awkward_dir))
+    assert_same_rows(
+        grid.cheapest_reachable_zone(session, awkward_dir), run_sql(grid_sql.CHEAPEST_REACHABLE_ZONE, awkward_dir)
+    )
 
 
 def test_tile_size_changes_no_result(spark, medium_dir):
     data = MarketData(spark, medium_dir)
-    assert_same_rows(zone_pair_scan(data.prices, data.market, tile_zones=3), run_sql(spreads_sql.ZONE_PAIR_SCAN, medium_dir))
+    assert_same_rows(
+        zone_pair_scan(data.prices, data.market, tile_zones=3), run_sql(spreads_sql.ZONE_PAIR_SCAN, medium_dir)
+    )
 
 
 def test_a_zone_that_is_flat_on_the_common_days_has_no_correlation(spark, market):
@@ -95,4 +107,6 @@ def test_a_zone_that_is_flat_on_the_common_days_has_no_correlation(spark, market
         return [price for day in prices for price in [day, *[...] * 95]]
 
     prices = price_table(spark, FR=daily(0.1, 0.1, 0.1, 9.0), BE=daily(1.1, -0.9, 3.1), NL=daily(..., 1.0, 2.0))
-    assert records(zone_pair_scan(prices, market, min_days=3)) == [("BE", "FR", 3, approx(1), approx(5 / 3), None, True)]
+    assert records(zone_pair_scan(prices, market, min_days=3)) == [
+        ("BE", "FR", 3, approx(1), approx(5 / 3), None, True)
+    ]

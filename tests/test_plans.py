@@ -49,7 +49,9 @@ def test_a_poll_filters_the_feed_at_the_scan_and_parses_it_once(data, plan_of):
 
 def test_a_recent_read_prunes_months(spark, store, plan_of):
     store.prices.insert_absent(price_table(spark, FR=[1.0]))
-    assert re.search(r"PartitionFilters: .*utc_month#\d+ >= 2024-01-01", plan_of(store.prices.read(Span.since(at(5)))))
+    assert re.search(
+        r"PartitionFilters: .*utc_month#\d+ >= 2024-01-01", plan_of(store.prices.read(Span.between(at(5), at(9))))
+    )
 
 
 def test_tables_too_large_to_broadcast_are_joined_by_shuffle(spark, small_dir, monkeypatch, plan_of):

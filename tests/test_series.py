@@ -18,7 +18,9 @@ from gridspread.sources.schemas import PRICE, PRICES
 from tests.support import at, columns, price_rows, price_table, records, table
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
-a_price = st.one_of(st.none(), st.sampled_from([0.0, 0.1, -0.1]), st.integers(-50_000, 400_000).map(lambda cents: cents / 100))
+a_price = st.one_of(
+    st.none(), st.sampled_from([0.0, 0.1, -0.1]), st.integers(-50_000, 400_000).map(lambda cents: cents / 100)
+)
 scattered_prices = st.dictionaries(st.integers(-3000, 3000), a_price, min_size=5, max_size=40)
 
 

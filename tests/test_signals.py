@@ -6,7 +6,7 @@ from pytest import approx
 from gridspread import Market, MarketData, SignalSettings
 from gridspread.operators import signal_reports
 from gridspread.operators.prices import latest
-from gridspread.operators.signals import active_signals, screen_pairs, signals, zone_volatility
+from gridspread.operators.signals import active_signals, alert_message, screen_pairs, signals, zone_volatility
 from gridspread.operators.spine import Spine
 from gridspread.plans import signals_sql
 from tests.support import INF, NAN, assert_same_rows, at, columns, price_table, records, run_sql
@@ -40,6 +40,11 @@ def test_two_zones_end_to_end(spine_of):
     assert records(latest(active_signals(spine), 1), "timestamp", "trade_direction") == [(at(6), "Buy FR, Sell DE_LU")]
 
 
+def test_the_alert_names_time_pair_score_and_direction(spine_of):
+    alert = alert_message(signals(spine_of(DE_LU=JUMPING, FR=FLAT, NL=FLAT)), z_threshold=2)
+    assert records(alert) == [("2024-01-01 01:30 UTC spread_DE_LU_FR z=2.26: Buy FR, Sell DE_LU",)]
+
+
 def test_a_spread_at_the_threshold_is_not_wide(spine_of):
     screened = screen_pairs(spine_of(DE_LU=[50.0] * 5 + [70.0], FR=FLAT[:6]))
     assert records(screened, "timestamp", "z_flag", "abs_flag", "arb_candidate")[-1] == (at(5), True, False, False)
@@ -91,6 +96,8 @@ def test_thresholds_and_persistence_are_settings(spine_of):
 @pytest.mark.parametrize("block_rows", [5, 100])
 def test_block_size_changes_no_result(spark, awkward_dir, block_rows):
     data, settings = MarketData(spark, awkward_dir), SignalSettings(block_rows=block_rows)
-    assert_same_rows(signals(Spine(data.prices, data.market, settings)), run_sql(signals_sql.SIGNALS_BATCH, awkward_dir))
+    assert_same_rows(
+        signals(Spine(data.prices, data.market, settings)), run_sql(signals_sql.SIGNALS_BATCH, awkward_dir)
+    )
     outcomes = signal_reports.signal_outcomes(data.prices, data.market, (1, 4, 16), settings)
     assert_same_rows(outcomes, run_sql(signals_sql.SIGNAL_OUTCOMES, awkward_dir))

@@ -1,5 +1,6 @@
 """The streaming jobs under awkward cuts, disorder and stops in mid-delivery."""
 
+import itertools
 from datetime import timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridspread import MarketData
+from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.fundamentals import CAPACITY, FLOWS
 from gridspread.plans import streams, streams_sql
@@ -43,14 +45,17 @@ def with_crashes(spark, tmp_path, monkeypatch):
 
 
 def split_at(prices, *steps):
-    bounds = [-1, *steps, 10_000]
-    return [prices.where((prices.timestamp >= at(low)) & (prices.timestamp < at(high))) for low, high in zip(bounds, bounds[1:])]
+    bounds = itertools.pairwise(map(at, [-1, *steps, 10_000]))
+    return [prices.where(Span.between(start, end).holds()) for start, end in bounds]
 
 
 def test_ingest_keeps_the_first_record_however_late(spark, store, market, with_crashes):
     first = feed_table(spark, [feed_row(1, "FR", at(0), None), feed_row(2, "FR", at(1), "n/a")])
-    second = feed_table(spark, [feed_row(2, "FR", at(1), "n/a"), feed_row(3, "FR", at(0), 5), feed_row(4, "FR", YEARS_AGO, 6)])
-    assert records(with_crashes(FeedIngest(store, market), first, second)) == [(YEARS_AGO, "FR", 6), (at(0), "FR", None)]
+    second = feed_table(
+        spark, [feed_row(2, "FR", at(1), "n/a"), feed_row(3, "FR", at(0), 5), feed_row(4, "FR", YEARS_AGO, 6)]
+    )
+    prices = with_crashes(FeedIngest(store, market), first, second)
+    assert records(prices) == [(YEARS_AGO, "FR", 6), (at(0), "FR", None)]
     assert records(store.quarantine.read(), "arrival_seq", "price", "status") == [(2, "n/a", "bad_price")]
 
 
@@ -86,11 +91,12 @@ def test_a_negative_run_spans_deliveries_in_which_its_zone_is_silent(spark, tmp_
 
 def test_an_outage_lasts_while_failures_are_at_most_twenty_minutes_apart(spark, tmp_path, with_crashes):
     def failures(*seconds):
-        rows = [(-index, "FR", "poll", at(0), at(0), at(0) + timedelta(seconds=s), f"error {index}") for index, s in enumerate(seconds)]
+        times = (at(0) + timedelta(seconds=second) for second in seconds)
+        rows = [(-index, "FR", "poll", at(0), at(0), time, f"error {index}") for index, time in enumerate(times)]
         return table(spark, rows, schemas.FEED_REQUESTS)
 
     outages = with_crashes(FeedHealth(spark, str(tmp_path)), failures(0, 0, 1200), failures(2400, 3600.000001))
-    assert [row[1:] for row in records(outages, "first_failure", "n_failures", "first_error")] == [(4, "error 1"), (1, "error 1")]
+    assert records(outages, "n_failures", "first_error") == [(1, "error 1"), (4, "error 1")]
 
 
 def test_revisions_update_and_withdraw_hours(spark, tmp_path, with_crashes):
@@ -113,7 +119,9 @@ def test_the_board_takes_prices_in_any_order(spark, awkward_dir, tmp_path, with_
 
 def test_the_live_service_covers_the_newest_prices(spark, awkward_dir):
     result = streams.live_service(spark, awkward_dir).toArrow()
-    assert_same_rows(result.drop_columns(["spread_value", "z_score"]), run_sql(streams_sql.LAST_REFRESH_PRICES, awkward_dir))
+    assert_same_rows(
+        result.drop_columns(["spread_value", "z_score"]), run_sql(streams_sql.LAST_REFRESH_PRICES, awkward_dir)
+    )
     rows = result.to_pylist()
     assert all(row["spread_value"] is None or row["spread_value"] == row["price_a"] - row["price_b"] for row in rows)
     scored = [row for row in rows if row["z_score"] is not None]
@@ -129,7 +137,9 @@ def test_a_scheduled_service_outlives_a_failed_refresh(spark, store, market, tmp
     try:
         with monkeypatch.context() as patch:
             patch.setattr(store.signals, "insert_absent", fail)
-            inbox.deliver(feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)]).coalesce(1))
+            inbox.deliver(
+                feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)]).coalesce(1)
+            )
             query.processAllAvailable()
         assert "refreshing signals failed" in caplog.text
         assert [stored.read().count() for stored in store.tables] == [2, 0, 2]

@@ -17,7 +17,7 @@ from gridspread.sources import schemas
 from gridspread.sources.scratch import materialize, scratch_scope, shared_root
 from gridspread.sources.store import PRICES
 from gridspread.sources.tables import InsertOnlyTable, SnapshotTable
-from tests.support import NAN, at, price_table, records, table
+from tests.support import NAN, at, columns, noon_prices, price_table, records, table
 
 
 @pytest.mark.parametrize("row", [(None, "FR", 1.0), (at(0), None, 1.0)])
@@ -44,6 +44,12 @@ def test_an_archive_counts_as_stored(spark, tmp_path):
     assert records(prices.read(Span.between(at(0), at(1)))) == [(at(0), "FR", 1)]
 
 
+def test_a_covering_span_skips_the_days_between_its_rows(spark, store):
+    store.prices.insert_absent(noon_prices(spark, range(1, 31)))
+    span = Span.covering(noon_prices(spark, [2, 3, 20, 29]))
+    assert columns(store.prices.read(span))[schemas.PRICE] == [2, 3, 20, 29]
+
+
 def test_sql_sees_later_writes(spark, store):
     store.expose()
     store.prices.insert_absent(price_table(spark, FR=[1.0, 2.0]))

@@ -58,7 +58,7 @@ def test_local_days_follow_the_clock_changes(spark):
     starts = datetime(2025, 3, 29, 23, tzinfo=UTC), datetime(2025, 10, 25, 22, tzinfo=UTC)
     rows = [(start + timedelta(hours=hour), "FR", float(hour)) for start in starts for hour in range(25)]
     stats = local_calendar_stats(table(spark, rows, PRICES), "Europe/Brussels")
-    assert [row[1:] for row in records(stats, "local_day", "n_prices", "peak_mean")] == [(23, 12.5), (2, None), (25, 14.5)]
+    assert records(stats, "n_prices", "peak_mean") == [(2, None), (23, 12.5), (25, 14.5)]
 
 
 def test_point_in_time_figures_ignore_later_prices(spark, awkward_dir):
