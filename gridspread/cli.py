@@ -11,12 +11,13 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspread import config
+from gridspread.functions.times import ALL_TIME, Span, epoch_micros
 from gridspread.jobs import ingest
 from gridspread.jobs.backfill import backfill
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.measurements import MeasurementTable, load_intraday_prices
 from gridspread.jobs.publish import export_zone_series
-from gridspread.jobs.setup import describe_store, set_up_store
+from gridspread.jobs.setup import compact_store, describe_store, set_up_store
 from gridspread.market import Market
 from gridspread.operators.fundamentals import CAPACITY, FLOWS, GENERATION
 from gridspread.operators.prices import latest, two_zone_spread
@@ -64,6 +65,10 @@ class Commands:
             set_up_store(self.spark, self.args.store, self._data.prices)
         return describe_store(self._store)
 
+    def compact(self) -> DataFrame:
+        """Copy the store to another folder in few large files."""
+        return describe_store(compact_store(self._store, self.args.folder))
+
     def poll(self) -> DataFrame:
         """Store the feed's latest prices, and report per zone what was offered and inserted."""
         polled = ingest.ingest_recent(self._store, self._data.feed, self._market, self.args.as_of, self.args.poll_hours)
@@ -99,7 +104,8 @@ class Commands:
 
     def repair(self) -> DataFrame:
         """Replace the signals that backfilled prices made stale."""
-        return self._derivation.repair_signals().drop("before")
+        span = Span(epoch_micros(self.args.since)) if self.args.since else ALL_TIME
+        return self._derivation.repair_signals(span).drop("before")
 
     def tick(self) -> DataFrame:
         """Poll, then refresh signals and zone statistics, once."""
@@ -183,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(Commands.setup, store, optional_data, output)
+    add(Commands.compact, folder, store, output)
     add(Commands.poll, store, data, market, polling, output)
     add(Commands.backfill, store, data, market, period, output)
     add(Commands.load_range, store, data, market, period, output)
@@ -190,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.load_reports, store, data)
     add(Commands.signals, deriving, optional_data)
     add(Commands.zone_stats, deriving, optional_data)
-    add(Commands.repair, deriving, optional_data, output)
+    add(Commands.repair, deriving, optional_data, output).add_argument("--since", type=_moment, help=when)
     add(Commands.tick, deriving, data, polling, refreshing, output)
     serve = add(Commands.serve, folder, deriving, optional_data, refreshing)
     serve.add_argument("--drain", action="store_true", help="stop once the folder is drained")

@@ -41,15 +41,15 @@ class Derivation:
     stats_settings: ZoneStatsSettings = ZoneStatsSettings()
     full_history: bool = False
 
-    def _signals(self, span: Span) -> DataFrame:
-        if self.full_history:
-            span = span_with_history(self.store.prices.read(), self.market, span, self.signal_settings)
-        return signals(Spine(self.store.prices.read(span), self.market, self.signal_settings))
+    def _signals(self, span: Span, full_history: bool) -> DataFrame:
+        prices, settings = self.store.prices, self.signal_settings
+        needed = span_with_history(prices.read(), self.market, span, settings) if full_history else span
+        return signals(Spine(prices.read(needed), self.market, settings)).where(span.holds())
 
     def store_signals(self, span: Span = ALL_TIME) -> str:
         """Compute the span's signals, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            return self.store.signals.insert_absent(self._signals(span), span)
+            return self.store.signals.insert_absent(self._signals(span, self.full_history), span)
 
     def store_zone_stats(self, span: Span = ALL_TIME) -> str:
         """Compute the span's zone statistics, store the new keys and return the load's id."""
@@ -115,15 +115,16 @@ class Derivation:
             )
         )
 
-    def repair_signals(self) -> DataFrame:
-        """Make the stored signals equal a batch run over all stored prices, as is needed after a backfill.
+    def repair_signals(self, span: Span = ALL_TIME) -> DataFrame:
+        """Give the span's signals the values of a batch run over all stored prices, as is needed after a backfill.
 
         Returns the rows that were written, with the values that they replaced in the struct
         ``before``, which is null for a new key.
         """
-        stored = self.store.signals.read().select(*SIGNALS.key, F.struct(*SIGNALS.values).alias("before"))
-        compared = self._signals(ALL_TIME).join(stored, list(SIGNALS.key), "left")
-        changes = materialize(compared.where(~F.struct(*SIGNALS.values).eqNullSafe(F.col("before"))), "repairs")
-        self.store.signals.insert_absent(changes.where(F.col("before").isNull()))
-        self.store.signals.replace(changes.where(F.col("before").isNotNull()))
+        table, values = self.store.signals, F.struct(*SIGNALS.values)
+        stored = table.read(span).select(*SIGNALS.key, values.alias("before"))
+        compared = self._signals(span, full_history=True).join(stored, list(SIGNALS.key), "left")
+        changes = materialize(compared.where(~values.eqNullSafe(F.col("before"))), "repairs")
+        table.insert_absent(changes.where(F.col("before").isNull()), span)
+        table.replace(changes.where(F.col("before").isNotNull()), span)
         return changes

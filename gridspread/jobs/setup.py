@@ -1,4 +1,4 @@
-"""Sets up a store from an existing price history, and takes stock of one."""
+"""Sets up a store, compacts it and takes stock of it."""
 
 import functools
 
@@ -18,6 +18,14 @@ def set_up_store(spark: SparkSession, location: str, history: DataFrame) -> Stor
     return store
 
 
+def compact_store(store: Store, location: str) -> Store:
+    """Copy a store's current rows to another location, in few large files and with repairs folded in."""
+    compacted = Store(store.spark, location)
+    for source, target in zip((*store.tables, store.quarantine), (*compacted.tables, compacted.quarantine)):
+        target.insert_absent(source.read())
+    return compacted
+
+
 def _describe(table: Table) -> DataFrame:
     rows = table.read()
     columns = (

@@ -114,9 +114,8 @@ def cheapest_reachable_zone(
         .select("timestamp", *LINK)
     )
     rated_prices = priced(prices).join(capacity.select("timestamp").distinct(), "timestamp", "left_semi")
-    sources = _solve_per_timestamp(
-        rated_prices, open_links, search, price_eur_mwh="double", source_zone="string", source_price="double", hops="int"
-    )
+    results = {PRICE: "double", "source_zone": "string", "source_price": "double", "hops": "int"}
+    sources = _solve_per_timestamp(rated_prices, open_links, search, **results)
     return sources.withColumn("saving", F.col(PRICE) - F.col("source_price"))
 
 

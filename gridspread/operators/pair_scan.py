@@ -16,7 +16,12 @@ from gridspread.sources.scratch import materialize
 
 _MIN_VARIATION = 1e-9
 _COMPARISON = schema(
-    zone_a=STRING, zone_b=STRING, n_common=BIGINT, mean_difference=DOUBLE, mean_abs_difference=DOUBLE, correlation=DOUBLE
+    zone_a=STRING,
+    zone_b=STRING,
+    n_common=BIGINT,
+    mean_difference=DOUBLE,
+    mean_abs_difference=DOUBLE,
+    correlation=DOUBLE,
 )
 
 

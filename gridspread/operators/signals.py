@@ -11,7 +11,7 @@ from gridspread.functions.times import MINUTE, hour_of_day, period_number, utc_d
 from gridspread.market import Market
 from gridspread.operators.joins import join_sides
 from gridspread.operators.prices import latest
-from gridspread.operators.rolling import Frame, with_frames
+from gridspread.operators.rolling import Frame, MeanFrame, with_frames
 from gridspread.operators.spine import Spine
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
@@ -79,7 +79,7 @@ def price_spikes(spine: Spine, padded: bool = False) -> DataFrame:
     The test ignores signs, so a flat negative price counts as a spike. ``padded`` does not change the
     result; it lets a plan that pads its pairs use the same shuffle of prices for both.
     """
-    frame = Frame(PRICE, spine.settings.spike_rows)
+    frame = MeanFrame(PRICE, spine.settings.spike_rows)
     rows = with_frames(spine.zone_rows(padded), spine.window("zone"), [frame]).withColumn("roll_mean", frame.mean)
     spikes = rows.where(F.col(PRICE) > F.col("roll_mean") * spine.settings.spike_multiplier)
     return spine.settle(spikes).select("timestamp", "zone", PRICE, "roll_mean")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspread.config import HISTORY_START, POLL_LOOKBACK
 from gridspread.jobs import ingest
 from gridspread.jobs.backfill import backfill
+from gridspread.jobs.publish import publish_report
 from gridspread.jobs.setup import describe_store, set_up_store
 from gridspread.operators import coverage, feed_quality
 from gridspread.plans.defaults import AS_OF, TRIAL_END, TRIAL_START, empty_store, store_on_history
@@ -28,13 +29,22 @@ def ingest_recent(
     lookback: timedelta = POLL_LOOKBACK,
     location: str | None = None,
 ) -> DataFrame:
-    """Poll the latest prices into the store, and return the polled hours with the new rows marked."""
+    """Poll the latest prices into the store, and return the polled hours with the new rows marked.
+
+    The rows offered and inserted per zone are published as the table ``poll_report``.
+    """
     data = MarketData(spark, data_dir)
-    return ingest.ingest_recent(store_on_history(data, location), data.feed, data.market, as_of, lookback).stored()
+    polled = ingest.ingest_recent(store_on_history(data, location), data.feed, data.market, as_of, lookback)
+    publish_report(polled.report(), polled.store.location, "poll_report", ("zone",))
+    return polled.stored()
 
 
 def backfill_monthly(
-    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = HISTORY_START,
+    end: datetime = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """Backfill the store in local calendar months, with a report per zone and month."""
     data = MarketData(spark, data_dir)
@@ -42,7 +52,11 @@ def backfill_monthly(
 
 
 def strict_range_load(
-    spark: SparkSession, data_dir: str, start: datetime = TRIAL_START, end: datetime = TRIAL_END, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = TRIAL_START,
+    end: datetime = TRIAL_END,
+    location: str | None = None,
 ) -> DataFrame:
     """Load each zone's trial batch whole or not at all, and report the outcome per zone."""
     data = MarketData(spark, data_dir)

@@ -10,6 +10,7 @@ from gridspread.config import REFRESH_LOOKBACK, SignalSettings
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.ingest import append_prices
 from gridspread.jobs.publish import publish_report
+from gridspread.market import Market
 from gridspread.operators import replay, signal_reports, signals
 from gridspread.operators.prices import latest
 from gridspread.operators.spine import Spine
@@ -26,12 +27,16 @@ def _spine(spark: SparkSession, data_dir: str, settings: SignalSettings) -> Spin
 
 
 def signals_batch(
-    spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: SignalSettings = _DEFAULTS,
+    market: Market | None = None,
+    location: str | None = None,
 ) -> DataFrame:
-    """Turn the whole price history into the stored signals table, and return that table."""
+    """Turn the whole price history into the stored signals table, by default for the dataset's zones and pairs."""
     data = MarketData(spark, data_dir)
     store = store_on_history(data, location)
-    Derivation(store, data.market, settings).store_signals()
+    Derivation(store, market or data.market, settings).store_signals()
     return store.signals.read()
 
 

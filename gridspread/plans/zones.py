@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspread.config import DEFAULT_ZONES, MARKET_TIME_ZONE, REFRESH_LOOKBACK, ZoneStatsSettings
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.publish import export_zone_series, publish_report, read_zone_series
+from gridspread.market import Market
 from gridspread.operators import prices, zone_stats
 from gridspread.operators.distributions import price_duration_curve
 from gridspread.operators.runs import negative_price_runs
@@ -19,12 +20,16 @@ _DEFAULTS = ZoneStatsSettings()
 
 
 def zone_stats_batch(
-    spark: SparkSession, data_dir: str, settings: ZoneStatsSettings = _DEFAULTS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: ZoneStatsSettings = _DEFAULTS,
+    market: Market | None = None,
+    location: str | None = None,
 ) -> DataFrame:
-    """Turn the whole price history into the stored zone statistics table, and return that table."""
+    """Turn the whole price history into the stored zone statistics table, by default for the dataset's zones."""
     data = MarketData(spark, data_dir)
     store = store_on_history(data, location)
-    Derivation(store, data.market, stats_settings=settings).store_zone_stats()
+    Derivation(store, market or data.market, stats_settings=settings).store_zone_stats()
     return store.zone_stats.read()
 
 

@@ -1,4 +1,7 @@
-"""Folder operations on whichever file system a path names, through Spark's Hadoop client."""
+"""File operations on whichever file system a path names, through Spark's Hadoop client."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
+    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    file_system.rename(draft, _locate(spark, path)[1])
+
+
 class OwnedFolder:
     """A folder that this process creates, and is therefore entitled to remove."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspread.functions.numeric import finite
 from gridspread.functions.times import ALL_TIME, Span
-from gridspread.sources import files, schemas
+from gridspread.sources import schemas
 from gridspread.sources.schemas import BIGINT, DOUBLE, PRICE, STRING, TIMESTAMP, extended
 from gridspread.sources.tables import InsertOnlyTable, RevisedTable, TableSpec
 
@@ -31,15 +31,15 @@ class SignalsTable(InsertOnlyTable):
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
         first_written = super().read(span)
-        if not files.list_names(self.spark, self._repairs.path):
+        if not self._repairs.has_files():
             return first_written
         repaired = self._repairs.read(span).drop("revision")
         return first_written.join(repaired, list(SIGNALS.key), "left_anti").unionByName(repaired)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current values of their keys."""
-        last_revision = self._repairs.read().agg(F.max("revision")).first()[0] or 0
-        self._repairs.upsert(rows.withColumn("revision", F.lit(last_revision + 1)))
+    def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> None:
+        """Make the span's ``rows`` the current values of their keys."""
+        last_revision = self._repairs.read(span).agg(F.max("revision")).first()[0] or 0
+        self._repairs.upsert(rows.withColumn("revision", F.lit(last_revision + 1)), span)
         self._refresh_view()
 
 

@@ -5,6 +5,7 @@ running the write again completes it without doubling anything.
 """
 
 import functools
+import json
 import operator
 import secrets
 import uuid
@@ -41,14 +42,26 @@ class TableSpec:
 
 
 class Table(ABC):
-    """A table in the folder ``<location>/<name>``, which is created if it is missing."""
+    """A table in the folder ``<location>/<name>``.
+
+    Opening it creates it if it is missing, and refuses an existing one that has other columns.
+    """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{str(location).rstrip('/')}/{spec.name}"
         self._exposed = False
-        files.make_folder(spark, self.path)
+        self._create_or_check()
+
+    def _create_or_check(self) -> None:
+        path = f"{self.path}/_table.json"
+        columns = [[field.name, field.dataType.simpleString()] for field in self.spec.schema]
+        declared = {"columns": columns, "key": list(self.spec.key)}
+        if not files.exists(self.spark, path):
+            files.write_text(self.spark, path, json.dumps(declared))
+        elif (stored := json.loads(files.read_text(self.spark, path))) != declared:
+            raise ValueError(f"{self.path} was created as {stored}, not as {declared}")
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -86,6 +99,9 @@ class _AppendedTable(Table):
         rows = self.spark.read.schema(extended(self.spec.schema, **{_LOAD: STRING, _MONTH: DATE})).parquet(self.path)
         return rows.where(span.touches(_MONTH, month_start) & self._within(span))
 
+    def has_files(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path))
+
     def _is_daily(self) -> bool:
         return self.spec.schema[self.spec.time].dataType == DATE
 

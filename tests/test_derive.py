@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.prices import latest
 from gridspread.operators.signals import signals
@@ -40,7 +41,8 @@ def test_a_late_price_changes_no_signal_until_a_repair(spark, store, market, der
     derivation.refresh_signals(at(7))
     assert columns(store.signals.read())["spread_value"][5:] == [30, None, None]
 
-    assert records(derivation.repair_signals(), "timestamp", "spread_value") == [(at(6), 300)]
+    repaired = derivation.repair_signals(Span.between(at(6), at(8)))
+    assert records(repaired, "timestamp", "spread_value", "persistent") == [(at(6), 300, True)]
     store.prices.insert_absent(price_table(spark, NL=[-1.0] * 9))
     derivation.repair_signals()
     assert_same_rows(store.signals.read(), signals(Spine(store.prices.read(), market)))

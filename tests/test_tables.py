@@ -1,6 +1,7 @@
 """Stored tables and the shared folder, including what a killed run leaves behind."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from gridspread import Market
 from gridspread.functions.times import Span
 from gridspread.jobs.measurements import MeasurementTable, load_intraday_prices
 from gridspread.jobs.publish import export_zone_series, publish_report, read_zone_series
+from gridspread.jobs.setup import compact_store
 from gridspread.operators.fundamentals import FLOWS
 from gridspread.sources import schemas
 from gridspread.sources.scratch import materialize, scratch_scope, shared_root
@@ -37,6 +39,19 @@ def test_task_files_of_a_killed_write_are_never_published(spark, store, tmp_path
     assert records(store.prices.read()) == records(prices)
 
 
+def test_a_table_with_other_columns_is_refused(spark, store):
+    with pytest.raises(ValueError, match="was created as"):
+        InsertOnlyTable(spark, store.location, replace(PRICES, schema=schemas.INTRADAY_PRICES))
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store, tmp_path):
+    for n_prices in (1, 2, 3):
+        store.prices.insert_absent(price_table(spark, FR=[1.0] * n_prices))
+    compacted = compact_store(store, str(tmp_path / "compacted")).prices.read()
+    assert records(compacted) == records(store.prices.read())
+    assert (len(store.prices.read().inputFiles()), len(compacted.inputFiles())) == (3, 1)
+
+
 def test_an_archive_counts_as_stored(spark, tmp_path):
     prices = InsertOnlyTable(spark, str(tmp_path), PRICES, archive=price_table(spark, FR=[1.0]))
     load = prices.insert_absent(price_table(spark, FR=[8.0, 9.0]))
