@@ -75,8 +75,11 @@ def mixed_shares(
     return shares
 
 
-def compare_series(series: np.ndarray, others: np.ndarray, min_variation: float) -> dict[str, np.ndarray]:
-    """Compare a series with each row of ``others`` where both are not NaN; each row needs such a place."""
+def compare_series(series: np.ndarray, others: np.ndarray, min_variation: float) -> tuple[np.ndarray, ...]:
+    """Mean difference, mean absolute difference and correlation of a series with each row of ``others``.
+
+    Only places where neither is NaN count, and each row needs one. A flat side gives a NaN correlation.
+    """
     difference = series - others
     common = ~np.isnan(difference)
 
@@ -87,9 +90,5 @@ def compare_series(series: np.ndarray, others: np.ndarray, min_variation: float)
         return deviations, np.where(varies, np.linalg.norm(deviations, axis=1), np.nan)
 
     (left, left_norm), (right, right_norm) = centred(series), centred(others)
-    return {
-        "n_common": common.sum(axis=1),
-        "mean_difference": difference.mean(axis=1, where=common),
-        "mean_abs_difference": np.abs(difference).mean(axis=1, where=common),
-        "correlation": np.clip((left * right).sum(axis=1) / (left_norm * right_norm), -1.0, 1.0),
-    }
+    correlation = np.clip((left * right).sum(axis=1) / (left_norm * right_norm), -1.0, 1.0)
+    return difference.mean(axis=1, where=common), np.abs(difference).mean(axis=1, where=common), correlation

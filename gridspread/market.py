@@ -3,8 +3,11 @@
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridspread.config import DEFAULT_PAIRS, DEFAULT_ZONES
 from gridspread.functions.labels import pair_name
@@ -12,6 +15,11 @@ from gridspread.operators.joins import broadcast_if_small
 from gridspread.sources import schemas
 
 
+def _local_table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """Going through Arrow keeps the rows in the plan itself, so that reading them starts no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 class Market:
     """Monitored zones ``(zone, country, market_area)`` and pairs ``(pair_order, zone_a, zone_b)``.
 
@@ -30,10 +38,9 @@ class Market:
         pairs: Iterable[tuple[str, str]] = DEFAULT_PAIRS,
     ) -> "Market":
         """A market from plain lists; earlier pairs win ties."""
-        return cls(
-            spark.createDataFrame([(zone, None, None) for zone in dict.fromkeys(zones)], schemas.ZONES),
-            spark.createDataFrame([(order, *pair) for order, pair in enumerate(pairs)], schemas.ZONE_PAIRS),
-        )
+        zone_rows = [{"zone": zone, "country": None, "market_area": None} for zone in dict.fromkeys(zones)]
+        pair_rows = [{"pair_order": order, "zone_a": a, "zone_b": b} for order, (a, b) in enumerate(pairs)]
+        return cls(_local_table(spark, zone_rows, schemas.ZONES), _local_table(spark, pair_rows, schemas.ZONE_PAIRS))
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -42,16 +49,18 @@ class Market:
     @cached_property
     def pairs(self) -> DataFrame:
         """The pairs with their ``spread_pair`` name. One listed twice keeps its first place."""
-        distinct = self._pairs.groupBy("zone_a", "zone_b").agg(F.min("pair_order").alias("pair_order"))
-        return self.per_pair(distinct.withColumn("spread_pair", pair_name()))
+        pairs, (n_listed, n_distinct) = self._pairs, self._pair_counts
+        if n_distinct < n_listed:
+            pairs = pairs.groupBy("zone_a", "zone_b").agg(F.min("pair_order").alias("pair_order"))
+        return self.per_pair(pairs.withColumn("spread_pair", pair_name()))
 
     @cached_property
     def _n_zones(self) -> int:
         return self._zones.count()
 
     @cached_property
-    def _n_pairs(self) -> int:
-        return self._pairs.count()
+    def _pair_counts(self) -> Row:
+        return self._pairs.agg(F.count("*").alias("n_listed"), F.count_distinct("zone_a", "zone_b")).first()
 
     def per_zone(self, rows: DataFrame) -> DataFrame:
         """Prepare a narrow table with at most one row per listed zone for joining."""
@@ -59,7 +68,7 @@ class Market:
 
     def per_pair(self, rows: DataFrame) -> DataFrame:
         """Prepare a narrow table with at most one row per pair for joining."""
-        return broadcast_if_small(rows, self._n_pairs)
+        return broadcast_if_small(rows, self._pair_counts.n_listed)
 
     def monitored(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``zone`` is listed, matched exactly."""

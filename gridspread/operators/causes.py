@@ -10,7 +10,6 @@ from gridspread.functions.numeric import flag, fraction_of, median_over
 from gridspread.functions.times import hour_start
 from gridspread.market import Market
 from gridspread.operators.fundamentals import FLOWS, LINK, capacity_in_force, hourly_generation, hourly_utilisation
-from gridspread.operators.joins import side
 from gridspread.operators.prices import hourly_prices
 from gridspread.operators.series import same_hour
 from gridspread.operators.spreads import pair_spreads
@@ -40,15 +39,38 @@ def _oriented(spreads: DataFrame) -> DataFrame:
     )
 
 
-def spread_drivers(spreads: DataFrame, flows: DataFrame, capacity: DataFrame, generation: DataFrame) -> DataFrame:
-    """Each spread with the load of the link towards the dearer zone and both zones' wind and solar share."""
-    rows = _oriented(spreads).join(hourly_utilisation(flows, capacity), ["hour_start", *LINK], "left")
-    shares = hourly_generation(generation)
-    for suffix in "ab":
-        one_side = side(shares, suffix, ["hour_start"], ["wind_solar_share"])
-        rows = rows.join(one_side, ["hour_start", f"zone_{suffix}"], "left")
-    return rows.select(
-        "timestamp", "spread_pair", "spread_value", "utilisation", "wind_solar_share_a", "wind_solar_share_b"
+def _hourly_drivers(market: Market, links: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per pair and hour: each side's ``wind_solar_share`` and the ``utilisation`` of its link to the other."""
+    directions = (
+        F.struct(F.lit(own).alias("side"), F.col(f"zone_{own}").alias("zone"), F.col(f"zone_{other}").alias("to_zone"))
+        for own, other in ("ab", "ba")
+    )
+    sides = market.pairs.select("pair_order", F.inline(F.array(*directions)))
+    outgoing = links.withColumnRenamed("from_zone", "zone").join(sides, ["zone", "to_zone"])
+    figures = (
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}")
+        for name in ("utilisation", "wind_solar_share")
+        for side in "ab"
+    )
+    stacked = outgoing.unionByName(shares.join(sides, "zone"), allowMissingColumns=True)
+    return stacked.groupBy("hour_start", "pair_order").agg(*figures)
+
+
+def spread_drivers(
+    prices: DataFrame, market: Market, flows: DataFrame, capacity: DataFrame, generation: DataFrame
+) -> DataFrame:
+    """Each spread with the load of the link towards the dearer zone and both zones' wind and solar share.
+
+    The hourly figures are gathered per pair first, so that the far more numerous spreads are joined once.
+    """
+    drivers = _hourly_drivers(market, hourly_utilisation(flows, capacity), hourly_generation(generation))
+    towards_dearer = F.when(F.col("spread_value") < 0, F.col("utilisation_a")).otherwise(F.col("utilisation_b"))
+    return (
+        pair_spreads(prices, market)
+        .withColumn("hour_start", hour_start())
+        .join(drivers, ["hour_start", "pair_order"], "left")
+        .withColumn("utilisation", towards_dearer)
+        .select("timestamp", "spread_pair", "spread_value", "utilisation", "wind_solar_share_a", "wind_solar_share_b")
     )
 
 

@@ -1,9 +1,11 @@
 """Compares the daily prices of all monitored zones, to find pairs that are worth configuring."""
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +16,51 @@ from gridspread.operators.prices import priced
 from gridspread.sources.schemas import BIGINT, DOUBLE, PRICE, STRING, schema
 from gridspread.sources.scratch import materialize
 
+# Sent along with the tasks that use it, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MIN_VARIATION = 1e-9
 _COMPARISON = schema(
-    zone_a=STRING,
-    zone_b=STRING,
-    n_common=BIGINT,
-    mean_difference=DOUBLE,
-    mean_abs_difference=DOUBLE,
-    correlation=DOUBLE,
+    zone_a=STRING, zone_b=STRING, n_days=BIGINT, mean_spread=DOUBLE, mean_abs_spread=DOUBLE, correlation=DOUBLE
 )
 
 
+def _daily_series(prices: DataFrame) -> DataFrame:
+    """One row per zone, with parallel arrays of its UTC days and their mean prices."""
+    return (
+        priced(prices)
+        .groupBy("zone", period_number("timestamp", DAY).alias("day"))
+        .agg(F.avg(PRICE).alias("price"))
+        .groupBy("zone")
+        .agg(F.collect_list(F.struct("day", "price")).alias("series"))
+        .select("zone", F.col("series.day").alias("days"), F.col("series.price").alias("prices"))
+    )
+
+
+def _compare_tiles(rows: pd.DataFrame, same_tile: bool, min_days: int) -> pd.DataFrame:
+    """Compare the zones of one tile with each other, or those of two tiles across."""
+    days, places = np.unique(np.concatenate(rows["days"].to_numpy()), return_inverse=True)
+    owners = np.repeat(np.arange(len(rows)), rows["days"].map(len))
+    matrix = np.full((len(rows), len(days)), np.nan)
+    matrix[owners, places] = np.concatenate(rows["prices"].to_numpy())
+
+    zones, tiles, present, found = rows["zone"].to_numpy(), rows["tile"].to_numpy(), ~np.isnan(matrix), []
+    for index, zone in enumerate(zones):
+        n_days = (present & present[index]).sum(axis=1)
+        partners = ((tiles != tiles[index]) | same_tile) & (zones > zone) & (n_days >= min_days)
+        figures = compare_series(matrix[index], matrix[partners], _MIN_VARIATION)
+        found.append(pd.DataFrame(dict(zip(_COMPARISON.names, (zone, zones[partners], n_days[partners], *figures)))))
+    return pd.concat(found)
+
+
 def zone_pair_scan(prices: DataFrame, market: Market, min_days: int = 7, tile_zones: int = 128) -> DataFrame:
     """Mean spread, mean absolute spread and correlation of every two zones with enough days in common.
 
     The result has a row per pair, but no row per pair and day is ever made. As in a blocked matrix
     product, zones are dealt into tiles of about ``tile_zones``, and a task compares two tiles.
     """
-    daily = priced(market.monitored(prices)).groupBy("zone", period_number("timestamp", DAY).alias("day"))
-    entries = daily.agg(F.avg(PRICE).alias("price")).groupBy("zone").agg(
-        F.collect_list(F.struct("day", "price")).alias("all")
-    )
-    series = entries.where(F.size("all") >= min_days).select("zone", "all.day", "all.price")
-    series = materialize(series, "daily-prices")
+    series = materialize(_daily_series(market.monitored(prices)).where(F.size("days") >= min_days), "daily-prices")
     n_tiles = max(1, math.ceil(series.count() / tile_zones))
-
-    def compare_tiles(tiles: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        days, places = np.unique(np.concatenate(rows["day"].to_numpy()), return_inverse=True)
-        matrix = np.full((len(rows), len(days)), np.nan)
-        matrix[np.repeat(np.arange(len(rows)), rows["day"].map(len)), places] = np.concatenate(rows["price"].to_numpy())
-        zones, tile, present = rows["zone"].to_numpy(), rows["tile"].to_numpy(), ~np.isnan(matrix)
-        found = []
-        for index, zone in enumerate(zones):
-            in_charge = (tile != tile[index]) | (tiles[0] == tiles[1])
-            partners = in_charge & (zones > zone) & ((present & present[index]).sum(axis=1) >= min_days)
-            figures = compare_series(matrix[index], matrix[partners], _MIN_VARIATION)
-            found.append(pd.DataFrame({"zone_a": zone, "zone_b": zones[partners], **figures}))
-        return pd.concat(found)
-
     configured = market.pairs.select(
         F.least("zone_a", "zone_b").alias("zone_a"),
         F.greatest("zone_a", "zone_b").alias("zone_b"),
@@ -62,10 +71,7 @@ def zone_pair_scan(prices: DataFrame, market: Market, min_days: int = 7, tile_zo
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
         .groupBy("low_tile", "high_tile")
-        .applyInPandas(compare_tiles, _COMPARISON)
+        .applyInPandas(lambda tiles, rows: _compare_tiles(rows, tiles[0] == tiles[1], min_days), _COMPARISON)
         .join(configured.distinct(), ["zone_a", "zone_b"], "left")
         .fillna({"is_configured": False})
-        .withColumnsRenamed(
-            {"n_common": "n_days", "mean_difference": "mean_spread", "mean_abs_difference": "mean_abs_spread"}
-        )
     )

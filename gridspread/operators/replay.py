@@ -117,6 +117,25 @@ def _frame_signal(back: int, settings: SignalSettings) -> Column:
     return F.struct(spread.alias("spread_value"), z.alias("z_score"), candidate.alias("arb_candidate"))
 
 
+def _with_seen_spreads(writes: DataFrame, spreads: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Repeat each write for every spread of its pair that lies in its frames and had landed by its tick."""
+    seen = spreads.select(
+        F.col("pair_order").alias("seen_pair"),
+        F.col("timestamp").alias("seen_at"),
+        F.col("spread_value").alias("seen_spread"),
+        F.greatest("landed_a", "landed_b").alias("seen_from"),
+    )
+    reach = F.col(f"start_{settings.persistence_rows - 1}")
+    buckets = F.sequence(period_number(reach, _FRAME_BUCKET), period_number("timestamp", _FRAME_BUCKET))
+    in_reach = (
+        (F.col("bucket") == period_number("seen_at", _FRAME_BUCKET))
+        & (F.col("pair_order") == F.col("seen_pair"))
+        & F.col("seen_at").between(reach, F.col("timestamp"))
+        & (F.col("seen_from") <= F.col("tick"))
+    )
+    return writes.withColumn("bucket", F.explode(buckets)).join(seen, in_reach, "left")
+
+
 def replay_live_signals(
     landed: DataFrame,
     market: Market,
@@ -131,28 +150,11 @@ def replay_live_signals(
     visible = visible.withColumn("expires", F.least(expires, F.lit(last_tick)))
 
     on_spine = _visibility(visible, "timestamp")
-    writes = _first_writes(visible, on_spine, market).join(
-        _frame_bounds(visible, on_spine, settings), ["tick", "timestamp"]
-    )
-
-    seen = pair_spreads(visible, market, ["landed"]).select(
-        F.col("pair_order").alias("seen_pair"),
-        F.col("timestamp").alias("seen_at"),
-        F.col("spread_value").alias("seen_spread"),
-        F.greatest("landed_a", "landed_b").alias("seen_from"),
-    )
-    reach = F.col(f"start_{settings.persistence_rows - 1}")
-    buckets = F.sequence(period_number(reach, _FRAME_BUCKET), period_number("timestamp", _FRAME_BUCKET))
-    in_reach = (
-        (F.col("bucket") == period_number("seen_at", _FRAME_BUCKET))
-        & (F.col("pair_order") == F.col("seen_pair"))
-        & F.col("seen_at").between(reach, F.col("timestamp"))
-        & (F.col("seen_from") <= F.col("tick"))
-    )
+    bounds = _frame_bounds(visible, on_spine, settings)
+    writes = _first_writes(visible, on_spine, market).join(bounds, ["tick", "timestamp"])
     frames = F.array(*(_frame_signal(back, settings) for back in range(settings.persistence_rows)))
     return (
-        writes.withColumn("bucket", F.explode(buckets))
-        .join(seen, in_reach, "left")
+        _with_seen_spreads(writes, pair_spreads(visible, market, ["landed"]), settings)
         .groupBy("timestamp", "pair_order", "tick")
         .agg(frames.alias("frames"))
         .withColumn("current", F.col("frames")[0])

@@ -1,20 +1,17 @@
-"""Statistics over the last ``n`` rows of a window, the current row included.
+"""Statistics over the last ``n`` rows of a series, the current row included.
 
 Spark re-aggregates a sliding frame from scratch for every row. Here a frame is instead merged from
 two frames of half its length, which takes one ``lag`` pass per halving over a single sort order.
-Nothing is ever subtracted, so an outlier leaves no trace once it is out of the frame. A null takes
-a place in its frame and adds no value.
+No row is ever taken back out of a total, so an outlier leaves no trace once it is out of the frame.
+A null takes a place in its frame and adds no value.
 """
 
-import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.functions.numeric import or_zero
-
 
 def min_values(frame_rows: int) -> int:
     """How many values a signal's frame needs before its mean and deviation are reported."""
@@ -22,39 +19,40 @@ def min_values(frame_rows: int) -> int:
 
 
 class _Totals(NamedTuple):
-    """Count and sum of some values."""
+    """SQL for the count and the sum of some values."""
 
-    n: Column
-    total: Column
+    n: str
+    total: str
 
     @classmethod
-    def of(cls, value: Column) -> "_Totals":
-        return cls(value.isNotNull().cast("double"), or_zero(value))
+    def of(cls, value: str) -> "_Totals":
+        return cls(f"double({value} IS NOT NULL)", f"coalesce({value}, 0D)")
 
     @property
-    def mean(self) -> Column:
-        return F.try_divide(self.total, self.n)
+    def mean(self) -> str:
+        return f"try_divide({self.total}, {self.n})"
 
     def merge(self, other: "_Totals") -> "_Totals":
-        return _Totals(self.n + other.n, self.total + other.total)
+        return _Totals(f"({self.n} + {other.n})", f"({self.total} + {other.total})")
 
 
 class _Moments(NamedTuple):
-    """Count, mean and summed squared deviations of some values; all zero if there are none."""
+    """SQL for the count, mean and summed squared deviations of some values; all zero if there are none."""
 
-    n: Column
-    mean: Column
-    squares: Column
+    n: str
+    mean: str
+    squares: str
 
     @classmethod
-    def of(cls, value: Column) -> "_Moments":
-        return cls(*_Totals.of(value), F.lit(0.0))
+    def of(cls, value: str) -> "_Moments":
+        return cls(*_Totals.of(value), "0D")
 
     def merge(self, other: "_Moments") -> "_Moments":
         """The pairwise update of Chan, Golub and LeVeque. Equal values keep a deviation of exactly 0."""
-        n, step = self.n + other.n, other.mean - self.mean
-        move = step * (other.n / F.greatest(n, F.lit(1.0)))
-        return _Moments(n, self.mean + move, self.squares + other.squares + move * self.n * step)
+        n, step = f"({self.n} + {other.n})", f"({other.mean} - {self.mean})"
+        move = f"({step} * ({other.n} / greatest({n}, 1D)))"
+        squares = f"({self.squares} + {other.squares} + {move} * {self.n} * {step})"
+        return _Moments(n, f"({self.mean} + {move})", squares)
 
 
 class MeanFrame:
@@ -66,15 +64,15 @@ class MeanFrame:
         self.value = value
         self.rows = rows
         self.required_values = min_values(rows) if required_values is None else required_values
-        self.columns = [f"{self.summary.__name__}_{value}_{rows}_{part}".lower() for part in self.summary._fields]
+        prefix = f"{self.summary.__name__.lower()}_{value}_{rows}"
+        self.columns = self.summary(*(f"{prefix}_{part}" for part in self.summary._fields))
 
-    @functools.cached_property
-    def state(self) -> _Totals | _Moments:
-        return self.summary(*map(F.col, self.columns))
+    def _given_enough(self, figure: str) -> Column:
+        return F.expr(f"CASE WHEN {self.columns.n} >= {self.required_values} THEN {figure} END")
 
     @property
     def mean(self) -> Column:
-        return F.when(self.state.n >= self.required_values, self.state.mean)
+        return self._given_enough(self.columns.mean)
 
 
 class Frame(MeanFrame):
@@ -82,40 +80,41 @@ class Frame(MeanFrame):
 
     summary = _Moments
 
+    @property
+    def _deviation(self) -> str:
+        return f"sqrt(try_divide({self.columns.squares}, {self.columns.n} - 1))"
+
     @property
     def std(self) -> Column:
-        n, _, squares = self.state
-        return F.when(n >= self.required_values, F.sqrt(F.try_divide(squares, n - 1)))
+        return self._given_enough(self._deviation)
 
     @property
     def z(self) -> Column:
         """How many deviations the current value lies from the mean; null in a constant frame."""
-        return F.nanvl(F.try_divide(F.col(self.value) - self.state.mean, self.std), F.lit(None))
+        return self._given_enough(f"nanvl(try_divide({self.value} - {self.columns.mean}, {self._deviation}), NULL)")
 
 
-def with_frames(rows: DataFrame, window: WindowSpec, frames: Iterable[MeanFrame]) -> DataFrame:
-    """Add the working columns of the frames. Frames share their passes and any common halves."""
-    passes: dict[int, dict[str, Column]] = {}
+def with_frames(rows: DataFrame, series: Sequence[str], order: str, frames: Iterable[MeanFrame]) -> DataFrame:
+    """Add the working columns of frames over each series' rows. Frames share passes and common halves."""
+    window = f"(PARTITION BY {', '.join(series)} ORDER BY {order})"
+    passes: dict[int, dict[str, str]] = {}
 
-    def earlier(state: _Totals | _Moments, by: int) -> _Totals | _Moments:
-        return state._make(F.lag(part, by, 0.0).over(window) for part in state)
+    def earlier(frame: MeanFrame, by: int) -> _Totals | _Moments:
+        return frame.summary(*(f"lag({name}, {by}, 0D) OVER {window}" for name in frame.columns))
 
     def plan(frame: MeanFrame) -> MeanFrame:
-        columns = passes.setdefault(frame.rows.bit_length(), {})
-        if frame.columns[0] in columns:
-            return frame
         if frame.rows == 1:
-            state = frame.summary.of(F.col(frame.value))
+            summary = frame.summary.of(frame.value)
         else:
             single, half = (plan(type(frame)(frame.value, length)) for length in (1, frame.rows // 2))
-            state = half.state.merge(earlier(half.state, half.rows))
+            summary = half.columns.merge(earlier(half, half.rows))
             if frame.rows % 2:
-                state = state.merge(earlier(single.state, frame.rows - 1))
-        columns.update(zip(frame.columns, state))
+                summary = summary.merge(earlier(single, frame.rows - 1))
+        passes.setdefault(frame.rows.bit_length(), {}).update(zip(frame.columns, summary))
         return frame
 
     for frame in frames:
         plan(frame)
-    for depth in sorted(passes):
-        rows = rows.withColumns(passes[depth])
+    for _, columns in sorted(passes.items()):
+        rows = rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
     return rows

@@ -11,7 +11,7 @@ from gridspread.functions.times import MINUTE, hour_of_day, period_number, utc_d
 from gridspread.market import Market
 from gridspread.operators.joins import join_sides
 from gridspread.operators.prices import latest
-from gridspread.operators.rolling import Frame, MeanFrame, with_frames
+from gridspread.operators.rolling import Frame, MeanFrame
 from gridspread.operators.spine import Spine
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
@@ -27,7 +27,7 @@ def screen_blocks(spine: Spine, padded: bool = False) -> DataFrame:
     spreads = spine.pair_rows(padded)
     recent = window.rowsBetween(1 - settings.persistence_rows, Window.currentRow)
     return (
-        with_frames(spreads, window, [frame])
+        spine.with_frames(spreads, ["pair_order"], [frame])
         .select(*spreads.columns, frame.mean.alias("roll_mean"), frame.std.alias("roll_std"), frame.z.alias("z_score"))
         .withColumns(
             {
@@ -55,7 +55,8 @@ def market_divergence(spine: Spine) -> DataFrame:
     """Per timestamp, the gap between the dearest and the cheapest zone, and how unusual it is."""
     frame = Frame("divergence", spine.settings.frame_rows)
     rows = spine.market_rows().withColumn("divergence", F.col("max_price") - F.col("min_price"))
-    return spine.settle(with_frames(rows, spine.window(), [frame])).select(
+    return spine.drop_copies(spine.with_frames(rows, [], [frame])).select(
+        "slot",
         "timestamp",
         "n_zones",
         "divergence",
@@ -69,30 +70,30 @@ def market_divergence(spine: Spine) -> DataFrame:
 def zone_volatility(spine: Spine) -> DataFrame:
     """Every zone at every timestamp, with the rolling deviation of its price level."""
     frame = Frame(PRICE, spine.settings.volatility_rows)
-    rows = with_frames(spine.zone_rows(padded=True), spine.window("zone"), [frame])
+    rows = spine.with_frames(spine.zone_rows(padded=True), ["zone"], [frame])
     return spine.settle(rows).select("timestamp", "zone", PRICE, frame.std.alias("rolling_vol"))
 
 
-def price_spikes(spine: Spine, padded: bool = False) -> DataFrame:
-    """The prices above a multiple of their zone's rolling mean.
-
-    The test ignores signs, so a flat negative price counts as a spike. ``padded`` does not change the
-    result; it lets a plan that pads its pairs use the same shuffle of prices for both.
-    """
+def _spikes(spine: Spine, zone_rows: DataFrame) -> DataFrame:
     frame = MeanFrame(PRICE, spine.settings.spike_rows)
-    rows = with_frames(spine.zone_rows(padded), spine.window("zone"), [frame]).withColumn("roll_mean", frame.mean)
-    spikes = rows.where(F.col(PRICE) > F.col("roll_mean") * spine.settings.spike_multiplier)
-    return spine.settle(spikes).select("timestamp", "zone", PRICE, "roll_mean")
+    rows = spine.with_frames(zone_rows, ["zone"], [frame]).withColumn("roll_mean", frame.mean)
+    return rows.where(F.col(PRICE) > F.col("roll_mean") * spine.settings.spike_multiplier)
+
+
+def price_spikes(spine: Spine) -> DataFrame:
+    """The prices above a multiple of their zone's rolling mean. A flat negative price therefore counts too."""
+    return spine.settle(_spikes(spine, spine.zone_rows())).select("timestamp", "zone", PRICE, "roll_mean")
 
 
 def market_context(spine: Spine) -> DataFrame:
     """``market_divergence`` plus whether any zone's price spikes at the timestamp."""
-    spiking = price_spikes(spine, padded=True).groupBy("timestamp").agg(F.count("*").alias("n_spikes"))
+    # Padding finds no more spikes, but lets the signals table use one shuffle of prices for zones and pairs.
+    spiking = spine.drop_copies(_spikes(spine, spine.zone_rows(padded=True))).groupBy("slot").count()
     return (
         market_divergence(spine)
-        .join(spine.per_slot(spiking), "timestamp", "left")
-        .withColumn("price_spike_flag", F.col("n_spikes").isNotNull())
-        .drop("n_spikes")
+        .join(spine.per_slot(spiking), "slot", "left")
+        .withColumn("price_spike_flag", F.col("count").isNotNull())
+        .drop("count")
     )
 
 
@@ -158,11 +159,11 @@ def signals(spine: Spine) -> DataFrame:
         F.col("pair_order").alias("best_order"), opportunity_name().alias("best_opportunity_pair")
     )
     # A slot holds one row per configured pair, so this window is as small as the pair list.
-    rows = spine.settle(screen_blocks(spine, padded=True)).withColumn(
-        "best", _best_pair().over(Window.partitionBy("timestamp"))
-    )
+    best = _best_pair().over(Window.partitionBy("slot"))
     return (
-        rows.join(spine.per_slot(market_context(spine)), "timestamp")
+        spine.drop_copies(screen_blocks(spine, padded=True))
+        .withColumn("best", best)
+        .join(spine.per_slot(market_context(spine)), "slot")
         .join(spine.market.pairs, "pair_order")
         .join(names, F.col("best.pair_order") == F.col("best_order"), "left")
         .withColumns({"trade_direction": trade_direction(), "best_opportunity_z": F.col("best.z_score")})

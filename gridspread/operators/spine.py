@@ -1,6 +1,7 @@
 """Aligns all zones on the market's common timestamps, in blocks that tasks can process alone."""
 
 import math
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +12,7 @@ from gridspread.functions.times import Span, month_start
 from gridspread.market import Market
 from gridspread.operators.joins import broadcast_if_small
 from gridspread.operators.prices import clean, latest
+from gridspread.operators.rolling import MeanFrame, with_frames
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
 
@@ -71,13 +73,18 @@ class Spine:
         """The window over one block of a series."""
         return Window.partitionBy(*series, "block").orderBy("slot")
 
+    @staticmethod
+    def with_frames(rows: DataFrame, series: Sequence[str], frames: Iterable[MeanFrame]) -> DataFrame:
+        """Prepare rolling frames over each block of a series."""
+        return with_frames(rows, [*series, "block"], "slot", frames)
+
     def per_slot(self, rows: DataFrame) -> DataFrame:
         """Prepare a table with at most one row per slot for joining."""
         return broadcast_if_small(rows, self.length)
 
     def market_rows(self) -> DataFrame:
-        """``(block, slot, n_zones, min_price, max_price)`` over all zones."""
-        return self.timestamps.withColumn("block", self._blocks_of_slot()).drop("timestamp")
+        """``(block, slot, timestamp, n_zones, min_price, max_price)`` over all zones."""
+        return self.timestamps.withColumn("block", self._blocks_of_slot())
 
     def zone_rows(self, padded: bool = False) -> DataFrame:
         """``(zone, block, slot, price_eur_mwh)`` with a null price wherever the zone has none.
@@ -114,10 +121,13 @@ class Spine:
             .withColumn("spread_value", F.col("price_a") - F.col("price_b"))
         )
 
+    def drop_copies(self, rows: DataFrame) -> DataFrame:
+        """Keep each slot once, in its own block."""
+        return rows.where(F.col("block") == self._block_of(F.col("slot")))
+
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Keep each slot once, in its own block, and add its ``timestamp``."""
-        own = rows.where(F.col("block") == self._block_of(F.col("slot"))).drop("block")
-        return own.join(self.per_slot(self.timestamps.select("slot", "timestamp")), "slot")
+        """Drop the copies, and give each slot its ``timestamp``."""
+        return self.drop_copies(rows).join(self.per_slot(self.timestamps.select("slot", "timestamp")), "slot")
 
     def _block_of(self, slot: Column) -> Column:
         return F.floor(slot / self._block_rows)

@@ -179,10 +179,11 @@ def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> Dat
 
 
 def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
-    price, window = F.col(PRICE), Window.partitionBy("zone", "block").orderBy("timestamp")
+    price, series = F.col(PRICE), ["zone", "block"]
+    window = Window.partitionBy(*series).orderBy("timestamp")
     peak, offpeak = (MeanFrame(side, settings.ratio_rows, settings.ratio_min_values) for side in ("peak", "offpeak"))
     sides = dict(zip((peak.value, offpeak.value), _prices_by_period(settings)))
-    framed = with_frames(blocks.withColumns(sides), window, [peak, offpeak]).withColumns(
+    framed = with_frames(blocks.withColumns(sides), series, "timestamp", [peak, offpeak]).withColumns(
         {
             "price_momentum_4h": price - F.lag(price, settings.momentum_rows).over(window),
             "peak_offpeak_ratio": F.try_divide(peak.mean, offpeak.mean),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.jobs.measurements import load_intraday_prices
 from gridspread.operators import causes, fundamentals, network
-from gridspread.operators.spreads import pair_spreads
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location
 
@@ -30,7 +29,7 @@ def intraday_vs_day_ahead(spark: SparkSession, data_dir: str, location: str | No
 def spread_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spread beside the interconnector's utilisation and both sides' wind and solar share."""
     data = MarketData(spark, data_dir)
-    return causes.spread_drivers(pair_spreads(data.prices, data.market), data.flows, data.capacity, data.generation)
+    return causes.spread_drivers(data.prices, data.market, data.flows, data.capacity, data.generation)
 
 
 def spread_cause_attribution(

@@ -99,7 +99,7 @@ def best_opportunity(spark: SparkSession, data_dir: str, settings: SignalSetting
 
 def market_divergence(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:
     """The gap between the dearest and the cheapest zone, with its rolling mean, deviation and z-score."""
-    return signals.market_divergence(_spine(spark, data_dir, settings)).drop("negative_price_flag")
+    return signals.market_divergence(_spine(spark, data_dir, settings)).drop("slot", "negative_price_flag")
 
 
 def zone_volatility(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:

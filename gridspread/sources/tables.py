@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gridspread.functions.numeric import flag
 from gridspread.functions.times import ALL_TIME, Span, month_start, utc_day
@@ -82,12 +82,13 @@ class Table(ABC):
         This must be a write's last step: Spark would push the check down along with any later filter.
         """
 
-        def checked(name: str) -> Column:
-            if name not in self.spec.key:
-                return F.col(name)
-            return F.coalesce(name, F.raise_error(f"{self.spec.name}.{name} is part of the key and cannot be null"))
+        def conformed(field: StructField) -> str:
+            value = f"`{field.name}`"
+            if field.name in self.spec.key:
+                value = f"coalesce({value}, raise_error('the key column {field.name} cannot be null'))"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
-        return rows.select(*(checked(field.name).cast(field.dataType).alias(field.name) for field in self.spec.schema))
+        return rows.selectExpr(*map(conformed, self.spec.schema))
 
 
 class _AppendedTable(Table):

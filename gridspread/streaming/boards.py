@@ -11,6 +11,7 @@ from gridspread.operators.fundamentals import CAPACITY, FLOWS, LINK, hourly_util
 from gridspread.operators.prices import clean, priced
 from gridspread.operators.spreads import pair_spreads
 from gridspread.sources.schemas import BIGINT, DATE, DOUBLE, PRICE, PRICES, STRING, TIMESTAMP, extended, schema
+from gridspread.sources.scratch import materialize
 from gridspread.sources.tables import InsertOnlyTable, RevisedTable, SnapshotTable, TableSpec
 from gridspread.streaming.first_prices import FirstPrices
 from gridspread.streaming.job import StreamJob
@@ -51,7 +52,6 @@ _QUOTE = schema(spread_pair=STRING, timestamp=TIMESTAMP, price_a=DOUBLE, price_b
 BOARD = TableSpec(
     "spread_board", extended(_QUOTE, n_spreads_24h=BIGINT, low_24h=DOUBLE, high_24h=DOUBLE), ("spread_pair",)
 )
-BOARD_SPREADS = TableSpec("board_spreads", _QUOTE, ("spread_pair", "timestamp"))
 BOARD_PRICES = TableSpec("board_prices", PRICES, ("timestamp", "zone"), time="timestamp")
 
 
@@ -120,11 +120,37 @@ class LinkUtilisation(StreamJob):
         return self.hours.read().where(F.col("n_flows").isNotNull()).drop("revision")
 
 
+def _pairs_due(delivered: DataFrame, board: DataFrame) -> DataFrame:
+    """The pairs with a delivered spread in their last 24 hours, which run from ``since`` to ``newest``."""
+    return (
+        delivered.groupBy("spread_pair")
+        .agg(F.max("timestamp").alias("delivered"))
+        .join(board, "spread_pair", "left")
+        .withColumn("newest", F.greatest("delivered", "timestamp"))
+        .withColumn("since", shifted("newest", -DAY))
+        .where(F.col("delivered") > F.col("since"))
+        .select("spread_pair", "since", "newest")
+    )
+
+
+def _quotes(spreads: DataFrame) -> DataFrame:
+    """Board rows from spreads that carry their pair's ``since`` and ``newest``."""
+    return (
+        spreads.where((F.col("timestamp") > F.col("since")) & (F.col("timestamp") <= F.col("newest")))
+        .groupBy("spread_pair")
+        .agg(
+            *(F.max_by(name, "timestamp").alias(name) for name in _QUOTE.names if name != "spread_pair"),
+            F.count("*").alias("n_spreads_24h"),
+            F.min("spread_value").alias("low_24h"),
+            F.max("spread_value").alias("high_24h"),
+        )
+    )
+
+
 class SpreadBoard(StreamJob):
     """Each pair's latest spread with its 24-hour low and high, queryable in SQL as ``spread_board``.
 
-    Takes prices in any order. A pair's latest time only moves forward, so only its last day of
-    spreads has to be carried from one delivery to the next.
+    Takes prices in any order. A late, older price can change the low and high but not the latest spread.
     """
 
     def __init__(self, spark: SparkSession, location: str, market: Market) -> None:
@@ -132,7 +158,6 @@ class SpreadBoard(StreamJob):
         self.market = market
         self.board = SnapshotTable(spark, location, BOARD)
         self.board.expose()
-        self._last_day = SnapshotTable(spark, location, BOARD_SPREADS)
         self._prices = InsertOnlyTable(spark, location, BOARD_PRICES)
 
     def process(self, delivery: DataFrame, number: int) -> None:
@@ -141,22 +166,14 @@ class SpreadBoard(StreamJob):
             return
         self._prices.insert_absent(clean(delivery), span)
         affected = self._prices.read(span).join(delivery.select("timestamp").distinct(), "timestamp", "left_semi")
-        spreads = self._last_day.read(before=number).union(pair_spreads(affected, self.market).select(*_QUOTE.names))
-        newest = self.market.per_pair(spreads.groupBy("spread_pair").agg(F.max("timestamp").alias("newest")))
-        recent = spreads.join(newest, "spread_pair").where(F.col("timestamp") > shifted("newest", -DAY))
-        self._last_day.replace(recent.distinct(), number)
-
-        board = (
-            self._last_day.read()
-            .groupBy("spread_pair")
-            .agg(
-                *(F.max_by(name, "timestamp").alias(name) for name in _QUOTE.names if name != "spread_pair"),
-                F.count("*").alias("n_spreads_24h"),
-                F.min("spread_value").alias("low_24h"),
-                F.max("spread_value").alias("high_24h"),
-            )
-        )
-        self.board.replace(board, number)
+        board = self.board.read(before=number)
+        due = materialize(_pairs_due(pair_spreads(affected, self.market), board), "due-pairs")
+
+        last_days = Span.covering(due.select(F.explode(F.array("since", "newest")).alias("timestamp")))
+        if last_days is not None:
+            due = self.market.per_pair(due)
+            spreads = pair_spreads(self._prices.read(last_days), self.market).join(due, "spread_pair")
+            self.board.replace(board.join(due, "spread_pair", "left_anti").unionByName(_quotes(spreads)), number)
 
     def result(self) -> DataFrame:
         return self.board.read()

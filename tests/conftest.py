@@ -4,6 +4,8 @@ from gridspread import Market, Store, build_session
 from tests.awkward_data import write_awkward_dataset
 from tests.support import sample_dir, write_dataset
 
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,8 +13,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with an odd offset and clock changes shows up any reliance on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",

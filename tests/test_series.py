@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -24,10 +23,6 @@ a_price = st.one_of(
 scattered_prices = st.dictionaries(st.integers(-3000, 3000), a_price, min_size=5, max_size=40)
 
 
-def in_order():
-    return Window.partitionBy("zone").orderBy("timestamp")
-
-
 def frames_of(prices: list, rows: int) -> list[list[float]]:
     return [[p for p in prices[max(0, end - rows) : end] if p is not None] for end in range(1, len(prices) + 1)]
 
@@ -36,7 +31,7 @@ def frames_of(prices: list, rows: int) -> list[list[float]]:
 @given(prices=st.lists(a_price, min_size=30, max_size=80), rows=st.integers(4, 31))
 def test_frames_of_any_length(spark, prices, rows):
     frame = Frame(PRICE, rows)
-    framed = with_frames(price_table(spark, FR=prices), in_order(), [frame])
+    framed = with_frames(price_table(spark, FR=prices), ["zone"], "timestamp", [frame])
     found = columns(framed.select("timestamp", frame.mean.alias("mean"), frame.std.alias("std")))
     for name, statistic in (("mean", statistics.mean), ("std", statistics.stdev)):
         expected = [statistic(held) if len(held) >= min_values(rows) else None for held in frames_of(prices, rows)]
@@ -46,7 +41,7 @@ def test_frames_of_any_length(spark, prices, rows):
 def test_an_outlier_leaves_no_trace_in_a_trailing_mean(spark):
     prices = [12.34, 1e300, None, 56.78, 0.1, -0.1, 0.0, 3.33, 4.44, 70_000.5]
     frame = MeanFrame(PRICE, 3, required_values=1)
-    means = with_frames(price_table(spark, FR=prices), in_order(), [frame]).withColumn("mean", frame.mean)
+    means = with_frames(price_table(spark, FR=prices), ["zone"], "timestamp", [frame]).withColumn("mean", frame.mean)
     expected = [math.fsum(held) / len(held) for held in frames_of(prices, 3)]
     assert columns(means)["mean"] == approx(expected, rel=1e-15, abs=0)
 

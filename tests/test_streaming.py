@@ -117,6 +117,13 @@ def test_the_board_takes_prices_in_any_order(spark, awkward_dir, tmp_path, with_
     assert_same_rows(spark.table("spread_board"), run_sql(streams_sql.STREAM_SPREAD_BOARD, awkward_dir))
 
 
+def test_a_late_price_moves_the_boards_low_but_not_its_latest_spread(spark, market, tmp_path):
+    board, quiet = SpreadBoard(spark, str(tmp_path), market), [...] * 94
+    board.process(price_table(spark, FR=[10.0, 10.0, *quiet, 10.0], BE=[..., ..., *quiet, 7.0], NL=[1.0]), 0)
+    board.process(price_table(spark, BE=[99.0, 15.0]), 1)
+    assert records(board.result()) == [("FR_BE", at(96), 10, 7, 3, 2, -5, 3), ("FR_NL", at(0), 10, 1, 9, 1, 9, 9)]
+
+
 def test_the_live_service_covers_the_newest_prices(spark, awkward_dir):
     result = streams.live_service(spark, awkward_dir).toArrow()
     assert_same_rows(
