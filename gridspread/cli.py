@@ -149,7 +149,9 @@ def _hours(text: str) -> timedelta:
 
 
 def _pair(text: str) -> tuple[str, str]:
-    zone_a, zone_b = text.split(":")
+    zone_a, _, zone_b = text.partition(":")
+    if not (zone_a and zone_b):
+        raise argparse.ArgumentTypeError(f"expected two zones such as DE_LU:FR, got {text!r}")
     return zone_a, zone_b
 
 

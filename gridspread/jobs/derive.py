@@ -54,7 +54,7 @@ class Derivation:
     def store_zone_stats(self, span: Span = ALL_TIME) -> str:
         """Compute the span's zone statistics, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            if self.full_history:
+            if self.full_history and span != ALL_TIME:
                 history = history_for(self.store.prices.read(), self.market, span, self.stats_settings)
                 prices = materialize(history, "history")
             else:

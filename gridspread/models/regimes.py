@@ -27,15 +27,9 @@ class RegimeRules:
     threshold_deviations: float = 2.0
 
 
-def spread_regimes(spreads: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
-    """One row per pair and regime, which together cover each of the pair's spreads once.
-
-    Daily grades go through a running median, and a grade that still lasts under ``min_days`` joins
-    the regime before it (or, at the start, after it). ``suggested_threshold`` is the spread size that
-    is unusual within the regime. Regimes are drawn with hindsight. All windows run on daily rows.
-    """
+def _daily_totals(spreads: DataFrame, rules: RegimeRules) -> DataFrame:
     size = F.abs("spread_value")
-    days = spreads.groupBy("spread_pair", utc_day().alias("day")).agg(
+    return spreads.groupBy("spread_pair", utc_day().alias("day")).agg(
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
         F.count("*").alias("n"),
@@ -46,37 +40,48 @@ def spread_regimes(spreads: DataFrame, rules: RegimeRules = RegimeRules()) -> Da
         F.count_if(size > rules.wide_spread).alias("wide"),
     )
 
-    pair = Window.partitionBy("spread_pair")
+
+def _numbered_runs(days: DataFrame, value: str, name: str) -> DataFrame:
+    """Number each pair's runs of days with an equal ``value``, from 1."""
+    in_order = Window.partitionBy("spread_pair").orderBy("day")
+    changes = days.withColumn("changed", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+    return changes.withColumn(name, F.count_if("changed").over(in_order))
+
+
+def _with_regime(days: DataFrame, rules: RegimeRules) -> DataFrame:
+    pair, level = Window.partitionBy("spread_pair"), F.col("size") / F.col("n")
     in_order = pair.orderBy("day")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    around = in_order.rowsBetween(1 - rules.min_days, rules.min_days - 1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def numbered_runs(rows: DataFrame, value: str, name: str) -> DataFrame:
-        changes = rows.withColumn("changed", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
-        return changes.withColumn(name, F.count_if("changed").over(so_far))
-
-    level = F.col("size") / F.col("n")
     stress_level = F.greatest(F.median(level).over(pair) * rules.stress_multiple, F.lit(rules.wide_spread))
-    around = in_order.rowsBetween(1 - rules.min_days, rules.min_days - 1)
-    graded = days.withColumn(
-        "grade", F.when(level <= rules.coupled_spread, 0).when(level > stress_level, 2).otherwise(1)
-    )
-    smoothed = graded.withColumn("smooth", median_over("grade", around))
+    grade = F.when(level <= rules.coupled_spread, 0).when(level > stress_level, 2).otherwise(1)
+    smoothed = days.withColumn("grade", grade).withColumn("smooth", median_over("grade", around))
 
     lasts = F.count("*").over(Window.partitionBy("spread_pair", "run")) >= rules.min_days
+    runs = _numbered_runs(smoothed, "smooth", "run").withColumn("lasting", F.when(lasts, F.col("smooth")))
     settled = F.coalesce(
-        F.last("lasting", ignorenulls=True).over(so_far),
+        F.last("lasting", ignorenulls=True).over(in_order),
         F.first("lasting", ignorenulls=True).over(whole),
         F.ceil(F.median("grade").over(pair)).cast("int"),
     )
-    runs = numbered_runs(smoothed, "smooth", "run").withColumn("lasting", F.when(lasts, F.col("smooth")))
+    return runs.withColumn("regime", F.lit(list(REGIMES))[settled])
+
+
+def spread_regimes(spreads: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
+    """One row per pair and regime, which together cover each of the pair's spreads once.
+
+    Daily grades go through a running median, and a grade that still lasts under ``min_days`` joins
+    the regime before it (or, at the start, after it). ``suggested_threshold`` is the spread size that
+    is unusual within the regime. Regimes are drawn with hindsight. All windows run on daily rows.
+    """
 
     def mean(total: str) -> Column:
         return F.sum(total) / F.sum("n")
 
     deviation = F.sqrt(F.greatest(mean("square") - mean("size") * mean("size"), F.lit(0.0)))
     return (
-        numbered_runs(runs.withColumn("regime", F.lit(list(REGIMES))[settled]), "regime", "regime_no")
+        _numbered_runs(_with_regime(_daily_totals(spreads, rules), rules), "regime", "regime_no")
         .groupBy("spread_pair", "regime_no", "regime")
         .agg(
             F.min("first").alias("start_timestamp"),

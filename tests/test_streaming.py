@@ -135,6 +135,13 @@ def test_the_live_service_covers_the_newest_prices(spark, awkward_dir):
     assert scored and all(row["spread_value"] is not None and abs(row["z_score"]) < 4.7 for row in scored)
 
 
+def test_the_live_service_doubles_nothing_after_a_stop(spark, store, market, with_crashes):
+    feed = feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)])
+    result = with_crashes(LiveService(Derivation(store, market)), feed)
+    assert records(result) == [(at(0), "DE_LU_FR", 30, 10, 2, 20, None)]
+    assert [stored.read().count() for stored in store.tables] == [2, 1, 2]
+
+
 def test_a_scheduled_service_outlives_a_failed_refresh(spark, store, market, tmp_path, monkeypatch, caplog):
     def fail(*_):
         raise OSError("disk full")
