@@ -3,7 +3,9 @@
 Graphs are given as parallel arrays: edge ``i`` leads from node ``senders[i]`` to ``receivers[i]``.
 """
 
+import heapq
 import sys
+from collections import Counter
 
 import numpy as np
 from pyspark import cloudpickle
@@ -53,7 +55,7 @@ def mixed_shares(
     """The marked share of each node's supply, when every node blends its own production with its inflows.
 
     Supply is followed upstream one link at a time. Where strong cycles leave some of it untraced,
-    the equations of that part of the network are solved directly.
+    the equations of just the nodes concerned are solved by sparse elimination.
     """
     n_nodes = len(produced)
     supply = produced + np.bincount(receivers, flows, n_nodes)
@@ -65,13 +67,52 @@ def mixed_shares(
         if not (untraced > _MIX_TOLERANCE).any():
             return shares
 
-    roots = component_roots(n_nodes, senders, receivers)
-    for root in np.unique(roots[untraced > _MIX_TOLERANCE]):
-        nodes, edges = np.flatnonzero(roots == root), roots[senders] == root
-        system = np.eye(len(nodes))
-        cells = np.searchsorted(nodes, receivers[edges]), np.searchsorted(nodes, senders[edges])
-        np.subtract.at(system, cells, weights[edges])
-        shares[nodes] = np.linalg.solve(system, own[nodes])
+    is_open = untraced > _MIX_TOLERANCE
+    settled, inner, number = flows * ~is_open[senders], is_open[senders] & is_open[receivers], is_open.cumsum() - 1
+    shares[is_open] = _shares_by_elimination(
+        (marked + np.bincount(receivers, settled * shares[senders], n_nodes))[is_open].tolist(),
+        (produced + np.bincount(receivers, settled, n_nodes))[is_open].tolist(),
+        zip(number[senders[inner]].tolist(), number[receivers[inner]].tolist(), flows[inner].tolist()),
+    )
+    return shares
+
+
+def _shares_by_elimination(marked: list[float], produced: list[float], links) -> list[float]:
+    """Remove the nodes one by one, the least connected first, handing each one's supply on to those it feeds.
+
+    Only existing links are stored and nothing is subtracted, so the answer is accurate however strong the cycles.
+    """
+    inflows, fed = [Counter() for _ in marked], [set() for _ in marked]
+
+    def connect(sender: int, receiver: int, flow: float) -> None:
+        if sender != receiver:
+            inflows[receiver][sender] += flow
+            fed[sender].add(receiver)
+
+    def rank(node: int) -> tuple[int, int]:
+        return len(inflows[node]) * len(fed[node]), node
+
+    for link in links:
+        connect(*link)
+    waiting, supplies = sorted(map(rank, range(len(marked)))), {}
+    while waiting:
+        cost, node = heapq.heappop(waiting)
+        if rank(node) > (cost, node):
+            heapq.heappush(waiting, rank(node))
+            continue
+        supplies[node] = produced[node] + inflows[node].total()
+        for sender in inflows[node]:
+            fed[sender].remove(node)
+        for receiver in fed[node]:
+            part = inflows[receiver].pop(node) / supplies[node]
+            marked[receiver] += part * marked[node]
+            produced[receiver] += part * produced[node]
+            for sender, flow in inflows[node].items():
+                connect(sender, receiver, part * flow)
+
+    shares = [0.0] * len(marked)
+    for node, supply in reversed(supplies.items()):
+        shares[node] = (marked[node] + sum(flow * shares[sender] for sender, flow in inflows[node].items())) / supply
     return shares
 
 

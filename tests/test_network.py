@@ -1,5 +1,7 @@
 """The graph operators and the zone scan, against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -63,6 +65,26 @@ def test_a_cycle_far_stronger_than_its_generation_is_solved_exactly():
     assert shares == approx([(flow + 1) / (2 * flow + 1), flow / (2 * flow + 1), 0.25], rel=1e-9)
 
 
+@repeatable
+@given(graphs, st.integers(0, 1000))
+def test_shares_in_any_mix_of_weak_and_strong_links_solve_their_equations(edges, seed):
+    rng, (senders, receivers) = np.random.default_rng(seed), ends(edges)
+    marked, flows = rng.uniform(0, 1, N_NODES), rng.choice([0.1, 1e4], len(edges))
+    inflows = np.zeros((N_NODES, N_NODES))
+    np.add.at(inflows, (receivers, senders), flows)
+    expected = np.linalg.solve(np.diag(1 + inflows.sum(axis=1)) - inflows, marked)
+    assert mixed_shares(marked, np.ones(N_NODES), senders, receivers, flows) == approx(expected, rel=1e-9)
+
+
+def test_a_strong_cycle_through_a_whole_grid_needs_no_matrix_of_it():
+    ring = np.arange(10_000)
+    tracemalloc.start()
+    shares = mixed_shares(ring % 2.0, np.ones(len(ring)), ring, np.roll(ring, 1), np.full(len(ring), 1e9))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shares == approx(0.5) and peak_bytes < 20e6
+
+
 @pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"])
 def test_traced_shares_solve_each_hours_equations(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
