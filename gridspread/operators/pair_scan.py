@@ -70,6 +70,8 @@ def zone_pair_scan(prices: DataFrame, market: Market, min_days: int = 7, tile_zo
         series.withColumn("tile", F.pmod(F.xxhash64("zone"), F.lit(n_tiles)))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
+        # The input is small and the work is not, so adaptive execution must not choose the number of tasks.
+        .repartition(math.comb(n_tiles + 1, 2), "low_tile", "high_tile")
         .groupBy("low_tile", "high_tile")
         .applyInPandas(lambda tiles, rows: _compare_tiles(rows, tiles[0] == tiles[1], min_days), _COMPARISON)
         .join(configured.distinct(), ["zone_a", "zone_b"], "left")
