@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,20 +10,24 @@ from functools import cached_property
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspread import config
 from gridspread.functions.times import ALL_TIME, Span, epoch_micros
 from gridspread.jobs import ingest
+from gridspread.jobs.account import RunAccount
 from gridspread.jobs.backfill import backfill
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.measurements import MeasurementTable, load_intraday_prices
-from gridspread.jobs.publish import export_zone_series
-from gridspread.jobs.setup import compact_store, describe_store, set_up_store
+from gridspread.jobs.publish import export_zone_series, publish_report
+from gridspread.jobs.setup import compact_table, describe_store, open_on_table, set_up_store
+from gridspread.jobs.strict import strict_load
 from gridspread.market import Market
 from gridspread.operators.fundamentals import CAPACITY, FLOWS, GENERATION
 from gridspread.operators.prices import latest, two_zone_spread
 from gridspread.operators.signals import alert_message
 from gridspread.plans.catalog import QUERIES
+from gridspread.plans.defaults import AS_OF
 from gridspread.session import build_session
 from gridspread.sources import schemas
 from gridspread.sources.datasets import MarketData
@@ -49,9 +54,9 @@ class Commands:
 
     @cached_property
     def _market(self) -> Market:
-        if self.args.data and not (self.args.zones or self.args.pairs):
-            return self._data.market
-        return Market.of(self.spark, self.args.zones or config.DEFAULT_ZONES, self.args.pairs or config.DEFAULT_PAIRS)
+        zones, pairs = self.args.zones, self.args.pairs
+        usual = self._data.market if self.args.data and not (zones and pairs) else Market.of(self.spark)
+        return usual.overridden(zones, pairs)
 
     @cached_property
     def _derivation(self) -> Derivation:
@@ -60,14 +65,18 @@ class Commands:
         return Derivation(self._store, self._market, config.SignalSettings(**chosen), calendar, self.args.full_history)
 
     def setup(self) -> DataFrame:
-        """Create the store's tables if they are missing, and load the price history in --data if given."""
-        if self.args.data:
+        """Create the store's missing tables. Prices are loaded from --data, or read in place from --prices-table."""
+        if self.args.prices_table:
+            open_on_table(self.spark, self.args.store, self.args.prices_table)
+        elif self.args.data:
             set_up_store(self.spark, self.args.store, self._data.prices)
         return describe_store(self._store)
 
-    def compact(self) -> DataFrame:
-        """Copy the store to another folder in few large files."""
-        return describe_store(compact_store(self._store, self.args.folder))
+    def compact(self) -> None:
+        """Merge the small files of the store's tables, and list the folders that can then be expired."""
+        for name in self.args.tables:
+            done = compact_table(self.spark, self.args.store, name)
+            print(f"{name}: {done.files_before} files before, {done.files_after} after", *done.unused_folders, sep="\n")
 
     def poll(self) -> DataFrame:
         """Store the feed's latest prices, and report per zone what was offered and inserted."""
@@ -81,12 +90,16 @@ class Commands:
     def load_range(self) -> DataFrame:
         """Store each zone's trial batch for a range whole, or not at all."""
         data, args = self._data, self.args
-        return ingest.strict_load(self._store, data.feed, data.requests, self._market, args.start, args.end)
+        return strict_load(self._store, data.feed, data.requests, self._market, args.start, args.end)
 
     def load_files(self) -> DataFrame:
         """Store the prices in a landing folder of CSV and JSON files."""
         return ingest.load_landed_files(self._store, self.args.folder, self._market)
 
+    def load_xml(self) -> DataFrame:
+        """Store the prices in a landing folder of the price source's XML responses."""
+        return ingest.load_responses(self._store, self.args.folder, self._market)
+
     def load_reports(self) -> None:
         """Store the intraday prices, flows, capacity and generation."""
         load_intraday_prices(self.spark, self.args.store, self._data.intraday)
@@ -104,19 +117,30 @@ class Commands:
 
     def repair(self) -> DataFrame:
         """Replace the signals that backfilled prices made stale."""
-        span = Span(epoch_micros(self.args.since)) if self.args.since else ALL_TIME
+        span = Span(epoch_micros(self.args.since)) if self.args.since else None
         return self._derivation.repair_signals(span).drop("before")
 
     def tick(self) -> DataFrame:
-        """Poll, then refresh signals and zone statistics, once."""
-        return self._derivation.tick(self._data.feed, self.args.as_of, self.args.poll_hours, self.args.refresh_hours)
+        """Poll, then refresh signals and zone statistics, once. Reports each zone's records and each table's gains."""
+        tick = self._derivation.tick(self._data.feed, self.args.as_of, self.args.poll_hours, self.args.refresh_hours)
+        per_zone = publish_report(tick.polled.report(), self.args.store, "poll_report", ("zone",))
+        per_zone.orderBy(F.desc("n_rejected"), "zone").show(self.args.rows, truncate=False)
+        return tick.gains
 
     def serve(self) -> None:
-        """Keep the store current from the Parquet feed files that arrive in a folder."""
+        """Keep the store and its account current from the Parquet feed files that arrive in a folder."""
         feed = Inbox(self.spark, self.args.folder, schemas.PRICE_FEED).stream
-        service = LiveService(self._derivation, self.args.refresh_hours)
+        service = LiveService(self._derivation, self.args.refresh_hours, RunAccount(self._store))
         service.start(feed, None if self.args.drain else config.TICK_INTERVAL).awaitTermination()
 
+    def account(self) -> DataFrame:
+        """Show the service's runs per zone, newest first, after entering the request log in --data if given."""
+        account = RunAccount(self._store)
+        span = Span(epoch_micros(self.args.since)).widened_to(config.TICK_INTERVAL) if self.args.since else ALL_TIME
+        if self.args.data:
+            account.enter_requests(self._data.requests.where(span.holds("requested_at")))
+        return account.read(span).orderBy(F.desc("run"), "zone")
+
     def spread(self) -> DataFrame:
         """Show the latest stored prices of two zones and their spread."""
         return latest(two_zone_spread(self._store.prices.read(), *self.args.pair), self.args.rows)
@@ -126,8 +150,8 @@ class Commands:
         return alert_message(self._store.signals.read(), self.args.z_threshold)
 
     def export(self) -> None:
-        """Write each zone's stored prices to its own subfolder of a new folder."""
-        export_zone_series(self._store.prices.read(), self._market, self.args.folder)
+        """Write each zone's stored prices to its own subfolder of a new edition, and print that edition's path."""
+        print(export_zone_series(self._store.prices.read(), self._market, self.args.folder))
 
     def sql(self) -> DataFrame:
         """Query the tables prices, signals and zone_stats."""
@@ -135,8 +159,15 @@ class Commands:
         return self.spark.sql(self.args.statement)
 
     def query(self) -> DataFrame:
-        """Run a ready-made query on a dataset folder."""
-        return QUERIES[self.args.name](self.spark, self.args.data)
+        """Run a ready-made query on a dataset folder, as of now unless --as-of is given."""
+        query = QUERIES[self.args.name]
+        parameters = inspect.signature(query).parameters
+        chosen = {name: self.args.as_of for name, parameter in parameters.items() if parameter.default is AS_OF}
+        if self.args.store:
+            if "location" not in parameters:
+                raise ValueError(f"{self.args.name} does not work on a store")
+            chosen["location"] = self.args.store
+        return query(self.spark, self.args.data, **chosen)
 
 
 def _moment(text: str) -> datetime:
@@ -160,15 +191,17 @@ def _parser() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False, parents=parents)
 
     now, when = datetime.now(UTC), f"ISO time, in {config.MARKET_TIME_ZONE} unless it has an offset"
-    output, store, data, optional_data, market, polling, period, folder = (options() for _ in range(8))
+    output, store, data, optional_data, market, as_of, since, period, folder = (options() for _ in range(9))
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
     store.add_argument("--store", required=True, help="folder of the stored tables")
     data.add_argument("--data", required=True, help="folder of the input datasets")
     optional_data.add_argument("--data", help="folder of the input datasets")
     market.add_argument("--zones", nargs="+", help="default: those in --data, or else five European zones")
-    market.add_argument("--pairs", nargs="+", type=_pair, metavar="A:B")
-    polling.add_argument("--as-of", type=_moment, default=now, help=when)
+    market.add_argument("--pairs", nargs="+", type=_pair, metavar="A:B", help="default: those in --data, or else six")
+    as_of.add_argument("--as-of", type=_moment, default=now, help=when)
+    since.add_argument("--since", type=_moment, help=when)
+    polling = options(as_of)
     polling.add_argument("--poll-hours", type=_hours, default=config.POLL_LOOKBACK)
     period.add_argument("--start", type=_moment, default=config.HISTORY_START, help=when)
     period.add_argument("--end", type=_moment, default=now, help=when)
@@ -190,31 +223,36 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(Commands.setup, store, optional_data, output)
-    add(Commands.compact, folder, store, output)
+    add(Commands.setup, store, optional_data, output).add_argument("--prices-table", help="a table of the catalog")
+    add(Commands.compact, store).add_argument("tables", nargs="*", default=["prices", "signals", "zone_stats"])
     add(Commands.poll, store, data, market, polling, output)
     add(Commands.backfill, store, data, market, period, output)
     add(Commands.load_range, store, data, market, period, output)
     add(Commands.load_files, folder, store, optional_data, market, output)
+    add(Commands.load_xml, folder, store, optional_data, market, output)
     add(Commands.load_reports, store, data)
     add(Commands.signals, deriving, optional_data)
     add(Commands.zone_stats, deriving, optional_data)
-    add(Commands.repair, deriving, optional_data, output).add_argument("--since", type=_moment, help=when)
+    add(Commands.repair, deriving, optional_data, since, output)
     add(Commands.tick, deriving, data, polling, refreshing, output)
     serve = add(Commands.serve, folder, deriving, optional_data, refreshing)
     serve.add_argument("--drain", action="store_true", help="stop once the folder is drained")
+    add(Commands.account, store, optional_data, since, output)
     add(Commands.spread, store, output).add_argument("pair", type=_pair, metavar="A:B")
     alert = add(Commands.alert, store, output)
     alert.add_argument("--z-threshold", type=float, default=config.SignalSettings.z_threshold)
     add(Commands.export, folder, store, optional_data, market)
     add(Commands.sql, store, output).add_argument("statement")
-    add(Commands.query, data, output).add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query = add(Commands.query, data, as_of, output)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query.add_argument("--store", help="where a query that writes keeps its tables; by default they are discarded")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gridspread").setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope(spark):
         result = args.run(Commands(spark, args))

@@ -2,7 +2,7 @@
 
 import heapq
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -18,6 +18,7 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 _MAX_GAPS = 8
+_LONGEST_STEP = 150 * WEEK
 
 
 def micros(length: timedelta) -> int:
@@ -64,6 +65,16 @@ def utc_day(time: ColumnOrName = "timestamp") -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def minute_of_hour(time: ColumnOrName = "timestamp") -> Column:
+    return F.pmod(period_number(time, MINUTE), F.lit(60)).cast("int")
+
+
+def utc_minute_text(time: ColumnOrName = "timestamp") -> Column:
+    """The instant as ``YYYY-MM-DD hh:mm`` in UTC."""
+    hour, minute = (F.lpad(part.cast("string"), 2, "0") for part in (hour_of_day(time), minute_of_hour(time)))
+    return F.concat(utc_day(time).cast("string"), F.lit(" "), hour, F.lit(":"), minute)
+
+
 def month_start(time: ColumnOrName = "timestamp") -> Column:
     return F.trunc(utc_day(time), "month")
 
@@ -73,11 +84,6 @@ def week_end(day: ColumnOrName) -> Column:
     return F.date_add(day, 6 - F.weekday(day))
 
 
-def last_sunday(day: ColumnOrName) -> Column:
-    """The latest Sunday on or before the day."""
-    return F.date_sub(day, F.dayofweek(day) - 1)
-
-
 def wall_clock(time: ColumnOrName, time_zone: str) -> Column:
     """The instant moved so that the UTC functions above read the local day and hour from it."""
     return column(time) if time_zone == "UTC" else F.from_utc_timestamp(time, time_zone)
@@ -131,6 +137,11 @@ class Span:
             self.gaps,
         )
 
+    def overlaps(self, start: int, end: int) -> bool:
+        """Whether the span holds any instant from ``start`` up to ``end``."""
+        outside = (self.start is not None and end <= self.start) or (self.end is not None and self.end <= start)
+        return not outside and not any(first <= start and end <= last for first, last in self.gaps)
+
     def holds(self, time: ColumnOrName = "timestamp") -> Column:
         return self.touches(time, column)
 
@@ -150,3 +161,13 @@ class Span:
 
 
 ALL_TIME = Span()
+NO_TIME = Span(0, 0)
+
+
+def steps_back(end: int, first_step: timedelta) -> Iterator[Span]:
+    """Adjoining spans that lead back from ``end``, each four times as long as the one before. The last has no start."""
+    step = first_step
+    while step < _LONGEST_STEP:
+        yield Span(end - micros(step), end)
+        end, step = end - micros(step), 4 * step
+    yield Span(end=end)

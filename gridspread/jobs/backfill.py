@@ -1,5 +1,6 @@
 """Loads price history in chunks of one local calendar month."""
 
+import itertools
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gridspread.config import MARKET_TIME_ZONE
 from gridspread.functions.times import Span, epoch_micros, utc_day, wall_clock
-from gridspread.jobs.ingest import Ingestion, append_prices
+from gridspread.jobs.ingest import Ingestion, quarantine
 from gridspread.market import Market
-from gridspread.operators.feed import validate_span
+from gridspread.operators.feed import accepted, condensed, validate_span
+from gridspread.sources.scratch import materialize
 from gridspread.sources.store import Store
 
 
@@ -36,18 +38,18 @@ def backfill(
 ) -> DataFrame:
     """Store the prices from ``start`` up to ``end``, and report on every zone and chunk that had records.
 
-    The chunks of one commit are loaded in parallel. A stop loses at most the commit under way, and
-    a restart inserts only what is still missing.
+    The feed is parsed once, and its faulty records are quarantined. The chunks of one commit are loaded in
+    parallel. A stop loses at most the commit under way, and a restart inserts only what is still missing.
     """
-    bounds = month_bounds(start, end, time_zone)
-    commits = [*bounds[:-1][::chunks_per_commit], end]
-    loads = ()
-    for first, last in zip(commits, commits[1:]):
-        loads += append_prices(store, feed, market, Span.between(first, last)).loads
+    bounds, span = month_bounds(start, end, time_zone), Span.between(start, end)
+    records = materialize(condensed(validate_span(feed, market, span)), "backfill")
+    quarantine(store, records)
+    commits = itertools.pairwise([*bounds[:-1][::chunks_per_commit], end])
+    loads = tuple(store.prices.insert_absent(accepted(records), Span.between(*commit)) for commit in commits)
 
-    span, day = Span.between(start, end), utc_day(wall_clock("timestamp", time_zone))
+    day = utc_day(wall_clock("timestamp", time_zone))
     chunk = (F.year(day) - bounds[0].year) * 12 + F.month(day) - bounds[0].month
-    report = Ingestion(store, validate_span(feed, market, span), span, loads).report(chunk=chunk)
+    report = Ingestion(store, records, span, loads).report(chunk=chunk)
     instants = F.array(*(F.timestamp_micros(F.lit(epoch_micros(bound))) for bound in bounds))
     return report.select(
         "zone",

@@ -3,25 +3,37 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.config import POLL_LOOKBACK, REFRESH_LOOKBACK, SignalSettings, ZoneStatsSettings
-from gridspread.functions.times import ALL_TIME, Span
-from gridspread.jobs.ingest import ingest_recent
+from gridspread.functions.times import ALL_TIME, NO_TIME, Span
+from gridspread.jobs.ingest import Ingestion, ingest_recent
+from gridspread.jobs.setup import open_on_table
 from gridspread.market import Market
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine, span_with_history
 from gridspread.operators.zone_stats import history_for, zone_stats
-from gridspread.sources.schemas import PRICE
+from gridspread.sources.schemas import BIGINT, PRICE, TIMESTAMP, schema
 from gridspread.sources.scratch import materialize, scratch_scope
 from gridspread.sources.store import SIGNALS, Store
+from gridspread.sources.tables import SnapshotTable, TableSpec
 
 logger = logging.getLogger(__name__)
 
 # The column by which a tick's report describes the rows that each table gained.
 _REPORTED_VALUE = {"prices": PRICE, "signals": "roll_std", "zone_stats": "daily_range"}
+# Per timestamp, a hash of the prices, market and settings with which its signals last had their batch values.
+SIGNAL_INPUTS = TableSpec("signal_inputs", schema(timestamp=TIMESTAMP, fingerprint=BIGINT), ("timestamp",))
+
+
+class Tick(NamedTuple):
+    """A scheduled run: its poll, and a row for each table and series that gained rows."""
+
+    polled: Ingestion
+    gains: DataFrame
 
 
 @dataclass(frozen=True)
@@ -41,22 +53,33 @@ class Derivation:
     stats_settings: ZoneStatsSettings = ZoneStatsSettings()
     full_history: bool = False
 
-    def _signals(self, span: Span, full_history: bool) -> DataFrame:
+    def _spine(self, span: Span, full_history: bool) -> Spine:
         prices, settings = self.store.prices, self.signal_settings
-        needed = span_with_history(prices.read(), self.market, span, settings) if full_history else span
-        return signals(Spine(prices.read(needed), self.market, settings)).where(span.holds())
+        needed = span_with_history(prices.read, self.market, span, settings) if full_history else span
+        return Spine(prices.read(needed), self.market, settings)
+
+    def _signal_inputs(self) -> SnapshotTable:
+        return SnapshotTable(self.store.spark, self.store.location, SIGNAL_INPUTS)
+
+    def _fingerprints(self, spine: Spine) -> DataFrame:
+        context = F.lit(f"{self.signal_settings} {self.market.checksum}")
+        return spine.timestamps.withColumn("fingerprint", F.xxhash64("checksum", context))
 
     def store_signals(self, span: Span = ALL_TIME) -> str:
         """Compute the span's signals, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            return self.store.signals.insert_absent(self._signals(span, self.full_history), span)
+            spine = self._spine(span, self.full_history)
+            fills_table = span == ALL_TIME and not self.store.signals.has_files()
+            load = self.store.signals.insert_absent(signals(spine), span)
+            if fills_table:
+                self._signal_inputs().replace(self._fingerprints(spine))
+            return load
 
     def store_zone_stats(self, span: Span = ALL_TIME) -> str:
         """Compute the span's zone statistics, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            if self.full_history and span != ALL_TIME:
-                history = history_for(self.store.prices.read(), self.market, span, self.stats_settings)
-                prices = materialize(history, "history")
+            if self.full_history:
+                prices = history_for(self.store.prices.read, self.market, span, self.stats_settings)
             else:
                 prices = self.market.monitored(self.store.prices.read(span))
             return self.store.zone_stats.insert_absent(zone_stats(prices, self.stats_settings, span), span)
@@ -89,8 +112,8 @@ class Derivation:
         as_of: datetime,
         poll_lookback: timedelta = POLL_LOOKBACK,
         refresh_lookback: timedelta = REFRESH_LOOKBACK,
-    ) -> DataFrame:
-        """One scheduled run: poll, then refresh. Returns a row per table and series that gained rows."""
+    ) -> Tick:
+        """One scheduled run: poll, then refresh."""
         polled = ingest_recent(self.store, feed, self.market, as_of, poll_lookback)
         loads = [*polled.loads, *self.refresh(Span.looking_back(as_of, refresh_lookback)).values()]
 
@@ -102,7 +125,7 @@ class Derivation:
             .toDF("table_name", "timestamp", "series", "value")
             for table in self.store.tables
         )
-        return (
+        gains = (
             prices.union(derived_signals)
             .union(derived_stats)
             .groupBy("table_name", "series")
@@ -114,17 +137,54 @@ class Derivation:
                 F.avg("value").alias("mean_value"),
             )
         )
+        return Tick(polled, gains)
 
-    def repair_signals(self, span: Span = ALL_TIME) -> DataFrame:
-        """Give the span's signals the values of a batch run over all stored prices, as is needed after a backfill.
+    def repair_signals(self, span: Span | None = None) -> DataFrame:
+        """Give the signals the values of a batch run over all stored prices, as is needed after a backfill.
 
-        Returns the rows that were written, with the values that they replaced in the struct
-        ``before``, which is null for a new key.
+        By default only the rows within reach of prices that came since the last batch run or repair are
+        recomputed; given a ``span``, all of its rows are. Returns the rows that were written, with the values
+        that they replaced in the struct ``before``, which is null for a new key.
         """
+        if span is not None:
+            return self._overwrite(signals(self._spine(span, full_history=True)), span)
+        whole = self._spine(ALL_TIME, full_history=False)
+        changes = self._overwrite(*self._recompute_stale(whole))
+        self._signal_inputs().replace(self._fingerprints(whole))
+        return changes
+
+    def _recompute_stale(self, whole: Spine) -> tuple[DataFrame, Span]:
+        """The batch values of all rows that a changed timestamp can reach, and a span that holds them."""
+        changed = self._fingerprints(whole).join(self._signal_inputs().read(), SIGNAL_INPUTS.schema.names, "left_anti")
+        marked = whole.prices.join(whole.per_slot(changed.select("timestamp", "slot")), "timestamp", "left")
+        zones = materialize(marked.groupBy("zone").agg(F.bool_and(F.isnotnull("slot")).alias("is_new")), "zones")
+        if not zones.where("is_new").isEmpty():
+            # A zone's first price gives its pairs a row at every timestamp.
+            return signals(whole), ALL_TIME
+
+        reach = self.signal_settings.history_rows
+        needed = whole.timestamps_near(changed, reach, reach)
+        span = Span.covering(needed) or NO_TIME
+        prices = self.store.prices.read(span).join(needed, "timestamp", "left_semi")
+        excerpt = signals(Spine(prices, self.market, self.signal_settings, zones=zones))
+        return excerpt.join(whole.timestamps_near(changed, 0, reach), "timestamp", "left_semi"), span
+
+    def _overwrite(self, fresh: DataFrame, span: Span) -> DataFrame:
         table, values = self.store.signals, F.struct(*SIGNALS.values)
         stored = table.read(span).select(*SIGNALS.key, values.alias("before"))
-        compared = self._signals(span, full_history=True).join(stored, list(SIGNALS.key), "left")
+        compared = fresh.where(span.holds()).join(stored, list(SIGNALS.key), "left")
         changes = materialize(compared.where(~values.eqNullSafe(F.col("before"))), "repairs")
         table.insert_absent(changes.where(F.col("before").isNull()), span)
         table.replace(changes.where(F.col("before").isNotNull()), span)
         return changes
+
+
+def derive_from_table(spark: SparkSession, table_name: str, market: Market, location: str) -> Store:
+    """Derive the missing signals and zone statistics from a prices table of the catalog, read in place by name.
+
+    The table is checked before anything is written. A later run sees the rows that it has gained.
+    """
+    derivation = Derivation(open_on_table(spark, location, table_name), market)
+    derivation.store_signals()
+    derivation.store_zone_stats()
+    return derivation.store

@@ -7,23 +7,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.config import POLL_LOOKBACK
-from gridspread.functions.times import ALL_TIME, Span
+from gridspread.functions.numeric import flag
+from gridspread.functions.times import ALL_TIME, NO_TIME, Span
 from gridspread.market import Market
 from gridspread.operators.feed import (
-    BAD_PRICE,
+    BAD_ZONE,
     PRICE_KEY,
     VALID,
     accepted,
+    condensed,
     distinct_records,
+    filed_at,
     first_arrivals,
     rejected,
-    valid_records,
     validate,
+    validate_polled,
     validate_span,
-    with_load_kind,
 )
 from gridspread.sources import schemas
 from gridspread.sources.landing import UNREADABLE, read_landed
+from gridspread.sources.responses import point_instant, read_responses, response_points
 from gridspread.sources.schemas import BIGINT, PRICE, STRING
 from gridspread.sources.scratch import materialize, scratch_scope
 from gridspread.sources.store import Store
@@ -35,11 +38,17 @@ FEED_RECORDS = TableSpec(
 UNREADABLE_LINES = TableSpec(
     "unreadable_lines", schemas.schema(source_format=STRING, text=STRING), ("source_format", "text")
 )
+_POINT_TEXTS = ("zone", "start", "resolution", "position", "price")
+REJECTED_POINTS = TableSpec(
+    "rejected_points",
+    schemas.schema(request_id=BIGINT, **dict.fromkeys(_POINT_TEXTS, STRING), status=STRING),
+    ("request_id", *_POINT_TEXTS),
+)
 
 
 @dataclass(frozen=True)
 class Ingestion:
-    """A finished load: the validated ``records`` of a span, and the ids of the writes that they led to."""
+    """A finished load: the condensed ``records`` of a span, and the ids of the writes that they led to."""
 
     store: Store
     records: DataFrame
@@ -52,11 +61,15 @@ class Ingestion:
 
     def report(self, **parts: Column) -> DataFrame:
         """Per listed zone with records, and per ``parts``: how many were offered, rejected, inserted and are stored."""
-        status, key = F.col("status"), ["zone", *parts]
+        is_valid, key = F.col("status") == VALID, ["zone", *parts]
         offered = (
-            distinct_records(self.records.where(status.isin(VALID, BAD_PRICE)).withColumns(parts), *key, "status")
+            self.records.where(F.col("status") != BAD_ZONE)
+            .withColumns(parts)
             .groupBy(*key)
-            .agg(F.count_if(status == VALID).alias("n_offered"), F.count_if(status != VALID).alias("n_rejected"))
+            .agg(
+                F.sum(F.when(is_valid, F.col("n_records")).otherwise(0)).alias("n_offered"),
+                F.count_if(~is_valid).alias("n_rejected"),
+            )
         )
         stored = (
             self.stored()
@@ -71,75 +84,48 @@ class Ingestion:
         return offered.join(stored, key, "left").fillna(0, ["n_inserted", "n_stored"])
 
 
-def store_prices(store: Store, records: DataFrame, span: Span = ALL_TIME) -> Ingestion:
-    """Insert the first valid one of the validated ``records`` for each key that is not stored yet."""
-    return Ingestion(store, records, span, (store.prices.insert_absent(first_arrivals(accepted(records)), span),))
+def store_prices(store: Store, records: DataFrame, span: Span = ALL_TIME) -> str:
+    """Insert the first valid one of the validated ``records`` for each new key, and return the load's id."""
+    return store.prices.insert_absent(first_arrivals(accepted(records)), span)
 
 
-def append_prices(store: Store, feed: DataFrame, market: Market, span: Span = ALL_TIME) -> Ingestion:
-    """Merge the feed's records for a span, by default all of them, into the stored prices."""
+def quarantine(store: Store, records: DataFrame) -> None:
+    """Keep the faulty ones of the validated ``records``, comparing them only with those filed on the same days."""
+    faulty = rejected(records.withColumn("filed_at", filed_at()).select(*store.quarantine.spec.schema.names))
+    span = Span.covering(records.where(F.col("status") != VALID).select(filed_at().alias("timestamp")))
+    if span is not None:
+        store.quarantine.insert_absent(faulty, span)
+
+
+def append_prices(store: Store, feed: DataFrame, market: Market, span: Span = ALL_TIME) -> str:
+    """Merge the feed's valid records for a span, by default all, into the stored prices. Returns the load's id."""
     return store_prices(store, validate_span(feed, market, span), span)
 
 
 def ingest_recent(
     store: Store, feed: DataFrame, market: Market, as_of: datetime, lookback: timedelta = POLL_LOOKBACK
 ) -> Ingestion:
-    """The poll: store the prices from ``lookback`` before ``as_of`` up to and including ``as_of``."""
-    return append_prices(store, feed, market, Span.looking_back(as_of, lookback).through(as_of))
-
-
-def strict_load(
-    store: Store,
-    feed: DataFrame,
-    requests: DataFrame,
-    market: Market,
-    start: datetime,
-    end: datetime,
-    load_kind: str = "trial",
-) -> DataFrame:
-    """Store each zone's batch for a range whole, or refuse it whole if a timestamp is stored or repeated.
-
-    A zone's batch is its valid records from requests of the given kind. Returns a row per batch.
-    """
-    span = Span.between(start, end)
-    records = distinct_records(valid_records(feed, market, span), *PRICE_KEY, PRICE, "request_id")
-    taken = store.prices.read(span).select(*PRICE_KEY, F.lit(True).alias("taken"))
-    keys = materialize(
-        with_load_kind(records, requests.where(F.col("load_kind") == load_kind), feed)
-        .where(F.col("load_kind") == load_kind)
-        .groupBy(*PRICE_KEY)
-        .agg(F.count("*").alias("n_records"), F.min(PRICE).alias(PRICE))
-        .join(taken, PRICE_KEY, "left"),
-        "batches",
-    )
-    clashes = F.col("taken").isNotNull() | (F.col("n_records") > 1)
-    batches = (
-        keys.groupBy("zone")
-        .agg(F.sum("n_records").alias("n_offered"), F.count_if(clashes).alias("n_conflicts"))
-        .withColumn("status", F.when(F.col("n_conflicts") == 0, "stored").otherwise("failed"))
-    )
-    clash_free = market.per_zone(batches.where(F.col("n_conflicts") == 0))
-    load = store.prices.insert_absent(keys.join(clash_free, "zone", "left_semi"), span)
-
-    afterwards = store.prices.read_marked([load]).groupBy("zone")
-    counts = afterwards.agg(F.count_if("inserted").alias("n_inserted"), F.count("*").alias("n_stored"))
-    return batches.join(counts, "zone", "left").fillna(0, ["n_inserted", "n_stored"])
+    """The poll: store the prices of the ``lookback`` up to and including ``as_of``, and quarantine its faults."""
+    span = Span.looking_back(as_of, lookback).through(as_of)
+    records = materialize(condensed(validate_polled(feed, market, span)), "polled")
+    quarantine(store, records)
+    return Ingestion(store, records, span, (store.prices.insert_absent(accepted(records), span),))
 
 
 def sift_feed(store: Store, feed: DataFrame, market: Market) -> DataFrame:
-    """Validate the feed once, set its faulty records aside in the store, and return the valid ones."""
+    """Validate the feed once, set its faulty records aside in the store, and return all records."""
     faulty = F.col("status") != VALID
     raw_if_faulty = {name: F.when(faulty, F.col(name)) for name in ("delivery_start", "price")}
     records = materialize(validate(feed, market).withColumns(raw_if_faulty), "validated")
-    store.quarantine.insert_absent(rejected(records.select(*store.quarantine.spec.schema.names)))
-    return accepted(records)
+    quarantine(store, records)
+    return records
 
 
 def normalize_feed(store: Store, feed: DataFrame, market: Market) -> DataFrame:
     """File each record once, typed in ``feed_records`` or raw in the quarantine, and return both with a status."""
     typed = InsertOnlyTable(store.spark, store.location, FEED_RECORDS)
     with scratch_scope(store.spark):
-        typed.insert_absent(distinct_records(sift_feed(store, feed, market), *PRICE_KEY, PRICE))
+        typed.insert_absent(distinct_records(accepted(sift_feed(store, feed, market)), *PRICE_KEY, PRICE))
     valid = typed.read().select("arrival_seq", *PRICE_KEY, PRICE, F.lit(VALID).alias("status"))
     return valid.union(store.quarantine.read().select(*valid.columns))
 
@@ -155,7 +141,32 @@ def load_landed_files(store: Store, folder: str, market: Market) -> DataFrame:
     unreadable = landed.where(~readable).select("source_format", text.alias("text")).distinct()
     InsertOnlyTable(store.spark, store.location, UNREADABLE_LINES).insert_absent(unreadable)
 
-    records = sift_feed(store, landed.where(readable), market)
+    records = accepted(sift_feed(store, landed.where(readable), market))
     first = materialize(first_arrivals(records, "source_format"), "first-arrivals")
     store.prices.insert_absent(first)
     return store.prices.read().join(first.drop(PRICE), PRICE_KEY)
+
+
+def load_responses(store: Store, folder: str, market: Market) -> DataFrame:
+    """Load a landing folder of XML responses. Of several valid points for a new key, the lowest request's wins.
+
+    Returns a row per point with its status and whether it was ``inserted``. Unreadable documents are kept in
+    ``unreadable_lines``, and faulty points with their raw text in ``rejected_points``.
+    """
+    spark, raw = store.spark, response_points(read_responses(store.spark, folder))
+    parsed = materialize(validate(raw, market, point_instant()), "points")
+    unreadable = parsed.select(F.lit("xml").alias("source_format"), F.col(UNREADABLE).alias("text")).dropna()
+    InsertOnlyTable(spark, store.location, UNREADABLE_LINES).insert_absent(unreadable.distinct())
+    readable = parsed.where(F.isnull(UNREADABLE))
+    InsertOnlyTable(spark, store.location, REJECTED_POINTS).insert_absent(rejected(readable.fillna("", _POINT_TEXTS)))
+
+    points = readable.groupBy("request_id", "zone", "timestamp", "status").agg(F.min(PRICE).alias(PRICE))
+    first = materialize(first_arrivals(accepted(points).withColumnRenamed("request_id", "arrival_seq")), "first-points")
+    span = Span.covering(first) or NO_TIME
+    added = store.prices.read_marked([store.prices.insert_absent(first, span)], span).where("inserted")
+    winners = first.join(added, PRICE_KEY, "left_semi").select(
+        F.col("arrival_seq").alias("request_id"), *PRICE_KEY, F.lit(VALID).alias("status"), F.lit(True).alias("wins")
+    )
+    return points.join(winners, ["request_id", *PRICE_KEY, "status"], "left").select(
+        "request_id", "zone", "timestamp", PRICE, "status", flag(F.col("wins")).alias("inserted")
+    )

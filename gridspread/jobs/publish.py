@@ -1,10 +1,13 @@
 """Results written for other people and tools to read."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.market import Market
 from gridspread.operators.prices import numbered_series
+from gridspread.sources.files import Journal
 from gridspread.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from gridspread.sources.tables import SnapshotTable, TableSpec
 
@@ -19,17 +22,23 @@ def publish_report(report: DataFrame, location: str, name: str, key: tuple[str,
     return table.read()
 
 
-def export_zone_series(prices: DataFrame, market: Market, folder: str) -> None:
-    """Write each monitored zone's numbered history to its own subfolder of a new ``folder``.
+def export_zone_series(prices: DataFrame, market: Market, folder: str) -> str:
+    """Write a new edition of the export under ``folder``, with a subfolder per monitored zone, and return its path.
 
-    A long history is spread over several files, whose names sort in time order like their rows.
+    A long history is spread over several files, whose names sort in time order like their numbered rows.
     """
+    edition = f"edition-{uuid.uuid4().hex}"
     series = numbered_series(market.monitored(prices)).repartitionByRange("zone", "row_no")
-    series.sortWithinPartitions("zone", "row_no").write.partitionBy("zone").parquet(folder)
+    series.sortWithinPartitions("zone", "row_no").write.partitionBy("zone").parquet(f"{folder}/{edition}")
+    Journal(prices.sparkSession, f"{folder}/_journal").append(folder=edition)
+    return f"{folder}/{edition}"
 
 
 def read_zone_series(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
-    """Read an export back: all of it, or only one zone's folder."""
+    """Read the newest complete export back: all of it, or only one zone's folder."""
+    if not (newest := Journal(spark, f"{folder}/_journal").newest()):
+        raise FileNotFoundError(f"{folder} holds no complete export")
+    series = spark.read.schema(_SERIES).parquet(f"{folder}/{newest['folder']}").select(*_SERIES.names)
     # Spark reads the folder of an empty zone code as null.
-    series = spark.read.schema(_SERIES).parquet(folder).select(*_SERIES.names).fillna({"zone": ""})
+    series = series.fillna({"zone": ""})
     return series if zone is None else series.where(F.col("zone") == zone)

@@ -1,11 +1,15 @@
 """Sets up a store, compacts it and takes stock of it."""
 
 import functools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspread.functions.times import utc_day
 from gridspread.operators.prices import clean
+from gridspread.sources.archive import Archive
+from gridspread.sources.schemas import PRICES
 from gridspread.sources.store import Store
 from gridspread.sources.tables import Table
 
@@ -18,12 +22,35 @@ def set_up_store(spark: SparkSession, location: str, history: DataFrame) -> Stor
     return store
 
 
-def compact_store(store: Store, location: str) -> Store:
-    """Copy a store's current rows to another location, in few large files and with repairs folded in."""
-    compacted = Store(store.spark, location)
-    for source, target in zip((*store.tables, store.quarantine), (*compacted.tables, compacted.quarantine)):
-        target.insert_absent(source.read())
-    return compacted
+def open_on_table(spark: SparkSession, location: str, table_name: str) -> Store:
+    """Open or create a store whose prices are those of a catalog table, which is neither copied nor changed."""
+    source = Archive.of_table(spark, table_name)
+    if missing := set(PRICES.names) - {name.lower() for name in spark.table(source.table).columns}:
+        raise ValueError(f"{table_name} lacks the columns {sorted(missing)}")
+    store = Store(spark, location, start_from=source)
+    if store.prices.archive != source:
+        raise ValueError(f"the store at {location} does not take its prices from {table_name}")
+    return store
+
+
+class Compaction(NamedTuple):
+    """How many data files made up a table before and after, and the folders that may now be expired."""
+
+    table_name: str
+    files_before: int
+    files_after: int
+    unused_folders: list[str]
+
+
+def compact_table(spark: SparkSession, location: str, table_name: str) -> Compaction:
+    """Merge the small files of a store's table without changing a row. Compact months are left as they are."""
+    store = Store(spark, location)
+    tables = {table.spec.name: table for table in (*store.tables, store.quarantine)}
+    if table_name not in tables:
+        raise ValueError(f"expected one of {list(tables)}, got {table_name!r}")
+    table = tables[table_name]
+    files_before, unused = table.count_files(), table.compact()
+    return Compaction(table_name, files_before, table.count_files(), unused)
 
 
 def _describe(table: Table) -> DataFrame:
@@ -46,3 +73,17 @@ def _describe(table: Table) -> DataFrame:
 def describe_store(store: Store) -> DataFrame:
     """One row per table and column, with its type and how many rows and non-null values it holds."""
     return functools.reduce(DataFrame.unionByName, map(_describe, store.tables))
+
+
+def derived_by_day(store: Store) -> DataFrame:
+    """Per derived table, series and UTC day: its stored rows, and the count and mean of one rolling figure."""
+    signals, zone_stats = (
+        table.read().select(F.lit(table.spec.name), table.spec.key[1], utc_day(), figure)
+        for table, figure in ((store.signals, "roll_std"), (store.zone_stats, "price_percentile_rank"))
+    )
+    return (
+        signals.union(zone_stats)
+        .toDF("table_name", "series", "day", "value")
+        .groupBy("table_name", "series", "day")
+        .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.avg("value").alias("mean_value"))
+    )

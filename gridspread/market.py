@@ -1,6 +1,6 @@
 """The zones and pairs that a job monitors."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -14,6 +14,9 @@ from gridspread.functions.labels import pair_name
 from gridspread.operators.joins import broadcast_if_small
 from gridspread.sources import schemas
 
+# Up to this many zone codes are written into a filter, which reaches the file scan.
+_MAX_FILTER_ZONES = 200
+
 
 def _local_table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """Going through Arrow keeps the rows in the plan itself, so that reading them starts no Python worker."""
@@ -42,6 +45,21 @@ class Market:
         pair_rows = [{"pair_order": order, "zone_a": a, "zone_b": b} for order, (a, b) in enumerate(pairs)]
         return cls(_local_table(spark, zone_rows, schemas.ZONES), _local_table(spark, pair_rows, schemas.ZONE_PAIRS))
 
+    def with_zones(self, zones: DataFrame) -> "Market":
+        """The same pairs over other zones."""
+        return Market(zones, self._pairs)
+
+    def overridden(self, zones: Sequence[str] | None, pairs: Sequence[tuple[str, str]] | None) -> "Market":
+        """This market with either list replaced, or both. The zones of a given pair must be monitored."""
+        given = Market.of(self._zones.sparkSession, zones or (), pairs or ())
+        market = Market(given._zones if zones else self._zones, given._pairs if pairs else self._pairs)
+        if pairs:
+            named = {zone for pair in pairs for zone in pair}
+            listed = {row.zone for row in market._zones.where(F.col("zone").isin(named)).collect()}
+            if named - listed:
+                raise ValueError(f"the pairs name zones that are not monitored: {sorted(named - listed)}")
+        return market
+
     @cached_property
     def zones(self) -> DataFrame:
         return self.per_zone(self._zones)
@@ -49,27 +67,43 @@ class Market:
     @cached_property
     def pairs(self) -> DataFrame:
         """The pairs with their ``spread_pair`` name. One listed twice keeps its first place."""
-        pairs, (n_listed, n_distinct) = self._pairs, self._pair_counts
+        pairs, (n_listed, n_distinct, _) = self._pairs, self._pair_summary
         if n_distinct < n_listed:
             pairs = pairs.groupBy("zone_a", "zone_b").agg(F.min("pair_order").alias("pair_order"))
         return self.per_pair(pairs.withColumn("spread_pair", pair_name()))
 
+    @property
+    def n_zones(self) -> int:
+        return self._zone_summary.n_listed
+
+    @property
+    def checksum(self) -> str:
+        """Changes when a zone or a pair is added, removed or moved."""
+        return f"{self._zone_summary.checksum} {self._pair_summary.checksum}"
+
+    @cached_property
+    def _zone_summary(self) -> Row:
+        return self._zones.agg(F.count("*").alias("n_listed"), F.bit_xor(F.xxhash64("zone")).alias("checksum")).first()
+
     @cached_property
-    def _n_zones(self) -> int:
-        return self._zones.count()
+    def _pair_summary(self) -> Row:
+        checksum = F.bit_xor(F.xxhash64(*schemas.ZONE_PAIRS.names)).alias("checksum")
+        return self._pairs.agg(F.count("*").alias("n_listed"), F.count_distinct("zone_a", "zone_b"), checksum).first()
 
     @cached_property
-    def _pair_counts(self) -> Row:
-        return self._pairs.agg(F.count("*").alias("n_listed"), F.count_distinct("zone_a", "zone_b")).first()
+    def _zone_codes(self) -> list[str]:
+        return [row.zone for row in self._zones.select("zone").collect()]
 
     def per_zone(self, rows: DataFrame) -> DataFrame:
         """Prepare a narrow table with at most one row per listed zone for joining."""
-        return broadcast_if_small(rows, self._n_zones)
+        return broadcast_if_small(rows, self.n_zones)
 
     def per_pair(self, rows: DataFrame) -> DataFrame:
         """Prepare a narrow table with at most one row per pair for joining."""
-        return broadcast_if_small(rows, self._pair_counts.n_listed)
+        return broadcast_if_small(rows, self._pair_summary.n_listed)
 
     def monitored(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``zone`` is listed, matched exactly."""
+        if self.n_zones <= _MAX_FILTER_ZONES:
+            return rows.where(F.col("zone").isin(self._zone_codes))
         return rows.join(self.zones.select("zone"), "zone", "left_semi").select(*rows.columns)

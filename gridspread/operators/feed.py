@@ -2,28 +2,30 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspread.config import TICK_INTERVAL
 from gridspread.functions.numeric import finite
 from gridspread.functions.parsing import is_missing_price, parse_decimal, parse_instant
-from gridspread.functions.times import ALL_TIME, DAY, MICROSECOND, Span
+from gridspread.functions.times import ALL_TIME, DAY, MICROSECOND, Span, period_start
 from gridspread.market import Market
 from gridspread.operators.joins import salted_lookup
 from gridspread.sources.schemas import PRICE
 
 PRICE_KEY = ["timestamp", "zone"]
 VALID, BAD_ZONE, BAD_TIME, BAD_PRICE = "valid", "bad_zone", "bad_time", "bad_price"
+_RAW_FIELDS = ("request_id", "received_at", "delivery_start", "price")
 
 
-def validate(feed: DataFrame, market: Market) -> DataFrame:
+def validate(feed: DataFrame, market: Market, instant: Column | None = None) -> DataFrame:
     """Add the parsed ``timestamp`` and ``price_eur_mwh``, and a ``status`` naming the first fault found.
 
-    A missing price is valid and null. Exact copies of a record are kept.
+    The time is read from ``delivery_start`` unless its ``instant`` is given. A missing price is valid and
+    null. Exact copies of a record are kept.
     """
-    parsed = F.struct(
-        parse_instant(F.col("delivery_start")).alias("timestamp"), parse_decimal(F.col("price")).alias(PRICE)
-    )
+    instant = parse_instant(F.col("delivery_start")) if instant is None else instant
+    parsed = F.struct(instant.alias("timestamp"), parse_decimal(F.col("price")).alias(PRICE))
     status = (
         F.when(F.col("listed").isNull(), BAD_ZONE)
         .when(F.col("timestamp").isNull(), BAD_TIME)
@@ -39,18 +41,34 @@ def validate(feed: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def validate_span(feed: DataFrame, market: Market, span: Span) -> DataFrame:
-    """``validate`` for the records whose delivery time lies in the span.
+def may_lie_in(span: Span) -> Column:
+    """A test of the raw delivery time that every record of the span passes.
 
     Well-formed times sort as text and are less than a day off UTC, so a comparison of the raw
     text, which reaches the file scan, spares most other records from being read and parsed.
     """
-    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    epoch, condition = datetime(1970, 1, 1, tzinfo=UTC), F.lit(True)
     if span.start is not None:
-        feed = feed.where(F.col("delivery_start") >= (epoch + span.start * MICROSECOND - DAY).date().isoformat())
+        condition &= F.col("delivery_start") >= (epoch + span.start * MICROSECOND - DAY).date().isoformat()
     if span.end is not None:
-        feed = feed.where(F.col("delivery_start") < (epoch + span.end * MICROSECOND + 2 * DAY).date().isoformat())
-    return validate(feed, market).where(span.holds())
+        condition &= F.col("delivery_start") < (epoch + span.end * MICROSECOND + 2 * DAY).date().isoformat()
+    return condition
+
+
+def validate_span(feed: DataFrame, market: Market, span: Span) -> DataFrame:
+    """``validate`` for the records whose delivery time lies in the span."""
+    return validate(feed.where(may_lie_in(span)), market).where(span.holds())
+
+
+def validate_polled(feed: DataFrame, market: Market, span: Span) -> DataFrame:
+    """``validate_span``, plus the records that were received in the span and have no readable delivery time."""
+    near = feed.where(may_lie_in(span) | span.holds("received_at"))
+    return validate(near, market).where(span.holds(F.coalesce("timestamp", "received_at")))
+
+
+def filed_at() -> Column:
+    """The run under which a validated record and all its copies are filed: that of its arrival, if known."""
+    return period_start(F.coalesce("received_at", "timestamp", F.timestamp_seconds(F.lit(0))), TICK_INTERVAL)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -80,6 +98,22 @@ def first_arrivals(records: DataFrame, *carried: str) -> DataFrame:
     return records.groupBy(*PRICE_KEY).agg(F.min("arrival_seq").alias("arrival_seq"), *first_values)
 
 
+def condensed(validated: DataFrame) -> DataFrame:
+    """All that a load needs: each faulty record whole, and the first of the ``n_records`` valid ones of each key."""
+    fault = F.when(F.col("status") != VALID, F.struct("arrival_seq", *_RAW_FIELDS))
+    return (
+        distinct_records(validated.withColumn("fault", fault), *PRICE_KEY, PRICE, "status", "fault")
+        .groupBy(*PRICE_KEY, "status", "fault")
+        .agg(
+            F.min("arrival_seq").alias("arrival_seq"),
+            F.min_by(PRICE, "arrival_seq").alias(PRICE),
+            F.count("*").alias("n_records"),
+        )
+        .withColumns({name: F.col("fault")[name] for name in _RAW_FIELDS})
+        .drop("fault")
+    )
+
+
 def with_load_kind(records: DataFrame, requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the ``load_kind`` of the request behind each of these records of ``feed``, or ``'unknown'``."""
     kinds = requests.select("request_id", "load_kind")

@@ -21,8 +21,8 @@ from gridspread.market import Market
 from gridspread.operators.feed import (
     PRICE_KEY,
     VALID,
+    accepted,
     distinct_records,
-    first_arrivals,
     valid_records,
     validate,
     with_load_kind,
@@ -30,6 +30,7 @@ from gridspread.operators.feed import (
 from gridspread.operators.prices import priced
 from gridspread.operators.series import look_back
 from gridspread.sources.schemas import PRICE
+from gridspread.sources.scratch import materialize
 
 # 2^14 registers keep the standard error of a distinct count near 0.8%.
 _SKETCH_PRECISION = 14
@@ -37,14 +38,16 @@ _SKETCH_PRECISION = 14
 
 def ingest_report(feed: DataFrame, requests: DataFrame, stored: DataFrame, market: Market) -> DataFrame:
     """Per request: whether it failed, and how many records it offered, lost and would add to ``stored``."""
-    feed_of_requests = feed.where(F.col("request_id").isNotNull())
+    records = materialize(validate(feed, market).select("arrival_seq", "request_id", *PRICE_KEY, "status"), "validated")
     offered = (
-        distinct_records(validate(feed_of_requests, market), "request_id", "status")
+        distinct_records(records.where(F.col("request_id").isNotNull()), "request_id", "status")
         .groupBy("request_id")
         .agg(F.count("*").alias("n_records"), F.count_if(F.col("status") != VALID).alias("n_rejected"))
     )
     inserted = (
-        first_arrivals(valid_records(feed, market), "request_id")
+        accepted(records)
+        .groupBy(*PRICE_KEY)
+        .agg(F.min_by("request_id", "arrival_seq").alias("request_id"))
         .join(stored, PRICE_KEY, "left_anti")
         .groupBy("request_id")
         .agg(F.count("*").alias("n_inserted"))

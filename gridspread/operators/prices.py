@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspread.functions.numeric import finite
-from gridspread.functions.times import hour_start, whole_minutes_between
+from gridspread.functions.times import MINUTE, hour_start, micros, minute_of_hour, utc_day, whole_minutes_between
 from gridspread.operators.series import look_back
 from gridspread.sources.schemas import PRICE
 
@@ -30,6 +30,29 @@ def hourly_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def quarter_hour_prices(prices: DataFrame) -> DataFrame:
+    """Repeat hourly and half-hourly prices for each quarter hour that they cover. Gaps stay gaps.
+
+    A zone's resolution on a UTC day is the coarsest of 60, 30 and 15 minutes that all its rows of the day fit.
+    Rows that are not stamped on a quarter hour are left out.
+    """
+    minute = minute_of_hour()
+    coarsest_fit = F.when(minute == 0, 60).when(minute == 30, 30).otherwise(15)
+    return (
+        clean(prices)
+        .where(F.unix_micros("timestamp") % micros(15 * MINUTE) == 0)
+        .withColumn("resolution_minutes", F.min(coarsest_fit).over(Window.partitionBy("zone", utc_day())))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("resolution_minutes") - 15, F.lit(15))))
+        .select(
+            F.timestamp_seconds(F.unix_seconds("timestamp") + 60 * F.col("offset")).alias("timestamp"),
+            "zone",
+            PRICE,
+            F.col("timestamp").alias("source_timestamp"),
+            "resolution_minutes",
+        )
+    )
+
+
 def numbered_series(prices: DataFrame) -> DataFrame:
     """Each zone's rows numbered from 1 in time order, with the minutes since the row before."""
     return look_back(clean(prices), ["zone"], {"previous": F.col("timestamp")}).select(

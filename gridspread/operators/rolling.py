@@ -6,10 +6,11 @@ No row is ever taken back out of a total, so an outlier leaves no trace once it
 A null takes a place in its frame and adds no value.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -118,3 +119,15 @@ def with_frames(rows: DataFrame, series: Sequence[str], order: str, frames: Iter
     for _, columns in sorted(passes.items()):
         rows = rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
     return rows
+
+
+def with_last_values(rows: DataFrame, window: WindowSpec, value: str, n_rows: int, name: str) -> DataFrame:
+    """Add as ``name`` an array of the frame's values, newest first and nulls included.
+
+    It is put together from short arrays of neighbours, in two passes of about the square root of ``n_rows`` lags.
+    """
+    side = math.isqrt(n_rows)
+    neighbours = F.array(*(F.lag(value, back).over(window) for back in range(side)))
+    parts = (F.coalesce(F.lag(name, back).over(window), F.array()) for back in range(0, n_rows, side))
+    length = F.least(F.row_number().over(window), F.lit(n_rows))
+    return rows.withColumn(name, neighbours).withColumn(name, F.slice(F.concat(*parts), 1, length))

@@ -1,13 +1,15 @@
 """Trading signals: how unusual each spread is, and the state of the market around it."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspread.config import SignalSettings
 from gridspread.functions.labels import opportunity_name, trade_direction
 from gridspread.functions.numeric import flag, value_range
-from gridspread.functions.times import MINUTE, hour_of_day, period_number, utc_day
+from gridspread.functions.times import DAY, Span, epoch_micros, steps_back, utc_minute_text
 from gridspread.market import Market
 from gridspread.operators.joins import join_sides
 from gridspread.operators.prices import latest
@@ -15,6 +17,7 @@ from gridspread.operators.rolling import Frame, MeanFrame
 from gridspread.operators.spine import Spine
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
+from gridspread.sources.scratch import materialize
 
 # Z-scores are compared at nine decimals, so that rounding noise never decides between equal pairs.
 _Z_RESOLUTION = 1e9
@@ -131,6 +134,22 @@ def active_signals(spine: Spine) -> DataFrame:
     return _best_of(spine.settle(screen_blocks(spine).where("z_flag")), spine.market, ["timestamp"])
 
 
+def latest_active_signal(prices: DataFrame, market: Market, near: datetime, settings: SignalSettings) -> DataFrame:
+    """The last row of ``active_signals``, found by scoring ever more history until there is one. Runs jobs.
+
+    The first try covers the prices from a day before ``near`` onwards. ``near`` only changes how much is read.
+    """
+    for step in steps_back(epoch_micros(near), DAY):
+        spine = Spine(prices.where(Span(step.start).holds()), market, settings)
+        first_whole_frame = 0 if step.start is None else settings.frame_rows - 1
+        if spine.length < first_whole_frame:
+            continue
+        unusual = screen_blocks(spine).where(F.col("z_flag") & (F.col("slot") >= first_whole_frame))
+        found = materialize(latest(_best_of(spine.settle(unusual), market, ["timestamp"]), 1), "alert")
+        if step.start is None or not found.isEmpty():
+            return found
+
+
 def market_area_signals(spine: Spine) -> DataFrame:
     """Divergence, negative prices and the best opportunity within each market area."""
     market, by = spine.market, ["timestamp", "market_area"]
@@ -175,8 +194,5 @@ def alert_message(signals_table: DataFrame, z_threshold: float) -> DataFrame:
     """The latest significant best opportunity in a signals table, as one line of text; no row if there is none."""
     is_best = F.col("best_opportunity_pair") == opportunity_name()
     alert = latest(signals_table.where(is_best & (F.abs("z_score") > z_threshold)), 1)
-    minute = F.pmod(period_number("timestamp", MINUTE), F.lit(60))
-    time = F.format_string("%s %02d:%02d UTC", utc_day().cast("string"), hour_of_day(), minute)
-    return alert.select(
-        F.format_string("%s %s z=%.2f: %s", time, "best_opportunity_pair", "z_score", "trade_direction").alias("alert")
-    )
+    parts = utc_minute_text(), "best_opportunity_pair", "z_score", "trade_direction"
+    return alert.select(F.format_string("%s UTC %s z=%.2f: %s", *parts).alias("alert"))

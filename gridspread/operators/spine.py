@@ -1,14 +1,14 @@
 """Aligns all zones on the market's common timestamps, in blocks that tasks can process alone."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.config import SignalSettings
-from gridspread.functions.times import Span, month_start
+from gridspread.functions.times import WEEK, Span, month_start, steps_back
 from gridspread.market import Market
 from gridspread.operators.joins import broadcast_if_small
 from gridspread.operators.prices import clean, latest
@@ -30,13 +30,19 @@ def _numbered(timestamps: DataFrame) -> tuple[DataFrame, int]:
     return stored.withColumn("slot", F.col("slot") + offsets[month.cast("long")]), int(sizes.sum())
 
 
-def span_with_history(prices: DataFrame, market: Market, span: Span, settings: SignalSettings) -> Span:
+def span_with_history(
+    prices_in: Callable[[Span], DataFrame], market: Market, span: Span, settings: SignalSettings
+) -> Span:
     """The span, extended back over as many of the market's timestamps as its first signals depend on."""
     if span.start is None:
         return span
-    earlier = market.monitored(prices).where(Span(end=span.start).holds()).select("timestamp").distinct()
-    needed = Span.covering(latest(earlier, settings.history_rows))
-    return span if needed is None else Span(needed.start, span.end)
+    found = []
+    for step in steps_back(span.start, WEEK):
+        timestamps = market.monitored(prices_in(step)).select("timestamp").distinct()
+        found += latest(timestamps, settings.history_rows - len(found)).select(F.unix_micros("timestamp")).collect()
+        if len(found) == settings.history_rows:
+            break
+    return Span(min(found)[0], span.end) if found else span
 
 
 class Spine:
@@ -50,19 +56,29 @@ class Spine:
     A zone's prices travel as one array per block, whose length the settings bound. Pairing two
     zones thus joins a row per block instead of a row per timestamp.
 
-    Building a spine runs a job that stores the numbered timestamps in the shared folder.
+    Building a spine runs a job that stores the numbered timestamps in the shared folder, each with a
+    ``checksum`` of its prices. If ``prices`` are an excerpt, ``zones`` are those that have rows in the whole.
     """
 
     def __init__(
-        self, prices: DataFrame, market: Market, settings: SignalSettings = SignalSettings(), lookahead: int = 0
+        self,
+        prices: DataFrame,
+        market: Market,
+        settings: SignalSettings = SignalSettings(),
+        lookahead: int = 0,
+        zones: DataFrame | None = None,
     ) -> None:
         self.market = market
         self.settings = settings
         self.prices = clean(market.monitored(prices))
         self._lookahead = lookahead
+        self._zones = (self.prices if zones is None else zones).select("zone").distinct()
 
         per_timestamp = self.prices.groupBy("timestamp").agg(
-            F.count(PRICE).alias("n_zones"), F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")
+            F.count(PRICE).alias("n_zones"),
+            F.min(PRICE).alias("min_price"),
+            F.max(PRICE).alias("max_price"),
+            F.bit_xor(F.xxhash64("zone", PRICE)).alias("checksum"),
         )
         self.timestamps, self.length = _numbered(per_timestamp)
         self._n_blocks = max(1, math.ceil(self.length / settings.block_rows))
@@ -82,6 +98,11 @@ class Spine:
         """Prepare a table with at most one row per slot for joining."""
         return broadcast_if_small(rows, self.length)
 
+    def timestamps_near(self, slots: DataFrame, before: int, after: int) -> DataFrame:
+        """The timestamps at most so many slots before or after any of ``slots``, ready for joining."""
+        near = slots.select(F.explode(F.sequence(F.col("slot") - before, F.col("slot") + after)).alias("slot"))
+        return self.per_slot(self.timestamps.join(self.per_slot(near.distinct()), "slot").select("timestamp"))
+
     def market_rows(self) -> DataFrame:
         """``(block, slot, timestamp, n_zones, min_price, max_price)`` over all zones."""
         return self.timestamps.withColumn("block", self._blocks_of_slot())
@@ -153,8 +174,7 @@ class Spine:
         )
         if padded:
             every_block = F.explode(F.sequence(F.lit(0), F.lit(self._n_blocks - 1).cast("long")))
-            padding = self.prices.select("zone").distinct().withColumn("block", every_block)
-            cells = cells.unionByName(padding, allowMissingColumns=True)
+            cells = cells.unionByName(self._zones.withColumn("block", every_block), allowMissingColumns=True)
 
         # Zipping keeps the key order of the first map, which lays the cells out by place in one pass.
         every_place = F.sequence(F.lit(0), F.lit(width - 1))

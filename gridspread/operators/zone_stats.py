@@ -4,6 +4,8 @@ Windows over a whole zone only ever run on one row per day or week. Windows over
 one block or one day of a zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,21 +16,23 @@ from gridspread.functions.times import (
     WEEK,
     Span,
     hour_of_day,
-    last_sunday,
     micros,
+    steps_back,
     utc_day,
     wall_clock,
     week_end,
 )
 from gridspread.market import Market
 from gridspread.operators.prices import clean, hourly_prices, priced
-from gridspread.operators.rolling import MeanFrame, with_frames
+from gridspread.operators.rolling import MeanFrame, with_frames, with_last_values
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
+from gridspread.sources.scratch import materialize
 
 # Covers the three weeks that calendar figures look back, and the longest default frame of an hourly zone.
 _USUAL_REACH = 5 * WEEK
 _AVERAGED = {"daily_avg_min_7d": "daily_min", "daily_avg_max_7d": "daily_max", "daily_avg_range_7d": "daily_range"}
+_WEEKLY = ("weekly_mean", "weekly_std", "wow_change")
 
 
 def _day(settings: ZoneStatsSettings, time: Column | str = "timestamp") -> Column:
@@ -57,6 +61,8 @@ def _days(prices: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
             F.count(PRICE).alias("n_prices"),
             F.min(PRICE).alias("daily_min"),
             F.max(PRICE).alias("daily_max"),
+            F.sum(PRICE).alias("daily_total"),
+            F.var_pop(PRICE).alias("daily_variance"),
             F.count(peak).alias("n_peak"),
             F.count(offpeak).alias("n_offpeak"),
             F.avg(peak).alias("peak_mean"),
@@ -66,22 +72,28 @@ def _days(prices: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
     )
 
 
-def _weeks(prices: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
-    return (
-        clean(prices)
-        .groupBy("zone", week_end(_day(settings)).alias("week_end"))
-        .agg(F.count(PRICE).alias("n_prices"), F.avg(PRICE).alias("weekly_mean"), F.stddev(PRICE).alias("weekly_std"))
-        .withColumn("wow_change", F.col("weekly_mean") - F.max("weekly_mean").over(_days_back("week_end", 7, 7)))
-    )
-
-
 def _with_seven_day_averages(days: DataFrame) -> DataFrame:
     return days.withColumns({name: F.avg(daily).over(_days_back("day", 6, 0)) for name, daily in _AVERAGED.items()})
 
 
-def _with_week(days: DataFrame, weeks: DataFrame, sunday: Column) -> DataFrame:
-    """Attach the week that ends on ``sunday``. An empty week gives nulls, never an older week."""
-    return days.withColumn("week_end", sunday).join(weeks.drop("n_prices"), ["zone", "week_end"], "left")
+def _of_week_before(figure: str) -> Column:
+    """An empty week gives null, never an older week's figure."""
+    return F.max(figure).over(_days_back("week_end", 7, 7))
+
+
+def _with_own_week(days: DataFrame) -> DataFrame:
+    """Add the figures of each day's Monday-to-Sunday week, pooled from those of its days."""
+    week = _days_back("week_end", 0, 0)
+    n_prices = F.sum("n_prices").over(week)
+    offset = F.try_divide("daily_total", "n_prices") - F.col("weekly_mean")
+    squares = F.sum(F.col("n_prices") * (F.col("daily_variance") + offset * offset)).over(week)
+    is_flat = F.min("daily_min").over(week) == F.max("daily_max").over(week)
+    deviation = F.sqrt(F.try_divide(F.when(is_flat, 0.0).otherwise(squares), n_prices - 1))
+    return (
+        days.withColumn("week_end", week_end("day"))
+        .withColumn("weekly_mean", F.try_divide(F.sum("daily_total").over(week), n_prices))
+        .withColumns({"weekly_std": deviation, "wow_change": F.col("weekly_mean") - _of_week_before("weekly_mean")})
+    )
 
 
 def _fill_calendar(periods: DataFrame, date: str, step_days: int) -> DataFrame:
@@ -109,7 +121,13 @@ def daily_stats(prices: DataFrame, settings: ZoneStatsSettings = ZoneStatsSettin
 
 def weekly_stats(prices: DataFrame, settings: ZoneStatsSettings = ZoneStatsSettings()) -> DataFrame:
     """Mean, deviation and change of the mean, from each zone's first Monday-to-Sunday week to its last."""
-    return _fill_calendar(_weeks(prices, settings), "week_end", 7)
+    weeks = (
+        clean(prices)
+        .groupBy("zone", week_end(_day(settings)).alias("week_end"))
+        .agg(F.count(PRICE).alias("n_prices"), F.avg(PRICE).alias("weekly_mean"), F.stddev(PRICE).alias("weekly_std"))
+        .withColumn("wow_change", F.col("weekly_mean") - _of_week_before("weekly_mean"))
+    )
+    return _fill_calendar(weeks, "week_end", 7)
 
 
 def peak_offpeak_spread(prices: DataFrame, settings: ZoneStatsSettings = ZoneStatsSettings()) -> DataFrame:
@@ -120,26 +138,20 @@ def peak_offpeak_spread(prices: DataFrame, settings: ZoneStatsSettings = ZoneSta
 
 def local_calendar_stats(prices: DataFrame, time_zone: str) -> DataFrame:
     """Per zone and local trading day: extremes, peak and off-peak means, and the week holding the day."""
-    prices, settings = priced(prices), ZoneStatsSettings(time_zone=time_zone)
-    return _with_week(_days(prices, settings), _weeks(prices, settings), week_end("day")).select(
-        "zone",
-        F.col("day").alias("local_day"),
-        "n_prices",
-        *_AVERAGED.values(),
-        "peak_mean",
-        "offpeak_mean",
-        "weekly_mean",
-        "weekly_std",
-        "wow_change",
+    return _with_own_week(_days(priced(prices), ZoneStatsSettings(time_zone=time_zone))).select(
+        "zone", F.col("day").alias("local_day"), "n_prices", *_AVERAGED.values(), "peak_mean", "offpeak_mean", *_WEEKLY
     )
 
 
 def point_in_time_stats(prices: DataFrame, settings: ZoneStatsSettings = ZoneStatsSettings()) -> DataFrame:
     """For each price row, daily and weekly figures that use no later price. Safe for back-tests."""
-    days = _days(prices, settings).select(
-        "zone", "day", F.avg("daily_range").over(_days_back("day", 7, 1)).alias("prior_avg_range_7d")
+    past = _with_own_week(_days(prices, settings)).select(
+        "zone",
+        "day",
+        F.avg("daily_range").over(_days_back("day", 7, 1)).alias("prior_avg_range_7d"),
+        _of_week_before("weekly_mean").alias("prior_week_mean"),
+        _of_week_before("wow_change").alias("prior_wow_change"),
     )
-    past = _with_week(days, _weeks(prices, settings), F.date_sub(week_end("day"), 7))
     so_far = Window.partitionBy("zone", "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     rows = clean(prices).withColumn("day", _day(settings))
     return (
@@ -152,14 +164,14 @@ def point_in_time_stats(prices: DataFrame, settings: ZoneStatsSettings = ZoneSta
             "max_so_far",
             (F.col("max_so_far") - F.col("min_so_far")).alias("range_so_far"),
             "prior_avg_range_7d",
-            F.col("weekly_mean").alias("prior_week_mean"),
-            F.col("wow_change").alias("prior_wow_change"),
+            "prior_week_mean",
+            "prior_wow_change",
         )
     )
 
 
 def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> DataFrame:
-    """``(zone, day, block, is_copy)``: the blocks that need each day's rows to cover the span.
+    """Repeat each day for every ``block`` that needs its rows to cover the span.
 
     A day belongs to one block and is copied into the later ones whose frames reach back to it. The
     reach is counted in rows, because no margin of time is enough across a gap.
@@ -174,7 +186,7 @@ def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> Dat
         .withColumn("first_wanted", F.min(F.when(wanted, F.col("first_row"))).over(by_zone))
         .where(F.col("last_reached") >= F.col("first_wanted"))
         .withColumn("block", F.explode(F.sequence(home, last)))
-        .select("zone", "day", "block", (F.col("block") > home).alias("is_copy"))
+        .withColumn("is_copy", F.col("block") > home)
     )
 
 
@@ -187,14 +199,16 @@ def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
         {
             "price_momentum_4h": price - F.lag(price, settings.momentum_rows).over(window),
             "peak_offpeak_ratio": F.try_divide(peak.mean, offpeak.mean),
-            "recent": F.collect_list(price).over(window.rowsBetween(1 - settings.percentile_rows, 0)),
-            "n_recent_rows": F.least(F.row_number().over(window), F.lit(settings.percentile_rows)),
         }
     )
     # Ties are not lower, and rows without a price still count in the denominator.
-    n_lower = or_zero(F.array_position(F.sort_array("recent"), price) - 1)
-    rank = F.when(F.size("recent") >= settings.percentile_min_values, n_lower / F.col("n_recent_rows") * 100)
-    return framed.withColumn("price_percentile_rank", rank)
+    n_lower, needed = F.size(F.filter("recent", lambda other: other < price)), settings.percentile_min_values
+    has_enough = (F.col("n_lower") >= needed) | (F.size(F.array_compact("recent")) >= needed)
+    return (
+        with_last_values(framed, window, PRICE, settings.percentile_rows, "recent")
+        .withColumn("n_lower", n_lower)
+        .withColumn("price_percentile_rank", F.when(has_enough, F.col("n_lower") / F.size("recent") * 100))
+    )
 
 
 def zone_stats(
@@ -205,35 +219,39 @@ def zone_stats(
     Daily and weekly figures cover whole days and weeks, later rows included, so they are not safe
     as back-test features; ``point_in_time_stats`` is.
     """
-    days = _days(prices, settings)
-    sunday = week_end("day") if settings.week_alignment == "containing" else last_sunday("day")
-    calendar = _with_week(_with_seven_day_averages(days), _weeks(prices, settings), sunday)
-    blocks = clean(prices).withColumn("day", _day(settings)).join(_day_blocks(days, settings, span), ["zone", "day"])
+    shows_own_week = F.lit(settings.week_alignment == "containing") | (F.col("day") == F.col("week_end"))
+    weekly = (F.when(shows_own_week, F.col(name)).otherwise(_of_week_before(name)).alias(name) for name in _WEEKLY)
+    days = _with_own_week(_with_seven_day_averages(_days(prices, settings)))
+    days = days.withColumn("calendar", F.struct(*_AVERAGED.values(), *_AVERAGED, *weekly))
+    blocks = _day_blocks(days, settings, span).select("zone", "day", "block", "is_copy", "calendar")
+    rows = clean(prices).withColumn("day", _day(settings)).join(blocks, ["zone", "day"])
     return (
-        _rolling_stats(blocks, settings)
+        _rolling_stats(rows, settings)
         .where(~F.col("is_copy") & span.holds())
-        .join(calendar, ["zone", "day"])
+        .select("*", "calendar.*")
         .select(*schemas.ZONE_STATS.names)
     )
 
 
-def history_for(prices: DataFrame, market: Market, span: Span, settings: ZoneStatsSettings) -> DataFrame:
-    """Enough of the monitored prices for ``zone_stats`` to give the span its full-history values.
+def history_for(
+    prices_in: Callable[[Span], DataFrame], market: Market, span: Span, settings: ZoneStatsSettings
+) -> DataFrame:
+    """Enough of the monitored prices for ``zone_stats`` to give the span its full-history values. Runs jobs.
 
-    That is the last few weeks, plus the older rows of only those zones that have too few there.
+    That is the last few weeks. For zones with too few rows there, ever longer steps of older prices are read,
+    until each has enough or the history ends.
     """
-    prices = market.monitored(prices)
     if span.start is None:
-        return prices
+        return market.monitored(prices_in(ALL_TIME))
     horizon = span.start - micros(_USUAL_REACH)
-    recent = prices.where(Span(horizon).holds())
-    thin_zones = (
-        recent.groupBy("zone")
-        .agg(F.count_if(Span(end=span.start).holds()).alias("n_before"), F.bool_or(span.holds()).alias("is_due"))
-        .where(F.col("is_due") & (F.col("n_before") < settings.history_rows))
-    )
-    older = prices.where(Span(end=horizon).holds()).join(market.per_zone(thin_zones), "zone", "left_semi")
-    return recent.unionByName(older)
+    history = materialize(market.monitored(prices_in(Span(horizon))), "history")
+    is_thin = F.bool_or(span.holds()) & (F.count_if(Span(end=span.start).holds()) < settings.history_rows)
+    for step in steps_back(horizon, 2 * _USUAL_REACH):
+        thin = market.with_zones(history.groupBy("zone").agg(is_thin.alias("is_thin")).where("is_thin"))
+        if not thin.n_zones:
+            break
+        history = history.unionByName(materialize(thin.monitored(prices_in(step)), "history"))
+    return history
 
 
 def price_rollup(prices: DataFrame, market: Market) -> DataFrame:

@@ -7,6 +7,7 @@ AS_OF = "TIMESTAMPTZ '2026-04-13 12:00:00+00'"
 
 PRICES = "(SELECT timestamp, zone, if(isfinite(price_eur_mwh), price_eur_mwh, NULL) AS price FROM prices)"
 PRICED = f"(FROM {PRICES} WHERE price IS NOT NULL)"
+RECENT_PRICES = f"(FROM {PRICES} WHERE timestamp >= {AS_OF} - INTERVAL 48 HOUR)"
 PAIRS = "(SELECT *, zone_a || '_' || zone_b AS spread_pair FROM zone_pairs)"
 
 HOURLY_PRICES = f"""(
@@ -58,13 +59,11 @@ def spreads(prices: str = PRICES) -> str:
         JOIN quoted b ON b.zone = zone_b AND b.timestamp = a.timestamp)"""
 
 
-def two_refreshes(table_of, key: str) -> str:
-    """A table refreshed a day before ``AS_OF`` and again then, given its statement for any prices."""
-    first = f"(FROM {PRICES} WHERE timestamp BETWEEN {AS_OF} - INTERVAL 72 HOUR AND {AS_OF} - INTERVAL 24 HOUR)"
-    second = f"(FROM {PRICES} WHERE timestamp >= {AS_OF} - INTERVAL 48 HOUR)"
+def first_writes(earlier: str, later: str, series: str) -> str:
+    """An insert-only table after two statements' rows were offered to it."""
     return f"""
-        WITH earlier AS ({table_of(first)}), later AS ({table_of(second)})
-        FROM earlier UNION ALL FROM later ANTI JOIN earlier USING (timestamp, {key})"""
+        WITH first_run AS ({earlier}), second_run AS ({later})
+        FROM first_run UNION ALL FROM second_run ANTI JOIN first_run USING (timestamp, {series})"""
 
 
 def current_reports(table: str, series: str, value: str) -> str:

@@ -4,13 +4,12 @@ from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from gridspread.config import MARKET_TIME_ZONE
-from gridspread.functions.times import ALL_TIME, DAY
-from gridspread.jobs.derive import Derivation
+from gridspread.sources.archive import Archive
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location
 from gridspread.sources.store import Store
 
-# Queries never read the clock, so that a run can be repeated.
+# Queries never read the clock, so that a run can be repeated. The command line passes the present time instead.
 AS_OF = datetime(2026, 4, 13, 12, tzinfo=UTC)
 TRIAL_START = datetime(2026, 4, 1, tzinfo=ZoneInfo(MARKET_TIME_ZONE))
 TRIAL_END = datetime(2026, 4, 10, tzinfo=ZoneInfo(MARKET_TIME_ZONE))
@@ -22,12 +21,6 @@ def empty_store(data: MarketData, location: str | None) -> Store:
 
 
 def store_on_history(data: MarketData, location: str | None) -> Store:
-    """Like ``empty_store``, but its prices table starts out as the dataset's price history."""
-    return Store(data.spark, location or new_location(data.spark, "store"), price_archive=data.prices)
-
-
-def daily_runs(data: MarketData, as_of: datetime, location: str | None) -> list[tuple[Derivation, datetime]]:
-    """One store as it stood a day before ``as_of``, with only the prices up to then, and as it stands now."""
-    today, day_before = store_on_history(data, location), as_of - DAY
-    earlier = Store(data.spark, today.location, data.prices.where(ALL_TIME.through(day_before).holds()))
-    return [(Derivation(earlier, data.market), day_before), (Derivation(today, data.market), as_of)]
+    """Like ``empty_store``, but a new store's prices start out as the dataset's price history."""
+    history = Archive.of_files(data.spark, data.path_of("prices"))
+    return Store(data.spark, location or new_location(data.spark, "store"), start_from=history)

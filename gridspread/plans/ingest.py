@@ -9,6 +9,7 @@ from gridspread.jobs import ingest
 from gridspread.jobs.backfill import backfill
 from gridspread.jobs.publish import publish_report
 from gridspread.jobs.setup import describe_store, set_up_store
+from gridspread.jobs.strict import strict_load
 from gridspread.operators import coverage, feed_quality
 from gridspread.plans.defaults import AS_OF, TRIAL_END, TRIAL_START, empty_store, store_on_history
 from gridspread.sources.datasets import MarketData
@@ -16,10 +17,9 @@ from gridspread.sources.scratch import new_location
 
 
 def store_setup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Set up the store with the price history, repeat that as a restart would, and list its columns."""
-    history, location = MarketData(spark, data_dir).prices, location or new_location(spark, "store")
-    set_up_store(spark, location, history)
-    return describe_store(set_up_store(spark, location, history))
+    """Set up the store with the price history, expose it to SQL and list its columns. A repeat changes nothing."""
+    history = MarketData(spark, data_dir).prices
+    return describe_store(set_up_store(spark, location or new_location(spark, "store"), history))
 
 
 def ingest_recent(
@@ -60,13 +60,14 @@ def strict_range_load(
 ) -> DataFrame:
     """Load each zone's trial batch whole or not at all, and report the outcome per zone."""
     data = MarketData(spark, data_dir)
-    return ingest.strict_load(store_on_history(data, location), data.feed, data.requests, data.market, start, end)
+    return strict_load(store_on_history(data, location), data.feed, data.requests, data.market, start, end)
 
 
 def append_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the whole feed into the stored prices, and return them with the new rows marked."""
     data = MarketData(spark, data_dir)
-    return ingest.append_prices(store_on_history(data, location), data.feed, data.market).stored()
+    store = store_on_history(data, location)
+    return store.prices.read_marked([ingest.append_prices(store, data.feed, data.market)])
 
 
 def feed_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

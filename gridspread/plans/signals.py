@@ -10,15 +10,29 @@ from gridspread.config import REFRESH_LOOKBACK, SignalSettings
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.ingest import append_prices
 from gridspread.jobs.publish import publish_report
+from gridspread.jobs.setup import set_up_store
 from gridspread.market import Market
 from gridspread.operators import replay, signal_reports, signals
-from gridspread.operators.prices import latest
 from gridspread.operators.spine import Spine
-from gridspread.plans.defaults import AS_OF, daily_runs, store_on_history
+from gridspread.plans.defaults import AS_OF, store_on_history
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location
+from gridspread.sources.store import Store
 
 _DEFAULTS = SignalSettings()
+_CANDIDATES_IN_CONTEXT = """
+WITH facts AS (
+    SELECT timestamp, zone, price_eur_mwh, price_percentile_rank, weekly_mean
+    FROM prices JOIN zone_stats USING (timestamp, zone)
+)
+SELECT signals.timestamp, spread_pair, spread_value, z_score, persistent,
+    a.price_eur_mwh AS price_a, b.price_eur_mwh AS price_b,
+    a.price_percentile_rank AS rank_a, b.price_percentile_rank AS rank_b,
+    a.weekly_mean AS weekly_mean_a, b.weekly_mean AS weekly_mean_b
+FROM signals JOIN pairs USING (spread_pair)
+JOIN facts a ON a.timestamp = signals.timestamp AND a.zone = zone_a
+JOIN facts b ON b.timestamp = signals.timestamp AND b.zone = zone_b
+WHERE arb_candidate"""
 
 
 def _spine(spark: SparkSession, data_dir: str, settings: SignalSettings) -> Spine:
@@ -47,10 +61,11 @@ def refresh_signals(
     lookback: timedelta = REFRESH_LOOKBACK,
     location: str | None = None,
 ) -> DataFrame:
-    """The signals table after a refresh at ``as_of`` that follows the one of the day before."""
-    for derivation, run_at in daily_runs(MarketData(spark, data_dir), as_of, location):
-        derivation.refresh_signals(run_at, lookback)
-    return derivation.store.signals.read()
+    """Recompute the signals of the look-back before ``as_of``, append the new keys, and return the stored table."""
+    data = MarketData(spark, data_dir)
+    store = store_on_history(data, location)
+    Derivation(store, data.market).refresh_signals(as_of, lookback)
+    return store.signals.read()
 
 
 def scheduled_tick(
@@ -58,7 +73,28 @@ def scheduled_tick(
 ) -> DataFrame:
     """One scheduled run: poll prices, refresh signals and zone statistics, and report what each table gained."""
     data = MarketData(spark, data_dir)
-    return Derivation(store_on_history(data, location), data.market).tick(data.feed, as_of)
+    return Derivation(store_on_history(data, location), data.market).tick(data.feed, as_of).gains
+
+
+def shared_store_sql(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, location: str | None = None
+) -> DataFrame:
+    """Run set-up, a tick and both batch jobs on one store, then join its three tables by name in a new session.
+
+    Returns each stored arbitrage candidate with the stored price, percentile rank and weekly mean of its two zones.
+    """
+    data, location = MarketData(spark, data_dir), location or new_location(spark, "store")
+    derivation = Derivation(set_up_store(spark, location, data.prices), data.market)
+    derivation.tick(data.feed, as_of)
+    derivation.store_signals()
+    derivation.store_zone_stats()
+
+    session = spark.newSession()
+    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(setting, spark.conf.get(setting))
+    Store(session, location).expose()
+    MarketData(session, data_dir).market.pairs.createOrReplaceTempView("pairs")
+    return session.sql(_CANDIDATES_IN_CONTEXT)
 
 
 def signals_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -117,9 +153,12 @@ def active_signals(spark: SparkSession, data_dir: str, settings: SignalSettings
     return signals.active_signals(_spine(spark, data_dir, settings))
 
 
-def latest_alert(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:
-    """The most recent significant signal, however old."""
-    return latest(active_signals(spark, data_dir, settings), 1).drop("best_opportunity_spread")
+def latest_alert(
+    spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS, near: datetime = AS_OF
+) -> DataFrame:
+    """The most recent significant signal, however old. The search works back from ``near``, later prices included."""
+    data = MarketData(spark, data_dir)
+    return signals.latest_active_signal(data.prices, data.market, near, settings).drop("best_opportunity_spread")
 
 
 def market_area_signals(spark: SparkSession, data_dir: str, settings: SignalSettings = _DEFAULTS) -> DataFrame:

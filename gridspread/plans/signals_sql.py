@@ -4,11 +4,12 @@ from gridspread.plans.common_sql import (
     AS_OF,
     PAIRS,
     PRICES,
+    RECENT_PRICES,
     TRADE_DIRECTION,
     VALID_RECORDS,
+    first_writes,
     listed,
     merged_prices,
-    two_refreshes,
 )
 from gridspread.plans.ingest_sql import POLLED
 from gridspread.plans.zones_sql import zone_stats_table
@@ -90,7 +91,7 @@ def signals_table(prices: str) -> str:
 
 SIGNALS_BATCH = signals_table(PRICES)
 
-REFRESH_SIGNALS = two_refreshes(signals_table, "spread_pair")
+REFRESH_SIGNALS = signals_table(RECENT_PRICES)
 
 SCHEDULED_TICK = f"""
 WITH recent AS (FROM {merged_prices(POLLED)} WHERE timestamp >= {AS_OF} - INTERVAL 48 HOUR),
@@ -103,6 +104,20 @@ SELECT table_name, series, count(*) AS n_inserted, min(timestamp) AS first_times
     count(value) AS n_values, avg(value) AS mean_value
 FROM gained GROUP BY ALL"""
 
+SHARED_STORE_SQL = f"""
+WITH held AS {merged_prices(POLLED)},
+ticked AS (FROM held WHERE timestamp >= {AS_OF} - INTERVAL 48 HOUR),
+stored_signals AS ({first_writes(signals_table("(FROM ticked)"), signals_table("(FROM held)"), "spread_pair")}),
+stored_stats AS ({first_writes(zone_stats_table("ticked"), zone_stats_table("held"), "zone")}),
+facts AS (FROM held JOIN stored_stats USING (timestamp, zone))
+SELECT stored_signals.timestamp, spread_pair, spread_value, z_score, persistent, a.price AS price_a, b.price AS price_b,
+    a.price_percentile_rank AS rank_a, b.price_percentile_rank AS rank_b,
+    a.weekly_mean AS weekly_mean_a, b.weekly_mean AS weekly_mean_b
+FROM stored_signals JOIN {PAIRS} USING (spread_pair)
+LEFT JOIN facts a ON a.timestamp = stored_signals.timestamp AND a.zone = zone_a
+LEFT JOIN facts b ON b.timestamp = stored_signals.timestamp AND b.zone = zone_b
+WHERE arb_candidate"""
+
 SIGNALS_REPAIR = f"""
 SELECT timestamp, spread_pair, if(stale.arb_candidate IS NULL, 'inserted', 'updated') AS change,
     fresh.spread_value, fresh.z_score, fresh.arb_candidate, fresh.persistent, stale.arb_candidate AS was_candidate

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspread.jobs.account import RunAccount
 from gridspread.jobs.derive import Derivation
+from gridspread.plans.defaults import store_on_history
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location, scratch_scope
 from gridspread.sources.store import Store
@@ -27,6 +29,15 @@ def live_service(spark: SparkSession, data_dir: str, deliveries: int = REPLAY_DE
     return replay(job, data.feed, "arrival_seq", deliveries)
 
 
+def live_run_account(spark: SparkSession, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
+    """Ingest the feed on top of the price history, and account per run and zone for requests and records."""
+    data = MarketData(spark, data_dir)
+    account = RunAccount(store_on_history(data, None))
+    account.enter_requests(data.requests)
+    replay(FeedIngest(account.store, data.market, account), data.feed, "arrival_seq", deliveries)
+    return account.read()
+
+
 def stream_arbitrage_signals(spark: SparkSession, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     """Arbitrage candidates emitted as prices arrive, equal to those of the batch job."""
     data = MarketData(spark, data_dir)

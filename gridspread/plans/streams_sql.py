@@ -1,6 +1,6 @@
 """What the streaming jobs hold once their input is drained, in plain SQL."""
 
-from gridspread.plans.common_sql import FIRST_RECORDS, PAIRS, TRADE_DIRECTION, spreads
+from gridspread.plans.common_sql import FEED_RECORDS, FIRST_RECORDS, PAIRS, TRADE_DIRECTION, spreads
 from gridspread.plans.grid_sql import HOURLY_UTILISATION
 from gridspread.plans.signals_sql import screen
 from gridspread.plans.zones_sql import NEGATIVE_PRICE_RUNS
@@ -57,3 +57,15 @@ FROM (SELECT DISTINCT timestamp FROM recent) spine
 JOIN {PAIRS} ON zone_a IN (SELECT zone FROM recent) AND zone_b IN (SELECT zone FROM recent)
 LEFT JOIN recent a ON a.zone = zone_a AND a.timestamp = spine.timestamp
 LEFT JOIN recent b ON b.zone = zone_b AND b.timestamp = spine.timestamp"""
+
+LIVE_RUN_ACCOUNT = f"""
+WITH added AS (SELECT arrival_seq, true AS is_new FROM {FIRST_RECORDS} ANTI JOIN prices USING (timestamp, zone)),
+entries AS (
+    SELECT received_at AS moment, if(status = 'bad_zone', '*', zone) AS zone, status, is_new
+    FROM {FEED_RECORDS} LEFT JOIN added USING (arrival_seq)
+    UNION ALL BY NAME SELECT requested_at AS moment, zone, request_id, error_text FROM feed_requests
+)
+SELECT coalesce(strftime(time_bucket(INTERVAL 15 MINUTE, moment), '%Y-%m-%d %H:%M'), 'unknown') AS run, zone,
+    count(request_id) AS n_requests, count(error_text) AS n_failed, count(*) FILTER (status = 'valid') AS n_offered,
+    count(*) FILTER (status <> 'valid') AS n_rejected, count(is_new) AS n_inserted
+FROM entries GROUP BY ALL"""

@@ -12,7 +12,7 @@ from gridspread.market import Market
 from gridspread.operators import prices, zone_stats
 from gridspread.operators.distributions import price_duration_curve
 from gridspread.operators.runs import negative_price_runs
-from gridspread.plans.defaults import AS_OF, daily_runs, store_on_history
+from gridspread.plans.defaults import AS_OF, store_on_history
 from gridspread.sources.datasets import MarketData
 from gridspread.sources.scratch import new_location
 
@@ -40,10 +40,11 @@ def refresh_zone_stats(
     lookback: timedelta = REFRESH_LOOKBACK,
     location: str | None = None,
 ) -> DataFrame:
-    """The zone statistics table after a refresh at ``as_of`` that follows the one of the day before."""
-    for derivation, run_at in daily_runs(MarketData(spark, data_dir), as_of, location):
-        derivation.refresh_zone_stats(run_at, lookback)
-    return derivation.store.zone_stats.read()
+    """Recompute the statistics of the look-back before ``as_of``, append the new keys, and return the stored table."""
+    data = MarketData(spark, data_dir)
+    store = store_on_history(data, location)
+    Derivation(store, data.market).refresh_zone_stats(as_of, lookback)
+    return store.zone_stats.read()
 
 
 def zone_stats_catch_up(
@@ -110,6 +111,11 @@ def pivot_prices(spark: SparkSession, data_dir: str, zones: Sequence[str] = DEFA
     return prices.pivot_prices(MarketData(spark, data_dir).prices, zones)
 
 
+def quarter_hour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prices on the quarter-hour grid that the row-counted statistics assume, whatever their own resolution."""
+    return prices.quarter_hour_prices(MarketData(spark, data_dir).prices)
+
+
 def approx_price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated price distribution over the whole history, per zone and for the whole market."""
     return price_duration_curve(MarketData(spark, data_dir).prices)

@@ -1,6 +1,6 @@
 """The per-zone statistics in plain SQL."""
 
-from gridspread.plans.common_sql import AS_OF, HOURLY_PRICES, PRICED, PRICES, listed, two_refreshes
+from gridspread.plans.common_sql import AS_OF, HOURLY_PRICES, PRICED, PRICES, RECENT_PRICES, listed
 
 IS_PEAK = "hour(timestamp) BETWEEN 8 AND 19"
 
@@ -57,7 +57,7 @@ def zone_stats_table(prices: str) -> str:
 
 ZONE_STATS_BATCH = zone_stats_table(PRICES)
 
-REFRESH_ZONE_STATS = two_refreshes(zone_stats_table, "zone")
+REFRESH_ZONE_STATS = zone_stats_table(RECENT_PRICES)
 
 ZONE_STATS_CATCH_UP = f"FROM ({ZONE_STATS_BATCH}) WHERE timestamp >= {AS_OF} - INTERVAL 48 HOUR"
 
@@ -126,3 +126,15 @@ SELECT timestamp, max(price) FILTER (zone = 'DE_LU') AS de_lu, max(price) FILTER
     max(price) FILTER (zone = 'NL') AS nl, max(price) FILTER (zone = 'BE') AS be,
     max(price) FILTER (zone = 'NO_2') AS no_2
 FROM {PRICES} WHERE zone IN ('DE_LU', 'FR', 'NL', 'BE', 'NO_2') GROUP BY timestamp"""
+
+QUARTER_HOUR_PRICES = f"""
+WITH on_grid AS (SELECT *, timestamp::DATE AS day FROM {PRICES} WHERE epoch_us(timestamp) % 900000000 = 0),
+resolutions AS (
+    SELECT zone, day,
+        CASE WHEN bool_and(minute(timestamp) = 0) THEN 60 WHEN bool_and(minute(timestamp) IN (0, 30)) THEN 30
+            ELSE 15 END AS resolution_minutes
+    FROM on_grid GROUP BY ALL
+)
+SELECT timestamp + to_minutes(unnest(range(0, resolution_minutes, 15))) AS timestamp, zone, price AS price_eur_mwh,
+    on_grid.timestamp AS source_timestamp, resolution_minutes
+FROM on_grid JOIN resolutions USING (zone, day)"""

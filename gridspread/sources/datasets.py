@@ -19,8 +19,11 @@ class MarketData:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path_of(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path_of(name))
 
     @cached_property
     def market(self) -> Market:

@@ -1,6 +1,9 @@
 """File operations on whichever file system a path names, through Spark's Hadoop client."""
 
+import bisect
+import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,6 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their total size."""
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, leaving an existing one as it is."""
     file_system, hadoop_path = _locate(spark, path)
@@ -42,6 +58,36 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system.rename(draft, _locate(spark, path)[1])
 
 
+class Journal:
+    """Small numbered JSON records in a folder. None is ever overwritten, and none is found by listing them all."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number}.json"
+
+    def __len__(self) -> int:
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect.bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
+
+    def newest_first(self) -> Iterator[dict]:
+        return (json.loads(read_text(self._spark, self._path(number))) for number in reversed(range(len(self))))
+
+    def newest(self) -> dict:
+        """The last record, or an empty one."""
+        return next(self.newest_first(), {})
+
+    def append(self, **record) -> None:
+        write_text(self._spark, self._path(len(self)), json.dumps(record))
+
+
 class OwnedFolder:
     """A folder that this process creates, and is therefore entitled to remove."""
 

@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.functions.numeric import finite
 from gridspread.functions.times import ALL_TIME, Span
-from gridspread.sources import schemas
-from gridspread.sources.schemas import BIGINT, DOUBLE, PRICE, STRING, TIMESTAMP, extended
-from gridspread.sources.tables import InsertOnlyTable, RevisedTable, TableSpec
+from gridspread.sources import schemas, views
+from gridspread.sources.archive import Archive
+from gridspread.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended
+from gridspread.sources.tables import FILE_BYTES, InsertOnlyTable, RevisedTable, TableSpec
 
 PRICES = TableSpec("prices", schemas.PRICES, ("timestamp", "zone"), time="timestamp")
 SIGNALS = TableSpec("signals", schemas.SIGNALS, ("timestamp", "spread_pair"), time="timestamp")
@@ -17,8 +17,9 @@ ZONE_STATS = TableSpec("zone_stats", schemas.ZONE_STATS, ("timestamp", "zone"),
 SIGNAL_REPAIRS = TableSpec("signal_repairs", extended(schemas.SIGNALS, revision=BIGINT), SIGNALS.key, SIGNALS.time)
 QUARANTINE = TableSpec(
     "feed_quarantine",
-    extended(schemas.PRICE_FEED, timestamp=TIMESTAMP, price_eur_mwh=DOUBLE, status=STRING),
+    extended(schemas.PRICE_FEED, timestamp=TIMESTAMP, price_eur_mwh=DOUBLE, status=STRING, filed_at=TIMESTAMP),
     ("arrival_seq",),
+    time="filed_at",
 )
 
 
@@ -40,21 +41,28 @@ class SignalsTable(InsertOnlyTable):
         """Make the span's ``rows`` the current values of their keys."""
         last_revision = self._repairs.read(span).agg(F.max("revision")).first()[0] or 0
         self._repairs.upsert(rows.withColumn("revision", F.lit(last_revision + 1)), span)
-        self._refresh_view()
+        views.refresh(self.spark, self.path)
+
+    def count_files(self) -> int:
+        return super().count_files() + self._repairs.count_files()
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        unused = super().compact(file_bytes) + self._repairs.compact(file_bytes)
+        views.refresh(self.spark, self.path)
+        return unused
 
 
 class Store:
     """The tables under one location. Opening a store creates those that are missing and changes no other.
 
-    ``price_archive`` is an existing price history to build on without copying it; pass the same
-    archive whenever the store is opened.
+    A new store's prices can ``start_from`` an existing history, which is then read in place and not copied.
+    The store remembers that, so the location alone is enough to open it again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, price_archive: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, start_from: Archive | None = None) -> None:
         self.spark = spark
         self.location = str(location)
-        archive = None if price_archive is None else price_archive.withColumn(PRICE, finite(PRICE))
-        self.prices = InsertOnlyTable(spark, location, PRICES, archive)
+        self.prices = InsertOnlyTable(spark, location, PRICES, start_from)
         self.signals = SignalsTable(spark, location)
         self.zone_stats = InsertOnlyTable(spark, location, ZONE_STATS)
 

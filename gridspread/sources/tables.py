@@ -6,27 +6,37 @@ running the write again completes it without doubling anything.
 
 import functools
 import json
+import math
 import operator
 import secrets
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridspread.functions.numeric import flag
-from gridspread.functions.times import ALL_TIME, Span, month_start, utc_day
-from gridspread.sources import files
+from gridspread.functions.times import ALL_TIME, Span, utc_day
+from gridspread.sources import files, views
+from gridspread.sources.archive import Archive
 from gridspread.sources.schemas import DATE, STRING, extended
 
+FILE_BYTES = 128 << 20
 _DAY = "utc_day"
 _MONTH = "utc_month"
 _LOAD = "load_id"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and key. With a ``time`` column, files are laid out by its UTC month."""
@@ -51,17 +61,23 @@ class Table(ABC):
         self.spark = spark
         self.spec = spec
         self.path = f"{str(location).rstrip('/')}/{spec.name}"
-        self._exposed = False
-        self._create_or_check()
+        self._journal = files.Journal(spark, f"{self.path}/_journal")
+        self._description = self._create_or_check()
 
-    def _create_or_check(self) -> None:
-        path = f"{self.path}/_table.json"
+    def _describe(self) -> dict:
+        """What is recorded when the table is created."""
         columns = [[field.name, field.dataType.simpleString()] for field in self.spec.schema]
-        declared = {"columns": columns, "key": list(self.spec.key)}
+        return {"columns": columns, "key": list(self.spec.key)}
+
+    def _create_or_check(self) -> dict:
+        path, declared = f"{self.path}/_table.json", self._describe()
         if not files.exists(self.spark, path):
             files.write_text(self.spark, path, json.dumps(declared))
-        elif (stored := json.loads(files.read_text(self.spark, path))) != declared:
+            return declared
+        stored = json.loads(files.read_text(self.spark, path))
+        if any(stored[part] != declared[part] for part in ("columns", "key")):
             raise ValueError(f"{self.path} was created as {stored}, not as {declared}")
+        return stored
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -69,12 +85,7 @@ class Table(ABC):
 
     def expose(self) -> None:
         """Make the table queryable by name in this session's SQL, now and after later writes."""
-        self._exposed = True
-        self._refresh_view()
-
-    def _refresh_view(self) -> None:
-        if self._exposed:
-            self.read().createOrReplaceTempView(self.spec.name)
+        views.expose(self.spark, self.spec.name, self.path, self.read)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types. A null key fails the write before anything is committed.
@@ -91,17 +102,46 @@ class Table(ABC):
         return rows.selectExpr(*map(conformed, self.spec.schema))
 
 
+def _month_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 class _AppendedTable(Table):
-    """Files in month folders, each row stamped with the id of the load that wrote it."""
+    """Files in month folders, each row stamped with the id of the load that wrote it.
+
+    A compaction begins a new generation of month folders, and names in the journal the earlier ones that still count.
+    """
+
+    def _layout(self) -> tuple[str, list[str]]:
+        """Below ``path``: the generation that takes new rows, and all month folders that make up the table."""
+        record = self._journal.newest()
+        generation = record.get("generation", "")
+        return generation, record.get("kept", []) + self._folders_of(generation)
+
+    def _folders_of(self, generation: str) -> list[str]:
+        names = files.list_names(self.spark, self.path + generation)
+        return [f"{generation}/{name}" for name in names if name.startswith(_MONTH)]
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        schema = extended(self.spec.schema, **{_LOAD: STRING})
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self.path + folder for folder in folders))
 
     def _scan(self, span: Span) -> DataFrame:
-        if self.spec.time is None:
-            return self.spark.read.schema(extended(self.spec.schema, **{_LOAD: STRING})).parquet(self.path)
-        rows = self.spark.read.schema(extended(self.spec.schema, **{_LOAD: STRING, _MONTH: DATE})).parquet(self.path)
-        return rows.where(span.touches(_MONTH, month_start) & self._within(span))
+        """The span's rows. The files of other months are not even listed."""
+
+        def is_needed(folder: str) -> bool:
+            start_and_end = np.datetime64(_month_of(folder), "M") + np.arange(2)
+            return span.overlaps(*start_and_end.astype("datetime64[us]").astype(int))
+
+        return self._read_folders(list(filter(is_needed, self._layout()[1]))).where(self._within(span))
 
     def has_files(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path))
+        return bool(self._layout()[1])
+
+    def count_files(self) -> int:
+        return sum(n_files for n_files, _ in self._month_sizes(self._layout()[1]).values())
 
     def _is_daily(self) -> bool:
         return self.spec.schema[self.spec.time].dataType == DATE
@@ -111,37 +151,84 @@ class _AppendedTable(Table):
             return F.lit(True)
         return span.touches(self.spec.time, utc_day) if self._is_daily() else span.holds(self.spec.time)
 
-    def _append(self, rows: DataFrame) -> str:
-        rows, load = self._conformed(rows), uuid.uuid4().hex
+    def _day(self) -> Column:
         if self.spec.time is None:
-            rows, layout = rows.hint("rebalance"), []
-        else:
-            # Rebalancing merges small days and splits large ones, which gives evenly sized files.
-            day = F.col(self.spec.time) if self._is_daily() else utc_day(self.spec.time)
-            by_day = rows.withColumn(_DAY, day).hint("rebalance", _DAY)
-            rows, layout = by_day.withColumn(_MONTH, F.trunc(_DAY, "month")).drop(_DAY), [_MONTH]
-        writer = rows.withColumn(_LOAD, F.lit(load)).write.partitionBy(*layout)
+            return F.date_from_unix_date(F.lit(0))
+        return F.col(self.spec.time) if self._is_daily() else utc_day(self.spec.time)
+
+    def _append(self, rows: DataFrame, load: str | None = None) -> str:
+        load = load or uuid.uuid4().hex
+        # Rebalancing merges small days and splits large ones, which gives evenly sized files.
+        by_day = self._conformed(rows).withColumn(_DAY, self._day()).hint("rebalance", _DAY)
+        writer = by_day.withColumns({_MONTH: F.trunc(_DAY, "month"), _LOAD: F.lit(load)}).drop(_DAY).write
         # Under the default attempt id, the commit would also publish the task files of a killed run.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, mode="append")
-        self._refresh_view()
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path + self._layout()[0], mode="append", partitionBy=_MONTH)
+        views.refresh(self.spark, self.path)
         return load
 
+    def _month_sizes(self, folders: Collection[str]) -> dict[str, list[int]]:
+        """The number of files and of bytes of each month."""
+        sizes = defaultdict(list)
+        for folder in folders:
+            sizes[_month_of(folder)].append(files.count_and_bytes(self.spark, self.path + folder))
+        return {month: list(map(sum, zip(*parts))) for month, parts in sizes.items()}
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Rewrite, in files of about ``file_bytes``, the months that have grown to twice the files they need.
+
+        Readers switch to the new files at once when all are written, so a stop changes nothing. Returns the
+        folders that the table no longer uses; they are left in place for readers that are still running.
+        """
+        folders, settled = self._layout()[1], self._journal.newest().get("sizes", {})
+        loose = {
+            month: n_bytes
+            for month, (n_files, n_bytes) in self._month_sizes(folders).items()
+            if n_files >= 2 * math.ceil(n_bytes / file_bytes) and settled.get(month) != [n_files, n_bytes]
+        }
+        if not loose:
+            return []
+        replaced, kept = ([one for one in folders if (_month_of(one) in loose) == side] for side in (True, False))
+        generation = f"/generation={uuid.uuid4().hex}"
+        # Only a month that needs several files may be cut, and then in key order.
+        is_large = F.col(_MONTH).cast("string").isin([month for month in loose if loose[month] > file_bytes])
+        cut_by = _MONTH, F.when(is_large, F.struct(*self.spec.key))
+        (
+            self._read_folders(replaced)
+            .withColumn(_MONTH, F.trunc(self._day(), "month"))
+            .repartitionByRange(math.ceil(sum(loose.values()) / file_bytes), *cut_by)
+            .sortWithinPartitions(_MONTH, *self.spec.key)
+            .write.parquet(self.path + generation, partitionBy=_MONTH)
+        )
+        sizes = self._month_sizes(kept + self._folders_of(generation))
+        self._journal.append(generation=generation, kept=kept, sizes=sizes)
+        views.refresh(self.spark, self.path)
+        return [self.path + folder for folder in replaced]
+
 
 class InsertOnlyTable(_AppendedTable):
     """A table in which the first write of a key wins.
 
-    An ``archive`` is existing history that counts as stored and is read where it lies, not copied.
+    A new table may ``start_from`` an archive, whose rows then count as stored. That is recorded with the table,
+    and an existing table is always opened as recorded, so its rows do not depend on who opens it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, archive: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, start_from: Archive | None = None) -> None:
+        self.archive = start_from
         super().__init__(spark, location, spec)
-        self._archive = archive
+        recorded = self._description.get("archive")
+        self.archive = recorded and Archive(**recorded)
+
+    def _describe(self) -> dict:
+        return super()._describe() | {"archive": self.archive and self.archive._asdict()}
 
     def _scan(self, span: Span) -> DataFrame:
         own = super()._scan(span)
-        if self._archive is None:
+        if self.archive is None:
             return own
-        archived = self._archive.select(*self.spec.schema.names).where(self._within(span))
+        archived = self.archive.read(self.spark, self.spec.schema).where(self._within(span))
+        if self.has_files() and self.archive.may_have_grown(self.spark):
+            archived = archived.join(own, list(self.spec.key), "left_anti")
         return own.unionByName(archived, allowMissingColumns=True)
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
@@ -152,13 +239,13 @@ class InsertOnlyTable(_AppendedTable):
         """The stored rows, with ``inserted`` true for those that the given loads wrote."""
         return self._scan(span).select(*self.spec.schema.names, flag(F.col(_LOAD).isin(*loads)).alias("inserted"))
 
-    def insert_absent(self, rows: DataFrame, span: Span = ALL_TIME) -> str:
-        """Store those ``rows`` of the span whose key is new, and return the id of this load.
+    def insert_absent(self, rows: DataFrame, span: Span = ALL_TIME, load: str | None = None) -> str:
+        """Store those ``rows`` of the span whose key is new, and return the id of this load, by default a new one.
 
         ``rows`` must hold each key once. Only the span's part of the table is read for the comparison.
         """
         key = list(self.spec.key)
-        return self._append(rows.where(self._within(span)).join(self._scan(span).select(*key), key, "left_anti"))
+        return self._append(rows.where(self._within(span)).join(self._scan(span).select(*key), key, "left_anti"), load)
 
 
 class RevisedTable(_AppendedTable):
@@ -185,24 +272,18 @@ class RevisedTable(_AppendedTable):
 class SnapshotTable(Table):
     """A table that is replaced whole. Readers see the newest edition that was written completely."""
 
-    def _editions(self) -> list[tuple[int, str]]:
-        """Number and folder of each edition that was begun, newest first."""
-        names = (name for name in files.list_names(self.spark, self.path) if name.startswith("edition-"))
-        return sorted(((int(name.split("-")[1]), f"{self.path}/{name}") for name in names), reverse=True)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The newest edition, or the newest numbered below ``before``; empty if there is none."""
-        for number, folder in self._editions():
-            if (before is None or number < before) and files.exists(self.spark, f"{folder}/_complete"):
-                return self.spark.read.schema(self.spec.schema).parquet(folder)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        for record in self._journal.newest_first():
+            if before is None or record["edition"] < before:
+                return self.spark.read.schema(self.spec.schema).parquet(f"{self.path}/{record['folder']}")
+        return no_rows(self.spark, self.spec.schema)
 
     def replace(self, rows: DataFrame, edition: int | None = None) -> None:
-        """Write ``rows`` as the given edition, by default the next one."""
+        """Write ``rows`` as the given edition, by default the next one. Numbers may repeat but not fall."""
         if edition is None:
-            edition = max((number for number, _ in self._editions()), default=-1) + 1
-        folder = f"{self.path}/edition-{edition}-{uuid.uuid4().hex}"
-        self._conformed(rows).write.parquet(folder)
-        files.make_folder(self.spark, f"{folder}/_complete")
-        self._refresh_view()
+            edition = self._journal.newest().get("edition", -1) + 1
+        folder = f"edition-{edition}-{uuid.uuid4().hex}"
+        self._conformed(rows).write.parquet(f"{self.path}/{folder}")
+        self._journal.append(edition=edition, folder=folder)
+        views.refresh(self.spark, self.path)

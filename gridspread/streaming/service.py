@@ -1,5 +1,6 @@
 """Continuous ingestion of the raw feed, and the live service that is built on it."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,34 +9,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridspread.config import REFRESH_LOOKBACK
 from gridspread.functions.numeric import or_zero
-from gridspread.functions.times import ALL_TIME, Span, micros
+from gridspread.functions.times import NO_TIME, Span, micros
+from gridspread.jobs.account import RunAccount
 from gridspread.jobs.derive import Derivation
 from gridspread.jobs.ingest import sift_feed, store_prices
 from gridspread.market import Market
-from gridspread.operators.feed import PRICE_KEY
+from gridspread.operators.feed import PRICE_KEY, accepted
 from gridspread.operators.joins import side
+from gridspread.sources.files import Journal
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.store import Store
 from gridspread.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class FeedIngest(StreamJob):
     """Stores the first valid record of each key, however late, and quarantines faulty records.
 
-    Expects raw feed records in arrival order.
+    Expects raw feed records in arrival order. Given an ``account``, it keeps that current and logs each zone's counts.
     """
 
-    def __init__(self, store: Store, market: Market) -> None:
+    def __init__(self, store: Store, market: Market, account: RunAccount | None = None) -> None:
         super().__init__(store.spark, store.location)
         self.store = store
         self.market = market
+        self.account = account
 
     def ingest(self, delivery: DataFrame) -> Span | None:
         """Store a delivery and return the span of its valid records, if it has any."""
         records = sift_feed(self.store, delivery, self.market)
-        span = Span.covering(records)
+        span = Span.covering(accepted(records))
+        runs = self.account and self.account.enter_records(records, span)
         if span is not None:
             store_prices(self.store, records, span)
+        if runs and logger.isEnabledFor(logging.INFO):
+            per_zone = self.account.read(runs).groupBy("zone").sum("n_offered", "n_rejected", "n_inserted")
+            for counts in per_zone.orderBy("zone").toLocalIterator():
+                logger.info("%s: %d offered, %d rejected, %d inserted", *counts)
         return span
 
     def process(self, delivery: DataFrame, number: int) -> None:
@@ -48,38 +59,54 @@ class FeedIngest(StreamJob):
 class LiveService(FeedIngest):
     """After each delivery, also refreshes signals and zone statistics up to the newest stored price.
 
-    Taking the time from the data instead of the clock makes a replayed delivery repeat exactly.
+    Taking the time from the data instead of the clock makes a replayed delivery repeat exactly. The span of a
+    failed refresh is noted in the store, and tried again with every delivery until it has succeeded.
     """
 
-    def __init__(self, derivation: Derivation, lookback: timedelta = REFRESH_LOOKBACK) -> None:
-        super().__init__(derivation.store, derivation.market)
+    def __init__(
+        self, derivation: Derivation, lookback: timedelta = REFRESH_LOOKBACK, account: RunAccount | None = None
+    ) -> None:
+        super().__init__(derivation.store, derivation.market, account)
         self.derivation = derivation
         self.lookback = lookback
+        self._failures = Journal(self.spark, f"{self.location}/failed_refreshes")
         self._keeps_running = False
+        self._newest: int | None = None
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """On a schedule, a failed refresh is logged and made up by the next; a draining run fails instead."""
+        """On a schedule, a failed refresh is logged and made up later; a draining run fails instead."""
         self._keeps_running = every is not None
         return super().start(stream, every)
 
-    def _refresh_span(self, search: Span = ALL_TIME) -> Span:
-        """The look-back from the newest stored price, which must lie in ``search``."""
-        stored = Span.covering(self.store.prices.read(search))
-        return ALL_TIME if stored is None else Span(stored.end - 1 - micros(self.lookback))
+    def _refresh_span(self, delivered: Span | None = None) -> Span | None:
+        """The look-back from the newest stored price, which is sought only beyond what is known to be stored."""
+        known = [time for time in (self._newest, delivered and delivered.end - 1) if time is not None]
+        stored = Span.covering(self.store.prices.read(Span(max(known, default=None))))
+        if stored is None:
+            return None
+        self._newest = stored.end - 1
+        return Span(self._newest - micros(self.lookback), stored.end)
 
     def process(self, delivery: DataFrame, number: int) -> None:
-        delivered = self.ingest(delivery)
-        if delivered is None:
+        due = self._refresh_span(self.ingest(delivery))
+        if due is None:
             return
-        try:
-            self.derivation.refresh(self._refresh_span(search=Span(delivered.end - 1)))
-        except ExceptionGroup:
+        owed, failed = self._failures.newest(), {}
+        for span in dict.fromkeys([Span(**owed), due] if owed else [due]):
+            try:
+                self.derivation.refresh(span)
+            except ExceptionGroup as failure:
+                failed[span] = failure
+        if failed:
+            self._failures.append(start=min(span.start for span in failed), end=max(span.end for span in failed))
             if not self._keeps_running:
-                raise
+                raise ExceptionGroup("the delivery's refresh failed", list(failed.values()))
+        elif owed:
+            self._failures.append()
 
     def result(self) -> DataFrame:
         """The signals that the latest refresh covered, beside the pair's prices and zone statistics as stored now."""
-        span = self._refresh_span()
+        span = self._refresh_span() or NO_TIME
         prices = self.store.prices.read(span).withColumnRenamed(PRICE, "price")
         has_stats = self.store.zone_stats.read(span).select(*PRICE_KEY, F.lit(1).cast("long").alias("stats"))
         facts = prices.join(has_stats, PRICE_KEY, "full")

@@ -122,3 +122,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     (actual_fields, actual_rows), (expected_fields, expected_rows) = _comparable(actual), _comparable(expected)
     assert actual_fields == expected_fields
     pd.testing.assert_frame_equal(actual_rows, expected_rows, rtol=1e-9, atol=1e-8)
+
+
+def spoil_month(table_path: str, month: str) -> None:
+    """Put a file of made-up garbage into a month's folder, so that any job that reads the month fails."""
+    folder = Path(table_path, f"utc_month={month}-01")
+    folder.mkdir(exist_ok=True)
+    (folder / "garbage.parquet").write_text("not Parquet")

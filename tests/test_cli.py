@@ -1,12 +1,15 @@
 """The command line, from an empty folder to queries on the store."""
 
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
 import pytest
 
 from gridspread import Store
 from gridspread.cli import main
 from gridspread.plans import signals_sql, zones_sql
 from gridspread.sources.landing import write_landed
-from tests.support import assert_same_rows, at, feed_row, feed_table, records, run_sql
+from tests.support import assert_same_rows, at, feed_row, feed_table, price_rows, records, run_sql, write_dataset
 
 
 @pytest.fixture
@@ -20,7 +23,8 @@ def run(spark, tmp_path, capsys):
 
 def test_setup_then_tick(spark, run, small_dir, tmp_path):
     assert "price_eur_mwh" in run("setup", "--data", small_dir)
-    run("tick", "--data", small_dir, "--as-of", "2026-04-13T14:00", "--output", tmp_path / "report")
+    shown = run("tick", "--data", small_dir, "--as-of", "2026-04-13T14:00", "--output", tmp_path / "report")
+    assert "n_offered|n_rejected|n_inserted" in shown
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), run_sql(signals_sql.SCHEDULED_TICK, small_dir))
 
 
@@ -32,13 +36,29 @@ def test_files_to_signals_for_chosen_zones(spark, run, tmp_path):
     run("load-files", tmp_path / "landing", *chosen)
     run("signals", *chosen, "--frame-rows", 8)
     run("zone-stats", *chosen)
-    run("export", tmp_path / "series", *chosen)
+    editions = {run("export", tmp_path / "series", *chosen).strip() for _ in range(2)}
+    assert "prices: 1 files before, 1 after" in run("compact")
     assert "spread_" not in run("alert")
     assert "50.5" in run("spread", "SE_3:FI")
     assert "Buy FI, Sell SE_3|70.5" in run(
         "sql", "SELECT trade_direction, daily_max FROM signals JOIN zone_stats USING (timestamp)"
     )
-    assert (tmp_path / "series" / "zone=FI").is_dir()
+    assert [Path(edition, "zone=FI").is_dir() for edition in editions] == [True, True]
+
+
+@pytest.mark.parametrize("chosen, expected", [(("--pairs", "SE_3:FI"), "SE_3_FI"), (("--zones", "FI", "EE"), "FI_EE")])
+def test_one_chosen_list_leaves_the_datasets_other_list_in_force(spark, run, tmp_path, chosen, expected):
+    prices = price_rows(SE_3=[1.0], FI=[2.0], EE=[3.0])
+    zones = [(zone, None, None) for _, zone, _ in prices]
+    data_dir = write_dataset(tmp_path, zones=zones, zone_pairs=[(1, "FI", "EE"), (2, "EE", "SE_3")], prices=prices)
+    run("setup", "--data", data_dir)
+    run("signals", "--data", data_dir, *chosen)
+    assert records(spark.table("signals"), "spread_pair") == [(expected,)]
+
+
+def test_a_pair_of_unmonitored_zones_is_refused(run):
+    with pytest.raises(ValueError, match="not monitored: ..SE_3"):
+        run("signals", "--pairs", "SE_3:FR")
 
 
 def test_loads_report_what_they_did(spark, run, small_dir, tmp_path):
@@ -49,14 +69,26 @@ def test_loads_report_what_they_did(spark, run, small_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "store" / "link_flows")).isEmpty()
 
 
-def test_serve_drains_a_folder(spark, run, tmp_path):
-    feed = feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)])
+def test_serve_drains_a_folder_and_accounts_for_each_zone(spark, run, tmp_path, caplog):
+    offered = [("DE_LU", 30), ("FR", 10), ("NL", "n/a")]
+    feed = feed_table(spark, [feed_row(seq, zone, at(0), price) for seq, (zone, price) in enumerate(offered)])
     feed.write.parquet(str(tmp_path / "inbox"))
     run("serve", tmp_path / "inbox", "--drain")
     stored = Store(spark, str(tmp_path / "store")).signals.read()
     assert records(stored, "spread_pair", "spread_value") == [("DE_LU_FR", 20)]
+    assert "FR: 1 offered, 0 rejected, 1 inserted" in caplog.text
+    assert "NL: 0 offered, 1 rejected, 0 inserted" in caplog.text
+    assert "|unknown|NL" in run("account")
 
 
 def test_a_ready_made_query(spark, small_dir, tmp_path):
     main(["query", "weekly_zone_stats", "--data", small_dir, "--output", str(tmp_path / "weeks")], spark)
     assert_same_rows(spark.read.parquet(str(tmp_path / "weeks")), run_sql(zones_sql.WEEKLY_ZONE_STATS, small_dir))
+
+
+@pytest.mark.parametrize("as_of, last_price", [((), 2), (("--as-of", "2024-01-02"), 1)])
+def test_a_query_runs_as_of_now_unless_told_otherwise(spark, tmp_path, as_of, last_price):
+    prices = [(at(0), "FR", 1.0), (datetime.now(UTC) - timedelta(minutes=1), "FR", 2.0)]
+    data_dir = write_dataset(tmp_path, zones=[("FR", None, None)], prices=prices)
+    main(["query", "zone_freshness", "--data", data_dir, "--output", str(tmp_path / "result"), *as_of], spark)
+    assert records(spark.read.parquet(str(tmp_path / "result")), "last_price") == [(last_price,)]

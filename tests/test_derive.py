@@ -4,12 +4,26 @@ from datetime import UTC, datetime
 
 import pytest
 
+from gridspread import SignalSettings
 from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.prices import latest
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
-from tests.support import assert_same_rows, at, columns, feed_row, feed_table, noon_prices, price_table, records
+from gridspread.operators.zone_stats import zone_stats
+from gridspread.sources.schemas import PRICES
+from tests.support import (
+    assert_same_rows,
+    at,
+    columns,
+    feed_row,
+    feed_table,
+    noon_prices,
+    price_table,
+    records,
+    spoil_month,
+    table,
+)
 
 
 @pytest.fixture
@@ -49,6 +63,41 @@ def test_a_late_price_changes_no_signal_until_a_repair(spark, store, market, der
     assert derivation.repair_signals().isEmpty()
 
 
+def test_a_repair_recomputes_only_what_new_prices_can_reach(spark, store, market, derivation):
+    steps = range(0, 12_000, 50)
+    rows = [(at(step), zone, float(step * len(zone) % 97)) for step in steps for zone in ("DE_LU", "FR")]
+    late = [rows.pop(401), (at(11_001), "FR", 500.0)]
+    store.prices.insert_absent(table(spark, [*rows, (at(0), "NL", 1.0)], PRICES))
+    derivation.store_signals()
+    store.prices.insert_absent(table(spark, late, PRICES))
+
+    spoil_month(store.signals.path, "2024-01")
+    written = columns(derivation.repair_signals().select("timestamp"))["timestamp"]
+    assert (written[0], written[-1]) == (at(10_000), at(11_950))
+    since_february = Span.between(at(31 * 96), at(12_000))
+    batch = signals(Spine(store.prices.read(), market))
+    assert_same_rows(store.signals.read(since_february), batch.where(since_february.holds()))
+
+
+def test_other_settings_make_every_signal_stale(spark, store, market, derivation):
+    store.prices.insert_absent(price_table(spark, DE_LU=[50.0] * 5 + [80.0], FR=[50.0] * 6))
+    derivation.store_signals()
+    repaired = Derivation(store, market, SignalSettings(spread_threshold=40)).repair_signals()
+    assert records(repaired, "timestamp", "arb_candidate") == [(at(5), False)]
+
+
+def test_catching_up_steps_back_over_a_long_gap_and_no_further(spark, store, market):
+    after_the_gap = 700 + 20 * 7 * 96
+    rows = [(at(step), "FR", float(step % 89)) for step in (-100_000, *range(700), after_the_gap)]
+    store.prices.insert_absent(table(spark, rows, PRICES))
+    expected = latest(zone_stats(store.prices.read()), 1).toArrow()
+
+    spoil_month(store.prices.path, "2021-02")
+    Derivation(store, market, full_history=True).refresh_zone_stats(at(after_the_gap))
+    assert expected["peak_offpeak_ratio"].null_count == 0
+    assert_same_rows(store.zone_stats.read(), expected)
+
+
 def test_a_failed_step_blocks_no_other_and_a_rerun_completes_it(spark, store, derivation, monkeypatch, caplog):
     feed = feed_table(spark, [feed_row(1, "DE_LU", at(0), 30), feed_row(2, "FR", at(0), 10)])
 
@@ -61,5 +110,6 @@ def test_a_failed_step_blocks_no_other_and_a_rerun_completes_it(spark, store, de
     assert "refreshing signals failed" in caplog.text
     assert [table.read().count() for table in store.tables] == [2, 0, 2]
 
-    assert records(derivation.tick(feed, at(1)), "table_name", "series", "n_inserted") == [("signals", "DE_LU_FR", 1)]
-    assert derivation.tick(feed, at(1)).isEmpty()
+    gains = derivation.tick(feed, at(1)).gains
+    assert records(gains, "table_name", "series", "n_inserted") == [("signals", "DE_LU_FR", 1)]
+    assert derivation.tick(feed, at(1)).gains.isEmpty()

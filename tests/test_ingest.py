@@ -6,8 +6,10 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from gridspread import MarketData, Store
+from gridspread.functions.times import Span
 from gridspread.jobs import ingest
 from gridspread.jobs.backfill import backfill, month_bounds
+from gridspread.jobs.strict import strict_load
 from gridspread.operators.feed import validate
 from gridspread.plans.ingest import store_setup
 from gridspread.sources import schemas
@@ -66,17 +68,49 @@ def test_the_first_write_wins_and_a_rerun_adds_nothing(spark, store, market):
         assert records(store.prices.read()) == [(at(0), "FR", 10), (at(1), "FR", None), (at(2), "FR", 30)]
 
 
+def test_a_poll_reports_and_keeps_what_it_rejects(spark, store, market):
+    rows = [
+        feed_row(1, "FR", at(7), "n/a"),
+        feed_row(2, "NL", "yesterday", 5, received=at(7)),
+        feed_row(3, "NL", "long ago", 5, received=at(-500)),
+        feed_row(4, "nl", at(7), 5),
+    ]
+    for _ in range(2):
+        report = ingest.ingest_recent(store, feed_table(spark, rows * 2), market, as_of=at(8)).report()
+        assert records(report, "zone", "n_offered", "n_rejected") == [("FR", 0, 1), ("NL", 0, 1)]
+    assert records(store.quarantine.read(), *schemas.PRICE_FEED.names) == [rows[0], rows[1], rows[3]]
+
+
 def test_a_strict_load_refuses_a_clashing_zone_whole(spark, store, market):
     store.prices.insert_absent(price_table(spark, FR=[None]))
     offered = [("FR", 0), ("FR", 1), ("NL", 0), ("NL", 0), ("NL", 1), ("BE", 0), ("BE", 1), ("BE", 4)]
     feed = feed_table(spark, [feed_row(seq, zone, at(step), 5) for seq, (zone, step) in enumerate(offered)] * 2)
     requests = table(spark, [(1, "FR", "trial", at(0), at(4), at(4), None)], schemas.FEED_REQUESTS)
 
-    report = ingest.strict_load(store, feed, requests, market, at(0), at(4))
+    report = strict_load(store, feed, requests, market, at(0), at(4))
     assert records(report) == [("BE", 2, 0, "stored", 2, 2), ("FR", 2, 1, "failed", 0, 1), ("NL", 3, 1, "failed", 0, 0)]
     assert records(store.prices.read(), "zone") == [("BE",), ("BE",), ("FR",)]
 
 
+@pytest.mark.parametrize("next_end, expected", [(2, ("FR", 4, 0, "stored", 4, 4)), (1, ("FR", 3, 3, "failed", 0, 4))])
+def test_the_next_strict_load_finishes_a_half_committed_one(spark, store, market, monkeypatch, next_end, expected):
+    feed = feed_table(spark, [feed_row(step, "FR", at(step), step) for step in range(-2, 2)])
+    requests = table(spark, [(1, "FR", "trial", at(-2), at(2), at(2), None)], schemas.FEED_REQUESTS)
+
+    def commit_december_then_stop(rows, _, load, insert=store.prices.insert_absent):
+        insert(rows, Span.between(at(-2), at(0)), load)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.prices, "insert_absent", commit_december_then_stop)
+        strict_load(store, feed, requests, market, at(-2), at(2))
+    assert store.prices.read().count() == 2
+
+    report = strict_load(Store(spark, store.location), feed, requests, market, at(-2), at(next_end))
+    assert records(report) == [expected]
+    assert records(store.prices.read()) == [(at(step), "FR", step) for step in range(-2, 2)]
+
+
 def test_chunks_are_local_months():
     bounds = month_bounds(datetime(2023, 12, 31, tzinfo=BRUSSELS), datetime(2024, 4, 15, tzinfo=BRUSSELS))
     in_utc = [f"{bound.astimezone(UTC):%m-%d %H}" for bound in bounds]
@@ -128,7 +162,42 @@ def test_loading_a_folder_twice_changes_nothing(spark, store, market, tmp_path):
     assert spark.read.parquet(f"{store.location}/unreadable_lines").count() == 2
 
 
+def response(request, zone, start, resolution, prices):
+    points = "".join(f"<Point><position>{n}</position><price>{price}</price></Point>" for n, price in prices.items())
+    period = f"<Period><start>{start}</start><resolution>{resolution}</resolution>{points}</Period>"
+    return f"<Response><request_id>{request}</request_id><zone>{zone}</zone>{period}</Response>"
+
+
+def test_xml_points_get_their_times_and_faults_stop_nothing(spark, store, market, tmp_path):
+    store.prices.insert_absent(price_table(spark, FR=[9.0]))
+    first = response(1, "FR", "2024-01-01T01:00:00+01:00", "PT60M", {1: 1, 2: "", 4: "&lt;b&gt;4&lt;/b&gt;"})
+    second = response(2, "FR", "2024-01-01T01:00:00Z", "PT30M", {1: 2, 5: " -4.5 ", 6: "&#9;6", "x": 7})
+    others = [response(3, "fr", "2024-01-01T00:00:00Z", "PT15M", {2: 1}), response(4, "NL", "soon", "PT15M", {})]
+    unreadable = [second[:-30], "<html><body>Bad gateway</body></html>"]
+    landed = {"xml": first.replace("><P", ">\n  <P"), "xml_lines": "\n".join([second, *others, *unreadable] * 2)}
+    for name, text in landed.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "landed").write_text(text)
+
+    for is_new in (True, False):
+        assert records(ingest.load_responses(store, str(tmp_path), market)) == [
+            (1, "FR", at(0), 1, "valid", False),
+            (1, "FR", at(4), None, "valid", is_new),
+            (1, "FR", at(12), None, "bad_price", False),
+            (2, "FR", at(4), 2, "valid", False),
+            (2, "FR", at(12), -4.5, "valid", is_new),
+            (2, "FR", at(14), None, "bad_price", False),
+            (2, "FR", None, 7, "bad_time", False),
+            (3, "fr", at(1), 1, "bad_zone", False),
+        ]
+    assert records(store.prices.read()) == [(at(0), "FR", 9), (at(4), "FR", None), (at(12), "FR", -4.5)]
+    assert records(spark.read.parquet(f"{store.location}/unreadable_lines"), "text") == [(text,) for text in unreadable]
+    rejected = spark.read.parquet(f"{store.location}/rejected_points")
+    assert records(rejected, "price") == [("\t6",), ("1",), ("7",), ("<b>4</b>",)]
+
+
 def test_setting_up_twice_keeps_one_copy_of_the_history(spark, awkward_dir, tmp_path):
+    store_setup(spark, awkward_dir, str(tmp_path))
     described = records(store_setup(spark, awkward_dir, str(tmp_path)))
     counts = run_sql("SELECT count(*) AS n, count(*) FILTER (isfinite(price_eur_mwh)) AS m FROM prices", awkward_dir)
     n_rows, n_values = counts.to_pylist()[0].values()

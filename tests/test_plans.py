@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from gridspread import MarketData
+from gridspread import Market, MarketData
 from gridspread.functions.times import Span
 from gridspread.operators import joins
 from gridspread.operators.feed import valid_records
+from gridspread.operators.pair_scan import zone_pair_scan
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
 from gridspread.plans import signals_sql, spreads
-from tests.support import assert_same_rows, at, price_table, run_sql
+from gridspread.sources.schemas import PRICES
+from tests.support import assert_same_rows, at, price_table, run_sql, table
 
 
 @pytest.fixture
@@ -47,11 +49,27 @@ def test_a_poll_filters_the_feed_at_the_scan_and_parses_it_once(data, plan_of):
     assert "received_at" not in plan
 
 
-def test_a_recent_read_prunes_months(spark, store, plan_of):
-    store.prices.insert_absent(price_table(spark, FR=[1.0]))
-    assert re.search(
-        r"PartitionFilters: .*utc_month#\d+ >= 2024-01-01", plan_of(store.prices.read(Span.between(at(5), at(9))))
-    )
+def test_a_recent_read_lists_only_its_months(spark, store):
+    store.prices.insert_absent(table(spark, [(at(step), "FR", 1.0) for step in (-1, 0, 3000)], PRICES))
+    (listed,) = store.prices.read(Span.between(at(0), at(9))).inputFiles()
+    assert "utc_month=2024-01-01" in listed
+
+
+def test_a_short_zone_list_reaches_the_scan(spark, data, plan_of):
+    assert "PushedFilters: [In(zone, [BE,FR])]" in plan_of(Market.of(spark, ["FR", "BE"]).monitored(data.prices))
+
+
+def test_zone_statistics_scan_twice_and_join_once(spark, small_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan_of(zone_stats(MarketData(session, small_dir).prices)), re.MULTILINE)
+    assert [node for node in nodes if node == "Scan" or "Join" in node] == ["Scan", "Scan", "SortMergeJoin"]
+
+
+def test_the_pair_scan_asks_for_a_task_per_pair_of_tiles(spark, plan_of):
+    zones = [f"ZONE_{number}" for number in range(16)]
+    scan = zone_pair_scan(price_table(spark, **dict.fromkeys(zones, [1.0])), Market.of(spark, zones), 1, tile_zones=1)
+    assert re.search(r"high_tile#\d+L, 136\), REPARTITION_BY_NUM", plan_of(scan))
 
 
 def test_tables_too_large_to_broadcast_are_joined_by_shuffle(spark, small_dir, monkeypatch, plan_of):
@@ -59,6 +77,6 @@ def test_tables_too_large_to_broadcast_are_joined_by_shuffle(spark, small_dir, m
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     data = MarketData(session, small_dir)
-    table = signals(Spine(data.prices, data.market))
-    assert "Broadcast" not in plan_of(table)
-    assert_same_rows(table, run_sql(signals_sql.SIGNALS_BATCH, small_dir))
+    rows = signals(Spine(data.prices, data.market))
+    assert "Broadcast" not in plan_of(rows)
+    assert_same_rows(rows, run_sql(signals_sql.SIGNALS_BATCH, small_dir))

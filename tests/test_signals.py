@@ -1,14 +1,25 @@
 """The signals, on cases small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from gridspread import Market, MarketData, SignalSettings
+from gridspread.functions.times import Span, epoch_micros
 from gridspread.operators import signal_reports
 from gridspread.operators.prices import latest
-from gridspread.operators.signals import active_signals, alert_message, screen_pairs, signals, zone_volatility
+from gridspread.operators.signals import (
+    active_signals,
+    alert_message,
+    latest_active_signal,
+    screen_pairs,
+    signals,
+    zone_volatility,
+)
 from gridspread.operators.spine import Spine
 from gridspread.plans import signals_sql
+from gridspread.sources.schemas import PRICE
+from gridspread.sources.scratch import materialize
 from tests.support import INF, NAN, assert_same_rows, at, columns, price_table, records, run_sql
 
 JUMPING = [50.0] * 5 + [80.0, 350.0, 50.0]
@@ -101,3 +112,17 @@ def test_block_size_changes_no_result(spark, awkward_dir, block_rows):
     )
     outcomes = signal_reports.signal_outcomes(data.prices, data.market, (1, 4, 16), settings)
     assert_same_rows(outcomes, run_sql(signals_sql.SIGNAL_OUTCOMES, awkward_dir))
+
+
+@pytest.mark.parametrize("near", [-500, 96 + 3, 96 + 6, 200_000])
+def test_the_latest_signal_is_found_from_anywhere_even_years_later(spark, market, near):
+    found = latest_active_signal(price_table(spark, DE_LU=JUMPING, FR=FLAT), market, at(near), SignalSettings())
+    assert records(found) == [(at(6), "spread_DE_LU_FR", 300, approx(2.256471), "Buy FR, Sell DE_LU")]
+
+
+def test_the_search_trusts_no_frame_that_it_cut_short_and_stops_at_its_first_hit(spark, market):
+    prices = price_table(spark, DE_LU=[50.0] * 2000 + [9000.0] + [50.0] * 5 + [80.0] * 30, FR=[50.0] * 2010)
+    is_recent = Span(epoch_micros(at(1000))).holds()
+    prices = materialize(prices, "prices")
+    guarded = prices.withColumn(PRICE, F.when(is_recent, F.col(PRICE)).otherwise(F.raise_error("read too far back")))
+    assert records(latest_active_signal(guarded, market, at(2001 + 96), SignalSettings()), "timestamp") == [(at(2000),)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspread import MarketData
 from gridspread.functions.times import Span
+from gridspread.jobs.account import RunAccount
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.fundamentals import CAPACITY, FLOWS
 from gridspread.plans import streams, streams_sql
@@ -18,7 +19,7 @@ from gridspread.streaming.boards import DailyPrices, LinkUtilisation, SpreadBoar
 from gridspread.streaming.inbox import Inbox, cut_deliveries
 from gridspread.streaming.logs import FeedHealth, NegativePriceLog
 from gridspread.streaming.service import FeedIngest, LiveService
-from tests.support import assert_same_rows, at, feed_row, feed_table, price_table, records, run_sql, table
+from tests.support import assert_same_rows, at, feed_row, feed_table, price_table, records, run_sql, spoil_month, table
 
 YEARS_AGO = at(-100_000)
 
@@ -59,6 +60,35 @@ def test_ingest_keeps_the_first_record_however_late(spark, store, market, with_c
     assert records(store.quarantine.read(), "arrival_seq", "price", "status") == [(2, "n/a", "bad_price")]
 
 
+def test_the_account_counts_every_record_once_across_cuts_and_stops(spark, store, market, with_crashes):
+    store.prices.insert_absent(price_table(spark, FR=[1.0]))
+    account = RunAccount(store)
+    log = [(1, "FR", "poll", at(0), at(1), at(1.2), None), (2, "BE", "poll", at(0), at(1), at(1.3), "")]
+    for _ in range(2):
+        account.enter_requests(table(spark, log, schemas.FEED_REQUESTS))
+    offered = [("FR", 0, 5, 1.5), ("FR", 1, 5, 1.5), ("NL", 1, "n/a", 1.9), ("FR", 1, 6, 1.9), ("fr", 1, 5, 2)]
+    rows = [feed_row(n, zone, at(step), price, received=at(got)) for n, (zone, step, price, got) in enumerate(offered)]
+    rows.append(feed_row(9, "FR", YEARS_AGO, None))
+
+    with_crashes(FeedIngest(store, market, account), feed_table(spark, rows[:3]), feed_table(spark, rows[1:] * 2))
+    assert records(account.read()) == [
+        ("2024-01-01 00:15", "BE", 1, 1, 0, 0, 0),
+        ("2024-01-01 00:15", "FR", 1, 0, 3, 0, 1),
+        ("2024-01-01 00:15", "NL", 0, 0, 0, 1, 0),
+        ("2024-01-01 00:30", "*", 0, 0, 0, 1, 0),
+        ("unknown", "FR", 0, 0, 1, 0, 1),
+    ]
+
+
+def test_a_delivery_reads_no_month_that_it_does_not_touch(spark, store, market):
+    service = LiveService(Derivation(store, market), account=RunAccount(store))
+    for path in (*(stored.path for stored in (*store.tables, store.quarantine)), f"{store.location}/offers"):
+        spoil_month(path, "2023-11")
+    rows = [("DE_LU", 30), ("FR", 10), ("NL", "n/a")]
+    service.process(feed_table(spark, [feed_row(n, zone, at(0), price) for n, (zone, price) in enumerate(rows)]), 0)
+    assert records(service.result(), "spread_value") == [(20,)]
+
+
 def test_frames_and_persistence_survive_cuts(spark, market, tmp_path, with_crashes):
     prices = price_table(spark, DE_LU=[50.0] * 5 + [80.0, 350.0, 50.0], FR=[50.0] * 8)
     found = with_crashes(ArbitrageCandidates(spark, str(tmp_path), market), *split_at(prices, 3, 6, 6))
@@ -158,8 +188,29 @@ def test_a_scheduled_service_outlives_a_failed_refresh(spark, store, market, tmp
         assert "refreshing signals failed" in caplog.text
         assert [stored.read().count() for stored in store.tables] == [2, 0, 2]
 
-        inbox.deliver(feed_table(spark, [feed_row(3, "FR", at(1), 10)]).coalesce(1))
+        inbox.deliver(feed_table(spark, [feed_row(3, "FR", at(1), "n/a")]).coalesce(1))
+        query.processAllAvailable()
+        assert records(store.signals.read(), "timestamp", "spread_value") == [(at(0), 20)]
+
+        inbox.deliver(feed_table(spark, [feed_row(4, "FR", at(1), 10)]).coalesce(1))
         query.processAllAvailable()
         assert records(store.signals.read(), "timestamp", "spread_value") == [(at(0), 20), (at(1), None)]
     finally:
         query.stop()
+
+
+def test_a_failed_refresh_is_made_up_after_a_restart_however_far_the_prices_have_moved_on(
+    spark, store, market, monkeypatch
+):
+    def fail(*_):
+        raise OSError("disk full")
+
+    def deliver(step):
+        feed = feed_table(spark, [feed_row(step, "DE_LU", at(step), 30), feed_row(step + 1, "FR", at(step), 10)])
+        LiveService(Derivation(store, market)).process(feed, step)
+
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(store.signals, "insert_absent", fail)
+        deliver(0)
+    deliver(1000)
+    assert records(store.signals.read(), "timestamp", "spread_value") == [(at(0), 20), (at(1000), 20)]

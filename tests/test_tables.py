@@ -1,5 +1,6 @@
 """Stored tables and the shared folder, including what a killed run leaves behind."""
 
+import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -13,9 +14,10 @@ from gridspread import Market
 from gridspread.functions.times import Span
 from gridspread.jobs.measurements import MeasurementTable, load_intraday_prices
 from gridspread.jobs.publish import export_zone_series, publish_report, read_zone_series
-from gridspread.jobs.setup import compact_store
+from gridspread.jobs.setup import compact_table
 from gridspread.operators.fundamentals import FLOWS
-from gridspread.sources import schemas
+from gridspread.sources import files, schemas
+from gridspread.sources.archive import Archive
 from gridspread.sources.scratch import materialize, scratch_scope, shared_root
 from gridspread.sources.store import PRICES
 from gridspread.sources.tables import InsertOnlyTable, SnapshotTable
@@ -44,20 +46,57 @@ def test_a_table_with_other_columns_is_refused(spark, store):
         InsertOnlyTable(spark, store.location, replace(PRICES, schema=schemas.INTRADAY_PRICES))
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, store, tmp_path):
+def test_compaction_keeps_the_rows_in_fewer_files_and_spares_compact_months(spark, store):
+    store.expose()
+    store.prices.insert_absent(table(spark, [(at(-1), "FR", 1.0)], schemas.PRICES))
+    (december,) = store.prices.read().inputFiles()
     for n_prices in (1, 2, 3):
         store.prices.insert_absent(price_table(spark, FR=[1.0] * n_prices))
-    compacted = compact_store(store, str(tmp_path / "compacted")).prices.read()
-    assert records(compacted) == records(store.prices.read())
-    assert (len(store.prices.read().inputFiles()), len(compacted.inputFiles())) == (3, 1)
+    before = records(store.prices.read())
+
+    done = compact_table(spark, store.location, "prices")
+    assert done == ("prices", 4, 2, [f"{store.prices.path}/utc_month=2024-01-01"])
+    assert records(spark.table("prices")) == before
+    assert december in spark.table("prices").inputFiles() and len(spark.table("prices").inputFiles()) == 2
+    assert compact_table(spark, store.location, "prices") == ("prices", 2, 2, [])
+
+    store.prices.insert_absent(table(spark, [(at(step), "FR", 2.0) for step in range(-2, 4)], schemas.PRICES))
+    assert compact_table(spark, store.location, "prices")[1:3] == (4, 2)
+    assert columns(spark.table("prices"))[schemas.PRICE] == [2, 1, 1, 1, 1, 2]
+
+
+def test_a_stopped_compaction_changes_nothing(spark, store, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    for n_prices in (1, 2):
+        store.prices.insert_absent(price_table(spark, FR=[1.0] * n_prices))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files.Journal, "append", stop)
+        store.prices.compact()
+    assert compact_table(spark, store.location, "prices")[1:3] == (2, 1)
+    assert records(store.prices.read()) == [(at(0), "FR", 1), (at(1), "FR", 1)]
 
 
-def test_an_archive_counts_as_stored(spark, tmp_path):
-    prices = InsertOnlyTable(spark, str(tmp_path), PRICES, archive=price_table(spark, FR=[1.0]))
+def test_a_large_month_is_compacted_into_several_files_once(spark, store):
+    for part in range(8):
+        store.prices.insert_absent(price_table(spark, **{f"ZONE_{part}": [step / 7 + part for step in range(2000)]}))
+    file_bytes = files.count_and_bytes(spark, store.prices.path)[1] // 3
+    assert store.prices.compact(file_bytes) and not store.prices.compact(file_bytes)
+    assert 1 < store.prices.count_files() < 8 and store.prices.read().count() == 16_000
+
+
+def test_an_archive_counts_as_stored_and_cannot_double_a_key_by_growing(spark, tmp_path):
+    history = str(tmp_path / "history")
+    price_table(spark, FR=[1.0]).write.parquet(history)
+    prices = InsertOnlyTable(spark, str(tmp_path), PRICES, start_from=Archive.of_files(spark, history))
     load = prices.insert_absent(price_table(spark, FR=[8.0, 9.0]))
     assert records(prices.read_marked([load])) == [(at(0), "FR", 1, False), (at(1), "FR", 9, True)]
     assert records(prices.read(Span.between(at(0), at(1)))) == [(at(0), "FR", 1)]
 
+    price_table(spark, FR=[..., 2.0, 3.0]).write.parquet(history, mode="append")
+    assert columns(prices.read())[schemas.PRICE] == [1, 9, 3]
+
 
 def test_a_covering_span_skips_the_days_between_its_rows(spark, store):
     store.prices.insert_absent(noon_prices(spark, range(1, 31)))
@@ -102,18 +141,33 @@ def test_readers_skip_an_unfinished_edition(spark, tmp_path):
     assert records(snapshots.read(before=10)) == [(at(0), "FR", 1)]
 
 
+def test_the_newest_of_many_editions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    snapshots, probed = SnapshotTable(spark, str(tmp_path), PRICES), []
+    (journal := Path(snapshots.path, "_journal")).mkdir()
+    for edition in range(5000):
+        (journal / f"{edition}.json").write_text(json.dumps({"edition": edition, "folder": "expired"}))
+    snapshots.replace(price_table(spark, FR=[1.0]))
+
+    monkeypatch.delattr(files, "list_names")
+    monkeypatch.setattr(files, "exists", lambda _, path: probed.append(path) or Path(path).exists())
+    assert records(snapshots.read(before=5001)) == [(at(0), "FR", 1)]
+    assert len(probed) < 30
+
+
 def test_a_republished_report_replaces_the_old_one(spark, tmp_path):
     for prices in ([1.0, 2.0], [3.0]):
         publish_report(price_table(spark, FR=prices), str(tmp_path), "some_report", ("timestamp",))
     assert records(spark.table("some_report")) == [(at(0), "FR", 3)]
 
 
-def test_each_zone_is_exported_to_its_own_folder_in_time_order(spark, tmp_path):
+def test_an_export_replaces_the_last_and_gives_each_zone_a_folder_in_time_order(spark, tmp_path):
     folder, long_history = tmp_path / "export", [float(step) for step in range(3000)]
     prices = price_table(spark, **{"FR": long_history, "007": [1.0], "": [2.0], "UNLISTED": [3.0]})
-    export_zone_series(prices, Market.of(spark, ["FR", "007", "", "NL"]), str(folder))
+    market = Market.of(spark, ["FR", "007", "", "NL"])
+    export_zone_series(price_table(spark, NL=[5.0]), market, str(folder))
+    edition = export_zone_series(prices, market, str(folder))
 
-    parts = sorted((folder / "zone=FR").glob("*.parquet"))
+    parts = sorted(Path(edition, "zone=FR").glob("*.parquet"))
     assert [price for part in parts for price in pq.read_table(part)[schemas.PRICE].to_pylist()] == long_history
     assert records(read_zone_series(spark, str(folder), "007")) == [("007", 1, at(0), 1, None)]
     assert records(read_zone_series(spark, str(folder)).select("zone").distinct()) == [("",), ("007",), ("FR",)]
