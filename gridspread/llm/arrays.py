@@ -85,3 +85,15 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_bytes(data, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive offsets, without copying them."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """A compressed array. Its bytes are first grouped by their place in a value, so that unused ones cost nothing."""
+    planes = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(payload: bytes, kind) -> np.ndarray:
+    """The array of the given type that was ``squeezed``."""
+    planes = np.frombuffer(pa.decompress(payload[4:], int.from_bytes(payload[:4]), "zstd"), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind)

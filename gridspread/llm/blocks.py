@@ -1,33 +1,29 @@
-"""A corpus hashed into blocks of bounded size, and compact rows for exchanging arrays between groups.
+"""A corpus hashed into blocks of bounded size, for operators that visit the same documents several times.
 
-Operators that look at every window of words cannot afford a Spark row per window. They shuffle
-parcels instead: one row holding all the records that one group has for another.
+The texts are shuffled once, compressed. A row's block and its place there depend on nothing but the rows, so
+every pass, and every new attempt after a lost executor, sees the same blocks.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridspread.llm.arrays import run_offsets
+from gridspread.llm.arrays import restored, squeezed
+from gridspread.llm.groups import in_groups, shuffle_partitions
 from gridspread.llm.rows import identified
 
 BLOCK_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 32
-PARCEL = "sender long, receiver long, n_records long, payload binary"
-_PARCEL_FIELDS = pa.schema(
-    {"sender": pa.int64(), "receiver": pa.int64(), "n_records": pa.int64(), "payload": pa.binary()}
-)
 
 
 class Blocks(NamedTuple):
-    """``rows`` has block, doc_id, text_hash and text. A row's block depends on nothing but the row."""
+    """A block's rows have doc_id, text_hash and text, and are sorted by the first two. A null text is empty."""
 
-    rows: DataFrame
+    groups: GroupedData
     n_blocks: int
     n_bytes: int
 
@@ -35,18 +31,19 @@ class Blocks(NamedTuple):
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         rows = identified(docs)
         n_bytes = corpus_bytes(rows)
-        n_blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-        block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))
-        return cls(rows.withColumn("block", block), n_blocks, n_bytes)
+        n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))
+        block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks)).cast("int")
+        rows = rows.withColumns({"block": block, "text": F.arrow_udf(_squeezed_texts, "binary")("text")})
+        return cls(in_groups(rows, "block", n_blocks), n_blocks, n_bytes)
 
     def apply(self, function, schema: str) -> DataFrame:
         """Call ``function(block, rows)`` for every block."""
-        return self.rows.groupBy("block").applyInArrow(lambda key, rows: function(key[0].as_py(), rows), schema)
+        return self.groups.applyInArrow(lambda key, rows: function(key[0].as_py(), _opened(rows)), schema)
 
-    def apply_with(self, parcels: DataFrame, function, schema: str) -> DataFrame:
-        """Call ``function(block, rows, parcels)`` for every block, with the parcels addressed to it."""
-        paired = self.rows.groupBy("block").cogroup(parcels.groupBy("receiver"))
-        return paired.applyInArrow(lambda key, rows, received: function(key[0].as_py(), rows, received), schema)
+    def apply_with(self, addressed: GroupedData, function, schema: str) -> DataFrame:
+        """Call ``function(block, rows, received)`` for every block, with the group of ``addressed`` of its number."""
+        paired = self.groups.cogroup(addressed)
+        return paired.applyInArrow(lambda key, rows, own: function(key[0].as_py(), _opened(rows), own), schema)
 
 
 def corpus_bytes(docs: DataFrame) -> int:
@@ -54,31 +51,11 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
-def by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each receiver with its slice of the records, which lie together by receiver."""
-    offsets = run_offsets(receivers).tolist()
-    return ((int(receivers[start]), slice(start, stop)) for start, stop in zip(offsets, offsets[1:]))
+def _squeezed_texts(texts: pa.Array) -> pa.Array:
+    return pa.array([squeezed(np.frombuffer(text.as_buffer() or b"", np.uint8)) for text in texts], pa.binary())
 
 
-def pack(sender: int, loads: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
-    """One parcel per (receiver, records). Bytes are grouped by their place in the record to compress well."""
-    parcels = []
-    for receiver, records in loads:
-        if len(records):
-            planes = records.view(np.uint8).reshape(len(records), -1).T.tobytes()
-            payload = pa.compress(planes, "zstd", asbytes=True)
-            parcels.append({"sender": sender, "receiver": receiver, "n_records": len(records), "payload": payload})
-    return pa.Table.from_pylist(parcels, _PARCEL_FIELDS)
-
-
-def unpack(parcels: pa.Table, record: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
-    """The sender and the records of every parcel."""
-    for parcel in parcels.to_pylist():
-        planes = pa.decompress(parcel["payload"], parcel["n_records"] * record.itemsize, "zstd")
-        yield parcel["sender"], np.frombuffer(planes, np.uint8).reshape(record.itemsize, -1).T.ravel().view(record)
-
-
-def unpack_all(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels in one array, preceded by the sender of each."""
-    records = np.concatenate([np.empty(0, record), *(records for _, records in unpack(parcels, record))])
-    return np.repeat(parcels["sender"].to_numpy(), parcels["n_records"].to_numpy()), records
+def _opened(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    texts = pa.array([restored(text, np.uint8).tobytes() for text in rows["text"].to_pylist()], pa.binary())
+    return rows.select(["doc_id", "text_hash"]).append_column("text", texts.view(pa.string()))

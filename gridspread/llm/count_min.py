@@ -6,48 +6,58 @@ cells that ended above one. Nothing is collected or broadcast.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import GroupedData
 
 from gridspread.llm.arrays import bucket_of, mix, places_in, run_offsets
-from gridspread.llm.blocks import PARCEL, Blocks, by_receiver, pack, unpack
+from gridspread.llm.blocks import Blocks
+from gridspread.llm.groups import PARCEL, Mail
 
 MAX_COUNT = 2**16 - 1
-MAX_SHARD_BITS = 25
-_CELL = np.dtype([("gap", "<u4"), ("count", "<u2")])
+MAX_SHARD_BITS = 24
+_CELL = np.dtype([("cell", "<u4"), ("count", "<u2")])
 
 
 class CountMin(NamedTuple):
-    """The shape of a sketch: ``depth`` rows of ``n_shards`` shards of ``2 ** shard_bits`` counters."""
+    """The shape of a sketch of ``n_blocks``: ``depth`` rows of ``n_shards`` shards of ``2 ** shard_bits`` counters."""
 
+    n_blocks: int
     depth: int
     n_shards: int
     shard_bits: int
 
     @classmethod
-    def sized(cls, depth: int, width: float, min_shards: int = 4) -> "CountMin":
+    def sized(cls, blocks: Blocks, depth: int, cells_per_byte: float, min_shards: int = 4) -> "CountMin":
+        width = blocks.n_bytes * cells_per_byte
         shard_bits = min(MAX_SHARD_BITS, int(math.log2(max(1, width / min_shards))))
-        return cls(depth, max(1, math.ceil(width / 2**shard_bits)), shard_bits)
+        return cls(blocks.n_blocks, depth, max(1, math.ceil(width / 2**shard_bits)), shard_bits)
 
-    def merged(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Count the 64-bit keys of all blocks. The result holds the parcels that ``estimate`` needs."""
-        sketches = blocks.apply(lambda block, rows: self._sketch(block, keys_of(rows)), PARCEL)
-        return sketches.groupBy("receiver").applyInArrow(lambda parcels: self._merge(parcels), PARCEL)
+    @property
+    def _to_shards(self) -> Mail:
+        return Mail(_CELL, self.depth * self.n_shards)
+
+    @property
+    def _to_blocks(self) -> Mail:
+        return Mail(_CELL, self.n_blocks)
+
+    def merged(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> GroupedData:
+        """Count the 64-bit keys of all blocks. The result holds each block's parcels for ``estimate``."""
+        sketches = self._to_shards.deliver(blocks.apply(lambda block, rows: self._sketch(block, keys_of(rows)), PARCEL))
+        return self._to_blocks.deliver(sketches.applyInArrow(lambda parcels: self._merge(parcels), PARCEL))
 
     def estimate(self, keys: np.ndarray, parcels: pa.Table) -> np.ndarray:
         """The corpus counts of one block's keys: never too low below MAX_COUNT, and the same in every block."""
-        cells, counts = [np.empty(0, np.int64)], []
-        for shard, shard_cells, shard_counts in _cells_in(parcels):
-            cells.append(shard << self.shard_bits | shard_cells)
-            counts.append(shard_counts)
-        cells, counts = np.concatenate(cells), np.concatenate([*counts, np.ones(1, np.uint16)])
+        shards, repeated = self._to_blocks.open(parcels)
+        cells = shards.astype(np.int64) << self.shard_bits | repeated["cell"]
         estimates, open_keys = np.full(len(keys), MAX_COUNT, np.uint16), np.arange(len(keys))
         for row in range(self.depth):
-            found = counts[places_in(self._cells(keys[open_keys], row), cells)]
+            own = slice(*np.searchsorted(shards, [row * self.n_shards, (row + 1) * self.n_shards]))
+            counts = np.append(repeated["count"][own], np.uint16(1))
+            found = counts[places_in(self._cells(keys[open_keys], row), cells[own])]
             estimates[open_keys] = np.minimum(estimates[open_keys], found)
             open_keys = open_keys[found > 1]
         return estimates
@@ -58,34 +68,27 @@ class CountMin(NamedTuple):
         return shards << self.shard_bits | hashes.view(np.int64) & (1 << self.shard_bits) - 1
 
     def _sketch(self, block: int, keys: np.ndarray) -> pa.Table:
-        loads = []
+        parcels = []
         for row in range(self.depth):
             touched = np.sort(self._cells(keys, row))
             runs = run_offsets(touched)
-            shards, cells = np.divmod(touched[runs[:-1]], 1 << self.shard_bits)
-            counts = np.minimum(np.diff(runs), MAX_COUNT)
-            loads += [(shard, _records(cells[part], counts[part])) for shard, part in by_receiver(shards)]
-        return pack(block, loads)
+            cells = touched[runs[:-1]]
+            counters = _counters(cells & (1 << self.shard_bits) - 1, np.diff(runs))
+            parcels.append(self._to_shards.send(block, cells >> self.shard_bits, counters))
+        return pa.concat_tables(parcels)
 
     def _merge(self, parcels: pa.Table) -> pa.Table:
-        counters = np.zeros(1 << self.shard_bits, np.uint16)
-        for _, cells, counts in _cells_in(parcels):
-            counters[cells] = np.minimum(counters[cells].astype(np.int32) + counts, MAX_COUNT)
-
-        def replies() -> Iterator[tuple[int, np.ndarray]]:
-            for block, cells, _ in _cells_in(parcels):
-                repeated = cells[counters[cells] > 1]
-                yield block, _records(repeated, counters[repeated])
-
-        return pack(parcels["receiver"][0].as_py(), replies())
-
-
-def _records(sorted_cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    records = np.empty(len(counts), _CELL)
-    records["gap"], records["count"] = np.diff(sorted_cells, prepend=0), counts
-    return records
-
-
-def _cells_in(parcels: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for sender, records in unpack(parcels, _CELL):
-        yield sender, np.cumsum(records["gap"], dtype=np.int64), records["count"]
+        blocks, touched = self._to_shards.open(parcels)
+        # Floats cannot overflow, and count exactly far beyond MAX_COUNT.
+        cells, shard = touched["cell"].astype(np.intp), np.zeros(1 << self.shard_bits, np.float32)
+        np.add.at(shard, cells, touched["count"].astype(np.float32))
+        totals = shard[cells]
+        repeated = np.flatnonzero(totals > 1)
+        counters = _counters(cells[repeated], totals[repeated])
+        return self._to_blocks.send(parcels["receiver"][0].as_py(), blocks[repeated], counters)
+
+
+def _counters(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    counters = np.empty(len(counts), _CELL)
+    counters["cell"], counters["count"] = cells, np.minimum(counts, MAX_COUNT)
+    return counters

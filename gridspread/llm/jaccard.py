@@ -94,10 +94,9 @@ def _shingle_sets(texts, width: int) -> list[np.ndarray]:
 
 def _profiles(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     """A row per document. Shingles are kept only where a link is possible, and once per block and digest."""
-    sketch = CountMin.sized(1, blocks.n_bytes * _SKETCH_CELLS_PER_BYTE)
+    sketch = CountMin.sized(blocks, 1, _SKETCH_CELLS_PER_BYTE)
 
     def profile(block: int, rows: pa.Table, counters: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
         sets = _shingle_sets(rows["text"], width)
         sizes = np.array([len(shingles) for shingles in sets])
         frequencies = np.split(sketch.estimate(np.concatenate(sets), counters), offsets_of(sizes)[1:-1])

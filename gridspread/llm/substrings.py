@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridspread.llm.arrays import as_keys, as_lists, bucket_of, offsets_of, places_in
-from gridspread.llm.blocks import BLOCK_BYTES, PARCEL, Blocks, by_receiver, pack, unpack_all
+from gridspread.llm.blocks import BLOCK_BYTES, Blocks
 from gridspread.llm.count_min import CountMin
+from gridspread.llm.groups import PARCEL, Mail
 from gridspread.llm.text import VERBATIM_WORDS, Words, utf8, window_hashes
 
 RESULT = (
@@ -17,7 +18,7 @@ RESULT = (
 )
 _LAST_ID = np.iinfo(np.int64).max
 # The fourth 32-bit part of a fingerprint chooses the group, so it need not travel.
-_CLAIM = np.dtype([("fingerprint", "<u4", 3), ("doc_id", "<i8"), ("window", "<u4"), ("contested", "?")])
+_CLAIM = np.dtype([("window", "<u4"), ("fingerprint", "<u4", 3), ("doc_id", "<i8"), ("contested", "?")])
 _RULING = np.dtype([("window", "<u4"), ("owner", "<i8")])
 
 
@@ -41,16 +42,23 @@ def remove_repeated_passages(
     text counts as empty, a null id as the largest, and other columns are ignored.
     """
     blocks = Blocks.of(docs, block_bytes)
-    n_groups = blocks.n_blocks // 2 + 1
-    sketch = CountMin.sized(sketch_depth, blocks.n_bytes * sketch_cells_per_byte)
+    sketch = CountMin.sized(blocks, sketch_depth, sketch_cells_per_byte)
+    to_groups, to_blocks = Mail(_CLAIM, blocks.n_blocks // 2 + 1), Mail(_RULING, blocks.n_blocks)
 
     def claim(block: int, rows: pa.Table, counters: pa.Table) -> pa.Table:
         windows = _Windows.of(rows, window_words)
-        return _claims(block, windows, np.flatnonzero(sketch.estimate(windows.keys, counters) > 1), n_groups)
+        suspects = np.flatnonzero(sketch.estimate(windows.keys, counters) > 1)
+        return to_groups.send(block, *_claims(windows, suspects, to_groups.n_receivers))
+
+    def rule(key: tuple, parcels: pa.Table) -> pa.Table:
+        return to_blocks.send(key[0].as_py(), *_rulings(*to_groups.open(parcels)))
+
+    def cut(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _cut(_Windows.of(rows, window_words), to_blocks.open(parcels)[1])
 
     counters = sketch.merged(blocks, lambda rows: _Windows.of(rows, window_words).keys)
-    rulings = blocks.apply_with(counters, claim, PARCEL).groupBy("receiver").applyInArrow(_rulings, PARCEL)
-    return blocks.apply_with(rulings, lambda _, rows, ruled: _cut(_Windows.of(rows, window_words), ruled), RESULT)
+    claims = to_groups.deliver(blocks.apply_with(counters, claim, PARCEL))
+    return blocks.apply_with(to_blocks.deliver(claims.applyInArrow(rule, PARCEL)), cut, RESULT)
 
 
 class _Windows(NamedTuple):
@@ -66,7 +74,6 @@ class _Windows(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table, width: int) -> "_Windows":
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         words = Words.of(rows["text"], VERBATIM_WORDS)
         hashes = words.hashes()
         counts, first_words = words.windows(width)
@@ -78,8 +85,8 @@ class _Windows(NamedTuple):
         return np.column_stack([self.keys[chosen], second_keys[self.first_words[chosen]]])
 
 
-def _claims(block: int, windows: _Windows, chosen: np.ndarray, n_groups: int) -> pa.Table:
-    """For each distinct chosen window, its first document in the block and whether others follow."""
+def _claims(windows: _Windows, chosen: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct chosen window: its group, and its first document in the block with whether others follow."""
     fingerprints, doc_ids = windows.fingerprints(chosen), windows.doc_ids[chosen]
     first = _first_equal(fingerprints)
     contested = np.zeros(len(chosen), bool)
@@ -90,19 +97,18 @@ def _claims(block: int, windows: _Windows, chosen: np.ndarray, n_groups: int) ->
     claims = np.empty(len(sent), _CLAIM)
     claims["fingerprint"] = fingerprints[sent].view("<u4")[:, :3]
     claims["doc_id"], claims["window"], claims["contested"] = doc_ids[sent], chosen[sent], contested[sent]
-    return pack(block, ((group, claims[part]) for group, part in by_receiver(groups[sent])))
+    return groups[sent], claims
 
 
-def _rulings(parcels: pa.Table) -> pa.Table:
+def _rulings(blocks: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Name each window's owner, its smallest doc_id, to the blocks that have a copy to remove."""
-    blocks, claims = unpack_all(parcels, _CLAIM)
     first = _first_equal(claims["fingerprint"])
     owners = claims["doc_id"].copy()
     np.minimum.at(owners, first, owners.copy())
     losing = np.flatnonzero(claims["contested"] | (claims["doc_id"] > owners[first]))
     rulings = np.empty(len(losing), _RULING)
     rulings["window"], rulings["owner"] = claims["window"][losing], owners[first[losing]]
-    return pack(parcels["receiver"][0].as_py(), ((block, rulings[part]) for block, part in by_receiver(blocks[losing])))
+    return blocks[losing], rulings
 
 
 def _first_equal(fingerprints: np.ndarray) -> np.ndarray:
@@ -111,8 +117,7 @@ def _first_equal(fingerprints: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
 
 
-def _cut(windows: _Windows, parcels: pa.Table) -> pa.Table:
-    _, rulings = unpack_all(parcels, _RULING)
+def _cut(windows: _Windows, rulings: np.ndarray) -> pa.Table:
     fingerprints = windows.fingerprints(np.arange(len(windows.keys)))
     ruling = places_in(as_keys(fingerprints), as_keys(fingerprints[rulings["window"]]))
     lost = windows.first_words[windows.doc_ids > np.append(rulings["owner"], _LAST_ID)[ruling]]

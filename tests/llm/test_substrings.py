@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridspread.llm import groups
 from gridspread.llm.blocks import Blocks
 from gridspread.llm.count_min import MAX_COUNT, CountMin
 from gridspread.llm.substrings import remove_repeated_passages
@@ -28,11 +29,12 @@ def brute_force(rows, width):
         yield doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 
 
-@pytest.mark.parametrize("depth, cells_per_byte", [(2, 1.0), (3, 0.0)])
-def test_any_size_of_sketch_gives_the_exact_result(spark, depth, cells_per_byte):
+@pytest.mark.parametrize("depth, cells_per_byte, fan_out", [(2, 1.0, 100), (3, 0.0, 100), (2, 1.0, 3)])
+def test_any_size_of_sketch_and_any_route_give_the_exact_result(spark, monkeypatch, depth, cells_per_byte, fan_out):
+    monkeypatch.setattr(groups, "MAX_FAN_OUT", fan_out)
     passage, stutter = prose(1, 120), "again " * 200
     rows = [
-        *((doc_id, f"{prose(doc_id, doc_id % 60)}\n{edited(passage, doc_id, doc_id % 3)}") for doc_id in range(99, 9, -1)),
+        *((seed, f"{prose(seed, seed % 60)}\n{edited(passage, seed, seed % 3)}") for seed in range(99, 9, -1)),
         (200, stutter),
         (201, stutter),
         (202, " ".join(passage.split()[:49])),
@@ -55,13 +57,27 @@ def test_spans_are_reported_and_the_rest_keeps_its_layout(spark):
     ]
 
 
+def test_three_passes_share_one_shuffle_of_the_texts(spark, small_dir):
+    result = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    result.collect()
+    assert result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString().count("FileScan") == 1
+
+
+def test_parcels_stay_few_among_millions_of_receivers():
+    mail, receivers = groups.Mail(np.dtype([("value", "<u4")]), 25_000_000), np.arange(0, 25_000_000, 50)
+    parcels = mail.send(7, receivers, receivers.astype(np.uint32).view(mail.record))
+    assert len(parcels) == 5000
+    assert mail.open(parcels)[1]["value"].tolist() == receivers.tolist()
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_merged_sketch_never_underestimates_and_clears_most_unique_keys(spark):
     rows = [(doc_id, prose(doc_id, 300) + " hot" * 2000) for doc_id in range(40)]
-    blocks, sketch = Blocks.of(documents(spark, rows)), CountMin.sized(depth=2, width=100_000)
+    blocks = Blocks.of(documents(spark, rows))
+    sketch = CountMin.sized(blocks, depth=2, cells_per_byte=100_000 / blocks.n_bytes)
 
     def estimates(block, own, counters):
         words = Words.of(own["text"], VERBATIM_WORDS)
