@@ -41,12 +41,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: doc_id, its SentencePiece ids, their number, and whether they decode to its very text."""
-    model = PieceModel()
-    return model.decode(model.encode(docs.select("doc_id", "text"))).select(
+    encoded = PieceModel().encode(docs.withColumn("text", F.coalesce("text", F.lit(""))), and_decode=True)
+    return encoded.select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trips"),
     )
 
 

@@ -1,30 +1,51 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
 A chunk is a word of the normalised text with the white-space markers before it. If no piece of the model
-reaches from a word into the next marker, a text's ids are those of its chunks in order, and each distinct
-chunk needs segmenting only once. For any other model the whole text is one chunk.
+reaches from a word into the next marker, a text's ids are those of its chunks in order. For any other model
+the whole text is one chunk.
+
+1. Every block of documents sends its distinct chunks to the buckets of the table.
+2. Every bucket segments each of its distinct chunks once, and answers the blocks in the order they asked.
+3. Every block joins the answers back to the positions of its chunks.
+
+A word as common as "the" is thus shuffled once per block, not once per use. The buckets are salted with
+the block's number divided by BLOCKS_PER_SALT, which bounds a bucket however large the corpus is.
 """
 
 import itertools
+import math
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from gridspread.llm.arrays import as_lists, cut_bytes, from_lists, offsets_of
-from gridspread.llm.rows import annotate, broadcast_model
-from gridspread.llm.text import slices_of, utf8
+from sentencepiece import SentencePieceProcessor
+
+from gridspread.llm.arrays import (
+    as_lists,
+    bucket_of,
+    cut_bytes,
+    from_lists,
+    offsets_of,
+    restored,
+    run_offsets,
+    squeezed,
+)
+from gridspread.llm.blocks import Blocks
+from gridspread.llm.groups import in_groups
+from gridspread.llm.rows import annotate
+from gridspread.llm.text import slices_of, stretch_hashes, utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_CHUNK_BYTES = 64
+BLOCKS_PER_SALT = 256
+_BUCKETS_PER_SALT = 64
 _MARKER = "▁"
-_TASK_TABLE_CHUNKS = 400_000
+_MESSAGE = "block int, bucket int, lengths binary, contents binary"
 # Appended to a serialised model, these fields override its normaliser's: no character map, no dummy
 # prefix and no removal of white space.
 _NO_NORMALISATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
@@ -38,115 +59,135 @@ class PieceModel:
 
     def __init__(self, path: str | None = None) -> None:
         self.proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-        processor = sentencepiece.SentencePieceProcessor(model_proto=self.proto)
+        processor = SentencePieceProcessor(model_proto=self.proto)
         self.vocabulary_size, self.end_id = processor.vocab_size(), processor.eos_id()
+        pieces = processor.id_to_piece(list(range(self.vocabulary_size)))
+        self.splits_at_markers = _MARKER in pieces and not any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
 
-    def chunk_table(self, docs: DataFrame, max_chunks: int | None = None) -> DataFrame:
-        """(chunk, n_uses, ids) for the corpus's distinct chunks of up to MAX_CHUNK_BYTES, or the most used."""
-        proto = self.proto
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            segmenter = _Segmenter(proto)
-            for batch in batches:
-                for part in slices_of(batch["text"]):
-                    _, chunks = segmenter.chunks(batch["text"][part])
-                    uses = {"chunk": chunks.dictionary.cast(pa.binary()), "n_uses": np.bincount(chunks.indices)}
-                    yield pa.record_batch(uses).filter(pc.less_equal(pc.binary_length(uses["chunk"]), MAX_CHUNK_BYTES))
-
-        def start_task():
-            segmenter = _Segmenter(proto)
-            return lambda chunks: [as_lists(*segmenter.segment(chunks.to_pylist()))]
-
-        uses = docs.select(F.col("text").cast("string")).mapInArrow(count, "chunk binary, n_uses long")
-        distinct = uses.groupBy("chunk").agg(F.sum("n_uses").alias("n_uses"))
-        if max_chunks is not None:
-            distinct = distinct.orderBy(F.desc("n_uses"), "chunk").limit(max_chunks)
-        return annotate(distinct, F.col("chunk"), "ids array<int>", start_task)
-
-    def encode(self, docs: DataFrame, add_end: bool = True, shared_chunks: int = 250_000) -> DataFrame:
-        """Add ``ids``: what the sentencepiece library gives for the whole text, then the end id if asked.
+    def encode(
+        self, docs: DataFrame, add_end: bool = True, and_decode: bool = False, block_bytes: int = 8 << 20
+    ) -> DataFrame:
+        """One row per input row: doc_id, text_hash and the ``ids`` that the sentencepiece library gives for its text.
 
-        The ``shared_chunks`` most used rows of the chunk table are broadcast, and each task extends its copy
-        by the rarer chunks that it meets. Ids are joined back to the chunks' positions within the task, so
-        no text is shuffled. With zero, the tasks start empty and the corpus is read once only.
-
-        A null text counts as empty. Other columns pass through, except one named ``ids``.
+        With ``and_decode``, the same tasks add what ``decode`` would. A null text counts as empty, and so gives
+        at most the end id. Other columns are ignored.
         """
         if add_end and self.end_id < 0:
             raise ValueError("the model has no end id")
-        proto, ending = self.proto, [self.end_id] if add_end else []
-        table = self.chunk_table(docs, shared_chunks).drop("n_uses").toArrow() if shared_chunks else None
-        shared = broadcast_model(docs.sparkSession, table)
-
-        def start_task():
-            segmenter = _Segmenter(proto, shared())
-            return lambda texts: [segmenter.encode(texts, ending)]
-
-        return annotate(docs, F.col("text").cast("string"), "ids array<int>", start_task)
+        blocks = Blocks.of(docs, block_bytes)
+        n_buckets = math.ceil(blocks.n_blocks / BLOCKS_PER_SALT) * _BUCKETS_PER_SALT
+
+        def join_back(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+            processor = SentencePieceProcessor(model_proto=self.proto)
+            chunks = _Chunks.of(rows["text"], processor, self.splits_at_markers)
+            table = as_lists(*_read(answers.sort_by("bucket"), np.int32))
+            ids = list(chunks.ids_of_texts(table, self.end_id if add_end else None))
+            rows = rows.drop_columns("text").append_column("ids", ids)
+            return rows.append_column("decoded", [_decoded(part, processor) for part in ids]) if and_decode else rows
+
+        questions = in_groups(blocks.apply(self._ask, _MESSAGE), "bucket", n_buckets)
+        answers = questions.applyInArrow(lambda asked: self._answer(asked), _MESSAGE)
+        schema = "doc_id long, text_hash long, ids array<int>" + ", decoded string" * and_decode
+        return blocks.apply_with(in_groups(answers, "block", blocks.n_blocks), join_back, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the library's text for ``ids``; null ids give an empty text. Other columns pass through."""
-        proto = self.proto
 
         def start_task():
-            processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
-
-            def decode(lists: pa.Array) -> list:
-                offsets, ids = from_lists(lists)
-                return [[processor.decode(own.tolist()) if len(own) else "" for own in np.split(ids, offsets[1:-1])]]
-
-            return decode
+            processor = SentencePieceProcessor(model_proto=self.proto)
+            return lambda ids: [_decoded(ids, processor)]
 
         return annotate(encoded, F.col("ids"), "decoded string", start_task)
 
-
-class _Segmenter:
-    """One task's table from chunk to ids, which are kept as the bytes of 32-bit integers."""
-
-    def __init__(self, proto: bytes, shared: pa.Table | None = None) -> None:
-        self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        self._plain = sentencepiece.SentencePieceProcessor(model_proto=proto + _NO_NORMALISATION)
-        pieces = self._plain.id_to_piece(list(range(self._plain.vocab_size())))
-        self._splits = _MARKER in pieces and not any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
-        self._table: dict[bytes, bytes] = {}
-        if shared is not None:
-            self._table.update(zip(shared["chunk"].to_pylist(), _as_bytes(*from_lists(shared["ids"].combine_chunks()))))
-        self._capacity = len(self._table) + _TASK_TABLE_CHUNKS
-
-    def chunks(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-        """The offsets of each text's chunks, and all chunks as codes into the distinct ones."""
-        marked = [self._normaliser.normalize(text) if text else b"" for text in utf8(texts)]
-        text_offsets, data = offsets_of([len(text) for text in marked]), np.frombuffer(b"".join(marked), np.uint8)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[text_offsets] = True
-        if self._splits:
-            first, second, third = _MARKER.encode()
-            is_marker = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            is_marker[3:] &= ~is_marker[:-3]
-            begins[: len(is_marker)] |= is_marker
-        cuts = np.flatnonzero(begins)
-        return np.searchsorted(cuts, text_offsets), cut_bytes(data, cuts).dictionary_encode()
-
-    def segment(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._plain.encode(chunks, num_threads=1) if chunks else []
-        return offsets_of([len(own) for own in ids]), np.fromiter(itertools.chain.from_iterable(ids), np.int32)
-
-    def encode(self, texts: pa.Array, ending: list[int]) -> pa.ListArray:
-        chunk_offsets, chunks = self.chunks(texts)
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._table.get, distinct))
-        new = [code for code, ids in enumerate(known) if ids is None]
-        for code, ids in zip(new, _as_bytes(*self.segment([distinct[code] for code in new]))):
-            known[code] = ids
-            if len(self._table) < self._capacity and len(distinct[code]) <= MAX_CHUNK_BYTES:
-                self._table[distinct[code]] = ids
-        _, ends, data = pa.array(known, pa.large_binary()).take(chunks.indices).buffers()
-        offsets = np.frombuffer(ends, np.int64)[chunk_offsets] // 4
-        ids = np.frombuffer(data, np.int32, offsets[-1])
-        if ending:
-            ids, offsets = np.insert(ids, offsets[1:], ending), offsets + np.arange(len(offsets))
-        return as_lists(offsets, ids)
-
-
-def _as_bytes(offsets: np.ndarray, ids: np.ndarray) -> list[bytes]:
-    return cut_bytes(ids, offsets * 4).to_numpy(zero_copy_only=False).tolist()
+    def _ask(self, block: int, rows: pa.Table) -> pa.Table:
+        chunks = _Chunks.of(rows["text"], SentencePieceProcessor(model_proto=self.proto), self.splits_at_markers)
+        bounds = run_offsets(chunks.buckets)
+        buckets = block // BLOCKS_PER_SALT * _BUCKETS_PER_SALT + chunks.buckets[bounds[:-1]]
+        return _messages(np.full(len(buckets), block), buckets, bounds, *_bytes_of(chunks.distinct))
+
+    def _answer(self, asked: pa.Table) -> pa.Table:
+        offsets, data = _read(asked, np.uint8)
+        chunks = cut_bytes(data, offsets).dictionary_encode()
+        segmenter = SentencePieceProcessor(model_proto=self.proto + _NO_NORMALISATION)
+        table = pa.concat_arrays(
+            pa.array(segmenter.encode(utf8(chunks.dictionary[part]), num_threads=1), pa.list_(pa.int32()))
+            for part in slices_of(chunks.dictionary, 1 << 19)
+        )
+        bounds = offsets_of([len(restored(lengths, np.int32)) for lengths in asked["lengths"].to_pylist()])
+        return _messages(asked["block"], asked["bucket"], bounds, *from_lists(table.take(chunks.indices)))
+
+
+class _Chunks(NamedTuple):
+    """A block's distinct chunks in order of their buckets, and each slice of its texts as offsets and codes."""
+
+    distinct: pa.Array
+    buckets: np.ndarray
+    slices: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, texts, processor: SentencePieceProcessor, at_markers: bool) -> "_Chunks":
+        offsets, chunks = zip(*(_cut(texts[part], processor, at_markers) for part in slices_of(texts)))
+        coded = pa.chunked_array(chunks).unify_dictionaries().chunks
+        bounds, data = _bytes_of(coded[0].dictionary)
+        buckets = bucket_of(stretch_hashes(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds)), _BUCKETS_PER_SALT)
+        order, codes = np.argsort(buckets.astype(np.uint16), kind="stable"), np.empty(len(buckets), np.int32)
+        codes[order] = np.arange(len(order))
+        slices = [(own, codes[part.indices.to_numpy()]) for own, part in zip(offsets, coded, strict=True)]
+        return cls(coded[0].dictionary.take(order), buckets[order], slices)
+
+    def ids_of_texts(self, table: pa.ListArray, end_id: int | None) -> Iterator[pa.ListArray]:
+        """For each slice the ids of its texts, given those of the distinct chunks."""
+        for chunk_offsets, codes in self.slices:
+            offsets, ids = from_lists(table.take(codes))
+            offsets = offsets[chunk_offsets]
+            if end_id is not None:
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield as_lists(offsets, ids)
+
+
+def _cut(texts, processor: SentencePieceProcessor, at_markers: bool) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The offsets of each text's chunks, and all chunks as codes into the distinct ones."""
+    marked = [processor.normalize(text) if text else b"" for text in utf8(texts)]
+    text_offsets, data = offsets_of([len(text) for text in marked]), np.frombuffer(b"".join(marked), np.uint8)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[text_offsets] = True
+    if at_markers:
+        first, second, third = _MARKER.encode()
+        is_marker = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_marker[3:] &= ~is_marker[:-3]
+        begins[: len(is_marker)] |= is_marker
+    cuts = np.flatnonzero(begins)
+    return np.searchsorted(cuts, text_offsets), cut_bytes(data, cuts).dictionary_encode()
+
+
+def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    offsets, ids = from_lists(lists)
+    return pa.array([processor.decode(own.tolist()) if len(own) else "" for own in np.split(ids, offsets[1:-1])])
+
+
+def _bytes_of(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and bytes of an unsliced binary array."""
+    offsets = offsets_of(pc.binary_length(chunks).to_numpy())
+    return offsets, np.frombuffer(chunks.buffers()[2], np.uint8, offsets[-1])
+
+
+def _messages(blocks, buckets, bounds: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> pa.Table:
+    """A ragged array cut at ``bounds`` into one compressed message for each block and bucket."""
+    parts = [offsets[start : stop + 1] for start, stop in itertools.pairwise(bounds)]
+    return pa.table(
+        {
+            "block": np.asarray(blocks, np.int32),
+            "bucket": np.asarray(buckets, np.int32),
+            "lengths": pa.array([squeezed(np.diff(part).astype(np.int32)) for part in parts], pa.binary()),
+            "contents": pa.array([squeezed(values[part[0] : part[-1]]) for part in parts], pa.binary()),
+        }
+    )
+
+
+def _read(messages: pa.Table, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values of the ragged arrays of all messages, end to end."""
+    lengths, values = (
+        np.concatenate([np.empty(0, own_kind), *(restored(one, own_kind) for one in messages[name].to_pylist())])
+        for name, own_kind in (("lengths", np.int32), ("contents", kind))
+    )
+    return offsets_of(lengths), values

@@ -36,7 +36,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The corpus as training sequences of 2,048 token ids, written to ``location`` and read back."""
     model = PieceModel()
-    encoded = model.encode(read_dataset(spark, data_dir, "documents"), shared_chunks=0)
+    encoded = model.encode(read_dataset(spark, data_dir, "documents"))
     return Packer(model.vocabulary_size).write(encoded, location or new_location(spark, "sequences"))
 
 
@@ -52,8 +52,8 @@ def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    model = PieceModel()
-    return model.decode(model.encode(read_dataset(spark, data_dir, "documents"))).select(
+    encoded = PieceModel().encode(read_dataset(spark, data_dir, "documents"), and_decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -74,19 +74,8 @@ class Words(NamedTuple):
         return words_and_gaps.take(np.arange(0, len(self.edges), 2)).view(pa.large_string()).dictionary_encode()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, read eight bytes at a time for all words at once."""
-        lanes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        starts = self.starts
-        lengths = self.edges[1::2] - starts
-        hashes = mix((lanes[starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        for done in (8, 16, 24):
-            left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]))
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : starts[word] + lengths[word]])
-        return hashes
+        """A 64-bit hash of every word."""
+        return stretch_hashes(self.data, self.starts, self.edges[1::2] - self.starts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of windows of ``width`` words, and the first word of every window."""
@@ -94,6 +83,20 @@ class Words(NamedTuple):
         return counts, ranges(self.offsets[:-1], counts)
 
 
+def stretch_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of ``data``, which ends with eight spare bytes. All are read eight bytes at a time."""
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = mix((lanes[starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    for done in (8, 16, 24):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]))
+        longer = longer[left > 8]
+    for one in longer:
+        hashes[one] = xxhash.xxh3_64_intdigest(data[starts[one] : starts[one] + lengths[one]])
+    return hashes
+
+
 def window_hashes(word_hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A hash of the ``width`` words that start at each word, built by doubling the covered length."""
     hashes, covered = mix(word_hashes, seed), 1

@@ -57,7 +57,7 @@ def test_written_matrices_give_back_every_document(spark, tmp_path, vocabulary_s
 
 def test_odd_texts_survive_encoding_and_packing(spark):
     model = PieceModel()
-    packer, tokens = Packer(model.vocabulary_size), model.encode(documents(spark, ODD_ROWS), shared_chunks=0)
+    packer, tokens = Packer(model.vocabulary_size), model.encode(documents(spark, ODD_ROWS))
     assert records(packer.unpack(packer.pack(tokens))) == records(tokens, "doc_id", "ids")
 
 

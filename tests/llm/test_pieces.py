@@ -6,8 +6,9 @@ import struct
 import pytest
 import sentencepiece
 
+from gridspread.llm import pieces
 from gridspread.llm.pieces import PieceModel
-from tests.llm.corpus import ODD_ROWS, documents, in_order
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import records
 
 PARTS = [" ", "  ", " " * 19, "\n", "\t", "▁", "the", "of", "Straße", "1234", "<s>", "<0x41>", "\x00", "😀", "�"]
@@ -18,8 +19,9 @@ CROSSING_PIECE = b"\x0a\x12\x0a\x0b" + "▁of▁the".encode() + b"\x15" + struct
 TRIM_WHITE_SPACE = b"\x1a\x02\x20\x01"
 
 
-@pytest.mark.parametrize("change, shared_chunks", [(b"", 0), (b"", 50), (CROSSING_PIECE, 50), (TRIM_WHITE_SPACE, 50)])
-def test_ids_and_decoded_texts_equal_the_librarys(spark, tmp_path, change, shared_chunks):
+@pytest.mark.parametrize("change, blocks_per_salt", [(b"", 3), (b"", 50), (CROSSING_PIECE, 50), (TRIM_WHITE_SPACE, 50)])
+def test_ids_and_decoded_texts_equal_the_librarys(spark, tmp_path, monkeypatch, change, blocks_per_salt):
+    monkeypatch.setattr(pieces, "BLOCKS_PER_SALT", blocks_per_salt)
     (tmp_path / "changed.model").write_bytes(PieceModel().proto + change)
     model = PieceModel(str(tmp_path / "changed.model"))
     library = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
@@ -27,20 +29,32 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, tmp_path, change, share
     assert (32_000 in library.encode(rows[-1][1])) == (change == CROSSING_PIECE)
 
     encoded = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in rows]
-    result = model.decode(model.encode(documents(spark, rows), shared_chunks=shared_chunks))
-    assert records(result, "doc_id", "ids", "decoded") == in_order((*row, library.decode(row[1])) for row in encoded)
+    expected, docs = in_order((*row, library.decode(row[1])) for row in encoded), documents(spark, rows)
+    for result in (model.decode(model.encode(docs)), model.encode(docs, and_decode=True)):
+        assert records(result, "doc_id", "ids", "decoded") == expected
 
 
-def test_the_table_has_each_marked_word_once(spark):
-    model = PieceModel()
+def test_each_marked_word_is_segmented_once_for_all_blocks(spark, monkeypatch):
+    n_segmented = spark.sparkContext.accumulator(0)
+
+    class Counting(sentencepiece.SentencePieceProcessor):
+        def encode(self, chunks, **options):
+            assert {chunk.decode() for chunk in chunks} <= {"▁to", "▁be", "▁▁to", "▁"}
+            n_segmented.add(len(chunks))
+            return super().encode(chunks, **options)
+
+    monkeypatch.setattr(pieces, "SentencePieceProcessor", Counting)
+    PieceModel().encode(documents(spark, list(enumerate(["to be  to", "to ", None] * 100)))).collect()
+    assert n_segmented.value == 4
+
+
+def test_a_block_of_several_slices_is_encoded_whole(spark):
+    model, session = PieceModel(), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
     library = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
-    table = records(model.chunk_table(documents(spark, [(1, "to be  to"), (2, "to "), (3, None), (4, "y" * 99)])))
-    assert [(chunk.decode(), n_uses, library.id_to_piece(ids)) for chunk, n_uses, ids in table] == [
-        ("▁", 1, ["▁"]),
-        ("▁be", 1, ["▁be"]),
-        ("▁to", 2, ["▁to"]),
-        ("▁▁to", 1, ["▁", "▁to"]),
-    ]
+    rows = [(0, None), (1, prose(1, 1000) * 400), (2, ""), (3, prose(3, 1000) * 400), (4, prose(1, 10))]
+    expected = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in rows]
+    assert records(model.encode(documents(session, rows)), "doc_id", "ids") == expected
 
 
 def test_nothing_to_encode_or_decode(spark):
