@@ -1,9 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Two sets can only link if they share one of their rarest shingles (the prefix filter). Sets chained by
-   such shingles form a neighbourhood, and no link leaves it. Most documents have none and stop here.
-3. Neighbourhoods are pooled and compared in size-banded tiles; see ``jaccard_tiles``.
+2. Two sets can only link if they share one of their rarest shingles (the prefix filter). All holders of such a
+   shingle are sent to one pool, chosen by the first of them. Most documents share none and stop here.
+3. Each pool is compared in size-banded tiles; see ``jaccard_tiles``.
 4. The tiles' links are closed into components. No step makes a row per pair.
 """
 
@@ -21,13 +21,14 @@ from gridspread.llm.blocks import BLOCK_BYTES, Blocks
 from gridspread.llm.components import connected_components, with_lowest
 from gridspread.llm.count_min import CountMin
 from gridspread.llm.jaccard_tiles import Tiling
-from gridspread.llm.rows import keep_rows
+from gridspread.llm.rows import keep_rows, result_of
 from gridspread.llm.text import FOLDED_WORDS, Words, window_hashes
-from gridspread.operators.joins import broadcast_if_small, salted_lookup
+from gridspread.operators.joins import salted_lookup
 from gridspread.sources.scratch import materialize
 
 _PROFILE = (
-    "doc_id long, text_hash long, row_id long, digest binary, n_shingles long, shingles binary, prefix array<long>"
+    "doc_id long, text_hash long, row_id long, digest binary, n_shingles long, "
+    "n_unshared long, shingles binary, prefix array<long>"
 )
 _SKETCH_CELLS_PER_BYTE = 2
 _PIVOTS = 16
@@ -56,19 +57,15 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     tiling = Tiling(Fraction(threshold).limit_denominator(10**6), tile_sets)
-    profiles = materialize(_profiles(Blocks.of(docs, block_bytes), shingle_words, tiling.threshold), "shingles")
-    classes = materialize(
-        profiles.groupBy("digest").agg(
-            F.min("row_id").alias("set_id"),
-            F.min("n_shingles").alias("n_shingles"),
-            F.count("*").alias("weight"),
-            F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "row_id")).alias("first"),
-        ),
-        "shingle-classes",
-    )
-    sets = profiles.where(F.col("shingles").isNotNull()).withColumnRenamed("row_id", "set_id")
-    links = _links(_pooled(classes, sets, tile_sets), sets, tiling, count_links)
-    return _per_document(profiles, classes, links, count_links)
+
+    def join() -> DataFrame:
+        profiles = materialize(_profiles(Blocks.of(docs, block_bytes), shingle_words, tiling.threshold), "shingles")
+        classes = materialize(_classes(profiles), "shingle-classes")
+        sets = profiles.where(F.size("prefix") > 0).withColumnRenamed("row_id", "set_id")
+        links = _links(_pooled(classes, sets, tiling), sets, tiling, count_links)
+        return _per_document(profiles, classes, links, count_links)
+
+    return result_of(docs.sparkSession, join, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -115,6 +112,7 @@ def _profiles(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
                 "row_id": row_ids,
                 "digest": digests,
                 "n_shingles": sizes,
+                "n_unshared": [np.count_nonzero(frequency == 1) for frequency in frequencies],
                 "shingles": pa.array(linkable, pa.binary()),
                 "prefix": as_lists(offsets_of([len(one) for one in prefixes]), np.concatenate(prefixes).view(np.int64)),
             }
@@ -131,19 +129,43 @@ def _shared_prefix(shingles: np.ndarray, frequency: np.ndarray, threshold: Fract
     return shingles[rarest[frequency[rarest] > 1]]
 
 
-def _pooled(classes: DataFrame, sets: DataFrame, pool_sets: int) -> DataFrame:
-    """The classes that have neighbours, each with a ``pool`` that holds its whole neighbourhood."""
+def _classes(profiles: DataFrame) -> DataFrame:
+    """Each distinct shingle set, with the row that represents it, its number of rows and the first of those."""
+    return profiles.groupBy("digest").agg(
+        F.min("row_id").alias("set_id"),
+        F.min("n_shingles").alias("n_shingles"),
+        F.min("n_unshared").alias("n_unshared"),
+        F.count("*").alias("weight"),
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "row_id")).alias("first"),
+    )
+
+
+def _pooled(classes: DataFrame, sets: DataFrame, tiling: Tiling) -> DataFrame:
+    """The classes that may have links, each with its sorted ``pools``. Two that link share at least one."""
     postings = (
-        sets.select("set_id", "prefix")
+        sets.select("set_id", "n_shingles", "n_unshared", "prefix")
         .join(classes, "set_id", "left_semi")
-        .select("set_id", F.explode("prefix").alias("shingle"))
+        .select("set_id", "n_shingles", "n_unshared", F.posexplode("prefix").alias("place", "shingle"))
+    )
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("n_holders"), F.min("set_id").alias("host"), F.min("n_shingles").alias("least_size")
+    )
+    # If this is the rarest shingle that a pair shares, they share no more than the shingles from here on.
+    numerator, denominator = tiling.threshold.as_integer_ratio()
+    most_shared = F.col("n_shingles") - F.col("n_unshared") - F.col("place")
+    visits = materialize(
+        salted_lookup(postings, holders.where("n_holders > 1"), "shingle", F.col("set_id"))
+        .where(most_shared * (numerator + denominator) >= (F.col("n_shingles") + F.col("least_size")) * numerator)
+        .groupBy("set_id", "host")
+        .agg(F.max("n_holders").alias("n_holders")),
+        "visits",
     )
-    anchored = with_lowest(postings, "shingle", "set_id").select("set_id", "lowest")
-    neighbourhoods = connected_components(anchored.toDF("node", "other"))
-    n_sets = neighbourhoods.count()
-    pool = F.pmod(F.xxhash64("component"), F.lit(max(1, math.ceil(n_sets / pool_sets))))
-    pools = neighbourhoods.select(F.col("node").alias("set_id"), pool.alias("pool"))
-    return materialize(classes.drop("digest", "first").join(broadcast_if_small(pools, n_sets), "set_id"), "pools")
+    # Small gatherings share pools of about one tile; a crowd gets its own.
+    n_visits, draw = visits.count(), F.shiftrightunsigned(F.xxhash64("host"), 8)
+    is_crowd = F.col("n_holders") > tiling.tile_sets // 4
+    pool = F.when(is_crowd, draw).otherwise(draw % max(1, math.ceil(n_visits / tiling.tile_sets)))
+    pools = visits.groupBy("set_id").agg(F.sort_array(F.collect_set(pool)).alias("pools"))
+    return materialize(classes.drop("digest", "first").join(pools, "set_id"), "pools")
 
 
 def _links(pooled: DataFrame, sets: DataFrame, tiling: Tiling, count_links: bool) -> DataFrame:
@@ -151,16 +173,17 @@ def _links(pooled: DataFrame, sets: DataFrame, tiling: Tiling, count_links: bool
     if count_links:
         return materialize(tiling.compare(seats.withColumn("passive", F.lit(False)), sets, count_links), "links")
 
-    # In a cell of several tiles, everything first meets a few pivots. The largest group that this
-    # connects is the core, whose members need not meet each other any more.
-    crowds = seats.groupBy("cell").agg(F.count("*").alias("n_seats")).where(F.col("n_seats") > tiling.capacity())
-    crowded = salted_lookup(seats, crowds, "cell", F.col("set_id")).where(F.col("n_seats").isNotNull())
-    is_pivot = F.pmod(F.xxhash64("set_id"), F.col("n_seats")) < _PIVOTS
+    # In a cell of several tiles, everything first meets a few pivots, among them the most typical set. The
+    # largest group that this connects in a pool is its core, whose members need not meet each other any more.
+    typical = F.min_by("set_id", F.struct("n_unshared", "set_id")).alias("typical")
+    crowds = seats.groupBy("cell").agg(F.count("*").alias("n_seats"), typical)
+    crowded = salted_lookup(seats, crowds, "cell", F.col("set_id")).where(F.col("n_seats") > tiling.capacity())
+    is_pivot = (F.pmod(F.xxhash64("set_id"), F.col("n_seats")) < _PIVOTS) | (F.col("set_id") == F.col("typical"))
     to_pivots = materialize(tiling.compare(crowded.withColumn("passive", ~is_pivot), sets, count_links), "links")
-    core_roots = to_pivots.groupBy("cell").agg(F.mode("root", deterministic=True).alias("core_root"))
-    core = salted_lookup(to_pivots, core_roots, "cell", F.col("set_id")).where("root = core_root")
-    core_seats = core.select("cell", "set_id", F.lit(True).alias("passive")).distinct()
-    seats = seats.join(core_seats, ["cell", "set_id"], "left").fillna(False)
+    core_roots = to_pivots.groupBy("pool").agg(F.mode("root", deterministic=True).alias("core_root"))
+    core = salted_lookup(to_pivots, core_roots, "pool", F.col("set_id")).where("root = core_root")
+    core_seats = core.select("pool", "set_id", F.lit(True).alias("passive")).distinct()
+    seats = seats.join(core_seats, ["pool", "set_id"], "left").fillna(False)
     return to_pivots.union(materialize(tiling.compare(seats, sets, count_links), "links"))
 
 

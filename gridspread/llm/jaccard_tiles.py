@@ -1,7 +1,8 @@
 """Exact comparison of shingle sets in size-banded tiles, behind a bitmap bound on their overlap.
 
 Band ``b`` is home to the sizes with ``b`` binary digits. A set also visits the lower bands that hold
-sizes it could link with, and every pair is judged in the home band of its smaller set.
+sizes it could link with, and every pair is judged in the home band of its smaller set. A link is counted
+in the first pool that both sets visit.
 """
 
 from fractions import Fraction
@@ -12,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.arrays import bounded_slices, offsets_of, ranges, row_numbers
+from gridspread.llm.arrays import bounded_slices, from_lists, offsets_of, ranges, row_numbers
 from gridspread.operators.joins import broadcast_if_small, salted_lookup
 from gridspread.sources.scratch import materialize
 
-LINKS = "cell long, set_id long, root long, n_links long"
+LINKS = "pool long, set_id long, root long, n_links long"
 _TILE_SHINGLES = 1 << 20
 _BITS_PER_SHINGLE = 4
 
@@ -28,12 +29,15 @@ class Tiling(NamedTuple):
     tile_sets: int
 
     def seats(self, sets: DataFrame) -> DataFrame:
-        """A row per set (set_id, n_shingles, weight, pool) and band; a pool's band is a ``cell``."""
+        """A row per set (set_id, n_shingles, weight, pools), pool and band; a pool's band is a ``cell``."""
         numerator, denominator = self.threshold.as_integer_ratio()
         least_partner = F.expr(f"(n_shingles * {numerator} + {denominator - 1}) div {denominator}")
         bands = F.sequence(F.length(F.bin(least_partner)), F.length(F.bin("n_shingles")))
-        seats = sets.select("set_id", "weight", "pool", F.explode(bands).alias("band"))
-        return seats.select((F.col("pool") * 64 + F.col("band")).alias("cell"), "set_id", "weight")
+        return (
+            sets.select("*", F.posexplode("pools").alias("n_earlier", "pool"))
+            .withColumns({"pools": F.slice("pools", 1, F.col("n_earlier") + 1), "band": F.explode(bands)})
+            .withColumn("cell", F.col("pool") * 64 + F.col("band"))
+        )
 
     def capacity(self) -> Column:
         """The number of sets in a tile of the row's cell, which is smaller for bands of long texts."""
@@ -53,16 +57,16 @@ class Tiling(NamedTuple):
         )
         n_active, n_passive, scatter = F.col("n_active"), F.col("n_passive"), F.xxhash64("set_id", "cell")
         tile = F.when(passive, n_active + F.pmod(scatter, n_passive)).otherwise(F.pmod(scatter, n_active))
-        n_partners = F.when(passive, n_active).otherwise(n_active + n_passive)
+        n_partners = F.when(passive, n_active).otherwise(n_active + n_passive).alias("n_partners")
         tiled = materialize(
             salted_lookup(seats, tile_counts, "cell", F.col("set_id"))
             .where(n_active > 0)
-            .select("cell", "set_id", "weight", tile.alias("tile"), n_partners.alias("n_partners")),
+            .select("cell", "set_id", "weight", *["pools"] * count_links, tile.alias("tile"), n_partners),
             "tiles",
         )
         meetings = (
             sets.select("set_id", "shingles")
-            .join(broadcast_if_small(tiled, tiled.count()), "set_id")
+            .join(tiled if count_links else broadcast_if_small(tiled, tiled.count()), "set_id")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
             .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
             .drop("partner", "n_partners")
@@ -80,6 +84,7 @@ def _meet(key: tuple, rows: pa.Table, threshold: Fraction, count_links: bool) ->
     size_limit = 1 << cell % 64
     sets = ShingleSets.of(rows["shingles"].to_pylist(), size_limit * _BITS_PER_SHINGLE)
     weights = rows["weight"].to_numpy()
+    pools_so_far = from_lists(rows["pools"].combine_chunks()) if count_links else None
     n_low = np.count_nonzero(rows["tile"].to_numpy() == low_tile)
     roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for one in range(n_low):
@@ -92,13 +97,15 @@ def _meet(key: tuple, rows: pa.Table, threshold: Fraction, count_links: bool) ->
                 shared = overlap(one, others)
                 union = sets.sizes[one] + sets.sizes[others] - shared
                 others = others[shared * threshold.denominator >= union * threshold.numerator]
+        if count_links and len(others):
+            others = others[_intersection(*pools_so_far, one, others) == 1]
         if len(others):
             n_links[one] += weights[others].sum()
             n_links[others] += weights[one]
             joined = np.append(roots[others], roots[one])
             roots[np.isin(roots, joined)] = joined.min()
     set_ids = rows["set_id"].to_numpy()
-    links = {"cell": np.full(len(rows), cell), "set_id": set_ids, "root": set_ids[roots], "n_links": n_links}
+    links = {"pool": np.full(len(rows), cell // 64), "set_id": set_ids, "root": set_ids[roots], "n_links": n_links}
     return pa.table(links).filter(n_links > 0)
 
 
@@ -129,11 +136,15 @@ class ShingleSets(NamedTuple):
         return (self.sizes[one] + self.sizes[others] - differing) // 2
 
     def intersection(self, one: int, others: np.ndarray) -> np.ndarray:
-        own = self.shingles[self.offsets[one] : self.offsets[one + 1]]
-        shared = np.empty(len(others), np.int64)
-        for part in bounded_slices(self.sizes[others], _TILE_SHINGLES // 8):
-            sizes = self.sizes[others[part]]
-            theirs = self.shingles[ranges(self.offsets[others[part]], sizes)]
-            found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            shared[part] = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
-        return shared
+        return _intersection(self.offsets, self.shingles, one, others)
+
+
+def _intersection(offsets: np.ndarray, values: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """How many values one non-empty sorted row of a ragged array shares with each of the others."""
+    own, sizes = values[offsets[one] : offsets[one + 1]], offsets[others + 1] - offsets[others]
+    shared = np.empty(len(others), np.int64)
+    for part in bounded_slices(sizes, _TILE_SHINGLES // 8):
+        theirs = values[ranges(offsets[others[part]], sizes[part])]
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        shared[part] = np.add.reduceat(found, offsets_of(sizes[part])[:-1], dtype=np.int64)
+    return shared

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from gridspread.llm.text import slices_of
 from gridspread.operators.joins import broadcast_if_small
-from gridspread.sources.scratch import materialize
+from gridspread.sources.scratch import materialize, new_location, scratch_scope
 
 Model = TypeVar("Model")
 IDENTITY = ("doc_id", "text_hash")
@@ -31,6 +31,15 @@ def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(shared.value)
 
 
+def result_of(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write the job's result to the shared folder, and remove the tables that it wrote on the way."""
+    path = new_location(spark, label)
+    with scratch_scope(spark):
+        result = job()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def annotate(
     rows: DataFrame, source: Column, schema: str, start_task: Callable[[], Callable[[pa.Array], list]]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridspread.llm import jaccard_tiles
 from gridspread.llm.components import connected_components
 from gridspread.llm.jaccard import drop_near_duplicates, jaccard_join
 from gridspread.llm.jaccard_tiles import ShingleSets
@@ -19,7 +20,7 @@ from tests.support import records
 def brute_force(rows, width, percent):
     """(doc_id, n_shingles, component_id, component_size, n_links) from all pairs."""
     split = [words_of(folded(text)) for _, text in rows]
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in split]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
     groups, n_links = [{row} for row in range(len(rows))], Counter()
     for one, other in itertools.combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
@@ -59,6 +60,29 @@ def test_small_tiles_and_blocks_find_every_link(spark, width, percent, count_lin
     assert sum(row[3] for row in kept) == len(rows)
 
 
+LONG_TEXT, TEMPLATE = prose(1, 10_100).split(), prose(2, 124)
+SHAPES = {
+    "a chain of overlaps": ([" ".join(LONG_TEXT[start : start + 104]) for start in range(0, 10_000, 10)], 1),
+    "a crowd of near copies": ([edited(TEMPLATE, seed, 1) for seed in range(1000)], 1),
+    "a template that falls short": ([f"{TEMPLATE} {prose(seed, 30)}" for seed in range(10, 1010)], 1000),
+    "a template that links them all": ([TEMPLATE, *(f"{TEMPLATE} {prose(seed, 30)}" for seed in range(10, 1009))], 1),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_related_texts_do_not_meet_all_their_tiles(spark, monkeypatch, shape):
+    (texts, n_components), n_shipped = SHAPES[shape], spark.sparkContext.accumulator(0)
+
+    def counted(key, rows, *settings, meet=jaccard_tiles._meet):
+        n_shipped.add(len(rows))
+        return meet(key, rows, *settings)
+
+    monkeypatch.setattr(jaccard_tiles, "_meet", counted)
+    groups = jaccard_join(documents(spark, list(enumerate(texts))), count_links=False, tile_sets=16)
+    assert groups.where("kept").count() == n_components
+    assert n_shipped.value < 0.3 * len(texts) ** 2 / 16
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (4, None), (5, None)])
