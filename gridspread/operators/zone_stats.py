@@ -224,7 +224,8 @@ def zone_stats(
     days = _with_own_week(_with_seven_day_averages(_days(prices, settings)))
     days = days.withColumn("calendar", F.struct(*_AVERAGED.values(), *_AVERAGED, *weekly))
     blocks = _day_blocks(days, settings, span).select("zone", "day", "block", "is_copy", "calendar")
-    rows = clean(prices).withColumn("day", _day(settings)).join(blocks, ["zone", "day"])
+    # Left to choose, Spark may broadcast a small price table and then run all frames in the few tasks of the days.
+    rows = clean(prices).withColumn("day", _day(settings)).join(blocks.hint("merge"), ["zone", "day"])
     return (
         _rolling_stats(rows, settings)
         .where(~F.col("is_copy") & span.holds())

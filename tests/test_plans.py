@@ -66,6 +66,10 @@ def test_zone_statistics_scan_twice_and_join_once(spark, small_dir, plan_of):
     assert [node for node in nodes if node == "Scan" or "Join" in node] == ["Scan", "Scan", "SortMergeJoin"]
 
 
+def test_zone_frames_are_spread_by_block_however_small_the_prices(data, plan_of):
+    assert re.search(r"hashpartitioning\(zone#\d+, block#", plan_of(zone_stats(data.market.monitored(data.prices))))
+
+
 def test_the_pair_scan_asks_for_a_task_per_pair_of_tiles(spark, plan_of):
     zones = [f"ZONE_{number}" for number in range(16)]
     scan = zone_pair_scan(price_table(spark, **dict.fromkeys(zones, [1.0])), Market.of(spark, zones), 1, tile_zones=1)
