@@ -15,8 +15,9 @@ _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=Non
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="gridspread-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """Removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="gridspread-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _single_machine_root()
+        return _single_machine_root().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
