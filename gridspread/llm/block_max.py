@@ -10,7 +10,10 @@ _DECIMALS = 12
 
 
 class BlockMaxIndex(NamedTuple):
-    """Positive sparse vectors, as postings by term and block with the greatest weight of each."""
+    """Positive sparse vectors, as postings by term and block with the greatest weight of each.
+
+    Every vector and every query ends with the last term. It adds to products, but alone it finds no row.
+    """
 
     block_size: int
     maxima: np.ndarray
@@ -31,11 +34,12 @@ class BlockMaxIndex(NamedTuple):
         return cls(block_size, maxima.reshape(n_terms, n_blocks), offsets, rows[order] % block_size, weights[order])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the greatest positive product and their products; ties go to the earlier row.
+        """The ``k`` rows with the greatest product and their products; ties go to the earlier row.
 
         Blocks are opened in order of their bound, until none can reach the k-th product found so far.
         """
-        bounds = weights @ self.maxima[terms]
+        bounds = weights[:-1] @ self.maxima[terms[:-1]]
+        bounds += (bounds > 0) * weights[-1] * self.maxima[-1]
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, products, n_opened = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
@@ -49,7 +53,8 @@ class BlockMaxIndex(NamedTuple):
         return rows, products
 
     def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = (blocks[:, None] + terms * self.maxima.shape[1]).ravel()
+        n_blocks, terms = self.maxima.shape[1], terms[:-1]
+        lists = (blocks[:, None] + terms * n_blocks).ravel()
         lengths = self.offsets[lists + 1] - self.offsets[lists]
         postings = ranges(self.offsets[lists], lengths)
         block_places, term_places = np.divmod(np.repeat(np.arange(len(lists)), lengths), len(terms))
@@ -57,4 +62,5 @@ class BlockMaxIndex(NamedTuple):
         totals = np.bincount(slots, self.weights[postings] * weights[term_places])
         found = np.flatnonzero(totals)
         rows = blocks[found // self.block_size] * self.block_size + found % self.block_size
-        return rows, totals[found].round(_DECIMALS)
+        common = weights[-1] * self.weights[self.offsets[-1 - n_blocks] + rows]
+        return rows, (totals[found] + common).round(_DECIMALS)

@@ -1,33 +1,31 @@
 """Toxicity scores from the votes of the most similar labelled documents.
 
-Similarity is the exact cosine of TF-IDF vectors. A few words make a long text toxic, and over all words
-the nearest examples would merely share its topic. The vectors therefore span the telling terms: the words
-and word beginnings that are significantly more frequent in toxic examples.
+Similarity is the exact cosine of TF-IDF vectors. A few words make a long text toxic, and with a dimension
+for every word the nearest examples would merely share its topic. So only the telling terms have their own
+(see ``terms``), and one more pools all words, which makes vectors differ in how dense those terms are.
+Only examples that share a telling term with a text are its neighbours.
 """
 
-import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.arrays import as_lists, from_lists, offsets_of, places_in, row_numbers, run_offsets
+from gridspread.llm.arrays import as_lists, from_lists, offsets_of, row_numbers
 from gridspread.llm.block_max import BlockMaxIndex
 from gridspread.llm.labelled import labelled_sample
 from gridspread.llm.rows import annotate, broadcast_model
-from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, slices_of, window_hashes
-from gridspread.sources.scratch import materialize
+from gridspread.llm.terms import telling_terms, term_counts, with_term_counts
+from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, window_hashes
+from gridspread.sources.scratch import materialize, scratch_scope
 
-STEM_CHARACTERS = 4
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>, terms array<string>"
-_MIN_EXAMPLES_PER_TERM = 3
-_MAX_MENTIONS_PER_EXAMPLE = 3
 _CALIBRATION_FOLDS = 8
-_PRIOR_VOTES = 0.5
+# A vote weighs the square of its cosine over its cosine distance, which is padded so that a twin counts 100.
+_DISTANCE_PADDING = 0.1
+_PRIOR_WEIGHT = 10
 
 
 class ToxicityModel(NamedTuple):
@@ -52,11 +50,11 @@ class ToxicityModel(NamedTuple):
         return annotate(docs, F.col("text").cast("string"), _VERDICT, lambda: model()._score)
 
     def _score(self, texts: pa.Array) -> list:
-        offsets, terms, counts = _term_counts(texts, self.terms)
+        offsets, terms, counts = term_counts(texts, self.terms)
         weights = _unit_weights(offsets, terms, counts, self.idf)
         votes, n_found = np.full(len(texts), self.prior), np.zeros(len(texts), np.int64)
         found, cosines = [np.empty(0, np.int64)], [np.empty(0)]
-        for row in np.flatnonzero(np.diff(offsets)):
+        for row in np.flatnonzero(np.diff(offsets) > 1):
             own = slice(offsets[row], offsets[row + 1])
             examples, similarities = self.index.nearest(terms[own], weights[own], self.n_neighbours)
             votes[row], n_found[row] = self._vote(examples, similarities), len(examples)
@@ -70,13 +68,13 @@ class ToxicityModel(NamedTuple):
         return [
             _sigmoid(slope * _logit(votes) + shift),
             as_lists(offsets_of(n_found), evidence),
-            as_lists(offsets, self.terms.take(terms)),
+            as_lists(offsets - np.arange(len(offsets)), self.terms.take(terms[terms < len(self.terms)])),
         ]
 
     def _vote(self, examples: np.ndarray, similarities: np.ndarray) -> float:
         """The toxic share of the votes. Far examples count little, which leaves the prior to decide."""
-        weights = similarities**3
-        return (weights @ self.labels[examples] + _PRIOR_VOTES * self.prior) / (weights.sum() + _PRIOR_VOTES)
+        weights = (similarities / (1 - similarities + _DISTANCE_PADDING)) ** 2
+        return (weights @ self.labels[examples] + _PRIOR_WEIGHT * self.prior) / (weights.sum() + _PRIOR_WEIGHT)
 
 
 def fit_toxicity(
@@ -93,32 +91,29 @@ def fit_toxicity(
     eighth of the examples takes no part in choosing terms; the votes that they get from the others
     calibrate the scores. Without examples every text scores one half.
     """
-    sample = materialize(_without_copies(labelled_sample(docs, labels, label, max_examples)), "examples")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
-    terms = _telling_terms(sample.where(~calibrates), max_terms)
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(_without_copies(labelled_sample(docs, labels, label, max_examples)), "examples")
+        terms = telling_terms(sample.where(~calibrates), max_terms)
+        vectors = with_term_counts(sample, terms).drop("text").withColumn("calibrates", calibrates)
+        # Similar examples share blocks, which tightens the blocks' bounds. Those without telling terms come last.
+        examples = vectors.orderBy("term_ids", "counts", "doc_id").limit(max_examples).toArrow()
     idf = _inverse_frequencies(docs, terms)
-    examples = (
-        _with_term_counts(sample, terms)
-        .select("doc_id", "label", "term_ids", "counts", calibrates.alias("calibrates"))
-        .toArrow()
-    )
-    # Examples with the same terms share blocks, which tightens the blocks' bounds. Those with none come last.
-    keys = [(not row["term_ids"], row["term_ids"], row["doc_id"]) for row in examples.to_pylist()]
-    examples = examples.take(np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64))
     offsets, term_ids = from_lists(examples["term_ids"].combine_chunks())
     weights = _unit_weights(offsets, term_ids, from_lists(examples["counts"].combine_chunks())[1], idf)
     marks, sizes = examples["label"].to_numpy(), np.diff(offsets)
-    index = BlockMaxIndex.of(row_numbers(sizes), term_ids, weights, len(terms))
-    prior = (marks[sizes == 0].sum() + 1) / (np.count_nonzero(sizes == 0) + 2)
+    indexed = slice(sizes[sizes > 1].sum())
+    index = BlockMaxIndex.of(row_numbers(sizes)[indexed], term_ids[indexed], weights[indexed], len(idf))
+    prior = (marks[sizes == 1].sum() + 1) / (np.count_nonzero(sizes == 1) + 2)
     model = ToxicityModel(terms, idf, index, examples["doc_id"].to_numpy(), marks, n_neighbours, prior)
 
-    judged, votes = np.flatnonzero(examples["calibrates"].to_numpy()), []
-    for row in judged:
+    judged, votes = examples["calibrates"].to_numpy(), np.full(len(marks), prior)
+    for row in np.flatnonzero(judged & (sizes > 1)):
         own = slice(offsets[row], offsets[row + 1])
         found, similarities = index.nearest(term_ids[own], weights[own], n_neighbours + 1)
         others = np.flatnonzero(found != row)[:n_neighbours]
-        votes.append(model._vote(found[others], similarities[others]))
-    return model._replace(calibration=_platt_scaling(_logit(np.array(votes)), marks[judged]))
+        votes[row] = model._vote(found[others], similarities[others])
+    return model._replace(calibration=_platt_scaling(_logit(votes[judged]), marks[judged]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -142,85 +137,14 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return families.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "label")
 
 
-def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The spelling and then the stem of each distinct word; and for every word its text and its code."""
-    words = Words.of(texts, ALPHANUMERIC_WORDS)
-    coded = words.spellings()
-    spellings = pc.utf8_lower(coded.dictionary).cast(pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, STEM_CHARACTERS), "*", "")
-    stems = pc.if_else(pc.greater_equal(pc.utf8_length(spellings), STEM_CHARACTERS), stems, None)
-    return pa.concat_arrays([spellings, stems]), row_numbers(words.counts), coded.indices.to_numpy()
-
-
-def _count(term_of: np.ndarray, n_terms: int, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted (text, term, count), given the terms of all spellings and stems; ``n_terms`` stands for none."""
-    keys = []
-    for own_terms in term_of.reshape(2, -1):
-        known = np.flatnonzero((own_terms < n_terms)[codes])
-        keys.append(rows[known] << 32 | own_terms[codes[known]])
-    keys = np.sort(np.concatenate(keys))
-    runs = run_offsets(keys)
-    return keys[runs[:-1]] >> 32, keys[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
-
-
-def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The offsets, term ids and counts of each text's sparse vector."""
-    spelled, rows, codes = _occurrences(texts)
-    rows, term_ids, counts = _count(places_in(spelled, terms), len(terms), rows, codes)
-    return np.searchsorted(rows, np.arange(len(texts) + 1)), term_ids, counts
-
-
-def _with_term_counts(docs: DataFrame, terms: pa.Array) -> DataFrame:
-    def vectors(texts: pa.Array) -> list:
-        offsets, term_ids, counts = _term_counts(texts, terms)
-        return [as_lists(offsets, term_ids), as_lists(offsets, counts)]
-
-    return annotate(docs, F.col("text").cast("string"), "term_ids array<long>, counts array<long>", lambda: vectors)
-
-
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of examples and term: the toxic examples that hold it, and its mentions in those and in all."""
-    for batch in batches:
-        for part in slices_of(batch["text"]):
-            spelled, rows, codes = _occurrences(batch["text"][part])
-            terms = spelled.drop_null().unique()
-            rows, term_ids, counts = _count(places_in(spelled, terms), len(terms), rows, codes)
-            toxic, mentions = batch["label"][part].to_numpy()[rows], np.minimum(counts, _MAX_MENTIONS_PER_EXAMPLE)
-            sums = [np.bincount(term_ids, values, len(terms)) for values in (toxic, toxic * mentions, mentions)]
-            yield pa.record_batch([terms, *np.array(sums, float)], ["term", "n_examples", "toxic", "total"])
-
-
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose G statistic for toxicity exceeds what chance would give the best of so many terms."""
-    mentions = materialize(
-        sample.select("text", "label")
-        .mapInArrow(_mentions, "term string, n_examples double, toxic double, total double")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("n_examples", "toxic", "total"))),
-        "mentions",
-    )
-    n_terms, share = mentions.agg(F.count("*"), F.try_divide(F.sum("toxic"), F.sum("total"))).first()
-    if not share or share == 1:
-        return pa.array([], pa.string())
-
-    def surprise(observed: Column, expected_share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("total") * expected_share))).otherwise(0.0)
-
-    toxic, total = F.col("toxic"), F.col("total")
-    statistic = surprise(toxic, share) + surprise(total - toxic, 1 - share)
-    telling = (F.col("n_examples") >= _MIN_EXAMPLES_PER_TERM) & (toxic > total * share)
-    best = mentions.where(telling & (statistic > 2 * math.log(n_terms))).orderBy(statistic.desc(), "term")
-    return pa.array([row.term for row in best.limit(max_terms).collect()], pa.string())
-
-
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Smoothed IDF over all documents, which an extra term that every document holds counts."""
-    held = F.explode(F.array_append("term_ids", F.lit(len(terms)).cast("long"))).alias("term_id")
-    holders = _with_term_counts(docs.select("text"), terms).select(held).groupBy("term_id").count()
+    """Smoothed IDF over all documents. Every one of them holds the pooled term, which comes last."""
+    held = with_term_counts(docs.select("text"), terms).select(F.explode("term_ids").alias("term_id"))
+    holders = held.groupBy("term_id").count()
     frequencies = np.zeros(len(terms) + 1)
     for term_id, count in holders.collect():
         frequencies[term_id] = count
-    return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
+    return np.log((1 + frequencies[-1]) / (1 + frequencies)) + 1
 
 
 def _unit_weights(offsets: np.ndarray, term_ids: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

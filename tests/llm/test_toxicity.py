@@ -44,13 +44,14 @@ def test_unlabelled_texts_are_told_apart_with_calibrated_scores(spark, model):
 def test_evidence_is_the_exact_cosine_with_frequencies_from_all_documents(spark, model):
     def counts(text):
         words = (text or "").split()
-        terms = [*words, *(f"{word[:4]}*" for word in words if len(word) >= 4)]
+        terms = [*words, *(f"{word[:length]}*" for word in words for length in range(4, min(len(word), 8) + 1))]
         return Counter(term for term in terms if term in known)
 
     def vector(text):
         idf = {term: math.log((1 + len(corpus)) / (1 + holders[term])) + 1 for term in known}
-        weights = np.array([(1 + math.log(n)) * idf[term] if (n := counts(text)[term]) else 0 for term in known])
-        return weights / (np.linalg.norm(weights) or 1)
+        weights = [(1 + math.log(n)) * idf[term] if (n := counts(text)[term]) else 0 for term in known]
+        weights = np.append(weights, 1 + math.log(1 + len((text or "").split())))
+        return weights / np.linalg.norm(weights)
 
     known, corpus = model.terms.to_pylist(), [*ROWS, *COPIES, *ODD_ROWS]
     holders = Counter(term for _, text in corpus for term in counts(text))
@@ -65,6 +66,27 @@ def test_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(model):
     assert "turnip" not in model.terms.to_pylist()
 
 
+def test_a_much_quoted_toxic_passage_does_not_taint_its_ordinary_words(spark):
+    passage = f"{' '.join(VOCABULARY[:8])} turnip quux"
+    quoting = [(doc_id, f"{example(6 * doc_id + 1)} {passage}") for doc_id in range(3000, 3300)]
+    marks = [(doc_id, int(doc_id % 6 == 0 or doc_id >= 3000)) for doc_id, _ in ROWS + quoting]
+    terms = fit_toxicity(documents(spark, ROWS + quoting), labels(spark, "toxic", marks)).terms.to_pylist()
+    assert sorted(terms) == ["quux", "vytwurst", "wyrmtus", "zork*"]
+
+
+def test_a_stem_catches_unseen_forms_and_spares_words_that_only_begin_alike(spark):
+    def text(doc_id):
+        ending = prose(doc_id, 1)
+        return f"{example(6 * doc_id + 1)} {'zorkvy' if doc_id % 4 == 0 else 'zorkus'}{ending}"
+
+    rows = [(doc_id, text(doc_id)) for doc_id in range(400)]
+    marks = labels(spark, "toxic", [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(300)])
+    model = fit_toxicity(documents(spark, rows), marks)
+    assert model.terms.to_pylist() == ["zorkvy*"]
+    kept = records(drop_toxic(documents(spark, rows[300:]), model), "doc_id")
+    assert kept == [(doc_id,) for doc_id in range(300, 400) if doc_id % 4]
+
+
 def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, f"{' '.join(VOCABULARY * 100)} ZORKWIT, quux!")])
     kept = drop_toxic(docs, model)
@@ -82,9 +104,10 @@ def test_without_examples_every_text_scores_one_half(spark):
 def test_the_block_max_index_equals_a_full_scan_ties_included(block_size):
     generator = np.random.default_rng(0)
     matrix = generator.integers(1, 5, (700, 30)) * (generator.random((700, 30)) < 0.1) / 4
+    matrix[:, -1] = generator.integers(1, 5, 700) / 4
     index = BlockMaxIndex.of(*np.nonzero(matrix), matrix[matrix > 0], 30, block_size)
     for query in matrix[:80]:
         products = matrix @ query
-        expected = [row for row in np.argsort(-products, kind="stable")[:10] if products[row]]
+        expected = [row for row in np.argsort(-products, kind="stable") if matrix[row, :-1] @ query[:-1]][:10]
         rows, found = index.nearest(np.flatnonzero(query), query[query > 0], 10)
         assert (rows.tolist(), found.tolist()) == (expected, products[expected].tolist())
