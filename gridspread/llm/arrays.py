@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -90,10 +91,10 @@ def cut_bytes(data, offsets: np.ndarray) -> pa.Array:
 def squeezed(values: np.ndarray) -> bytes:
     """A compressed array. Its bytes are first grouped by their place in a value, so that unused ones cost nothing."""
     planes = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+    return zstandard.compress(planes, level=1)
 
 
 def restored(payload: bytes, kind) -> np.ndarray:
     """The array of the given type that was ``squeezed``."""
-    planes = np.frombuffer(pa.decompress(payload[4:], int.from_bytes(payload[:4]), "zstd"), np.uint8)
+    planes = np.frombuffer(zstandard.decompress(payload), np.uint8)
     return planes.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind)

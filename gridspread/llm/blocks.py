@@ -7,14 +7,14 @@ every pass, and every new attempt after a lost executor, sees the same blocks.
 import math
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridspread.llm.arrays import restored, squeezed
 from gridspread.llm.groups import in_groups, shuffle_partitions
 from gridspread.llm.rows import identified
+from gridspread.llm.text import slices_of, utf8
 
 BLOCK_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -52,10 +52,11 @@ def corpus_bytes(docs: DataFrame) -> int:
 
 
 def _squeezed_texts(texts: pa.Array) -> pa.Array:
-    return pa.array([squeezed(np.frombuffer(text.as_buffer() or b"", np.uint8)) for text in texts], pa.binary())
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.concat_arrays(pa.array(map(compress, utf8(texts[part])), pa.binary()) for part in slices_of(texts))
 
 
 def _opened(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    texts = pa.array([restored(text, np.uint8).tobytes() for text in rows["text"].to_pylist()], pa.binary())
+    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, utf8(rows["text"])), pa.binary())
     return rows.select(["doc_id", "text_hash"]).append_column("text", texts.view(pa.string()))

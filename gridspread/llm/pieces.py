@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -45,7 +46,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCKS_PER_SALT = 256
 _BUCKETS_PER_SALT = 64
 _MARKER = "▁"
-_MESSAGE = "block int, bucket int, lengths binary, contents binary"
+_MESSAGE = "block int, bucket int, n_chunks long, lengths binary, contents binary"
 # Appended to a serialised model, these fields override its normaliser's: no character map, no dummy
 # prefix and no removal of white space.
 _NO_NORMALISATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
@@ -61,6 +62,7 @@ class PieceModel:
         self.proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         processor = SentencePieceProcessor(model_proto=self.proto)
         self.vocabulary_size, self.end_id = processor.vocab_size(), processor.eos_id()
+        self.id_type = np.min_scalar_type(self.vocabulary_size)
         pieces = processor.id_to_piece(list(range(self.vocabulary_size)))
         self.splits_at_markers = _MARKER in pieces and not any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
 
@@ -80,7 +82,7 @@ class PieceModel:
         def join_back(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
             processor = SentencePieceProcessor(model_proto=self.proto)
             chunks = _Chunks.of(rows["text"], processor, self.splits_at_markers)
-            table = as_lists(*_read(answers.sort_by("bucket"), np.int32))
+            table = as_lists(*_read(answers.sort_by("bucket"), self.id_type))
             ids = list(chunks.ids_of_texts(table, self.end_id if add_end else None))
             rows = rows.drop_columns("text").append_column("ids", ids)
             return rows.append_column("decoded", [_decoded(part, processor) for part in ids]) if and_decode else rows
@@ -109,11 +111,12 @@ class PieceModel:
         offsets, data = _read(asked, np.uint8)
         chunks = cut_bytes(data, offsets).dictionary_encode()
         segmenter = SentencePieceProcessor(model_proto=self.proto + _NO_NORMALISATION)
+        id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         table = pa.concat_arrays(
-            pa.array(segmenter.encode(utf8(chunks.dictionary[part]), num_threads=1), pa.list_(pa.int32()))
-            for part in slices_of(chunks.dictionary, 1 << 19)
+            pa.array(segmenter.encode(utf8(chunks.dictionary[part]), num_threads=1), id_lists)
+            for part in slices_of(chunks.dictionary, 1 << 16)
         )
-        bounds = offsets_of([len(restored(lengths, np.int32)) for lengths in asked["lengths"].to_pylist()])
+        bounds = offsets_of(asked["n_chunks"].to_numpy())
         return _messages(asked["block"], asked["bucket"], bounds, *from_lists(table.take(chunks.indices)))
 
 
@@ -130,7 +133,10 @@ class _Chunks(NamedTuple):
         coded = pa.chunked_array(chunks).unify_dictionaries().chunks
         bounds, data = _bytes_of(coded[0].dictionary)
         buckets = bucket_of(stretch_hashes(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds)), _BUCKETS_PER_SALT)
-        order, codes = np.argsort(buckets.astype(np.uint16), kind="stable"), np.empty(len(buckets), np.int32)
+        # Sorted chunks, and their ids, compress better.
+        keys = pa.record_batch({"bucket": buckets, "chunk": coded[0].dictionary})
+        order = pc.sort_indices(keys, [("bucket", "ascending"), ("chunk", "ascending")]).to_numpy()
+        codes = np.empty(len(order), np.int32)
         codes[order] = np.arange(len(order))
         slices = [(own, codes[part.indices.to_numpy()]) for own, part in zip(offsets, coded, strict=True)]
         return cls(coded[0].dictionary.take(order), buckets[order], slices)
@@ -142,7 +148,7 @@ class _Chunks(NamedTuple):
             offsets = offsets[chunk_offsets]
             if end_id is not None:
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield as_lists(offsets, ids)
+            yield as_lists(offsets, ids.astype(np.int32))
 
 
 def _cut(texts, processor: SentencePieceProcessor, at_markers: bool) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -174,20 +180,20 @@ def _bytes_of(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _messages(blocks, buckets, bounds: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> pa.Table:
     """A ragged array cut at ``bounds`` into one compressed message for each block and bucket."""
     parts = [offsets[start : stop + 1] for start, stop in itertools.pairwise(bounds)]
+    compress = zstandard.ZstdCompressor(level=6).compress
     return pa.table(
         {
             "block": np.asarray(blocks, np.int32),
             "bucket": np.asarray(buckets, np.int32),
+            "n_chunks": np.diff(bounds),
             "lengths": pa.array([squeezed(np.diff(part).astype(np.int32)) for part in parts], pa.binary()),
-            "contents": pa.array([squeezed(values[part[0] : part[-1]]) for part in parts], pa.binary()),
+            "contents": pa.array([compress(values[part[0] : part[-1]]) for part in parts], pa.binary()),
         }
     )
 
 
 def _read(messages: pa.Table, kind) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values of the ragged arrays of all messages, end to end."""
-    lengths, values = (
-        np.concatenate([np.empty(0, own_kind), *(restored(one, own_kind) for one in messages[name].to_pylist())])
-        for name, own_kind in (("lengths", np.int32), ("contents", kind))
-    )
-    return offsets_of(lengths), values
+    lengths = b"".join(restored(payload, np.int32) for payload in utf8(messages["lengths"]))
+    values = b"".join(map(zstandard.decompress, utf8(messages["contents"])))
+    return offsets_of(np.frombuffer(lengths, np.int32)), np.frombuffer(values, kind)

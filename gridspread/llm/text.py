@@ -31,7 +31,7 @@ ALPHABETIC_WORDS = word_rule(_NOT_ALPHANUMERIC + string.digits, fold_case=True)
 
 def utf8(texts) -> list[bytes]:
     """Each text's bytes; a null text has none."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def slices_of(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
