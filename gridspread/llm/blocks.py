@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridspread.llm.groups import in_groups, shuffle_partitions
-from gridspread.llm.rows import identified
+from gridspread.llm.rows import identified, limit_batches
 from gridspread.llm.text import slices_of, utf8
 
 BLOCK_BYTES = 4 << 20
@@ -29,6 +29,7 @@ class Blocks(NamedTuple):
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        limit_batches(docs.sparkSession)
         rows = identified(docs)
         n_bytes = corpus_bytes(rows)
         n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))

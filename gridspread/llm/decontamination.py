@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridspread.llm.arrays import as_lists, offsets_of, run_offsets
 from gridspread.llm.blocks import corpus_bytes
 from gridspread.llm.phrases import Phrases, Postings
-from gridspread.llm.rows import IDENTITY, broadcast_model, identified, keep_rows
+from gridspread.llm.rows import IDENTITY, broadcast_model, identified, keep_rows, limit_batches
 from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, slices_of
 from gridspread.sources.scratch import materialize, new_location
 
@@ -40,11 +40,13 @@ class PositionalIndex:
     """An index stored at ``path``, which can be searched for any number of benchmarks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        limit_batches(spark)
         self.segments = spark.read.schema(SEGMENT).parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 4 << 20) -> "PositionalIndex":
         """Index every word of ``docs`` in a new folder, by default in the cluster's shared one."""
+        limit_batches(docs.sparkSession)
         path = path or new_location(docs.sparkSession, "index")
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

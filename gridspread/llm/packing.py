@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.llm.arrays import as_lists, cut_bytes, from_lists, offsets_of, ranges, row_numbers, run_offsets
-from gridspread.llm.rows import annotate
+from gridspread.llm.rows import annotate, limit_batches
 from gridspread.llm.text import slices_of
 
 SEQUENCE = (
@@ -93,6 +93,7 @@ class Packer(NamedTuple):
         empty ``ids`` take no room. Rows with the same or a null ``doc_id`` differ in ``row_id``. Other
         columns are ignored.
         """
+        limit_batches(encoded.sparkSession)
         rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
         return rows.mapInArrow(lambda batches: self._pack_partition(batches), SEQUENCE)
 

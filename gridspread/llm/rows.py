@@ -17,6 +17,17 @@ from gridspread.sources.scratch import materialize, new_location, scratch_scope
 
 Model = TypeVar("Model")
 IDENTITY = ("doc_id", "text_hash")
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to BATCH_BYTES, unless it has its own limit.
+
+    Texts fill Spark's default of 64 MB, and neither the JVM nor a reused worker gives such buffers back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -47,6 +58,7 @@ def annotate(
 
     ``start_task`` runs once per task and gives the function from a slice of ``source`` to its columns.
     """
+    limit_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
