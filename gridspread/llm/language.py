@@ -13,16 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspread.llm.arrays import row_numbers
+from gridspread.llm.arrays import offsets_of
 from gridspread.llm.rows import annotate, broadcast_model
 from gridspread.llm.text import ALPHABETIC_WORDS, utf8
 from gridspread.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
-STRIP_BYTES = 256
+MAX_LANGUAGES = 4096
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 _EXCERPT_CHARACTERS = 128
-_PADDING, _UNSEEN = 0, 1
+_STRIP_BYTES = 512
+_SEPARATOR, _UNSEEN = 0, 1
 
 
 class Automaton(NamedTuple):
@@ -40,28 +41,39 @@ class Automaton(NamedTuple):
     def of(cls, sample: bytes) -> "Automaton":
         alphabet = sorted(set(sample))
         symbols = np.full(256, _UNSEEN, np.uint8)
-        symbols[0], symbols[alphabet] = _PADDING, np.arange(len(alphabet)) + 2
+        symbols[0], symbols[alphabet] = _SEPARATOR, np.arange(len(alphabet)) + 2
         transitions = _suffix_automaton(symbols[list(sample)].tolist())
         idle = len(transitions)
         restarts = [2 * transitions[0].get(symbol, idle) + 1 for symbol in range(len(alphabet) + 2)]
-        restarts[_PADDING] = 2 * idle
+        restarts[_SEPARATOR] = 2 * idle
         moves = np.tile(np.array(restarts, np.min_scalar_type(2 * idle + 1)), (idle + 1, 1))
         for state, own in enumerate(transitions):
             for symbol, target in own.items():
                 moves[state, symbol] = 2 * target
         return cls(symbols, moves, math.log2(len(sample) + 1))
 
-    def count_phrases(self, strips: np.ndarray) -> np.ndarray:
-        """The number of longest matches in each column of a matrix of bytes, all walked in step."""
+    def phrase_starts(self, data: bytes) -> np.ndarray:
+        """One for each byte that begins a longest match, else zero. A zero byte separates texts.
+
+        Strips of the data are walked in step, each as if it began a text. Every strip's start is then walked
+        again from the true state, until the two walks meet, which usually takes a few phrases.
+        """
         n_states, n_symbols = self.moves.shape
-        moves = self.moves.ravel()
-        states = np.full(strips.shape[1], n_states - 1, moves.dtype)
-        phrases = np.zeros(strips.shape[1], np.uint32)
-        for row in strips:
-            step = moves.take(np.multiply(states, n_symbols, dtype=np.intp) + self.symbols.take(row))
-            phrases += step & 1
+        moves, symbols = self.moves.ravel(), (data + bytes(-len(data) % _STRIP_BYTES)).translate(self.symbols)
+        strips = np.frombuffer(symbols, np.uint8).reshape(-1, _STRIP_BYTES).T.copy()
+        steps, states = np.empty(strips.shape, moves.dtype), np.full(strips.shape[1], n_states - 1, moves.dtype)
+        for row, step in zip(strips, steps):
+            step[:] = moves.take(np.multiply(states, n_symbols, dtype=np.intp) + row)
             states = step >> 1
-        return phrases
+
+        walk, moves = memoryview(steps.T.flatten()), memoryview(moves)
+        for start in range(_STRIP_BYTES, len(symbols), _STRIP_BYTES):
+            for place in range(start, start + _STRIP_BYTES):
+                step = moves[(walk[place - 1] >> 1) * n_symbols + symbols[place]]
+                if step == walk[place]:
+                    break
+                walk[place] = step
+        return np.asarray(walk)[: len(data)] & 1
 
 
 class LanguageModel(NamedTuple):
@@ -70,9 +82,9 @@ class LanguageModel(NamedTuple):
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its confidence ``score`` and the text's cross-entropy ``bits_per_byte``.
 
-        The whole text is parsed, in strips of STRIP_BYTES that a phrase cannot cross. Ties go to the first
-        language by name. A text that is null or has no letter, or any text if no language was learned, gets
-        ``und`` and zeros. Other columns pass through, unless they have the name of an added one.
+        The whole text is parsed, however long. Ties go to the first language by name. A text that is null or
+        has no letter, or any text if no language was learned, gets ``und`` and zeros. Other columns pass
+        through, unless they have the name of an added one.
         """
         model = broadcast_model(docs.sparkSession, self)
         return annotate(docs, F.col("text").cast("string"), _PREDICTION, lambda: model()._predict)
@@ -82,10 +94,8 @@ class LanguageModel(NamedTuple):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))]
         plain = plain_words(texts)
         lengths = np.array([len(text) for text in plain])
-        padded = b"".join(text + bytes(-len(text) % STRIP_BYTES) for text in plain)
-        strips = np.frombuffer(padded, np.uint8).reshape(-1, STRIP_BYTES).T.copy()
-        rows = row_numbers(-(-lengths // STRIP_BYTES))
-        phrases = np.array([np.bincount(rows, one.count_phrases(strips), len(texts)) for one in self.automata.values()])
+        data, starts = b"\0".join([*plain, b""]), offsets_of(lengths + 1)[:-1]
+        phrases = np.array([np.add.reduceat(one.phrase_starts(data), starts) for one in self.automata.values()])
         prices = np.array([one.bits_per_phrase for one in self.automata.values()])
         bits = phrases * prices[:, None]
         fewest = bits.min(axis=0)
@@ -100,11 +110,12 @@ class LanguageModel(NamedTuple):
         ]
 
 
-def fit_languages(docs: DataFrame, sample_bytes: int = 16_000, max_languages: int = 256) -> LanguageModel:
-    """Learn the values of ``lang`` from the texts that have one and a letter.
+def fit_languages(docs: DataFrame, sample_bytes: int = 16_000, total_bytes: int = 1 << 20) -> LanguageModel:
+    """Learn every value of ``lang`` from the texts that have one and a letter.
 
-    Each language's sample is at most ``sample_bytes`` of short excerpts from documents chosen by hash. The
-    model is broadcast, so it holds the ``max_languages`` commonest languages at most.
+    Each language's sample is at most ``sample_bytes`` of short excerpts from documents chosen by hash, and
+    less where all samples together would exceed ``total_bytes``. That bounds the model, which is broadcast.
+    A column with more than MAX_LANGUAGES values is refused.
     """
     middle = F.greatest(((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"), F.lit(1))
     excerpts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
@@ -112,10 +123,15 @@ def fit_languages(docs: DataFrame, sample_bytes: int = 16_000, max_languages: in
         F.xxhash64("doc_id", "text").alias("draw"),
         F.substring("text", middle, _EXCERPT_CHARACTERS).alias("excerpt"),
     )
+    sizes = excerpts.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not sizes:
+        return LanguageModel({})
+    sample_bytes = min(sample_bytes, total_bytes // len(sizes))
     n_excerpts = 2 * math.ceil(sample_bytes / _EXCERPT_CHARACTERS)
-    sizes = excerpts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     chosen = (
-        excerpts.join(broadcast_if_small(sizes, max_languages), "lang")
+        excerpts.join(broadcast_if_small(docs.sparkSession.createDataFrame(sizes), len(sizes)), "lang")
         .where(F.pmod("draw", "count") < 2 * n_excerpts)
         .groupBy("lang", "excerpt")
         .agg(F.min("draw").alias("draw"))

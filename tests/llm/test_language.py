@@ -1,6 +1,5 @@
 """Cross-parsing against substring search, and language identification on made-up languages."""
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,14 +20,13 @@ def model(spark):
 
 
 @settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=200), st.text("abcd", min_size=1, max_size=80))
-def test_the_automaton_cuts_the_longest_matches(sample, text):
-    start = n_phrases = 0
-    while start < len(text):
-        start = max(stop for stop in range(start + 1, len(text) + 1) if stop == start + 1 or text[start:stop] in sample)
-        n_phrases += 1
-    strip = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert Automaton.of(sample.encode()).count_phrases(strip).tolist() == [n_phrases]
+@given(st.text("abc", min_size=1, max_size=200), st.text("abcd", min_size=1, max_size=80), st.integers(1, 40))
+def test_the_automaton_cuts_the_longest_matches(sample, motif, n_repeats):
+    text, starts, begun = motif * n_repeats, [], 0
+    for place in range(len(text)):
+        begun = begun if text[begun : place + 1] in sample else place
+        starts.append(int(begun == place))
+    assert Automaton.of(sample.encode()).phrase_starts(f"{text}\0{text}".encode()).tolist() == [*starts, 0, *starts]
 
 
 def test_unseen_texts_get_their_language_whatever_their_case_and_lang_column(spark, model):
@@ -49,7 +47,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     predicted = records(model.predict(documents(spark, [*ODD_ROWS, (1, "① € 😀")])), "text", "lang_pred", "score")
     assert len(predicted) == len(ODD_ROWS) + 1
     for text, language, score in predicted:
-        assert (language in LETTERS and score > 0) if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (language in LETTERS and score > 0) if has_letter else (language, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_name(spark):
@@ -57,6 +56,12 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert records(fit_languages(docs).predict(docs), "lang_pred", "score") == [("x", 0.5)] * 2
 
 
+def test_many_languages_share_the_sample_budget_and_none_is_left_out(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 60)) for doc_id in range(300)], lang=list(map(str, range(300))))
+    automata = fit_languages(docs, total_bytes=15_000).automata
+    assert len(automata) == 300 and sum(len(one.moves) for one in automata.values()) <= 2 * 15_000
+
+
 def test_nothing_to_learn_from_or_to_predict(spark, model):
     nothing = documents(spark, [], lang=[])
     assert records(fit_languages(nothing).predict(documents(spark, [(1, "word")])), "lang_pred") == [("und",)]
