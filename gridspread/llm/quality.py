@@ -16,7 +16,7 @@ from gridspread.llm.arrays import row_numbers, run_offsets
 from gridspread.llm.labelled import labelled_sample
 from gridspread.llm.rows import annotate
 from gridspread.llm.text import FOLDED_WORDS, Words, utf8, window_hashes
-from gridspread.sources.scratch import materialize
+from gridspread.sources.scratch import materialize, scratch_scope
 
 _PUNCTUATION = ".,;:?'\"()-"
 # The bytes behind each share of characters. A character beyond ASCII is counted by its first byte.
@@ -88,9 +88,14 @@ def fit_rule_ensemble(
     It learns from a sample of at most ``max_examples`` labelled documents. Unless both labels occur, the
     model has no rules and gives every text the smoothed share of label 1 (one half without examples).
     """
-    sample = text_statistics(labelled_sample(docs, labels, label, max_examples)).drop("text")
-    # One ordered partition of these few numbers makes the seeded fit independent of the input's layout.
-    examples = materialize(materialize(sample, "statistics").coalesce(1).sortWithinPartitions("doc_id"), "examples")
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(text_statistics(labelled_sample(docs, labels, label, max_examples)).drop("text"), "sample")
+        # One ordered partition of these few numbers makes the seeded fit independent of the input's layout.
+        examples = materialize(sample.coalesce(1).sortWithinPartitions("doc_id"), "examples")
+        return _fit(examples, n_trees, max_conditions, lasso_penalty)
+
+
+def _fit(examples: DataFrame, n_trees: int, max_conditions: int, lasso_penalty: float) -> RuleEnsemble:
     n_examples, n_positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     without_rules = RuleEnsemble(math.log((n_positive + 1) / (n_examples - n_positive + 1)), ())
     if n_positive in (0, n_examples):
