@@ -6,6 +6,11 @@ scored like any text without telling terms; such texts are copies of each other,
 is encoded as the end id alone. Of repeated rows one stays. No documents give no rows.
 """
 
+import argparse
+import functools
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,11 @@ from gridspread.llm.exact import drop_exact_duplicates
 from gridspread.llm.jaccard import drop_near_duplicates
 from gridspread.llm.pieces import PieceModel
 from gridspread.llm.queries import TOXICITY_THRESHOLD, read_dataset, training_labels
+from gridspread.llm.rows import result_of
 from gridspread.llm.toxicity import drop_toxic, fit_toxicity
-from gridspread.sources.scratch import new_location, scratch_scope
+from gridspread.session import build_session
+from gridspread.sources.files import Journal
+from gridspread.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +71,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
     docs = read_dataset(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = new_location(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        docs = result_of(spark, functools.partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages into a folder each, and print how many documents each kept. A rerun skips finished stages."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the datasets documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    args, spark = parser.parse_args(argv), spark or build_session()
+    docs = read_dataset(spark, args.data, "documents")
+    for name, stage in STAGES:
+        journal = Journal(spark, f"{args.output}/{name}/_journal")
+        if not journal.newest():
+            edition = f"edition-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, args.data).write.parquet(f"{args.output}/{name}/{edition}")
+            journal.append(folder=edition)
+        path = f"{args.output}/{name}/{journal.newest()['folder']}"
+        docs = spark.read.parquet(path)
+        print(f"{name}: {docs.count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()
