@@ -49,7 +49,8 @@ def test_one_of_several_repeated_rows_stays_with_its_own_text_and_columns(spark)
     docs = documents(spark, rows, source=list("qprstuvw"))
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert records(kept, "doc_id", "text", "source") == [(2, "a  b", "p"), (3, "c", "s"), (7, None, "v"), (None, "d", "t")]
+    expected = [(2, "a  b", "p"), (3, "c", "s"), (7, None, "v"), (None, "d", "t")]
+    assert records(kept, "doc_id", "text", "source") == expected
 
 
 def test_no_documents_give_no_rows(spark):

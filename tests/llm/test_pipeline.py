@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The insults are nonsense words made up for the test."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from gridspread.llm.queries import read_dataset
@@ -58,3 +59,19 @@ def test_a_run_encodes_what_all_stages_kept(spark, data_dir):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_datasets(spark, tmp_path, [])).collect() == []
+
+
+def test_the_command_resumes_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    def keep_planted(spark, docs, sf_dir):
+        return docs.where("doc_id BETWEEN 300 AND 399")
+
+    def fail(spark, docs, sf_dir):
+        return docs.where("raise_error('disk full') IS NULL")
+
+    argv = ["--data", data_dir, "--output", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_planted), ("second", fail)])
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        corpus_pipeline.main(argv, spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", corpus_pipeline.tokenize)])
+    corpus_pipeline.main(argv, spark)
+    assert f"second: {len(PLANTED)} documents" in capsys.readouterr().out

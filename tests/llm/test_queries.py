@@ -48,7 +48,7 @@ def test_classifiers_are_accurate_on_the_held_out_fold(spark, medium_dir, query,
 def test_held_out_labels_are_never_learned(spark, small_dir, tmp_path):
     read_dataset(spark, small_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_dataset(spark, small_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    read_dataset(spark, small_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert records(queries.toxicity_scores(spark, tmp_path)) == records(queries.toxicity_scores(spark, small_dir))
 
 
@@ -73,7 +73,8 @@ def test_piece_digests_equal_those_of_the_library(spark, small_dir):
 def test_packed_sequences_decode_to_the_corpus(spark, small_dir):
     model = PieceModel()
     decoded = model.decode(Packer(model.vocabulary_size).unpack(queries.packed_sequences(spark, small_dir)))
-    assert records(decoded, "doc_id", "decoded") == records(read_dataset(spark, small_dir, "documents"), "doc_id", "text")
+    docs = read_dataset(spark, small_dir, "documents")
+    assert records(decoded, "doc_id", "decoded") == records(docs, "doc_id", "text")
 
 
 def test_every_document_is_placed_in_one_shard(spark, small_dir):

@@ -40,7 +40,8 @@ def test_every_row_is_written_once_to_the_shard_of_its_slot(spark, tmp_path):
     assert sorted(stored.columns) == sorted(docs.columns)
     assert records(stored, "doc_id", "text") == in_order(ODD_ROWS)
     assert all(shard == table[slot] for slot, shard in records(stored, "slot", "shard"))
-    assert records(shard_manifest(stored)) == records(shard_manifest(assign_shards(docs.repartition(2), [9, 5, 3], 101)))
+    reassigned = assign_shards(docs.repartition(2), [9, 5, 3], 101)
+    assert records(shard_manifest(stored)) == records(shard_manifest(reassigned))
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
