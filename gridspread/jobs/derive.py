@@ -146,11 +146,13 @@ class Derivation:
         recomputed; given a ``span``, all of its rows are. Returns the rows that were written, with the values
         that they replaced in the struct ``before``, which is null for a new key.
         """
+        inputs = self._signal_inputs()
         if span is not None:
+            inputs.replace(inputs.read().where(~span.holds()))
             return self._overwrite(signals(self._spine(span, full_history=True)), span)
         whole = self._spine(ALL_TIME, full_history=False)
         changes = self._overwrite(*self._recompute_stale(whole))
-        self._signal_inputs().replace(self._fingerprints(whole))
+        inputs.replace(self._fingerprints(whole))
         return changes
 
     def _recompute_stale(self, whole: Spine) -> tuple[DataFrame, Span]:

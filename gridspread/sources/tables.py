@@ -181,9 +181,10 @@ class _AppendedTable(Table):
         folders that the table no longer uses; they are left in place for readers that are still running.
         """
         folders, settled = self._layout()[1], self._journal.newest().get("sizes", {})
+        sizes = self._month_sizes(folders)
         loose = {
             month: n_bytes
-            for month, (n_files, n_bytes) in self._month_sizes(folders).items()
+            for month, (n_files, n_bytes) in sizes.items()
             if n_files >= 2 * math.ceil(n_bytes / file_bytes) and settled.get(month) != [n_files, n_bytes]
         }
         if not loose:
@@ -200,8 +201,10 @@ class _AppendedTable(Table):
             .sortWithinPartitions(_MONTH, *self.spec.key)
             .write.parquet(self.path + generation, partitionBy=_MONTH)
         )
-        sizes = self._month_sizes(kept + self._folders_of(generation))
-        self._journal.append(generation=generation, kept=kept, sizes=sizes)
+        if self._month_sizes(self._layout()[1]) != sizes:
+            raise RuntimeError(f"{self.path} was written to during its compaction, which was therefore abandoned")
+        compacted = self._month_sizes(kept + self._folders_of(generation))
+        self._journal.append(generation=generation, kept=kept, sizes=compacted)
         views.refresh(self.spark, self.path)
         return [self.path + folder for folder in replaced]
 

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gridspread import Market
 from gridspread.functions.times import Span
@@ -78,6 +79,19 @@ def test_a_stopped_compaction_changes_nothing(spark, store, monkeypatch):
     assert records(store.prices.read()) == [(at(0), "FR", 1), (at(1), "FR", 1)]
 
 
+def test_a_compaction_gives_way_to_a_write_that_overtakes_it(spark, store, monkeypatch):
+    def write_meanwhile(rows, *columns, sort=DataFrame.sortWithinPartitions):
+        store.prices.insert_absent(price_table(spark, FR=[1.0] * 3))
+        return sort(rows, *columns)
+
+    for n_prices in (1, 2):
+        store.prices.insert_absent(price_table(spark, FR=[1.0] * n_prices))
+    monkeypatch.setattr(DataFrame, "sortWithinPartitions", write_meanwhile)
+    with pytest.raises(RuntimeError, match="abandoned"):
+        store.prices.compact()
+    assert store.prices.read().count() == 3
+
+
 def test_a_large_month_is_compacted_into_several_files_once(spark, store):
     for part in range(8):
         store.prices.insert_absent(price_table(spark, **{f"ZONE_{part}": [step / 7 + part for step in range(2000)]}))
