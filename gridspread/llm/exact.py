@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspread.llm.blocks import ROW_OVERHEAD_BYTES, corpus_bytes
+from gridspread.llm.groups import shuffle_partitions
 from gridspread.llm.rows import identified, keep_rows
 from gridspread.operators.joins import broadcast_if_small
 from gridspread.sources.scratch import materialize
 
 MAX_RANGES = 1 << 16
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_RANGE = 128
+_MAX_SAMPLES = 1 << 19
 _LEADING_BYTES = 16
 
 
@@ -34,7 +36,7 @@ def exact_duplicates(docs: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     """
     rows = identified(docs)
     n_bytes = corpus_bytes(rows)
-    n_ranges = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / range_bytes))
+    n_ranges = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / range_bytes))
     splitters = _splitters(rows, n_bytes, min(n_ranges, MAX_RANGES))
     ranged = _keyed(rows).withColumn("range_id", _range_of(_split_key(), splitters))
     runs = materialize(_runs(ranged.repartitionById(len(splitters) + 1, "range_id")), "runs")
@@ -81,7 +83,7 @@ def _hex_hash(*columns: str) -> Column:
 
 def _splitters(rows: DataFrame, n_bytes: int, n_ranges: int) -> list[str]:
     """Evenly spaced keys of a bounded sample, into which a row comes in proportion to its size."""
-    n_samples = n_ranges * _SAMPLES_PER_RANGE
+    n_samples = min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     draw = F.pmod(F.xxhash64("text_hash", "doc_id"), F.lit(n_bytes // n_samples + 1))
     sample = rows.where(draw < F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES)
     keys = _keyed(sample).select(_split_key().alias("key")).distinct().orderBy("key").limit(2 * n_samples).collect()
