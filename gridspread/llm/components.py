@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspread.llm.rows import small_table
 from gridspread.operators.joins import salted_lookup
-from gridspread.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,9 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest node. Each step is written to the shared folder, and the
     number of steps grows with the logarithm of a component's size.
     """
-    edges = materialize(_downwards(links), "edges")
+    edges = small_table(_downwards(links), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = small_table(_small_star(_large_star(edges)), "edges")
     centres = edges.select(F.col("other").alias("node"), "other").distinct()
     return edges.union(centres).toDF("node", "component")
 

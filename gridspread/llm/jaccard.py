@@ -21,7 +21,7 @@ from gridspread.llm.blocks import BLOCK_BYTES, Blocks
 from gridspread.llm.components import connected_components
 from gridspread.llm.count_min import CountMin
 from gridspread.llm.jaccard_tiles import Tiling
-from gridspread.llm.rows import keep_rows, result_of
+from gridspread.llm.rows import in_few_files, keep_rows, result_of, small_table
 from gridspread.llm.text import FOLDED_WORDS, Words, window_hashes
 from gridspread.operators.joins import salted_lookup
 from gridspread.sources.scratch import materialize
@@ -60,10 +60,10 @@ def jaccard_join(
 
     def join() -> DataFrame:
         profiles = materialize(_profiles(Blocks.of(docs, block_bytes), shingle_words, tiling.threshold), "shingles")
-        classes = materialize(_classes(profiles), "shingle-classes")
+        classes = small_table(_classes(profiles), "shingle-classes")
         sets = profiles.where(F.size("prefix") > 0).withColumnRenamed("row_id", "set_id")
         links = _links(_pooled(classes, sets, tiling), sets, tiling, count_links)
-        return _per_document(profiles, classes, links, count_links)
+        return in_few_files(_per_document(profiles, classes, links, count_links))
 
     return result_of(docs.sparkSession, join, "near-duplicates")
 
@@ -153,7 +153,7 @@ def _pooled(classes: DataFrame, sets: DataFrame, tiling: Tiling) -> DataFrame:
     # If this is the rarest shingle that a pair shares, they share no more than the shingles from here on.
     numerator, denominator = tiling.threshold.as_integer_ratio()
     most_shared = F.col("n_shingles") - F.col("n_unshared") - F.col("place")
-    visits = materialize(
+    visits = small_table(
         salted_lookup(postings, holders.where("n_holders > 1"), "shingle", F.col("set_id"))
         .where(most_shared * (numerator + denominator) >= (F.col("n_shingles") + F.col("least_size")) * numerator)
         .groupBy("set_id", "host")
@@ -165,13 +165,13 @@ def _pooled(classes: DataFrame, sets: DataFrame, tiling: Tiling) -> DataFrame:
     is_crowd = F.col("n_holders") > tiling.tile_sets // 4
     pool = F.when(is_crowd, draw).otherwise(draw % max(1, math.ceil(n_visits / tiling.tile_sets)))
     pools = visits.groupBy("set_id").agg(F.sort_array(F.collect_set(pool)).alias("pools"))
-    return materialize(classes.drop("digest", "first").join(pools, "set_id"), "pools")
+    return small_table(classes.drop("digest", "first").join(pools, "set_id"), "pools")
 
 
 def _links(pooled: DataFrame, sets: DataFrame, tiling: Tiling, count_links: bool) -> DataFrame:
     seats = tiling.seats(pooled)
     if count_links:
-        return materialize(tiling.compare(seats.withColumn("passive", F.lit(False)), sets, count_links), "links")
+        return small_table(tiling.compare(seats.withColumn("passive", F.lit(False)), sets, count_links), "links")
 
     # In a cell of several tiles, everything first meets a few pivots, among them the most typical set. The
     # largest group that this connects in a pool is its core, whose members need not meet each other any more.
@@ -179,12 +179,12 @@ def _links(pooled: DataFrame, sets: DataFrame, tiling: Tiling, count_links: bool
     crowds = seats.groupBy("cell").agg(F.count("*").alias("n_seats"), typical)
     crowded = salted_lookup(seats, crowds, "cell", F.col("set_id")).where(F.col("n_seats") > tiling.capacity())
     is_pivot = (F.pmod(F.xxhash64("set_id"), F.col("n_seats")) < _PIVOTS) | (F.col("set_id") == F.col("typical"))
-    to_pivots = materialize(tiling.compare(crowded.withColumn("passive", ~is_pivot), sets, count_links), "links")
+    to_pivots = small_table(tiling.compare(crowded.withColumn("passive", ~is_pivot), sets, count_links), "links")
     core_roots = to_pivots.groupBy("pool").agg(F.mode("root", deterministic=True).alias("core_root"))
     core = salted_lookup(to_pivots, core_roots, "pool", F.col("set_id")).where("root = core_root")
     core_seats = core.select("pool", "set_id", F.lit(True).alias("passive")).distinct()
     seats = seats.join(core_seats, ["pool", "set_id"], "left").fillna(False)
-    return to_pivots.union(materialize(tiling.compare(seats, sets, count_links), "links"))
+    return to_pivots.union(small_table(tiling.compare(seats, sets, count_links), "links"))
 
 
 def _per_document(profiles: DataFrame, classes: DataFrame, links: DataFrame, count_links: bool) -> DataFrame:

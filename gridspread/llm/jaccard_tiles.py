@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.llm.arrays import bounded_slices, from_lists, offsets_of, ranges, row_numbers
+from gridspread.llm.rows import small_table
 from gridspread.operators.joins import broadcast_if_small, salted_lookup
-from gridspread.sources.scratch import materialize
 
 LINKS = "pool long, set_id long, root long, n_links long"
 _TILE_SHINGLES = 1 << 20
@@ -58,7 +58,7 @@ class Tiling(NamedTuple):
         n_active, n_passive, scatter = F.col("n_active"), F.col("n_passive"), F.xxhash64("set_id", "cell")
         tile = F.when(passive, n_active + F.pmod(scatter, n_passive)).otherwise(F.pmod(scatter, n_active))
         n_partners = F.when(passive, n_active).otherwise(n_active + n_passive).alias("n_partners")
-        tiled = materialize(
+        tiled = small_table(
             salted_lookup(seats, tile_counts, "cell", F.col("set_id"))
             .where(n_active > 0)
             .select("cell", "set_id", "weight", *["pools"] * count_links, tile.alias("tile"), n_partners),

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.rows import identified
+from gridspread.llm.rows import identified, small_table
 from gridspread.operators.joins import broadcast_if_small
-from gridspread.sources.scratch import materialize
 
 
 def held_out() -> Column:
@@ -21,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """
     rows = identified(docs)
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
-    known = materialize(known.join(rows.select("doc_id").distinct(), "doc_id"), "labels")
+    known = small_table(known.join(rows.select("doc_id").distinct(), "doc_id"), "labels")
     draw = F.xxhash64("doc_id")
     shortlist = known.where(F.pmod(draw, F.lit(known.count() + 1)) < 2 * max_examples)
     chosen = broadcast_if_small(shortlist.orderBy(draw, "doc_id").limit(max_examples), max_examples)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspread.llm.arrays import row_numbers, run_offsets
 from gridspread.llm.labelled import labelled_sample
-from gridspread.llm.rows import annotate
+from gridspread.llm.rows import annotate, small_table
 from gridspread.llm.text import FOLDED_WORDS, Words, utf8, window_hashes
 from gridspread.sources.scratch import materialize, scratch_scope
 
@@ -89,7 +89,7 @@ def fit_rule_ensemble(
     model has no rules and gives every text the smoothed share of label 1 (one half without examples).
     """
     with scratch_scope(docs.sparkSession):
-        sample = materialize(text_statistics(labelled_sample(docs, labels, label, max_examples)).drop("text"), "sample")
+        sample = small_table(text_statistics(labelled_sample(docs, labels, label, max_examples)).drop("text"), "sample")
         # One ordered partition of these few numbers makes the seeded fit independent of the input's layout.
         examples = materialize(sample.coalesce(1).sortWithinPartitions("doc_id"), "examples")
         return _fit(examples, n_trees, max_conditions, lasso_penalty)

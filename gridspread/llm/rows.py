@@ -18,6 +18,7 @@ from gridspread.sources.scratch import materialize, new_location, scratch_scope
 Model = TypeVar("Model")
 IDENTITY = ("doc_id", "text_hash")
 BATCH_BYTES = 4 << 20
+_SOURCE_FILES_PER_FILE = 16
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -42,6 +43,16 @@ def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(shared.value)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Rows far smaller than their source, dealt out so that they do not make a tiny file per shuffle partition."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, len(rows.inputFiles()) // _SOURCE_FILES_PER_FILE))
+
+
+def small_table(rows: DataFrame, label: str) -> DataFrame:
+    return materialize(in_few_files(rows), label)
+
+
 def result_of(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
     """Write the job's result to the shared folder, and remove the tables that it wrote on the way."""
     path = new_location(spark, label)
@@ -81,7 +92,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows without a verdict stay. Where rows with one id and text are partly kept, exactly one stays.
     """
-    losses = materialize(
+    losses = small_table(
         verdicts.groupBy(*IDENTITY)
         .agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
         .where(~F.col("all_kept")),

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from gridspread.llm.arrays import as_lists, from_lists, offsets_of, row_numbers
 from gridspread.llm.block_max import BlockMaxIndex
 from gridspread.llm.labelled import labelled_sample
-from gridspread.llm.rows import annotate, broadcast_model
+from gridspread.llm.rows import annotate, broadcast_model, small_table
 from gridspread.llm.terms import telling_terms, term_counts, with_term_counts
 from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, window_hashes
-from gridspread.sources.scratch import materialize, scratch_scope
+from gridspread.sources.scratch import scratch_scope
 
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>, terms array<string>"
 _CALIBRATION_FOLDS = 8
@@ -93,7 +93,7 @@ def fit_toxicity(
     """
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_without_copies(labelled_sample(docs, labels, label, max_examples)), "examples")
+        sample = small_table(_without_copies(labelled_sample(docs, labels, label, max_examples)), "examples")
         terms = telling_terms(sample.where(~calibrates), max_terms)
         vectors = with_term_counts(sample, terms).drop("text").withColumn("calibrates", calibrates)
         # Similar examples share blocks, which tightens the blocks' bounds. Those without telling terms come last.
