@@ -10,13 +10,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridspread.llm.arrays import as_lists, from_lists, places_in, row_numbers, run_offsets
-from gridspread.llm.rows import annotate, broadcast_model
+from gridspread.llm.rows import annotate, broadcast_model, small_table
 from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, slices_of
-from gridspread.sources.scratch import materialize
 
 STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 200_000
@@ -63,14 +62,14 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """At most ``max_terms`` terms that the examples (text, label) with label 1 use far more than chance allows.
 
     The candidates are the MAX_CANDIDATES terms that most of those examples hold. A term is telling if its G
-    statistic exceeds what chance would give the best of all their terms. Of terms that can match the same
-    word only the strongest is kept, and so are only those that stronger ones do not explain.
+    statistic exceeds what chance would give the best of all their terms, either among all examples or among those
+    that stronger terms leave unexplained. Of terms that can match the same word only the strongest is kept.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     share = examples.agg(F.greatest(F.avg("label"), F.try_divide(F.sum(size * F.col("label")), F.sum(size)))).first()[0]
     if not share or share == 1:
         return pa.array([], pa.string())
-    used = materialize(_mentions(examples.where("label = 1")), "mentions")
+    used = small_table(_mentions(examples.where("label = 1")), "mentions")
     common = used.where((F.col("n_examples") >= _MIN_EXAMPLES_PER_TERM) & (F.length("term") <= MAX_TERM_CHARACTERS))
     candidates = common.orderBy(F.desc("n_examples"), "term").limit(MAX_CANDIDATES).select("term").toArrow()
 
@@ -81,40 +80,56 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     statistic = surprise(marked, share) + surprise(total - marked, 1 - share)
     strongest = (
         _mentions(examples, candidates["term"].combine_chunks())
-        .where((marked > total * share) & (statistic > 2 * math.log1p(used.count())))
-        .orderBy(statistic.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term")
+        .withColumn("statistic", statistic)
+        .where((marked > total * share) & (statistic > _CHANCE_OF_ONE_IN_A_THOUSAND))
+        .orderBy(F.desc("statistic"), F.col("term").endswith("*"), F.length("term").desc(), "term")
     )
-    kept: dict[str, str] = {}
+    shortlist: dict[str, Row] = {}
     for row in strongest.limit(max_terms).collect():
         start = row.term[:-1] if row.term.endswith("*") else f"{row.term} "
-        if not any(start.startswith(other) or other.startswith(start) for other in kept):
-            kept[start] = row.term
-    terms = pa.array(kept.values(), pa.string())
-    held = with_term_counts(examples, terms).select("label", F.col("term_ids").cast("array<int>")).toArrow()
-    return terms.take(pa.array(_unexplained(held, len(terms)), pa.int64()))
+        if not any(start.startswith(other) or other.startswith(start) for other in shortlist):
+            shortlist[start] = row
+    terms = pa.array([row.term for row in shortlist.values()], pa.string())
+    held = with_term_counts(examples, terms).select("label", "term_ids", "counts").toArrow()
+    chosen = _cover(held, [row.statistic for row in shortlist.values()], 2 * math.log1p(used.count()))
+    return terms.take(pa.array(chosen, pa.int64()))
 
 
-def _unexplained(examples: pa.Table, n_terms: int) -> Iterator[int]:
-    """Of terms in falling strength, those that are more than companions of stronger ones.
+def _cover(examples: pa.Table, statistics: list[float], best_by_chance: float) -> Iterator[int]:
+    """Choose among terms in falling strength, judging each on the examples that hold none chosen so far.
 
-    The ordinary words of a much-quoted insulting passage are such companions. A term stays if it is telling
-    among the examples without a stronger term, or if none of those contradicts it and no one term implies it.
+    That finds the insults of a rare language, which are no match for the toxic share of all examples. And it
+    turns away mere companions of stronger terms, such as the ordinary words of a much-quoted insulting passage:
+    a term that is telling overall must add something, or at least be neither contradicted nor implied by another.
     """
-    marked, (offsets, term_ids) = examples["label"].to_numpy() == 1, from_lists(examples["term_ids"].combine_chunks())
-    by_term = row_numbers(np.diff(offsets))[np.argsort(term_ids, kind="stable")]
-    is_open, stronger = np.ones(len(marked), bool), []
-    for term, holders in enumerate(np.split(by_term, np.bincount(term_ids).cumsum())[:n_terms]):
-        share = (np.count_nonzero(marked & is_open) + 1) / (np.count_nonzero(is_open) + 2)
-        counts = np.bincount(marked[holders[is_open[holders]]], minlength=2)
-        expected = counts.sum() * np.array([1 - share, share])
-        statistic = 2 * sum(count * math.log(count / mean) for count, mean in zip(counts, expected) if count)
-        is_telling = counts[1] > expected[1] and statistic > _CHANCE_OF_ONE_IN_A_THOUSAND
-        if is_telling or not (counts[0] or any(other[holders].mean() >= _IMPLIED_SHARE for other in stronger)):
-            stronger.append(np.bincount(holders, minlength=len(marked)) > 0)
+    (offsets, term_ids), (_, counts) = (from_lists(examples[name].combine_chunks()) for name in ("term_ids", "counts"))
+    labels, rows = examples["label"].to_numpy(), row_numbers(np.diff(offsets))
+    is_open, stronger = np.ones(len(labels), bool), []
+    postings = np.split(np.argsort(term_ids, kind="stable"), np.bincount(term_ids).cumsum())
+    for term, (overall, own) in enumerate(zip(statistics, postings)):
+        holders, unexplained = rows[own], own[is_open[rows[own]]]
+        share, marks = (labels[is_open].sum() + 1) / (np.count_nonzero(is_open) + 2), labels[rows[unexplained]]
+        n_holders = np.bincount(marks, minlength=2)
+        if overall > best_by_chance:
+            is_doubtful = n_holders[0] or any(other[holders].mean() >= _IMPLIED_SHARE for other in stronger)
+            is_chosen = not is_doubtful or _excess(n_holders, share) > _CHANCE_OF_ONE_IN_A_THOUSAND
+        else:
+            mentions = np.bincount(marks, np.minimum(counts[unexplained], _MAX_MENTIONS_PER_EXAMPLE), minlength=2)
+            is_chosen = n_holders[1] >= _MIN_EXAMPLES_PER_TERM and _excess(mentions, share) > best_by_chance
+        if is_chosen:
+            stronger.append(np.bincount(holders, minlength=len(labels)) > 0)
             is_open[holders] = False
             yield term
 
 
+def _excess(counts: np.ndarray, share: float) -> float:
+    """The G statistic of counts under labels 0 and 1, or zero unless label 1 has more than its ``share``."""
+    expected = counts.sum() * np.array([1 - share, share])
+    if counts[1] <= expected[1]:
+        return 0.0
+    return 2 * sum(count * math.log(count / mean) for count, mean in zip(counts, expected) if count)
+
+
 def _head(spellings: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(spellings, 0, STEM_LENGTHS[0])
 
