@@ -19,7 +19,9 @@ from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, slices_of
 
 STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 200_000
+MAX_POSTINGS = 1_000_000
 MAX_TERM_CHARACTERS = 64
+_MIN_ODDS_RATIO = 4
 _MIN_EXAMPLES_PER_TERM = 2
 _MAX_MENTIONS_PER_EXAMPLE = 3
 _CHANCE_OF_ONE_IN_A_THOUSAND = 10.83
@@ -63,7 +65,8 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     The candidates are the MAX_CANDIDATES terms that most of those examples hold. A term is telling if its G
     statistic exceeds what chance would give the best of all their terms, either among all examples or among those
-    that stronger terms leave unexplained. Of terms that can match the same word only the strongest is kept.
+    that stronger terms leave unexplained. Of terms that can match the same word only the strongest is kept. To
+    judge that, at most MAX_POSTINGS pairs of an example and a term are collected.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     share = examples.agg(F.greatest(F.avg("label"), F.try_divide(F.sum(size * F.col("label")), F.sum(size)))).first()[0]
@@ -78,17 +81,19 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     marked, total = F.col("marked"), F.col("total")
     statistic = surprise(marked, share) + surprise(total - marked, 1 - share)
+    is_strong = marked * (1 - share) > _MIN_ODDS_RATIO * (total - marked) * share
     strongest = (
         _mentions(examples, candidates["term"].combine_chunks())
         .withColumn("statistic", statistic)
-        .where((marked > total * share) & (statistic > _CHANCE_OF_ONE_IN_A_THOUSAND))
+        .where(is_strong & (statistic > _CHANCE_OF_ONE_IN_A_THOUSAND))
         .orderBy(F.desc("statistic"), F.col("term").endswith("*"), F.length("term").desc(), "term")
     )
     shortlist: dict[str, Row] = {}
+    room = MAX_POSTINGS
     for row in strongest.limit(max_terms).collect():
         start = row.term[:-1] if row.term.endswith("*") else f"{row.term} "
-        if not any(start.startswith(other) or other.startswith(start) for other in shortlist):
-            shortlist[start] = row
+        if row.n_examples <= room and not any(start.startswith(one) or one.startswith(start) for one in shortlist):
+            shortlist[start], room = row, room - row.n_examples
     terms = pa.array([row.term for row in shortlist.values()], pa.string())
     held = with_term_counts(examples, terms).select("label", "term_ids", "counts").toArrow()
     chosen = _cover(held, [row.statistic for row in shortlist.values()], 2 * math.log1p(used.count()))
