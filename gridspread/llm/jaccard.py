@@ -153,17 +153,18 @@ def _pooled(classes: DataFrame, sets: DataFrame, tiling: Tiling) -> DataFrame:
     # If this is the rarest shingle that a pair shares, they share no more than the shingles from here on.
     numerator, denominator = tiling.threshold.as_integer_ratio()
     most_shared = F.col("n_shingles") - F.col("n_unshared") - F.col("place")
+    # Decided by the shingle alone, so that all its holders go to the same pool whatever else they hold.
+    is_crowd = (F.col("n_holders") > tiling.tile_sets // 4).alias("is_crowd")
     visits = small_table(
         salted_lookup(postings, holders.where("n_holders > 1"), "shingle", F.col("set_id"))
         .where(most_shared * (numerator + denominator) >= (F.col("n_shingles") + F.col("least_size")) * numerator)
-        .groupBy("set_id", "host")
-        .agg(F.max("n_holders").alias("n_holders")),
+        .select("set_id", "host", is_crowd)
+        .distinct(),
         "visits",
     )
     # Small gatherings share pools of about one tile; a crowd gets its own.
     n_visits, draw = visits.count(), F.shiftrightunsigned(F.xxhash64("host"), 8)
-    is_crowd = F.col("n_holders") > tiling.tile_sets // 4
-    pool = F.when(is_crowd, draw).otherwise(draw % max(1, math.ceil(n_visits / tiling.tile_sets)))
+    pool = F.when(F.col("is_crowd"), draw).otherwise(draw % max(1, math.ceil(n_visits / tiling.tile_sets)))
     pools = visits.groupBy("set_id").agg(F.sort_array(F.collect_set(pool)).alias("pools"))
     return small_table(classes.drop("digest", "first").join(pools, "set_id"), "pools")
 

@@ -60,6 +60,16 @@ def test_small_tiles_and_blocks_find_every_link(spark, width, percent, count_lin
     assert sum(row[3] for row in kept) == len(rows)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_text_in_a_crowd_meets_its_near_copy_outside_it(spark, count_links):
+    """Only the short texts have the template among their rarest shingles, and one of them hosts that crowd."""
+    short = [f"{prose(1, 84)} {prose(seed, 10)}" for seed in range(1000, 1300)]
+    rows = list(enumerate([*short, *(f"{text} {prose(seed, 20)}" for seed, text in enumerate(short, 2000))]))
+    names = ["doc_id", "n_shingles", "component_id", "component_size", *["n_links"] * count_links]
+    found = records(jaccard_join(documents(spark, rows), count_links=count_links), *names)
+    assert found == [row[: len(names)] for row in brute_force(rows, 5, 75)]
+
+
 LONG_TEXT, TEMPLATE = prose(1, 10_100).split(), prose(2, 124)
 SHAPES = {
     "a chain of overlaps": ([" ".join(LONG_TEXT[start : start + 104]) for start in range(0, 10_000, 10)], 1),
