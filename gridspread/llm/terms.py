@@ -4,8 +4,10 @@ A term is a lower-cased word, or the beginning of words, written with a star. Be
 stemmer in any language: they catch inflections and compounds that no example has shown.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ from gridspread.llm.rows import annotate, broadcast_model, small_table
 from gridspread.llm.text import ALPHANUMERIC_WORDS, Words, slices_of
 
 STEM_LENGTHS = range(4, 9)
-MAX_CANDIDATES = 200_000
-MAX_POSTINGS = 1_000_000
+CANDIDATES_PER_PASS = 200_000
+POSTINGS_PER_PASS = 1_000_000
 MAX_TERM_CHARACTERS = 64
 _MIN_ODDS_RATIO = 4
 _MIN_EXAMPLES_PER_TERM = 2
@@ -60,13 +62,13 @@ def with_term_counts(docs: DataFrame, terms: pa.Array) -> DataFrame:
     return annotate(docs, F.col("text").cast("string"), "term_ids array<long>, counts array<long>", lambda: vectors)
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """At most ``max_terms`` terms that the examples (text, label) with label 1 use far more than chance allows.
+def telling_terms(examples: DataFrame) -> pa.Array:
+    """The terms that the examples (distinct doc_id, text, label) with label 1 use far more than chance allows.
 
-    The candidates are the MAX_CANDIDATES terms that most of those examples hold. A term is telling if its G
-    statistic exceeds what chance would give the best of all their terms, either among all examples or among those
-    that stronger terms leave unexplained. Of terms that can match the same word only the strongest is kept. To
-    judge that, at most MAX_POSTINGS pairs of an example and a term are collected.
+    The candidates are the terms that several of those examples hold. A term is telling if its G statistic exceeds
+    what chance would give the best of all their terms, either among all examples or among those that stronger
+    terms leave unexplained. Of terms that can match the same word only the strongest is kept. Every candidate is
+    judged; more of them only take more passes over the examples.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     share = examples.agg(F.greatest(F.avg("label"), F.try_divide(F.sum(size * F.col("label")), F.sum(size)))).first()[0]
@@ -74,7 +76,9 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         return pa.array([], pa.string())
     used = small_table(_mentions(examples.where("label = 1")), "mentions")
     common = used.where((F.col("n_examples") >= _MIN_EXAMPLES_PER_TERM) & (F.length("term") <= MAX_TERM_CHARACTERS))
-    candidates = common.orderBy(F.desc("n_examples"), "term").limit(MAX_CANDIDATES).select("term").toArrow()
+    n_passes = common.count() // CANDIDATES_PER_PASS + 1
+    parts = (common.where(F.pmod(F.xxhash64("term"), F.lit(n_passes)) == part) for part in range(n_passes))
+    counted = (_mentions(examples, part.select("term").toArrow()["term"].combine_chunks()) for part in parts)
 
     def surprise(observed: Column, expected_share: float) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("total") * expected_share))).otherwise(0.0)
@@ -83,48 +87,82 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     statistic = surprise(marked, share) + surprise(total - marked, 1 - share)
     is_strong = marked * (1 - share) > _MIN_ODDS_RATIO * (total - marked) * share
     strongest = (
-        _mentions(examples, candidates["term"].combine_chunks())
+        functools.reduce(DataFrame.union, counted)
         .withColumn("statistic", statistic)
         .where(is_strong & (statistic > _CHANCE_OF_ONE_IN_A_THOUSAND))
         .orderBy(F.desc("statistic"), F.col("term").endswith("*"), F.length("term").desc(), "term")
     )
-    shortlist: dict[str, Row] = {}
-    room = MAX_POSTINGS
-    for row in strongest.limit(max_terms).collect():
-        start = row.term[:-1] if row.term.endswith("*") else f"{row.term} "
-        if row.n_examples <= room and not any(start.startswith(one) or one.startswith(start) for one in shortlist):
-            shortlist[start], room = row, room - row.n_examples
-    terms = pa.array([row.term for row in shortlist.values()], pa.string())
-    held = with_term_counts(examples, terms).select("label", "term_ids", "counts").toArrow()
-    chosen = _cover(held, [row.statistic for row in shortlist.values()], 2 * math.log1p(used.count()))
-    return terms.take(pa.array(chosen, pa.int64()))
+    labels = examples.select("doc_id", "label").toArrow().sort_by("doc_id")["label"].to_numpy()
+    postings = _postings(examples, _without_overlaps(strongest.toLocalIterator(prefetchPartitions=True)))
+    return pa.array(list(_cover(labels, postings, 2 * math.log1p(used.count()))), pa.string())
 
 
-def _cover(examples: pa.Table, statistics: list[float], best_by_chance: float) -> Iterator[int]:
+def _without_overlaps(ranked: Iterable[Row]) -> Iterator[Row]:
+    """The terms that cannot match the same word as one given before."""
+    starts, beginnings = set(), set()
+    for row in ranked:
+        start = row.term[:-1] if row.term.endswith("*") else f"{row.term} "
+        own = {start[:length] for length in STEM_LENGTHS}
+        if start not in beginnings and starts.isdisjoint(own):
+            starts.add(start)
+            beginnings |= own
+            yield row
+
+
+def _batches(ranked: Iterable[Row]) -> Iterator[list[Row]]:
+    """Consecutive terms with at most POSTINGS_PER_PASS holders in total; a term with more stands alone."""
+    batch, n_postings = [], 0
+    for row in ranked:
+        if batch and n_postings + row.n_examples > POSTINGS_PER_PASS:
+            yield batch
+            batch, n_postings = [], 0
+        batch.append(row)
+        n_postings += row.n_examples
+    if batch:
+        yield batch
+
+
+def _postings(examples: DataFrame, ranked: Iterable[Row]) -> Iterator[tuple[Row, np.ndarray, np.ndarray]]:
+    """Each term with the examples that hold it, numbered in order of doc_id, and its counts in them."""
+    for batch in _batches(ranked):
+        vectors = with_term_counts(examples, pa.array([row.term for row in batch], pa.string()))
+        held = vectors.select("doc_id", "term_ids", "counts").toArrow().sort_by("doc_id")
+        (offsets, term_ids), (_, counts) = (from_lists(held[name].combine_chunks()) for name in ("term_ids", "counts"))
+        holders = row_numbers(np.diff(offsets))
+        for row, own in zip(batch, np.split(np.argsort(term_ids, kind="stable"), np.bincount(term_ids).cumsum())):
+            yield row, holders[own], counts[own]
+
+
+def _cover(
+    labels: np.ndarray, postings: Iterable[tuple[Row, np.ndarray, np.ndarray]], best_by_chance: float
+) -> Iterator[str]:
     """Choose among terms in falling strength, judging each on the examples that hold none chosen so far.
 
     That finds the insults of a rare language, which are no match for the toxic share of all examples. And it
     turns away mere companions of stronger terms, such as the ordinary words of a much-quoted insulting passage:
     a term that is telling overall must add something, or at least be neither contradicted nor implied by another.
     """
-    (offsets, term_ids), (_, counts) = (from_lists(examples[name].combine_chunks()) for name in ("term_ids", "counts"))
-    labels, rows = examples["label"].to_numpy(), row_numbers(np.diff(offsets))
-    is_open, stronger = np.ones(len(labels), bool), []
-    postings = np.split(np.argsort(term_ids, kind="stable"), np.bincount(term_ids).cumsum())
-    for term, (overall, own) in enumerate(zip(statistics, postings)):
-        holders, unexplained = rows[own], own[is_open[rows[own]]]
-        share, marks = (labels[is_open].sum() + 1) / (np.count_nonzero(is_open) + 2), labels[rows[unexplained]]
+    is_open, chosen_in = np.ones(len(labels), bool), [array("i") for _ in labels]
+
+    def is_implied(holders: np.ndarray) -> bool:
+        stronger = np.frombuffer(b"".join(chosen_in[holder] for holder in holders), np.intc)
+        return np.bincount(stronger).max(initial=0) / len(holders) >= _IMPLIED_SHARE
+
+    for rank, (row, holders, counts) in enumerate(postings):
+        unexplained = is_open[holders]
+        share, marks = (labels[is_open].sum() + 1) / (np.count_nonzero(is_open) + 2), labels[holders[unexplained]]
         n_holders = np.bincount(marks, minlength=2)
-        if overall > best_by_chance:
-            is_doubtful = n_holders[0] or any(other[holders].mean() >= _IMPLIED_SHARE for other in stronger)
+        if row.statistic > best_by_chance:
+            is_doubtful = n_holders[0] or is_implied(holders)
             is_chosen = not is_doubtful or _excess(n_holders, share) > _CHANCE_OF_ONE_IN_A_THOUSAND
         else:
             mentions = np.bincount(marks, np.minimum(counts[unexplained], _MAX_MENTIONS_PER_EXAMPLE), minlength=2)
             is_chosen = n_holders[1] >= _MIN_EXAMPLES_PER_TERM and _excess(mentions, share) > best_by_chance
         if is_chosen:
-            stronger.append(np.bincount(holders, minlength=len(labels)) > 0)
+            for holder in holders:
+                chosen_in[holder].append(rank)
             is_open[holders] = False
-            yield term
+            yield row.term
 
 
 def _excess(counts: np.ndarray, share: float) -> float:

@@ -82,19 +82,18 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 40_000,
-    max_terms: int = 4096,
     n_neighbours: int = 15,
 ) -> ToxicityModel:
-    """Index a sample of at most ``max_examples`` labelled documents over at most ``max_terms`` terms.
+    """Index a sample of at most ``max_examples`` labelled documents over all their telling terms.
 
-    These two bound what is collected and broadcast. Document frequencies come from all of ``docs``. An
+    The sample bounds what is collected and broadcast. Document frequencies come from all of ``docs``. An
     eighth of the examples takes no part in choosing terms; the votes that they get from the others
     calibrate the scores. Without examples every text scores one half.
     """
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
     with scratch_scope(docs.sparkSession):
         sample = small_table(_without_copies(labelled_sample(docs, labels, label, max_examples)), "examples")
-        terms = telling_terms(sample.where(~calibrates), max_terms)
+        terms = telling_terms(sample.where(~calibrates))
         vectors = with_term_counts(sample, terms).drop("text").withColumn("calibrates", calibrates)
         # Similar examples share blocks, which tightens the blocks' bounds. Those without telling terms come last.
         examples = vectors.orderBy("term_ids", "counts", "doc_id").limit(max_examples).toArrow()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from gridspread.llm.block_max import BlockMaxIndex
+from gridspread.llm.terms import telling_terms
 from gridspread.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
 from tests.support import records
@@ -74,6 +75,25 @@ def test_a_much_quoted_toxic_passage_does_not_taint_its_ordinary_words(spark):
     assert sorted(terms) == ["quux", "vytwurst", "wyrmtus", "zork*"]
 
 
+def test_the_many_ordinary_words_of_a_toxic_source_do_not_crowd_out_a_rare_insult(spark):
+    jargon = prose(1, 1600).split()
+    source = [(doc_id, " ".join(random.Random(doc_id).sample(jargon, len(jargon)))) for doc_id in range(3000, 3060)]
+    rare = [(doc_id, f"{example(6 * doc_id + 1)} sprutz sprutz") for doc_id in range(4000, 4021)]
+    marks = [(doc_id, int(doc_id % 6 == 0 or doc_id >= 3000)) for doc_id, _ in ROWS + source + rare[:-1]]
+    model = fit_toxicity(documents(spark, ROWS + source + rare), labels(spark, "toxic", marks))
+    assert records(drop_toxic(documents(spark, [ROWS[1], rare[-1]]), model), "doc_id") == [(1,)]
+
+
+def test_small_passes_find_the_same_terms(spark, monkeypatch):
+    rows = [(doc_id, text.replace("quux", "quux turnip", 1), int(doc_id % 6 == 0)) for doc_id, text in ROWS]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(2)
+    at_once = telling_terms(examples).to_pylist()
+    assert sorted(at_once) == ["quux", "vytwurst", "wyrmtus", "zork*"]
+    monkeypatch.setattr("gridspread.llm.terms.CANDIDATES_PER_PASS", 500)
+    monkeypatch.setattr("gridspread.llm.terms.POSTINGS_PER_PASS", 100)
+    assert telling_terms(examples).to_pylist() == at_once
+
+
 def test_a_stem_catches_unseen_forms_and_spares_words_that_only_begin_alike(spark):
     def text(doc_id):
         ending = prose(doc_id, 1)
