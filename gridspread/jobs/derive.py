@@ -1,11 +1,12 @@
 """Jobs that derive the stored signals and zone statistics from the stored prices."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.config import POLL_LOOKBACK, REFRESH_LOOKBACK, SignalSettings, ZoneStatsSettings
@@ -29,6 +30,11 @@ _REPORTED_VALUE = {"prices": PRICE, "signals": "roll_std", "zone_stats": "daily_
 SIGNAL_INPUTS = TableSpec("signal_inputs", schema(timestamp=TIMESTAMP, fingerprint=BIGINT), ("timestamp",))
 
 
+def _signal_digest() -> Column:
+    """A hash of all values of a signals row. Hashing skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*SIGNALS.values, *map(F.isnull, SIGNALS.values))
+
+
 class Tick(NamedTuple):
     """A scheduled run: its poll, and a row for each table and series that gained rows."""
 
@@ -68,11 +74,11 @@ class Derivation:
     def store_signals(self, span: Span = ALL_TIME) -> str:
         """Compute the span's signals, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
-            spine = self._spine(span, self.full_history)
-            fills_table = span == ALL_TIME and not self.store.signals.has_files()
-            load = self.store.signals.insert_absent(signals(spine), span)
-            if fills_table:
-                self._signal_inputs().replace(self._fingerprints(spine))
+            spine, table = self._spine(span, self.full_history), self.store.signals
+            if span != ALL_TIME or table.has_files():
+                return table.insert_absent(signals(spine), span)
+            load = table.insert_new(signals(spine))
+            self._signal_inputs().replace(self._fingerprints(spine))
             return load
 
     def store_zone_stats(self, span: Span = ALL_TIME) -> str:
@@ -139,45 +145,49 @@ class Derivation:
         )
         return Tick(polled, gains)
 
-    def repair_signals(self, span: Span | None = None) -> DataFrame:
+    def repair_signals(self, span: Span | None = None, shown: Sequence[str] = tuple(SIGNALS.values)) -> DataFrame:
         """Give the signals the values of a batch run over all stored prices, as is needed after a backfill.
 
         By default only the rows within reach of prices that came since the last batch run or repair are
-        recomputed; given a ``span``, all of its rows are. Returns the rows that were written, with the values
-        that they replaced in the struct ``before``, which is null for a new key.
+        recomputed; given a ``span``, all of its rows are. Returns the rows that were written, with the ``shown``
+        values that they replaced in the struct ``before``, which is null for a new key.
         """
         inputs = self._signal_inputs()
         if span is not None:
             inputs.replace(inputs.read().where(~span.holds()))
-            return self._overwrite(signals(self._spine(span, full_history=True)), span)
+            return self._overwrite(self._beside_stored(self._spine(span, full_history=True), span, shown), span)
         whole = self._spine(ALL_TIME, full_history=False)
-        changes = self._overwrite(*self._recompute_stale(whole))
+        changes = self._overwrite(*self._recompute_stale(whole, shown))
         inputs.replace(self._fingerprints(whole))
         return changes
 
-    def _recompute_stale(self, whole: Spine) -> tuple[DataFrame, Span]:
+    def _beside_stored(self, spine: Spine, span: Span, shown: Sequence[str]) -> DataFrame:
+        """The spine's signals. Those stored in the span have a ``note`` of their ``shown`` values and ``digest``."""
+        note = F.struct(*shown, _signal_digest().alias("digest")).alias("note")
+        return signals(spine, self.store.signals.read(span).select(*SIGNALS.key, note))
+
+    def _recompute_stale(self, whole: Spine, shown: Sequence[str]) -> tuple[DataFrame, Span]:
         """The batch values of all rows that a changed timestamp can reach, and a span that holds them."""
         changed = self._fingerprints(whole).join(self._signal_inputs().read(), SIGNAL_INPUTS.schema.names, "left_anti")
         marked = whole.prices.join(whole.per_slot(changed.select("timestamp", "slot")), "timestamp", "left")
         zones = materialize(marked.groupBy("zone").agg(F.bool_and(F.isnotnull("slot")).alias("is_new")), "zones")
         if not zones.where("is_new").isEmpty():
             # A zone's first price gives its pairs a row at every timestamp.
-            return signals(whole), ALL_TIME
+            return self._beside_stored(whole, ALL_TIME, shown), ALL_TIME
 
         reach = self.signal_settings.history_rows
         needed = whole.timestamps_near(changed, reach, reach)
         span = Span.covering(needed) or NO_TIME
         prices = self.store.prices.read(span).join(needed, "timestamp", "left_semi")
-        excerpt = signals(Spine(prices, self.market, self.signal_settings, zones=zones))
+        excerpt = self._beside_stored(Spine(prices, self.market, self.signal_settings, zones=zones), span, shown)
         return excerpt.join(whole.timestamps_near(changed, 0, reach), "timestamp", "left_semi"), span
 
     def _overwrite(self, fresh: DataFrame, span: Span) -> DataFrame:
-        table, values = self.store.signals, F.struct(*SIGNALS.values)
-        stored = table.read(span).select(*SIGNALS.key, values.alias("before"))
-        compared = fresh.where(span.holds()).join(stored, list(SIGNALS.key), "left")
-        changes = materialize(compared.where(~values.eqNullSafe(F.col("before"))), "repairs")
-        table.insert_absent(changes.where(F.col("before").isNull()), span)
-        table.replace(changes.where(F.col("before").isNotNull()), span)
+        stale = fresh.where(~_signal_digest().eqNullSafe(F.col("note.digest")))
+        before = F.col("note").dropFields("digest").alias("before")
+        changes = self.store.signals.replace(stale.select(*SIGNALS.schema.names, before), span)
+        # Readers already see the new keys; this keeps later refreshes from counting them as absent.
+        self.store.signals.insert_new(changes.where(F.isnull("before")))
         return changes
 
 

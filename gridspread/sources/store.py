@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridspread.functions.times import ALL_TIME, Span
 from gridspread.sources import schemas, views
@@ -37,11 +36,11 @@ class SignalsTable(InsertOnlyTable):
         repaired = self._repairs.read(span).drop("revision")
         return first_written.join(repaired, list(SIGNALS.key), "left_anti").unionByName(repaired)
 
-    def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> None:
-        """Make the span's ``rows`` the current values of their keys."""
-        last_revision = self._repairs.read(span).agg(F.max("revision")).first()[0] or 0
-        self._repairs.upsert(rows.withColumn("revision", F.lit(last_revision + 1)), span)
+    def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> DataFrame:
+        """Make the span's ``rows`` the current values of their keys, and return them as they were written."""
+        written = self._repairs.supersede(rows, span)
         views.refresh(self.spark, self.path)
+        return written
 
     def count_files(self) -> int:
         return super().count_files() + self._repairs.count_files()

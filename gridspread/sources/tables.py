@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from gridspread.functions.numeric import flag
 from gridspread.functions.times import ALL_TIME, Span, utc_day
@@ -27,6 +27,7 @@ from gridspread.sources.archive import Archive
 from gridspread.sources.schemas import DATE, STRING, extended
 
 FILE_BYTES = 128 << 20
+_CODEC = "zstd"
 _DAY = "utc_day"
 _MONTH = "utc_month"
 _LOAD = "load_id"
@@ -87,8 +88,8 @@ class Table(ABC):
         """Make the table queryable by name in this session's SQL, now and after later writes."""
         views.expose(self.spark, self.spec.name, self.path, self.read)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns and types. A null key fails the write before anything is committed.
+    def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """The declared columns and types, and ``extras``. A null key fails the write before anything is committed.
 
         This must be a write's last step: Spark would push the check down along with any later filter.
         """
@@ -99,7 +100,7 @@ class Table(ABC):
                 value = f"coalesce({value}, raise_error('the key column {field.name} cannot be null'))"
             return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
-        return rows.selectExpr(*map(conformed, self.spec.schema))
+        return rows.selectExpr(*map(conformed, self.spec.schema), *extras)
 
 
 def _month_of(folder: str) -> str:
@@ -122,20 +123,23 @@ class _AppendedTable(Table):
         names = files.list_names(self.spark, self.path + generation)
         return [f"{generation}/{name}" for name in names if name.startswith(_MONTH)]
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        schema = extended(self.spec.schema, **{_LOAD: STRING})
+    def _read_folders(self, folders: Collection[str], **extras: DataType) -> DataFrame:
+        schema = extended(self.spec.schema, **{_LOAD: STRING}, **extras)
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(self.path + folder for folder in folders))
 
     def _scan(self, span: Span) -> DataFrame:
+        return self._scan_files(span)
+
+    def _scan_files(self, span: Span, **extras: DataType) -> DataFrame:
         """The span's rows. The files of other months are not even listed."""
 
         def is_needed(folder: str) -> bool:
             start_and_end = np.datetime64(_month_of(folder), "M") + np.arange(2)
             return span.overlaps(*start_and_end.astype("datetime64[us]").astype(int))
 
-        return self._read_folders(list(filter(is_needed, self._layout()[1]))).where(self._within(span))
+        return self._read_folders(list(filter(is_needed, self._layout()[1])), **extras).where(self._within(span))
 
     def has_files(self) -> bool:
         return bool(self._layout()[1])
@@ -157,10 +161,15 @@ class _AppendedTable(Table):
         return F.col(self.spec.time) if self._is_daily() else utc_day(self.spec.time)
 
     def _append(self, rows: DataFrame, load: str | None = None) -> str:
-        load = load or uuid.uuid4().hex
         # Rebalancing merges small days and splits large ones, which gives evenly sized files.
         by_day = self._conformed(rows).withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-        writer = by_day.withColumns({_MONTH: F.trunc(_DAY, "month"), _LOAD: F.lit(load)}).drop(_DAY).write
+        return self._write(by_day.drop(_DAY), load)
+
+    def _write(self, conformed: DataFrame, load: str | None = None) -> str:
+        """Each task writes a file for every month of which it holds rows."""
+        load = load or uuid.uuid4().hex
+        stamped = conformed.withColumns({_MONTH: F.trunc(self._day(), "month"), _LOAD: F.lit(load)})
+        writer = stamped.write.option("compression", _CODEC)
         # Under the default attempt id, the commit would also publish the task files of a killed run.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path + self._layout()[0], mode="append", partitionBy=_MONTH)
@@ -199,7 +208,7 @@ class _AppendedTable(Table):
             .withColumn(_MONTH, F.trunc(self._day(), "month"))
             .repartitionByRange(math.ceil(sum(loose.values()) / file_bytes), *cut_by)
             .sortWithinPartitions(_MONTH, *self.spec.key)
-            .write.parquet(self.path + generation, partitionBy=_MONTH)
+            .write.parquet(self.path + generation, partitionBy=_MONTH, compression=_CODEC)
         )
         if self._month_sizes(self._layout()[1]) != sizes:
             raise RuntimeError(f"{self.path} was written to during its compaction, which was therefore abandoned")
@@ -250,6 +259,13 @@ class InsertOnlyTable(_AppendedTable):
         key = list(self.spec.key)
         return self._append(rows.where(self._within(span)).join(self._scan(span).select(*key), key, "left_anti"), load)
 
+    def insert_new(self, rows: DataFrame) -> str:
+        """Store, without a shuffle, ``rows`` that were already found to be absent. Returns the id of this load.
+
+        The rows of each task should be close in time.
+        """
+        return self._write(self._conformed(rows))
+
 
 class RevisedTable(_AppendedTable):
     """A table in which the row with the highest ``version`` wins, whichever write brought it."""
@@ -271,6 +287,18 @@ class RevisedTable(_AppendedTable):
         superseded = functools.reduce(operator.and_, same_key, outdated)
         self._append(offered.join(self._scan(span).alias("stored"), superseded, "left_anti"))
 
+    def supersede(self, rows: DataFrame, span: Span = ALL_TIME) -> DataFrame:
+        """Store the span's ``rows``, one per key, under a version above all of the span's, and read them back.
+
+        Nothing is shuffled, so the rows of each task should be close in time. Columns that the table does not
+        declare are written too, and show only in the returned rows.
+        """
+        version = (self._scan(span).agg(F.max(self.version)).first()[0] or 0) + 1
+        extras = {field.name: field.dataType for field in rows.schema if field.name not in self.spec.schema.names}
+        versioned = rows.where(self._within(span)).withColumn(self.version, F.lit(version))
+        load = self._write(self._conformed(versioned, *extras))
+        return self._scan_files(span, **extras).where(F.col(_LOAD) == load).select(*rows.columns)
+
 
 class SnapshotTable(Table):
     """A table that is replaced whole. Readers see the newest edition that was written completely."""

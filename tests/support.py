@@ -1,9 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import os
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
@@ -129,3 +133,16 @@ def spoil_month(table_path: str, month: str) -> None:
     folder = Path(table_path, f"utc_month={month}-01")
     folder.mkdir(exist_ok=True)
     (folder / "garbage.parquet").write_text("not Parquet")
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan of ``rows``, the names of the columns that it moves."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", names)) for names in inputs]
+
+
+def rows_per_file(rows: DataFrame) -> list[int]:
+    """The row counts of the Parquet files that ``rows`` are read from."""
+    return [pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles()]

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from gridspread import SignalSettings
+from gridspread import Market, SignalSettings
 from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.prices import latest
@@ -12,6 +12,7 @@ from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
 from gridspread.sources.schemas import PRICES
+from gridspread.sources.tables import Table
 from tests.support import (
     assert_same_rows,
     at,
@@ -21,6 +22,7 @@ from tests.support import (
     noon_prices,
     price_table,
     records,
+    shuffled_columns,
     spoil_month,
     table,
 )
@@ -113,3 +115,29 @@ def test_a_failed_step_blocks_no_other_and_a_rerun_completes_it(spark, store, de
     gains = derivation.tick(feed, at(1)).gains
     assert records(gains, "table_name", "series", "n_inserted") == [("signals", "DE_LU_FR", 1)]
     assert derivation.tick(feed, at(1)).gains.isEmpty()
+
+
+@pytest.fixture
+def shuffled_by_writes(monkeypatch):
+    """The names of all columns that pass through a shuffle on their way into a table."""
+    names, conformed = set(), Table._conformed
+
+    def noting(target, rows, *extras):
+        names.update(*shuffled_columns(rows))
+        return conformed(target, rows, *extras)
+
+    monkeypatch.setattr(Table, "_conformed", noting)
+    return names
+
+
+def test_a_repair_shuffles_no_statistics_and_shows_the_chosen_old_values(spark, store, derivation, shuffled_by_writes):
+    store.prices.insert_absent(price_table(spark, DE_LU=[5.0, 6.0], FR=[1.0]))
+    derivation.store_signals()
+    store.prices.insert_absent(price_table(spark, FR=[..., 2.0, 3.0]))
+
+    assert records(derivation.repair_signals(shown=["divergence"]), "timestamp", "spread_value", "before") == [
+        (at(1), 4, {"divergence": 0}),
+        (at(2), None, None),
+    ]
+    assert "note" in shuffled_by_writes and not shuffled_by_writes & {"roll_mean", "roll_std", "trade_direction"}
+    assert store.signals.read_marked([derivation.refresh_signals(at(2))]).where("inserted").isEmpty()
