@@ -75,8 +75,12 @@ class Derivation:
         """Compute the span's signals, store the new keys and return the load's id."""
         with scratch_scope(self.store.spark):
             spine, table = self._spine(span, self.full_history), self.store.signals
-            if span != ALL_TIME or table.has_files():
+            if span != ALL_TIME:
                 return table.insert_absent(signals(spine), span)
+            if table.has_files():
+                # The stored keys go to the tasks that compute their rows, rather than the whole history to a join.
+                marked = signals(spine, table.stored_keys().withColumn("note", F.lit(True)))
+                return table.insert_new(marked.where(F.isnull("note")))
             load = table.insert_new(signals(spine))
             self._signal_inputs().replace(self._fingerprints(spine))
             return load

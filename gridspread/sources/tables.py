@@ -247,6 +247,10 @@ class InsertOnlyTable(_AppendedTable):
         """The rows stored at the time of the call."""
         return self._scan(span).select(*self.spec.schema.names)
 
+    def stored_keys(self, span: Span = ALL_TIME) -> DataFrame:
+        """The keys that an insert must skip."""
+        return self._scan(span).select(*self.spec.key)
+
     def read_marked(self, loads: Collection[str], span: Span = ALL_TIME) -> DataFrame:
         """The stored rows, with ``inserted`` true for those that the given loads wrote."""
         return self._scan(span).select(*self.spec.schema.names, flag(F.col(_LOAD).isin(*loads)).alias("inserted"))
@@ -257,7 +261,7 @@ class InsertOnlyTable(_AppendedTable):
         ``rows`` must hold each key once. Only the span's part of the table is read for the comparison.
         """
         key = list(self.spec.key)
-        return self._append(rows.where(self._within(span)).join(self._scan(span).select(*key), key, "left_anti"), load)
+        return self._append(rows.where(self._within(span)).join(self.stored_keys(span), key, "left_anti"), load)
 
     def insert_new(self, rows: DataFrame) -> str:
         """Store, without a shuffle, ``rows`` that were already found to be absent. Returns the id of this load.

@@ -141,3 +141,21 @@ def test_a_repair_shuffles_no_statistics_and_shows_the_chosen_old_values(spark,
     ]
     assert "note" in shuffled_by_writes and not shuffled_by_writes & {"roll_mean", "roll_std", "trade_direction"}
     assert store.signals.read_marked([derivation.refresh_signals(at(2))]).where("inserted").isEmpty()
+
+
+def test_a_batch_after_a_refresh_keeps_its_rows_and_shuffles_no_signals(spark, store, derivation, shuffled_by_writes):
+    store.prices.insert_absent(price_table(spark, DE_LU=[..., 6.0, 7.0], FR=[..., 2.0]))
+    derivation.refresh_signals(at(2))
+    store.prices.insert_absent(price_table(spark, DE_LU=[9.0], FR=[1.0, ..., 3.0]))
+    derivation.store_signals()
+
+    assert records(store.signals.read(), "timestamp", "spread_value") == [(at(0), 8), (at(1), 4), (at(2), None)]
+    assert "note" in shuffled_by_writes and not shuffled_by_writes & {"roll_mean", "roll_std", "trade_direction"}
+
+
+def test_a_second_batch_adds_nothing_when_two_pairs_spell_one_name(spark, store):
+    prices = dict.fromkeys(["A", "A_B", "B_C", "C"], [1.0, 2.0])
+    store.prices.insert_absent(price_table(spark, **prices))
+    derivation = Derivation(store, Market.of(spark, prices, [("A_B", "C"), ("A", "B_C")]))
+    derivation.store_signals()
+    assert store.signals.read_marked([derivation.store_signals()]).where("inserted").isEmpty()
