@@ -160,13 +160,17 @@ def load_responses(store: Store, folder: str, market: Market) -> DataFrame:
     readable = parsed.where(F.isnull(UNREADABLE))
     InsertOnlyTable(spark, store.location, REJECTED_POINTS).insert_absent(rejected(readable.fillna("", _POINT_TEXTS)))
 
-    points = readable.groupBy("request_id", "zone", "timestamp", "status").agg(F.min(PRICE).alias(PRICE))
-    first = materialize(first_arrivals(accepted(points).withColumnRenamed("request_id", "arrival_seq")), "first-points")
-    span = Span.covering(first) or NO_TIME
-    added = store.prices.read_marked([store.prices.insert_absent(first, span)], span).where("inserted")
-    winners = first.join(added, PRICE_KEY, "left_semi").select(
-        F.col("arrival_seq").alias("request_id"), *PRICE_KEY, F.lit(VALID).alias("status"), F.lit(True).alias("wins")
-    )
-    return points.join(winners, ["request_id", *PRICE_KEY, "status"], "left").select(
-        "request_id", "zone", "timestamp", PRICE, "status", flag(F.col("wins")).alias("inserted")
+    # Of a request's repeated points the lowest price counts, and a missing one only if there is no other.
+    lowest = F.min(F.struct("request_id", F.isnull(PRICE).alias("is_missing"), PRICE)).alias("lowest")
+    first = accepted(readable).groupBy(*PRICE_KEY).agg(lowest).select(*PRICE_KEY, "lowest.*").drop("is_missing")
+    stored = store.prices.stored_keys(Span.covering(accepted(readable)) or NO_TIME)
+    winners = materialize(first.join(stored, PRICE_KEY, "left_anti"), "new-points")
+    store.prices.insert_absent(winners, Span.covering(winners) or NO_TIME)
+
+    marks = winners.withColumns({"status": F.lit(VALID), "wins": F.lit(True)})
+    return (
+        readable.unionByName(marks, allowMissingColumns=True)
+        .groupBy("request_id", "zone", "timestamp", "status")
+        .agg(F.min(PRICE).alias(PRICE), flag(F.bool_or("wins")).alias("inserted"))
+        .select("request_id", "zone", "timestamp", PRICE, "status", "inserted")
     )

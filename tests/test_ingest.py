@@ -15,7 +15,17 @@ from gridspread.plans.ingest import store_setup
 from gridspread.sources import schemas
 from gridspread.sources.landing import read_landed, write_landed
 from gridspread.sources.schemas import PRICE
-from tests.support import assert_same_rows, at, feed_row, feed_table, price_table, records, run_sql, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    feed_row,
+    feed_table,
+    price_table,
+    records,
+    run_sql,
+    shuffled_columns,
+    table,
+)
 
 BRUSSELS = ZoneInfo("Europe/Brussels")
 
@@ -211,3 +221,15 @@ def test_setting_up_twice_keeps_one_copy_of_the_history(spark, awkward_dir, tmp_
     assert {row[5:] for row in described[3:]} == {(0, 0)}
     assert [spark.table(name).count() for name in ("prices", "signals", "zone_stats")] == [n_rows, 0, 0]
     assert Store(spark, str(tmp_path)).prices.read().count() == n_rows
+
+
+def test_xml_points_are_reported_in_one_shuffle_and_repeats_count_once(spark, store, market, tmp_path):
+    sent = [(1, ""), (1, 8), (1, 7), (2, 1)]
+    documents = (response(request, "FR", "2024-01-01T00:00:00Z", "PT15M", {1: price}) for request, price in sent)
+    (tmp_path / "xml_lines").mkdir()
+    (tmp_path / "xml_lines" / "landed").write_text("\n".join(documents))
+
+    points = ingest.load_responses(store, str(tmp_path), market)
+    assert len(shuffled_columns(points)) == 1
+    assert records(points) == [(1, "FR", at(0), 7, "valid", True), (2, "FR", at(0), 1, "valid", False)]
+    assert records(store.prices.read()) == [(at(0), "FR", 7)]
