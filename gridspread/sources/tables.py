@@ -27,6 +27,8 @@ from gridspread.sources.archive import Archive
 from gridspread.sources.schemas import DATE, STRING, extended
 
 FILE_BYTES = 128 << 20
+# A row can take thirty times more room in a sort than in a file, so bytes alone do not bound a task's memory.
+FILE_ROWS = 2_000_000
 _CODEC = "zstd"
 _DAY = "utc_day"
 _MONTH = "utc_month"
@@ -183,30 +185,37 @@ class _AppendedTable(Table):
             sizes[_month_of(folder)].append(files.count_and_bytes(self.spark, self.path + folder))
         return {month: list(map(sum, zip(*parts))) for month, parts in sizes.items()}
 
+    def _month_rows(self, folders: Collection[str]) -> dict[str, int]:
+        month = F.trunc(self._day(), "month").cast("string")
+        return dict(self._read_folders(folders).groupBy(month).count().collect())
+
     def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
-        """Rewrite, in files of about ``file_bytes``, the months that have grown to twice the files they need.
+        """Rewrite the months that have grown to twice the files they need, at ``file_bytes`` or ``FILE_ROWS`` each.
 
         Readers switch to the new files at once when all are written, so a stop changes nothing. Returns the
         folders that the table no longer uses; they are left in place for readers that are still running.
         """
         folders, settled = self._layout()[1], self._journal.newest().get("sizes", {})
         sizes = self._month_sizes(folders)
-        loose = {
-            month: n_bytes
+        scattered = [
+            month
             for month, (n_files, n_bytes) in sizes.items()
             if n_files >= 2 * math.ceil(n_bytes / file_bytes) and settled.get(month) != [n_files, n_bytes]
-        }
+        ]
+        n_rows = self._month_rows([folder for folder in folders if _month_of(folder) in scattered])
+        needs = {month: max(sizes[month][1] / file_bytes, n_rows.get(month, 0) / FILE_ROWS) for month in scattered}
+        loose = {month: need for month, need in needs.items() if sizes[month][0] >= 2 * math.ceil(need)}
         if not loose:
             return []
         replaced, kept = ([one for one in folders if (_month_of(one) in loose) == side] for side in (True, False))
         generation = f"/generation={uuid.uuid4().hex}"
         # Only a month that needs several files may be cut, and then in key order.
-        is_large = F.col(_MONTH).cast("string").isin([month for month in loose if loose[month] > file_bytes])
+        is_large = F.col(_MONTH).cast("string").isin([month for month in loose if loose[month] > 1])
         cut_by = _MONTH, F.when(is_large, F.struct(*self.spec.key))
         (
             self._read_folders(replaced)
             .withColumn(_MONTH, F.trunc(self._day(), "month"))
-            .repartitionByRange(math.ceil(sum(loose.values()) / file_bytes), *cut_by)
+            .repartitionByRange(math.ceil(sum(loose.values())), *cut_by)
             .sortWithinPartitions(_MONTH, *self.spec.key)
             .write.parquet(self.path + generation, partitionBy=_MONTH, compression=_CODEC)
         )

@@ -17,12 +17,12 @@ from gridspread.jobs.measurements import MeasurementTable, load_intraday_prices
 from gridspread.jobs.publish import export_zone_series, publish_report, read_zone_series
 from gridspread.jobs.setup import compact_table
 from gridspread.operators.fundamentals import FLOWS
-from gridspread.sources import files, schemas
+from gridspread.sources import files, schemas, tables
 from gridspread.sources.archive import Archive
 from gridspread.sources.scratch import materialize, scratch_scope, shared_root
 from gridspread.sources.store import PRICES
 from gridspread.sources.tables import InsertOnlyTable, SnapshotTable
-from tests.support import NAN, at, columns, noon_prices, price_table, records, table
+from tests.support import NAN, at, columns, noon_prices, price_table, records, rows_per_file, table
 
 
 @pytest.mark.parametrize("row", [(None, "FR", 1.0), (at(0), None, 1.0)])
@@ -207,3 +207,12 @@ def test_a_cluster_must_name_its_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_root(session(master))
+
+
+def test_compaction_bounds_the_rows_of_a_task_however_well_they_compress(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "FILE_ROWS", 2000)
+    for part in range(6):
+        store.prices.insert_absent(price_table(spark, **{f"ZONE_{part}": [1.0] * 1000}))
+    assert store.prices.compact() and not store.prices.compact()
+    sizes = rows_per_file(store.prices.read())
+    assert len(sizes) == 3 and sum(sizes) == 6000 and max(sizes) < 3000
