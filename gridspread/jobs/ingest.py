@@ -142,7 +142,10 @@ def load_landed_files(store: Store, folder: str, market: Market) -> DataFrame:
     InsertOnlyTable(store.spark, store.location, UNREADABLE_LINES).insert_absent(unreadable)
 
     records = accepted(sift_feed(store, landed.where(readable), market))
-    first = materialize(first_arrivals(records, "source_format"), "first-arrivals")
+    # Carrying text through the aggregate would make Spark sort all records instead of hashing their keys.
+    first = first_arrivals(records.withColumn("is_csv", F.col("source_format") == "csv"), "is_csv")
+    source_format = F.when(F.col("is_csv"), "csv").otherwise("json")
+    first = materialize(first.withColumn("source_format", source_format).drop("is_csv"), "first-arrivals")
     store.prices.insert_absent(first)
     return store.prices.read().join(first.drop(PRICE), PRICE_KEY)
 

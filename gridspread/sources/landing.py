@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridspread.sources import files, schemas
 
 UNREADABLE = "unreadable_text"
+FILE_RECORDS = 500_000
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -17,8 +18,12 @@ _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0", "enforceS
 
 
 def write_landed(feed: DataFrame, folder: str, file_format: str) -> None:
-    """Add the records to a landing folder, so that quotes, line breaks and outer spaces survive."""
+    """Add the records to a landing folder, so that quotes, line breaks and outer spaces survive.
+
+    The files are gzipped. Such a file cannot be split between tasks, so each holds a bounded number of records.
+    """
     writer = feed.select(*schemas.PRICE_FEED.names).write.options(**_WRITE_OPTIONS[file_format])
+    writer.options(compression="gzip", maxRecordsPerFile=FILE_RECORDS)
     writer.save(f"{folder}/{file_format}", file_format, mode="append")
 
 

@@ -12,7 +12,7 @@ from gridspread.jobs.backfill import backfill, month_bounds
 from gridspread.jobs.strict import strict_load
 from gridspread.operators.feed import validate
 from gridspread.plans.ingest import store_setup
-from gridspread.sources import schemas
+from gridspread.sources import landing, schemas
 from gridspread.sources.landing import read_landed, write_landed
 from gridspread.sources.schemas import PRICE
 from tests.support import (
@@ -233,3 +233,12 @@ def test_xml_points_are_reported_in_one_shuffle_and_repeats_count_once(spark, st
     assert len(shuffled_columns(points)) == 1
     assert records(points) == [(1, "FR", at(0), 7, "valid", True), (2, "FR", at(0), 1, "valid", False)]
     assert records(store.prices.read()) == [(at(0), "FR", 7)]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_records_land_in_compressed_files_of_bounded_size(spark, tmp_path, monkeypatch, file_format):
+    monkeypatch.setattr(landing, "FILE_RECORDS", 2)
+    feed = feed_table(spark, [feed_row(seq, "FR", at(seq), seq) for seq in range(5)])
+    write_landed(feed.coalesce(1), str(tmp_path), file_format)
+    assert len(list((tmp_path / file_format).glob("*.gz"))) == 3
+    assert_same_rows(read_landed(spark, str(tmp_path)).select(*feed.columns), feed)
