@@ -4,13 +4,14 @@ Windows over a whole zone only ever run on one row per day or week. Windows over
 one block or one day of a zone.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.config import ZoneStatsSettings
-from gridspread.functions.numeric import or_zero
+from gridspread.functions.numeric import finite, or_zero
 from gridspread.functions.times import (
     ALL_TIME,
     WEEK,
@@ -23,12 +24,14 @@ from gridspread.functions.times import (
     week_end,
 )
 from gridspread.market import Market
+from gridspread.operators.joins import tasks_for
 from gridspread.operators.prices import clean, hourly_prices, priced
 from gridspread.operators.rolling import MeanFrame, with_frames, with_last_values
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
 
+TASK_ROWS = 1_000_000
 # Covers the three weeks that calendar figures look back, and the longest default frame of an hourly zone.
 _USUAL_REACH = 5 * WEEK
 _AVERAGED = {"daily_avg_min_7d": "daily_min", "daily_avg_max_7d": "daily_max", "daily_avg_range_7d": "daily_range"}
@@ -190,6 +193,25 @@ def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> Dat
     )
 
 
+def _block_rows(prices: DataFrame, blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
+    """The price rows of the days in ``blocks``, about ``TASK_ROWS`` to a task and no block split.
+
+    A day travels to its block as one row, so that its calendar figures are not shuffled with every price.
+    """
+    # A list skips nulls, so NaN holds the place of a missing price.
+    lists = F.collect_list("timestamp").alias("times"), F.collect_list(F.coalesce(PRICE, F.lit(math.nan))).alias("held")
+    return (
+        prices.select("zone", _day(settings).alias("day"), "timestamp", PRICE)
+        .repartition("zone", "day")
+        .groupBy("zone", "day")
+        .agg(*lists)
+        .join(blocks.hint("merge"), ["zone", "day"])
+        .repartition(tasks_for(prices, TASK_ROWS), "zone", "block")
+        .select(*blocks.columns, F.inline(F.arrays_zip("times", "held")).alias("timestamp", PRICE))
+        .withColumn(PRICE, finite(PRICE))
+    )
+
+
 def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
     price, series = F.col(PRICE), ["zone", "block"]
     window = Window.partitionBy(*series).orderBy("timestamp")
@@ -217,17 +239,15 @@ def zone_stats(
     """The zone statistics table: a row for each price row in ``span``, with values from all of ``prices``.
 
     Daily and weekly figures cover whole days and weeks, later rows included, so they are not safe
-    as back-test features; ``point_in_time_stats`` is.
+    as back-test features; ``point_in_time_stats`` is. Runs a job.
     """
     shows_own_week = F.lit(settings.week_alignment == "containing") | (F.col("day") == F.col("week_end"))
     weekly = (F.when(shows_own_week, F.col(name)).otherwise(_of_week_before(name)).alias(name) for name in _WEEKLY)
     days = _with_own_week(_with_seven_day_averages(_days(prices, settings)))
     days = days.withColumn("calendar", F.struct(*_AVERAGED.values(), *_AVERAGED, *weekly))
     blocks = _day_blocks(days, settings, span).select("zone", "day", "block", "is_copy", "calendar")
-    # Left to choose, Spark may broadcast a small price table and then run all frames in the few tasks of the days.
-    rows = clean(prices).withColumn("day", _day(settings)).join(blocks.hint("merge"), ["zone", "day"])
     return (
-        _rolling_stats(rows, settings)
+        _rolling_stats(_block_rows(prices, blocks, settings), settings)
         .where(~F.col("is_copy") & span.holds())
         .select("*", "calendar.*")
         .select(*schemas.ZONE_STATS.names)

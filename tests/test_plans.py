@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridspread import Market, MarketData
 from gridspread.functions.times import Span
@@ -14,7 +15,7 @@ from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
 from gridspread.plans import signals_sql, spreads
 from gridspread.sources.schemas import PRICES
-from tests.support import assert_same_rows, at, price_table, run_sql, table
+from tests.support import assert_same_rows, at, price_table, run_sql, shuffled_columns, table
 
 
 @pytest.fixture
@@ -84,3 +85,14 @@ def test_tables_too_large_to_broadcast_are_joined_by_shuffle(spark, small_dir, m
     rows = signals(Spine(data.prices, data.market))
     assert "Broadcast" not in plan_of(rows)
     assert_same_rows(rows, run_sql(signals_sql.SIGNALS_BATCH, small_dir))
+
+
+def rows_per_task(rows):
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_calendar_figures_are_shuffled_by_the_day_to_as_many_tasks_as_the_prices_need(spark, monkeypatch):
+    monkeypatch.setattr("gridspread.operators.zone_stats.TASK_ROWS", 2)
+    rows = zone_stats(price_table(spark, FR=[1.0, None] * 100))
+    assert not any({"calendar", "timestamp"} <= names for names in shuffled_columns(rows))
+    assert rows.rdd.getNumPartitions() >= 100 and sum(rows_per_task(rows)) == 200
