@@ -9,6 +9,7 @@ from gridspread.sources.scratch import new_location, scratch_scope
 from gridspread.streaming.job import StreamJob
 
 REPLAY_DELIVERIES = 3
+FILE_RECORDS = 250_000
 
 
 class Inbox:
@@ -20,7 +21,8 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder, mode="append")
+        """Add the rows in files of bounded size, so that every core can read some however few tasks wrote them."""
+        rows.write.option("maxRecordsPerFile", FILE_RECORDS).parquet(self.folder, mode="append")
 
 
 def cut_deliveries(rows: DataFrame, order_by: str, n_deliveries: int = REPLAY_DELIVERIES) -> list[DataFrame]:
