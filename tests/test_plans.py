@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridspread import Market, MarketData
+from gridspread import Market, MarketData, SignalSettings
 from gridspread.functions.times import Span
 from gridspread.operators import joins
 from gridspread.operators.feed import valid_records
@@ -96,3 +96,11 @@ def test_calendar_figures_are_shuffled_by_the_day_to_as_many_tasks_as_the_prices
     rows = zone_stats(price_table(spark, FR=[1.0, None] * 100))
     assert not any({"calendar", "timestamp"} <= names for names in shuffled_columns(rows))
     assert rows.rdd.getNumPartitions() >= 100 and sum(rows_per_task(rows)) == 200
+
+
+def test_signals_come_in_bounded_tasks_without_being_shuffled(spark, market, monkeypatch):
+    monkeypatch.setattr("gridspread.operators.spine.PART_ROWS", 50)
+    prices = price_table(spark, DE_LU=[float(step % 7) for step in range(1000)], FR=[1.0] * 1000)
+    rows = signals(Spine(prices, market, SignalSettings(block_rows=50)))
+    assert not any("roll_mean" in names for names in shuffled_columns(rows))
+    assert rows_per_task(rows) == [50] * 20
