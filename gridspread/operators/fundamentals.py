@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 from gridspread.config import FULL_UTILISATION, WIDE_SPREAD
 from gridspread.functions.numeric import finite, fraction_of, or_zero, share_where
 from gridspread.functions.times import hour_start, month_start, utc_day
+from gridspread.operators.joins import tasks_for
 from gridspread.operators.prices import clean, hourly_prices, priced
 from gridspread.sources import schemas
 from gridspread.sources.schemas import PRICE
 
 LINK = ("from_zone", "to_zone")
 WIND_AND_SOLAR = ("wind", "solar")
+TASK_REPORTS = 500_000
 
 # Hourly means of equal prices can differ in their last bits; such a gap is not against the flow.
 _ADVERSE_GAP = -0.001
@@ -31,17 +33,31 @@ class Measurement:
     value: str
 
     def current(self, reports: DataFrame) -> DataFrame:
-        """Per series and timestamp the report that arrived last, even if its value is null."""
-        return reports.groupBy("timestamp", *self.series).agg(
-            F.max("arrival_seq").alias("arrival_seq"), F.max_by(finite(self.value), "arrival_seq").alias(self.value)
+        """Per series and timestamp the report that arrived last, even if its value is null. Runs a job."""
+        return self.current_by_hour(reports).drop("hour_start")
+
+    def current_by_hour(self, reports: DataFrame) -> DataFrame:
+        """``current`` with its ``hour_start``. Grouping it by zone or link and hour takes no further shuffle.
+
+        Few reports share a key, so merging them while they are read would hold a whole input split in memory.
+        They are counted and dealt out first, about ``TASK_REPORTS`` to a task.
+        """
+        n_tasks = tasks_for(reports, TASK_REPORTS)
+        place = (name for name in self.series if name in ("zone", *LINK))
+        latest_value = F.max_by(finite(self.value), "arrival_seq").alias(self.value)
+        return (
+            reports.withColumn("hour_start", hour_start())
+            .repartition(n_tasks, "hour_start", *place)
+            .groupBy("hour_start", "timestamp", *self.series)
+            .agg(F.max("arrival_seq").alias("arrival_seq"), latest_value)
         )
 
     def hourly(self, reports: DataFrame) -> DataFrame:
         """Per series and UTC hour, the mean and the number of its current non-null values."""
         return (
-            self.current(reports)
+            self.current_by_hour(reports)
             .where(F.col(self.value).isNotNull())
-            .groupBy(hour_start().alias("hour_start"), *self.series)
+            .groupBy("hour_start", *self.series)
             .agg(F.count("*").alias("n_values"), F.avg(self.value).alias(self.value))
         )
 
@@ -54,7 +70,7 @@ GENERATION = Measurement("zone_generation", schemas.ZONE_GENERATION, ("zone", "p
 def capacity_in_force(capacity: DataFrame) -> DataFrame:
     """``(from_zone, to_zone, hour_start, capacity_mw)``. Only a report stamped at an hour's start applies to it."""
     on_the_hour = capacity.where(F.col("timestamp") == hour_start())
-    return CAPACITY.current(on_the_hour).select(*LINK, F.col("timestamp").alias("hour_start"), "capacity_mw")
+    return CAPACITY.current_by_hour(on_the_hour).select(*LINK, "hour_start", "capacity_mw")
 
 
 def _rated(flows: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -64,7 +80,7 @@ def _rated(flows: DataFrame, capacity: DataFrame) -> DataFrame:
 
 def utilisation(flows: DataFrame, capacity: DataFrame) -> DataFrame:
     """Each flow as a fraction of the same direction's capacity in its hour. It can exceed 1."""
-    rated = _rated(FLOWS.current(flows).withColumn("hour_start", hour_start()), capacity)
+    rated = _rated(FLOWS.current_by_hour(flows), capacity)
     return rated.select("timestamp", *LINK, "flow_mw", "capacity_mw", "utilisation")
 
 
@@ -101,9 +117,9 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
     """Per zone and UTC hour with any output: the total, and the shares of wind, of solar and of both."""
     total = F.sum("generation_mw")
     return (
-        GENERATION.current(generation)
+        GENERATION.current_by_hour(generation)
         .where(F.col("generation_mw") > 0)
-        .groupBy(hour_start().alias("hour_start"), "zone")
+        .groupBy("hour_start", "zone")
         .agg(
             total.alias("total_mw"),
             (output_of("wind") / total).alias("wind_share"),

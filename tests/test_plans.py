@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from gridspread import Market, MarketData, SignalSettings
 from gridspread.functions.times import Span
-from gridspread.operators import joins
+from gridspread.operators import fundamentals, joins
 from gridspread.operators.feed import valid_records
 from gridspread.operators.pair_scan import zone_pair_scan
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
 from gridspread.plans import signals_sql, spreads
-from gridspread.sources.schemas import PRICES
+from gridspread.sources.schemas import LINK_FLOWS, PRICES
 from tests.support import assert_same_rows, at, price_table, run_sql, shuffled_columns, table
 
 
@@ -104,3 +104,10 @@ def test_signals_come_in_bounded_tasks_without_being_shuffled(spark, market, mon
     rows = signals(Spine(prices, market, SignalSettings(block_rows=50)))
     assert not any("roll_mean" in names for names in shuffled_columns(rows))
     assert rows_per_task(rows) == [50] * 20
+
+
+def test_reports_are_dealt_to_bounded_tasks_before_any_is_held_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(fundamentals, "TASK_REPORTS", 10)
+    hours = fundamentals.FLOWS.hourly(table(spark, [(n, at(n), "FR", "BE", 1.0) for n in range(400)], LINK_FLOWS))
+    assert shuffled_columns(hours) == [{*LINK_FLOWS.names, "hour_start"}]
+    assert hours.rdd.getNumPartitions() >= 40 and sum(rows_per_task(hours)) == 100
