@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspread.config import FULL_UTILISATION, WIDE_SPREAD
+from gridspread.functions.labels import pair_name
 from gridspread.functions.numeric import flag, fraction_of, median_over
 from gridspread.functions.times import hour_start
 from gridspread.market import Market
@@ -27,16 +28,22 @@ class CauseRules:
     scarcity_price_multiple: float = 1.5
 
 
+def _swapped_if_a_is_dearer(first: str, second: str) -> tuple[Column, Column]:
+    a_is_cheaper, one, other = F.col("price_a") < F.col("price_b"), F.col(first), F.col(second)
+    return F.when(a_is_cheaper, one).otherwise(other), F.when(a_is_cheaper, other).otherwise(one)
+
+
 def _oriented(spreads: DataFrame) -> DataFrame:
-    """Add the hour, and the link from the cheaper zone to the dearer, which power should take."""
-    a_is_cheaper = F.col("spread_value") < 0
-    return spreads.withColumns(
-        {
-            "hour_start": hour_start(),
-            "from_zone": F.when(a_is_cheaper, F.col("zone_a")).otherwise(F.col("zone_b")),
-            "to_zone": F.when(a_is_cheaper, F.col("zone_b")).otherwise(F.col("zone_a")),
-        }
-    )
+    """Only the time, both prices, and the link from the cheaper zone to the dearer, which power should take."""
+    link = dict(zip(LINK, _swapped_if_a_is_dearer("zone_a", "zone_b")))
+    return spreads.withColumns(link).select("timestamp", "price_a", "price_b", *LINK)
+
+
+def _with_hourly(spreads: DataFrame, evidence: DataFrame, *place: str) -> DataFrame:
+    """Add the evidence for each spread's hour and ``place``, null where there is none."""
+    found = evidence.withColumnsRenamed({name: f"found_{name}" for name in place})
+    matches = [F.col("hour_start") == hour_start(), *(F.col(name) == F.col(f"found_{name}") for name in place)]
+    return spreads.join(found, matches, "left").drop("hour_start", *(f"found_{name}" for name in place))
 
 
 def _hourly_drivers(market: Market, links: DataFrame, shares: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def spread_drivers(
 def _link_evidence(flows: DataFrame, capacity: DataFrame, days: int) -> DataFrame:
     """Per link and hour: its capacity, its usual capacity, and the ``utilisation`` by the hour's highest flow."""
     key = ["hour_start", *LINK]
-    hours = FLOWS.current(flows).withColumn("hour_start", hour_start()).groupBy(*key)
+    hours = FLOWS.current_by_hour(flows).groupBy(*key)
     return (
         capacity_in_force(capacity)
         .withColumn("usual_capacity_mw", median_over("capacity_mw", same_hour(LINK, days)))
@@ -134,12 +141,16 @@ def attribute_causes(
         *(F.when(F.col(name), name) for name in conditions),
         F.when(F.col("utilisation").isNull(), "no_link_data").otherwise("unexplained"),
     )
+    # Each join shuffles the spreads, so whatever follows from their prices and link is added only afterwards.
+    spreads = _oriented(pair_spreads(prices, market).where(F.abs("spread_value") > rules.wide_spread))
+    spreads = _with_hourly(spreads, receivers, "to_zone")
+    spreads = _with_hourly(spreads, _link_evidence(flows, capacity, rules.usual_days), *LINK)
     return (
-        _oriented(pair_spreads(prices, market).where(F.abs("spread_value") > rules.wide_spread))
+        _with_hourly(spreads, senders, "from_zone")
+        .withColumns(dict(zip(("zone_a", "zone_b"), _swapped_if_a_is_dearer(*LINK))))
+        .withColumn("spread_pair", pair_name())
+        .withColumn("spread_value", F.col("price_a") - F.col("price_b"))
         .withColumn("dear_price", F.greatest("price_a", "price_b"))
-        .join(_link_evidence(flows, capacity, rules.usual_days), ["hour_start", *LINK], "left")
-        .join(senders, ["hour_start", "from_zone"], "left")
-        .join(receivers, ["hour_start", "to_zone"], "left")
         .withColumns({name: flag(condition) for name, condition in conditions.items()})
         .select(
             "timestamp",

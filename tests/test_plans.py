@@ -13,7 +13,7 @@ from gridspread.operators.pair_scan import zone_pair_scan
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
-from gridspread.plans import signals_sql, spreads
+from gridspread.plans import grid, signals_sql, spreads
 from gridspread.sources.schemas import LINK_FLOWS, PRICES
 from tests.support import assert_same_rows, at, price_table, run_sql, shuffled_columns, table
 
@@ -111,3 +111,10 @@ def test_reports_are_dealt_to_bounded_tasks_before_any_is_held_in_memory(spark,
     hours = fundamentals.FLOWS.hourly(table(spark, [(n, at(n), "FR", "BE", 1.0) for n in range(400)], LINK_FLOWS))
     assert shuffled_columns(hours) == [{*LINK_FLOWS.names, "hour_start"}]
     assert hours.rdd.getNumPartitions() >= 40 and sum(rows_per_task(hours)) == 100
+
+
+def test_spreads_meet_their_evidence_without_their_derived_columns(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moved = set().union(*shuffled_columns(grid.spread_cause_attribution(session, awkward_dir)))
+    assert "price_a" in moved and not moved & {"spread_pair", "spread_value", "dear_price"}
