@@ -106,6 +106,31 @@ def test_signals_come_in_bounded_tasks_without_being_shuffled(spark, market, mon
     assert rows_per_task(rows) == [50] * 20
 
 
+def test_signals_are_not_shuffled_when_the_timestamps_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 100)
+    monkeypatch.setattr("gridspread.operators.spine.PART_ROWS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = price_table(session, DE_LU=[float(step % 7) for step in range(1000)], FR=[1.0] * 1000)
+    rows = signals(Spine(prices, Market.of(session), SignalSettings(block_rows=50)))
+    assert not any("roll_mean" in names for names in shuffled_columns(rows))
+    assert rows_per_task(rows) == [50] * 20
+
+
+def test_a_block_that_is_split_between_tasks_has_its_market_context_in_each(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("gridspread.operators.spine.tasks_for", lambda rows, rows_per_task: 37)
+    data = MarketData(spark, awkward_dir)
+    rows = signals(Spine(data.prices, data.market, SignalSettings(block_rows=400)))
+    assert_same_rows(rows, run_sql(signals_sql.SIGNALS_BATCH, awkward_dir))
+
+
+def test_zone_rows_come_in_as_many_tasks_as_they_need(spark, market, monkeypatch):
+    monkeypatch.setattr("gridspread.operators.spine.PART_ROWS", 50)
+    spine = Spine(price_table(spark, DE_LU=[2.0] * 1000, FR=[1.0] * 1000), market, SignalSettings(block_rows=10))
+    sizes = rows_per_task(spine.drop_copies(spine.zone_rows(padded=True)))
+    assert sum(sizes) == 2000 and max(sizes) <= 150
+
+
 def test_reports_are_dealt_to_bounded_tasks_before_any_is_held_in_memory(spark, monkeypatch):
     monkeypatch.setattr(fundamentals, "TASK_REPORTS", 10)
     hours = fundamentals.FLOWS.hourly(table(spark, [(n, at(n), "FR", "BE", 1.0) for n in range(400)], LINK_FLOWS))
