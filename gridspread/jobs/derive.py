@@ -18,7 +18,7 @@ from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine, span_with_history
 from gridspread.operators.zone_stats import history_for, zone_stats
 from gridspread.sources.schemas import BIGINT, PRICE, TIMESTAMP, schema
-from gridspread.sources.scratch import materialize, scratch_scope
+from gridspread.sources.scratch import scratch_scope
 from gridspread.sources.store import SIGNALS, Store
 from gridspread.sources.tables import SnapshotTable, TableSpec
 
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # The column by which a tick's report describes the rows that each table gained.
 _REPORTED_VALUE = {"prices": PRICE, "signals": "roll_std", "zone_stats": "daily_range"}
-# Per timestamp, a hash of the prices, market and settings with which its signals last had their batch values.
+# Per timestamp, a hash of the prices, zones, market and settings with which its signals last had their batch values.
 SIGNAL_INPUTS = TableSpec("signal_inputs", schema(timestamp=TIMESTAMP, fingerprint=BIGINT), ("timestamp",))
 
 
@@ -62,13 +62,14 @@ class Derivation:
     def _spine(self, span: Span, full_history: bool) -> Spine:
         prices, settings = self.store.prices, self.signal_settings
         needed = span_with_history(prices.read, self.market, span, settings) if full_history else span
-        return Spine(prices.read(needed), self.market, settings)
+        return Spine(prices.read(needed), self.market, settings, store_zones=span == ALL_TIME)
 
     def _signal_inputs(self) -> SnapshotTable:
         return SnapshotTable(self.store.spark, self.store.location, SIGNAL_INPUTS)
 
     def _fingerprints(self, spine: Spine) -> DataFrame:
-        context = F.lit(f"{self.signal_settings} {self.market.checksum}")
+        # A zone's first price gives its pairs a row at every timestamp, so it must change every fingerprint.
+        context = F.lit(f"{self.signal_settings} {self.market.checksum} {spine.zones_checksum}")
         return spine.timestamps.withColumn("fingerprint", F.xxhash64("checksum", context))
 
     def store_signals(self, span: Span = ALL_TIME) -> str:
@@ -173,17 +174,14 @@ class Derivation:
     def _recompute_stale(self, whole: Spine, shown: Sequence[str]) -> tuple[DataFrame, Span]:
         """The batch values of all rows that a changed timestamp can reach, and a span that holds them."""
         changed = self._fingerprints(whole).join(self._signal_inputs().read(), SIGNAL_INPUTS.schema.names, "left_anti")
-        marked = whole.prices.join(whole.per_slot(changed.select("timestamp", "slot")), "timestamp", "left")
-        zones = materialize(marked.groupBy("zone").agg(F.bool_and(F.isnotnull("slot")).alias("is_new")), "zones")
-        if not zones.where("is_new").isEmpty():
-            # A zone's first price gives its pairs a row at every timestamp.
+        if changed.count() == whole.length:
             return self._beside_stored(whole, ALL_TIME, shown), ALL_TIME
 
         reach = self.signal_settings.history_rows
         needed = whole.timestamps_near(changed, reach, reach)
         span = Span.covering(needed) or NO_TIME
         prices = self.store.prices.read(span).join(needed, "timestamp", "left_semi")
-        excerpt = self._beside_stored(Spine(prices, self.market, self.signal_settings, zones=zones), span, shown)
+        excerpt = self._beside_stored(Spine(prices, self.market, self.signal_settings, zones=whole.zones), span, shown)
         return excerpt.join(whole.timestamps_near(changed, 0, reach), "timestamp", "left_semi"), span
 
     def _overwrite(self, fresh: DataFrame, span: Span) -> DataFrame:

@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 
 import pytest
 
-from gridspread import Market, SignalSettings
+from gridspread import Market, SignalSettings, Store
 from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.prices import latest
 from gridspread.operators.signals import signals
 from gridspread.operators.spine import Spine
 from gridspread.operators.zone_stats import zone_stats
+from gridspread.sources.archive import Archive
 from gridspread.sources.schemas import PRICES
 from gridspread.sources.tables import Table
 from tests.support import (
@@ -20,6 +21,7 @@ from tests.support import (
     feed_row,
     feed_table,
     noon_prices,
+    price_rows,
     price_table,
     records,
     shuffled_columns,
@@ -81,6 +83,36 @@ def test_a_repair_recomputes_only_what_new_prices_can_reach(spark, store, market
     assert_same_rows(store.signals.read(since_february), batch.where(since_february.holds()))
 
 
+def test_a_batch_and_a_whole_repair_each_read_the_prices_twice(spark, market, tmp_path):
+    rows, n_read = price_rows(DE_LU=[5.0, 6.0], FR=[1.0, 2.0]), spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 1).map(lambda row: n_read.add(1) or row)
+    spark.createDataFrame(counted, PRICES).createOrReplaceTempView("counted_prices")
+    derivation = Derivation(Store(spark, str(tmp_path), Archive.of_table(spark, "counted_prices")), market)
+    derivation.store_signals()
+    assert n_read.value == 2 * len(rows)
+
+    derivation.store.prices.insert_new(price_table(spark, NL=[3.0]))
+    assert derivation.repair_signals().where("before IS NULL").count() == 4
+    assert n_read.value == 4 * len(rows)
+
+
+def test_a_blank_first_row_makes_a_zone_new_but_a_null_or_unlisted_zone_does_not(spark, store, market):
+    odd = [(at(0), "NL", None), (at(0), "NL", None), (at(2), None, 1.0), (at(2), "UNLISTED", 1.0)]
+    spine = Spine(table(spark, odd, PRICES), market, store_zones=True)
+    assert records(spine.zones) == [("NL",)]
+    assert records(spine.timestamps, "slot", "timestamp", "n_zones") == [(0, at(0), 0)]
+
+    derivation = Derivation(store, market)
+    assert derivation.repair_signals().isEmpty()
+    store.prices.insert_absent(price_table(spark, DE_LU=[5.0] * 60, FR=[1.0] * 60))
+    derivation.store_signals()
+    store.prices.insert_absent(price_table(spark, NL=[None], UNLISTED=[1.0]))
+    repaired = derivation.repair_signals()
+    assert repaired.columns == [*store.signals.spec.schema.names, "before"]
+    assert records(repaired.groupBy("spread_pair").count()) == [("DE_LU_NL", 60), ("FR_NL", 60)]
+    assert store.signals.stored_keys().count() == 180
+
+
 def test_other_settings_make_every_signal_stale(spark, store, market, derivation):
     store.prices.insert_absent(price_table(spark, DE_LU=[50.0] * 5 + [80.0], FR=[50.0] * 6))
     derivation.store_signals()
