Store zone statistics without shuffling them in existing_table_run

Symptom: existing_table_run shuffled many times the bytes of the prices that it read.
Evidence: The largest shuffle, 15 of 43 MB on 0.5 million prices, only rebalanced the finished 14-column zone statistics for their write.
Fix: A batch run sends the stored keys along with their day, and writes the new rows from the tasks that compute them. Those tasks are split in three so that they need no more memory, which leaves more and smaller files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2450 -> 2418 s, shuffle 4.04 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.57 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 537 -> 471 MB; at 6 GB of input CPU 10834 -> 10538 s, shuffle 25.11 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 9.40 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 609 -> 609 MB; with hot keys, at 1 GB of input CPU 2447 -> 2106 s, shuffle 4.04 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.57 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 537 -> 471 MB.

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +94,9 @@ class Derivation:
                 prices = history_for(self.store.prices.read, self.market, span, self.stats_settings)
             else:
                 prices = self.market.monitored(self.store.prices.read(span))
-            return self.store.zone_stats.insert_absent(zone_stats(prices, self.stats_settings, span), span)
+            stats = partial(zone_stats, prices, self.stats_settings, span)
+            # A whole history skips the stored keys where it is computed. A refresh is gathered into few files instead.
+            return self.store.zone_stats.insert_absent(stats if span == ALL_TIME else stats(), span)
 
     def refresh_signals(self, as_of: datetime, lookback: timedelta = REFRESH_LOOKBACK) -> str:
         return self.store_signals(Span.looking_back(as_of, lookback))

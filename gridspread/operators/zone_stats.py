@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspread.config import ZoneStatsSettings
-from gridspread.functions.numeric import finite, or_zero
+from gridspread.functions.numeric import finite, flag, or_zero
 from gridspread.functions.times import (
     ALL_TIME,
     WEEK,
@@ -32,6 +32,8 @@ from gridspread.sources.schemas import PRICE
 from gridspread.sources.scratch import materialize
 
 TASK_ROWS = 1_000_000
+# A task that also stores its rows holds them twice, sorted for the frames and for the month folders, so it is split.
+_STORING_SPLIT = 3
 # Covers the three weeks that calendar figures look back, and the longest default frame of an hourly zone.
 _USUAL_REACH = 5 * WEEK
 _AVERAGED = {"daily_avg_min_7d": "daily_min", "daily_avg_max_7d": "daily_max", "daily_avg_range_7d": "daily_range"}
@@ -193,8 +195,8 @@ def _day_blocks(days: DataFrame, settings: ZoneStatsSettings, span: Span) -> Dat
     )
 
 
-def _block_rows(prices: DataFrame, blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
-    """The price rows of the days in ``blocks``, about ``TASK_ROWS`` to a task and no block split.
+def _block_rows(prices: DataFrame, blocks: DataFrame, settings: ZoneStatsSettings, split: int = 1) -> DataFrame:
+    """The price rows of the days in ``blocks``, about ``TASK_ROWS / split`` to a task and every block whole.
 
     A day travels to its block as one row, so that its calendar figures are not shuffled with every price.
     """
@@ -206,12 +208,26 @@ def _block_rows(prices: DataFrame, blocks: DataFrame, settings: ZoneStatsSetting
         .groupBy("zone", "day")
         .agg(*lists)
         .join(blocks.hint("merge"), ["zone", "day"])
-        .repartition(tasks_for(prices, TASK_ROWS), "zone", "block")
+        .repartition(split * tasks_for(prices, TASK_ROWS), "zone", "block")
         .select(*blocks.columns, F.inline(F.arrays_zip("times", "held")).alias("timestamp", PRICE))
         .withColumn(PRICE, finite(PRICE))
     )
 
 
+def _rows_to_store(prices: DataFrame, blocks: DataFrame, settings: ZoneStatsSettings, stored: DataFrame) -> DataFrame:
+    """``_block_rows`` in which those of the ``stored`` keys count as copies. The keys travel with their day."""
+    stored_days = (
+        stored.select("zone", _day(settings).alias("day"), "timestamp")
+        .repartition("zone", "day")
+        .groupBy("zone", "day")
+        .agg(F.collect_list("timestamp").alias("stored_times"))
+    )
+    marked = blocks.join(stored_days.hint("merge"), ["zone", "day"], "left")
+    is_stored = flag(F.array_contains("stored_times", F.col("timestamp")))
+    rows = _block_rows(prices, marked, settings, _STORING_SPLIT)
+    return rows.withColumn("is_copy", F.col("is_copy") | is_stored).drop("stored_times")
+
+
 def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
     price, series = F.col(PRICE), ["zone", "block"]
     window = Window.partitionBy(*series).orderBy("timestamp")
@@ -234,20 +250,30 @@ def _rolling_stats(blocks: DataFrame, settings: ZoneStatsSettings) -> DataFrame:
 
 
 def zone_stats(
-    prices: DataFrame, settings: ZoneStatsSettings = ZoneStatsSettings(), span: Span = ALL_TIME
+    prices: DataFrame,
+    settings: ZoneStatsSettings = ZoneStatsSettings(),
+    span: Span = ALL_TIME,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The zone statistics table: a row for each price row in ``span``, with values from all of ``prices``.
 
     Daily and weekly figures cover whole days and weeks, later rows included, so they are not safe
     as back-test features; ``point_in_time_stats`` is. Runs a job.
+
+    The ``(timestamp, zone)`` keys that are already ``stored`` get no row, though their prices still count. The
+    other rows then come in tasks small enough to write them.
     """
     shows_own_week = F.lit(settings.week_alignment == "containing") | (F.col("day") == F.col("week_end"))
     weekly = (F.when(shows_own_week, F.col(name)).otherwise(_of_week_before(name)).alias(name) for name in _WEEKLY)
     days = _with_own_week(_with_seven_day_averages(_days(prices, settings)))
     days = days.withColumn("calendar", F.struct(*_AVERAGED.values(), *_AVERAGED, *weekly))
     blocks = _day_blocks(days, settings, span).select("zone", "day", "block", "is_copy", "calendar")
+    if stored is None:
+        rows = _block_rows(prices, blocks, settings)
+    else:
+        rows = _rows_to_store(prices, blocks, settings, stored)
     return (
-        _rolling_stats(_block_rows(prices, blocks, settings), settings)
+        _rolling_stats(rows, settings)
         .where(~F.col("is_copy") & span.holds())
         .select("*", "calendar.*")
         .select(*schemas.ZONE_STATS.names)

@@ -12,7 +12,7 @@ import secrets
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,10 +162,12 @@ class _AppendedTable(Table):
             return F.date_from_unix_date(F.lit(0))
         return F.col(self.spec.time) if self._is_daily() else utc_day(self.spec.time)
 
-    def _append(self, rows: DataFrame, load: str | None = None) -> str:
-        # Rebalancing merges small days and splits large ones, which gives evenly sized files.
-        by_day = self._conformed(rows).withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-        return self._write(by_day.drop(_DAY), load)
+    def _append(self, rows: DataFrame, load: str | None = None, rebalance: bool = True) -> str:
+        rows = self._conformed(rows)
+        if rebalance:
+            # Rebalancing merges small days and splits large ones, which gives evenly sized files.
+            rows = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY).drop(_DAY)
+        return self._write(rows, load)
 
     def _write(self, conformed: DataFrame, load: str | None = None) -> str:
         """Each task writes a file for every month of which it holds rows."""
@@ -264,13 +266,20 @@ class InsertOnlyTable(_AppendedTable):
         """The stored rows, with ``inserted`` true for those that the given loads wrote."""
         return self._scan(span).select(*self.spec.schema.names, flag(F.col(_LOAD).isin(*loads)).alias("inserted"))
 
-    def insert_absent(self, rows: DataFrame, span: Span = ALL_TIME, load: str | None = None) -> str:
+    def insert_absent(
+        self, rows: DataFrame | Callable[[DataFrame], DataFrame], span: Span = ALL_TIME, load: str | None = None
+    ) -> str:
         """Store those ``rows`` of the span whose key is new, and return the id of this load, by default a new one.
 
         ``rows`` must hold each key once. Only the span's part of the table is read for the comparison.
+
+        Rows that are costly to shuffle can be given as a function that takes the stored keys and leaves them out
+        itself. They are then written by the tasks that compute them, which should be of bounded size.
         """
-        key = list(self.spec.key)
-        return self._append(rows.where(self._within(span)).join(self.stored_keys(span), key, "left_anti"), load)
+        stored = self.stored_keys(span)
+        if callable(rows):
+            return self._append(rows(stored).where(self._within(span)), load, rebalance=False)
+        return self._append(rows.where(self._within(span)).join(stored, list(self.spec.key), "left_anti"), load)
 
     def insert_new(self, rows: DataFrame) -> str:
         """Store, without a shuffle, ``rows`` that were already found to be absent. Returns the id of this load.

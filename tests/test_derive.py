@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from gridspread import Market, SignalSettings, Store
+from gridspread import Market, SignalSettings, Store, ZoneStatsSettings
 from gridspread.functions.times import Span
 from gridspread.jobs.derive import Derivation
 from gridspread.operators.prices import latest
@@ -15,6 +15,7 @@ from gridspread.sources.archive import Archive
 from gridspread.sources.schemas import PRICES
 from gridspread.sources.tables import Table
 from tests.support import (
+    NAN,
     assert_same_rows,
     at,
     columns,
@@ -185,6 +186,21 @@ def test_a_batch_after_a_refresh_keeps_its_rows_and_shuffles_no_signals(spark, s
     assert "note" in shuffled_by_writes and not shuffled_by_writes & {"roll_mean", "roll_std", "trade_direction"}
 
 
+def test_a_batch_skips_stored_zone_statistics_without_shuffling_any(spark, store, market, shuffled_by_writes):
+    derivation = Derivation(store, market, stats_settings=ZoneStatsSettings(block_rows=100))
+    store.prices.insert_absent(price_table(spark, FR=[*[...] * 95, 500.0, None]))
+    derivation.store_zone_stats()
+    first = records(store.zone_stats.read())
+    store.prices.insert_absent(price_table(spark, FR=[float(step % 7) for step in range(300)], BE=[1.0] * 96))
+    stored = store.zone_stats.read_marked([derivation.store_zone_stats()])
+
+    assert not shuffled_by_writes & {"price_momentum_4h", "price_percentile_rank", "peak_offpeak_ratio"}
+    assert len(first) == 2 and records(stored.where("NOT inserted").drop("inserted")) == first
+    batch = zone_stats(store.prices.read())
+    absent = batch.where((batch.zone == "BE") | ~batch.timestamp.isin(at(95), at(96)))
+    assert_same_rows(stored.where("inserted").drop("inserted"), absent)
+
+
 def test_a_second_batch_adds_nothing_when_two_pairs_spell_one_name(spark, store):
     prices = dict.fromkeys(["A", "A_B", "B_C", "C"], [1.0, 2.0])
     store.prices.insert_absent(price_table(spark, **prices))

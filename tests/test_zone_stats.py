@@ -9,7 +9,7 @@ from gridspread import MarketData, ZoneStatsSettings
 from gridspread.operators.zone_stats import local_calendar_stats, point_in_time_stats, zone_stats
 from gridspread.plans import zones_sql
 from gridspread.sources.schemas import PRICES
-from tests.support import NAN, assert_same_rows, columns, noon_prices, price_table, records, run_sql, table
+from tests.support import NAN, assert_same_rows, at, columns, noon_prices, price_table, records, run_sql, table
 
 
 def test_rows_show_last_week_except_on_sunday(spark):
@@ -54,6 +54,14 @@ def test_peak_ratio_needs_enough_values_and_a_divisor(spark, night, ratio):
     assert columns(zone_stats(price_table(spark, FR=day)))["peak_offpeak_ratio"] == [None] * 95 + [ratio]
 
 
+def test_skipping_stored_keys_is_an_anti_join_on_null_repeated_and_blank_rows_too(spark):
+    repeated = [(at(0), "FR", 9.0), (at(1), "FR", None)] * 2
+    prices = table(spark, [*repeated, (at(2), "FR", NAN), (None, "FR", 50.0), (at(0), None, 60.0)], PRICES)
+    keys = [(at(0), "FR"), (at(0), "FR"), (None, "FR"), (at(1), None), (at(2), "BE"), (at(3), "FR"), (at(500), "FR")]
+    stats = zone_stats(prices, stored=table(spark, [(*key, 70.0) for key in keys], PRICES))
+    assert records(stats, "timestamp", "zone", "daily_max") == [(at(1), "FR", 9), (at(1), "FR", 9), (at(2), "FR", 9)]
+
+
 def test_local_days_follow_the_clock_changes(spark):
     starts = datetime(2025, 3, 29, 23, tzinfo=UTC), datetime(2025, 10, 25, 22, tzinfo=UTC)
     rows = [(start + timedelta(hours=hour), "FR", float(hour)) for start in starts for hour in range(25)]
