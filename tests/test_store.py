@@ -8,7 +8,17 @@ from gridspread import Store
 from gridspread.jobs.derive import derive_from_table
 from gridspread.plans import ingest, ingest_sql, signals, signals_sql, zones
 from gridspread.sources.schemas import PRICE
-from tests.support import NAN, assert_same_rows, at, price_table, records, run_sql
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    price_rows,
+    price_table,
+    records,
+    rows_per_file,
+    run_sql,
+    write_dataset,
+)
 
 
 def test_jobs_on_a_set_up_store_keep_its_keys_unique_and_its_views_current(spark, small_dir, tmp_path):
@@ -30,6 +40,23 @@ def test_jobs_on_a_set_up_store_keep_its_keys_unique_and_its_views_current(spark
         assert n_keys == derived.get(name, n_keys) == spark.table(name).count() == reader.table(name).count() > 0
 
 
+def test_candidates_meet_only_their_own_facts_and_keep_those_that_are_null(spark, tmp_path):
+    calm = [50.0] * 10
+    data_dir = write_dataset(
+        tmp_path,
+        zones=[(zone, None, None) for zone in ("DE_LU", "FR", "NL", "BE")],
+        zone_pairs=[(0, "DE_LU", "FR"), (1, "NL", "DE_LU"), (2, "DE_LU", "FR"), (3, "DE_LU", "BE"), (4, "FR", None)],
+        prices=price_rows(DE_LU=[*calm, 150.0], FR=[*calm, 50.0], NL=[*calm, 40.0], BE=[*calm, None]),
+    )
+    rows = signals.shared_store_sql(spark, data_dir)
+    assert records(rows, "timestamp", "spread_pair", "price_a", "price_b", "rank_a", "rank_b", "weekly_mean_a") == [
+        (at(10), "DE_LU_FR", 150, 50, pytest.approx(1000 / 11), 0, None),
+        (at(10), "NL_DE_LU", 40, 150, 0, pytest.approx(1000 / 11), None),
+    ]
+    n_candidates, n_facts = 2, 3
+    assert sum(rows_per_file(rows)) == n_candidates + n_facts
+
+
 def test_a_store_that_began_on_a_history_is_reopened_from_its_location_alone(spark, small_dir, tmp_path):
     merged = ingest.append_prices(spark, small_dir, str(tmp_path)).drop("inserted").toArrow()
     assert_same_rows(Store(spark.newSession(), str(tmp_path)).prices.read(), merged)
