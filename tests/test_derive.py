@@ -186,7 +186,14 @@ def test_a_batch_after_a_refresh_keeps_its_rows_and_shuffles_no_signals(spark, s
     assert "note" in shuffled_by_writes and not shuffled_by_writes & {"roll_mean", "roll_std", "trade_direction"}
 
 
-def test_a_batch_skips_stored_zone_statistics_without_shuffling_any(spark, store, market, shuffled_by_writes):
+def test_a_batch_skips_stored_zone_statistics_without_shuffling_any(spark, store, market, monkeypatch):
+    shuffled, write = set(), store.zone_stats._write
+
+    def noting(rows, load):
+        shuffled.update(*shuffled_columns(rows))
+        return write(rows, load)
+
+    monkeypatch.setattr(store.zone_stats, "_write", noting)
     derivation = Derivation(store, market, stats_settings=ZoneStatsSettings(block_rows=100))
     store.prices.insert_absent(price_table(spark, FR=[*[...] * 95, 500.0, None]))
     derivation.store_zone_stats()
@@ -194,7 +201,7 @@ def test_a_batch_skips_stored_zone_statistics_without_shuffling_any(spark, store
     store.prices.insert_absent(price_table(spark, FR=[float(step % 7) for step in range(300)], BE=[1.0] * 96))
     stored = store.zone_stats.read_marked([derivation.store_zone_stats()])
 
-    assert not shuffled_by_writes & {"price_momentum_4h", "price_percentile_rank", "peak_offpeak_ratio"}
+    assert shuffled and not shuffled & {"price_momentum_4h", "price_percentile_rank", "peak_offpeak_ratio"}
     assert len(first) == 2 and records(stored.where("NOT inserted").drop("inserted")) == first
     batch = zone_stats(store.prices.read())
     absent = batch.where((batch.zone == "BE") | ~batch.timestamp.isin(at(95), at(96)))
